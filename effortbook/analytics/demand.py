@@ -42,7 +42,7 @@ def unit_demand_forecast(ledger: DataFrame, first_year: int, last_year: int, zon
         raise ValueError("A trend needs at least two years of history.")
     years = range(first_year, last_year + 1)
     middle = (first_year + last_year) / 2
-    spread = sum((year - middle) ** 2 for year in years)
+    spread = 12 * sum((year - middle) ** 2 for year in years)
     month_totals = ", ".join(f"sum(IF(month(month) = {number}, time_spent, 0))" for number in range(1, 13))
     fitted = (
         seconds_per_unit_month(ledger, zone=zone)
