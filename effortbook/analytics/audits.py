@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.conventions import LOCAL_ZONE, STATUS_CANCELLED, STATUS_DONE
+from effortbook.conventions import HOUR, LOCAL_ZONE, STATUS_CANCELLED, STATUS_DONE
 from effortbook.functions.commands import KPI_COMMANDS, commands_named
-from effortbook.functions.sql import exprs, total
-from effortbook.functions.text import ascii_lower
+from effortbook.functions.durations import typed_seconds
+from effortbook.functions.messages import entry_seconds, is_time_entry
+from effortbook.functions.sql import exprs, literal, total
+from effortbook.functions.text import ascii_lower, matches
 from effortbook.functions.times import local_month, seconds_between, year_month
-from effortbook.operators.commands import command_texts, extract_commands, extract_kpis, read_commands
-from effortbook.operators.joins import lookup, stack
+from effortbook.operators.commands import command_texts, extract_kpis, read_commands, stated_commands
+from effortbook.operators.joins import attach_issue, lookup, stack
 from effortbook.operators.notes import NOTE_ORDER, extract_time_entries, once_each, parse_notes
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.operators.projects import project_headers
-from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION, attach_issue, booked_time, drop_reset_time, last_resets
+from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION, booked_time, drop_reset_time, last_resets
 from effortbook.operators.timesheets import BOOKING_DAY
 from effortbook.schemas import ISSUE_KEY
 from effortbook.sources.exports import ISSUE_EXPORT, NOTE_EXPORT, Export, kept_lines, parse_export
@@ -26,7 +28,7 @@ def reset_audit(notes: DataFrame) -> DataFrame:
     narrow = events.selectExpr(*ISSUE_KEY, *NOTE_ORDER, "author", "is_reset", "seconds")
     voided = f"NOT is_reset AND {IS_VOIDED}"
     return (
-        once_each(attach_issue(narrow, last_resets(notes)))
+        once_each(attach_issue(narrow, last_resets(notes), notes))
         .groupBy(*ISSUE_KEY)
         .agg(
             *exprs(
@@ -144,7 +146,8 @@ def month_close_restatement(issues: DataFrame, notes: DataFrame, zone: str = LOC
         .agg(F.expr("collect_list(struct(month, place)) AS resets"))
     )
     with_resets = issues.select(*ISSUE_KEY).join(monthly_resets, ISSUE_KEY, "left")
-    entries = attach_issue(extract_time_entries(notes, zone).where("seconds IS NOT NULL"), with_resets).selectExpr(
+    valid = extract_time_entries(notes, zone).where("seconds IS NOT NULL")
+    entries = attach_issue(valid, with_resets, notes).selectExpr(
         "project_id",
         "seconds",
         f"{local_month('spent_at', zone)} AS month",
@@ -173,7 +176,7 @@ def procedure_findings(issues: DataFrame, notes: DataFrame) -> DataFrame:
         rules |= {f"no_{kind}": f"{distinct_values} = 0", f"several_{kind}": f"{distinct_values} > 1"}
     broken = ", ".join(f"IF({condition}, '{finding}', NULL)" for finding, condition in rules.items())
     reported = (
-        extract_commands(issues, notes, commands_named("contact", "timesaved"))
+        stated_commands(issues, notes, commands_named("contact", "timesaved"))
         .groupBy(*ISSUE_KEY)
         .agg(*exprs("bool_or(text_value != '') AS has_contact", "count(number_value) > 0 AS has_savings"))
     )
@@ -185,6 +188,44 @@ def procedure_findings(issues: DataFrame, notes: DataFrame) -> DataFrame:
     )
 
 
+def uncounted_entries(notes: DataFrame) -> DataFrame:
+    """Notes that read like a time entry or a reset but do not count as one, with the seconds they seem to mean.
+
+    A wrong case, a stray space or a decimal point is enough, and no product would ever show the loss.
+    """
+    entry = literal(r"(?i)\b(added|subtracted) ++([0-9.][^\n]*?) of time spent")
+    reset = matches("body", r"(?iU)\s*+removed\s++time\s++spent\W*+")
+    meant = f"regexp_extract(body, {entry}, 2)"
+    sign = f"IF({ascii_lower(f'regexp_extract(body, {entry}, 1)')} = 'subtracted', -1, 1)"
+    near_misses = parse_notes(notes).where(f"NOT is_entry AND NOT is_reset AND ({reset} OR body RLIKE {entry})")
+    return once_each(near_misses.selectExpr("note_id", *ISSUE_KEY, "author", "created_at", "body")).selectExpr(
+        "*",
+        f"IF({reset}, 'reset', 'entry') AS resembles",
+        f"try_multiply({sign}, {typed_seconds(ascii_lower(meant))}) AS likely_seconds",
+    )
+
+
+def name_conflicts(notes: DataFrame) -> DataFrame:
+    """Logins that book time under several names, and names under which several logins book it.
+
+    Timesheets go by the exact name, so the first kind splits a person's hours and the second merges
+    those of different people.
+    """
+    entries = notes.where(is_time_entry("body")).selectExpr(
+        "note_id", "author.username", "author.name AS author", f"{entry_seconds('body')} AS seconds"
+    )
+    pairs = materialize(
+        once_each(entries.where("username IS NOT NULL AND author IS NOT NULL"))
+        .groupBy("username", "author")
+        .agg(*exprs("count(*) AS entries", f"{total('seconds')} / {HOUR} AS hours"))
+    )
+    counted = pairs
+    for key, others in (("username", "names_of_login"), ("author", "logins_of_name")):
+        counted = lookup(counted, pairs.groupBy(key).agg(F.expr(f"count(*) AS {others}")), [key], "left")
+    conflicts = counted.where("names_of_login > 1 OR logins_of_name > 1")
+    return conflicts.selectExpr(*pairs.columns, "names_of_login", "logins_of_name")
+
+
 def _line_outcomes(lines: DataFrame, export: Export) -> DataFrame:
     columns = dict.fromkeys(["file_name", "reason", *ISSUE_KEY, *export.key, *export.version_order])
     return materialize(parse_export(lines, export).selectExpr(*columns))
@@ -194,10 +235,10 @@ def ingest_audit(issue_lines: DataFrame, note_lines: DataFrame) -> DataFrame:
     """For each downloaded file, how many of its lines were invalid, superseded, orphaned and loaded."""
     issues, notes = _line_outcomes(issue_lines, ISSUE_EXPORT), _line_outcomes(note_lines, NOTE_EXPORT)
     kept_issues = kept_lines(issues, ISSUE_EXPORT, [*ISSUE_KEY, "file_name"])
-    kept_notes = lookup(
-        kept_lines(notes, NOTE_EXPORT, [*ISSUE_KEY, "file_name"]),
+    kept_notes = attach_issue(
+        kept_lines(notes, NOTE_EXPORT, [*ISSUE_KEY, "note_id", "file_name"]),
         kept_issues.selectExpr(*ISSUE_KEY, "'loaded' AS outcome"),
-        ISSUE_KEY,
+        notes,
         "left",
     )
     checked = "IF(reason IS NULL, 'valid', 'invalid') AS outcome"

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
 from effortbook.functions.sql import exprs, literal
 from effortbook.functions.times import local_month, seconds_between
-from effortbook.operators.joins import stack
+from effortbook.operators.joins import lookup, stack
 from effortbook.operators.notes import NOTE_ORDER, once_each, parse_notes
 from effortbook.operators.ordered import OrderedGroups, fill_months
 from effortbook.operators.projects import infer_duration, project_headers
-from effortbook.operators.resets import attach_issue
 from effortbook.schemas import ISSUE_KEY
 
 
@@ -22,9 +21,10 @@ def open_periods(issues: DataFrame, notes: DataFrame) -> DataFrame:
     Notes older than the issue are skipped, as are those that repeat the state it is already in.
     """
     switches = parse_notes(notes).where("is_closed OR is_reopened")
-    switches = attach_issue(
+    switches = lookup(
         once_each(switches.selectExpr(*ISSUE_KEY, *NOTE_ORDER, "is_reopened AS opens")),
         issues.selectExpr(*ISSUE_KEY, "created_at AS issue_created_at"),
+        ISSUE_KEY,
     )
     events = stack(
         issues.selectExpr(*ISSUE_KEY, "created_at", "true AS opens"),

@@ -8,25 +8,24 @@ from effortbook.functions.commands import commands_named
 from effortbook.functions.sketches import distinct_estimate, distinct_sketch
 from effortbook.functions.sql import exprs, total
 from effortbook.functions.text import ascii_lower, is_address
-from effortbook.operators.commands import extract_commands
+from effortbook.operators.commands import stated_commands
 from effortbook.operators.graphs import connected_components
-from effortbook.operators.joins import lookup, stack
+from effortbook.operators.joins import lookup, restrict, stack
 from effortbook.operators.projects import project_headers
-from effortbook.operators.resets import attach_issue
 from effortbook.schemas import ISSUE_KEY
 from effortbook.workspace import materialize
 
 
-def customer_mentions(issues: DataFrame, notes: DataFrame) -> DataFrame:
-    """Every time that an issue names an `address`, in lower case, with the `role` it is named in."""
-    named = extract_commands(issues, notes, commands_named("contact", "supervisor")).where(is_address("written"))
+def _mentions(issues: DataFrame, notes: DataFrame) -> DataFrame:
+    """Every time that an issue, known or not, names an `address`, in lower case, with the `role` it is named in."""
+    named = stated_commands(issues, notes, commands_named("contact", "supervisor")).where(is_address("written"))
     return named.selectExpr(*ISSUE_KEY, f"{ascii_lower('written')} AS address", "name AS role")
 
 
 def customer_directory(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """The mailing list: each address with the number, effort and time span of its projects."""
     roles = (
-        customer_mentions(issues, notes)
+        _mentions(issues, notes)
         .groupBy("address", *ISSUE_KEY)
         .agg(*exprs("bool_or(role = 'contact') AS is_contact", "bool_or(role = 'supervisor') AS is_supervisor"))
     )
@@ -40,13 +39,13 @@ def customer_directory(issues: DataFrame, notes: DataFrame) -> DataFrame:
         "max(created_at) AS last_project_at",
         "max_by(title, struct(created_at, project_id, iid)) AS last_title",
     )
-    return attach_issue(roles, projects).groupBy("address").agg(*totals)
+    return lookup(roles, projects, ISSUE_KEY).groupBy("address").agg(*totals)
 
 
 def _served(issues: DataFrame, notes: DataFrame, zone: str) -> DataFrame:
-    """`customer_mentions` with the top-level unit and the local year of creation of the issue."""
+    """`_mentions` with the top-level unit and the local year of creation of the issue."""
     projects = project_headers(issues, zone).selectExpr(*ISSUE_KEY, "coalesce(unit1, 'Unknown') AS unit1", "year1")
-    return attach_issue(customer_mentions(issues, notes), projects)
+    return lookup(_mentions(issues, notes), projects, ISSUE_KEY)
 
 
 def customer_retention(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -83,9 +82,10 @@ def customer_groups(issues: DataFrame, notes: DataFrame) -> DataFrame:
 
     An issue links its addresses to the least of them, which connects them without forming all pairs.
     """
-    named = customer_mentions(issues, notes).drop("role").distinct()
+    named = _mentions(issues, notes).drop("role").distinct()
     anchors = named.groupBy(*ISSUE_KEY).agg(F.expr("min(address) AS anchor"))
-    links = materialize(attach_issue(named, anchors).groupBy("address", "anchor").agg(F.expr("count(*) AS issues")))
+    linked = lookup(named, restrict(anchors, issues.select(*ISSUE_KEY)), ISSUE_KEY)
+    links = materialize(linked.groupBy("address", "anchor").agg(F.expr("count(*) AS issues")))
     components = connected_components(links.selectExpr("address AS one", "anchor AS other"))
     anchored = total("issues", "address = anchor")
     members = materialize(

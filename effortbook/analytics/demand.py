@@ -7,11 +7,11 @@ from effortbook.conventions import LOCAL_ZONE, WORK_DAY
 from effortbook.functions.sketches import distinct_estimate, distinct_sketch
 from effortbook.functions.sql import exprs
 from effortbook.functions.times import local_date
+from effortbook.operators.joins import attach_issue
 from effortbook.operators.labels import LEDGER_UNIT
 from effortbook.operators.notes import extract_time_entries, parse_notes
 from effortbook.operators.ordered import fill_months
 from effortbook.operators.reports import seconds_per_unit_month
-from effortbook.operators.resets import attach_issue
 from effortbook.schemas import ISSUE_KEY
 
 # A quantile's rank is off by at most one part in this many.
@@ -89,7 +89,7 @@ def approx_booking_delays(issues: DataFrame, notes: DataFrame, zone: str = LOCAL
     written_on = local_date("created_at", zone)
     quantiles = f"approx_percentile(datediff({written_on}, spent_on), array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
-        attach_issue(dated, issues.selectExpr(*ISSUE_KEY, LEDGER_UNIT))
+        attach_issue(dated, issues.selectExpr(*ISSUE_KEY, LEDGER_UNIT), notes)
         .groupBy(*exprs("unit", f"year({written_on}) AS year"))
         .agg(*exprs("count(*) AS entries", f"{quantiles} AS delays"))
         .selectExpr("unit", "year", "entries", "delays[0] AS p50_days", "delays[1] AS p90_days", "delays[2] AS p99_days")

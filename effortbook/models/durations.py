@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from effortbook.conventions import WORK_DAY
 from effortbook.functions.commands import commands_named
 from effortbook.models.features import commonest_terms, term_counter, words
-from effortbook.operators.commands import extract_commands
+from effortbook.operators.commands import stated_commands
 from effortbook.schemas import ISSUE_KEY
 from effortbook.workspace import materialize
 
@@ -66,7 +66,7 @@ def fit_effort(issues: DataFrame) -> PipelineModel:
 
 def with_reported_savings(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """Add `reported_s`, the sum of the issue's valid reports of time saved; null if it has none."""
-    reports = extract_commands(issues, notes, commands_named("timesaved"))
+    reports = stated_commands(issues, notes, commands_named("timesaved"))
     return issues.join(reports.groupBy(*ISSUE_KEY).agg(F.expr("sum(number_value) AS reported_s")), ISSUE_KEY, "left")
 
 

@@ -12,7 +12,7 @@ from effortbook.conventions import WORK_DAY
 from effortbook.functions.commands import commands_named
 from effortbook.functions.sql import exprs, is_one_of, literal
 from effortbook.models.features import commonest_terms, term_counter, words
-from effortbook.operators.commands import extract_commands
+from effortbook.operators.commands import stated_commands
 from effortbook.operators.joins import lookup, restrict, stack
 from effortbook.operators.notes import once_each, parse_notes
 from effortbook.operators.resets import with_net_time
@@ -45,7 +45,7 @@ def project_terms(issues: DataFrame, notes: DataFrame) -> DataFrame:
     comments = parse_notes(notes).where(f"is_activity AND body NOT RLIKE {_SYSTEM_MESSAGE}")
     texts = stack(
         issues.selectExpr(*ISSUE_KEY, "title AS text"),
-        extract_commands(issues, notes, commands_named("summary")).selectExpr(*ISSUE_KEY, "written AS text"),
+        stated_commands(issues, notes, commands_named("summary")).selectExpr(*ISSUE_KEY, "written AS text"),
         once_each(comments).selectExpr(*ISSUE_KEY, "body AS text"),
     )
     terms = texts.selectExpr(*ISSUE_KEY, f"explode(array_distinct({words('text')})) AS term")

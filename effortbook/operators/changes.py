@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions.sql import exprs, struct
+from effortbook.functions.sql import exprs, struct, total
 from effortbook.operators.joins import key_set, latest, restrict
 from effortbook.operators.versions import VERSION_ORDER
 from effortbook.schemas import REMOVED
+from effortbook.workspace import materialize
 
 
 def newer_versions(stored: DataFrame, events: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,11 +33,13 @@ def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Dat
     return changed.selectExpr("row_key.*", "wanted.*", "replaced", f"wanted IS NULL AS {REMOVED}")
 
 
+def sum_by_key(amounts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sum of every other column for each `key`, with null counting as 0."""
+    sums = (f"{total(name)} AS {name}" for name in amounts.columns if name not in key)
+    return amounts.groupBy(*key).agg(*exprs(*sums))
+
+
 def adjusted_totals(stored: DataFrame, adjustments: DataFrame, key: Sequence[str], empty: str = "false") -> DataFrame:
     """The stored totals that signed `adjustments` touch, updated; those that became `empty` are removed."""
-    measures = [name for name in stored.columns if name not in key]
-    net = adjustments.groupBy(*key).agg(*exprs(*(f"coalesce(sum({name}), 0) AS net_{name}" for name in measures)))
-    updated = stored.join(net, list(key), "right").selectExpr(
-        *key, *(f"coalesce({name}, 0) + net_{name} AS {name}" for name in measures)
-    )
-    return updated.withColumn(REMOVED, F.expr(empty))
+    net = materialize(sum_by_key(adjustments, key))
+    return sum_by_key(net.unionByName(restrict(stored, key_set(net, key))), key).withColumn(REMOVED, F.expr(empty))

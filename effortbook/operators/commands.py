@@ -49,15 +49,17 @@ def note_command_lines(notes: DataFrame, commands: Sequence[Command], ignore_cas
     return _tagged_lines(notes, commands, ignore_case).distinct()
 
 
+def _description_lines(issues: DataFrame, commands: Sequence[Command], ignore_case: bool = False) -> DataFrame:
+    no_note = ["CAST(NULL AS BIGINT) AS note_id", "CAST(NULL AS TIMESTAMP_NTZ) AS created_at"]
+    return _tagged_lines(issues.selectExpr(*ISSUE_KEY, *no_note, "description AS body"), commands, ignore_case)
+
+
 def command_texts(
     issues: DataFrame, notes: DataFrame, commands: Sequence[Command], ignore_case: bool = False
 ) -> DataFrame:
     """The tagged lines of descriptions (null `note_id` and `created_at`) and of existing issues' notes."""
-    descriptions = issues.selectExpr(
-        *ISSUE_KEY, "CAST(NULL AS BIGINT) AS note_id", "CAST(NULL AS TIMESTAMP_NTZ) AS created_at", "description AS body"
-    )
     from_notes = restrict(note_command_lines(notes, commands, ignore_case), issues.select(*ISSUE_KEY))
-    return _tagged_lines(descriptions, commands, ignore_case).unionByName(from_notes)
+    return _description_lines(issues, commands, ignore_case).unionByName(from_notes)
 
 
 def read_commands(lines: DataFrame, commands: Sequence[Command], ignore_case: bool = False) -> DataFrame:
@@ -108,7 +110,7 @@ def extract_kpis(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE, ig
 
 
 def extract_metadata(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """One row per contact, supervisor and summary, with `created_at` to order them by."""
+    """One row per contact, supervisor and summary."""
     return extract_commands(issues, notes, METADATA_COMMANDS).selectExpr(
         *ISSUE_KEY,
         "note_id",
@@ -117,26 +119,41 @@ def extract_metadata(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE
         "name AS metadata_name",
         "text_value AS metadata_value",
         f"{to_local('created_at', zone)} AS time_metadata",
-        "created_at",
     )
 
 
-def pivot_kpis(kpis: DataFrame) -> DataFrame:
+def stated_commands(issues: DataFrame, notes: DataFrame, commands: Sequence[Command]) -> DataFrame:
+    """`extract_commands` without the join that drops notes of unknown issues, for steps that join anyway."""
+    return read_commands(_description_lines(issues, commands).unionByName(note_command_lines(notes, commands)), commands)
+
+
+def pivot_kpis(kpis: DataFrame, name: str = "name", value: str = "number_value") -> DataFrame:
     """Per issue, one column for each KPI with the sum of its valid values; null if there is none."""
-    sums = (f"sum(kpi_value) FILTER (WHERE kpi_name = '{name}') AS {name}" for name in KPI_NAMES)
+    sums = (f"sum({value}) FILTER (WHERE {name} = '{kpi}') AS {kpi}" for kpi in KPI_NAMES)
     return kpis.groupBy(*ISSUE_KEY).agg(*exprs(*sums))
 
 
-def pivot_metadata(metadata: DataFrame, order: Sequence[str] = tuple(ITEM_ORDER)) -> DataFrame:
+def pivot_metadata(
+    metadata: DataFrame, name: str = "name", value: str = "text_value", order: Sequence[str] = tuple(ITEM_ORDER)
+) -> DataFrame:
     """Per issue, one column for each kind of metadata with its values joined by commas in `order`."""
     joined = (
-        f"listagg(metadata_value, ',') WITHIN GROUP (ORDER BY {', '.join(order)})"
-        f" FILTER (WHERE metadata_name = '{name}') AS {name}"
-        for name in METADATA_NAMES
+        f"listagg({value}, ',') WITHIN GROUP (ORDER BY {', '.join(order)}) FILTER (WHERE {name} = '{kind}') AS {kind}"
+        for kind in METADATA_NAMES
     )
     return metadata.groupBy(*ISSUE_KEY).agg(*exprs(*joined))
 
 
+def issue_kpis(issues: DataFrame, notes: DataFrame) -> DataFrame:
+    """`pivot_kpis` over all descriptions and notes, to be joined to the issues."""
+    return pivot_kpis(stated_commands(issues, notes, KPI_COMMANDS))
+
+
+def issue_metadata(issues: DataFrame, notes: DataFrame) -> DataFrame:
+    """`pivot_metadata` over all descriptions and notes, to be joined to the issues."""
+    return pivot_metadata(stated_commands(issues, notes, METADATA_COMMANDS))
+
+
 def note_kpis(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """Each reporting note of an existing issue with a column per KPI; the last line of a name wins."""
     reports = notes.where(has_command("body", KPI_COMMANDS)).selectExpr("note_id", *ISSUE_KEY, *NOTE_KPI_COLUMNS)

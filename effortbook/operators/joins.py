@@ -5,11 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions.sql import identifier, struct
+from effortbook.functions.sql import exprs, identifier, struct
+from effortbook.schemas import ISSUE_KEY
 
-# Keys are a few integers each, so this many take some tens of megabytes.
+# A key is a few ids or short names, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A busy issue is joined in shards of about this many notes. At most `MAX_BUSY_ISSUES` are sharded, which
+# bounds their broadcast; any other issue holds less than that fraction of the notes.
+NOTES_PER_SHARD = 2_048
+MAX_BUSY_ISSUES = 10_000
+_MAX_SHARDS = 100_000
+
+# Busy issues are found by counting one note in this many.
+_CENSUS_STEP = 64
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -29,8 +39,35 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return _forget_partitioning(facts.join(_forget_partitioning(dimension), list(keys), how))
 
 
+def busy_issues(notes: DataFrame) -> DataFrame:
+    """The issues with more notes than one shard takes, each with its number of `_shards`.
+
+    Only key columns are read. The counted notes are picked by hash, so every evaluation agrees.
+    """
+    counted = notes.where(f"pmod(xxhash64(note_id), {_CENSUS_STEP}) = 0").groupBy(*ISSUE_KEY)
+    shards = counted.agg(F.expr(f"least(count(*) * {_CENSUS_STEP} DIV {NOTES_PER_SHARD}, {_MAX_SHARDS}) AS _shards"))
+    return shards.where("_shards > 1").orderBy(*exprs("-_shards", *ISSUE_KEY)).limit(MAX_BUSY_ISSUES)
+
+
+def attach_issue(rows: DataFrame, per_issue: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join `rows` that stem from `notes` to a table with one row per issue, salting the busy issues.
+
+    A busy issue's rows are dealt out to its shards by `note_id`, and its one row of `per_issue` is
+    repeated for each shard. The result is that of the plain join. Use this where the rows are a good
+    part of all notes; for a few lines picked out of them, `lookup` is enough and saves the count.
+    """
+    busy = F.broadcast(busy_issues(notes))
+    dealt = rows.join(busy, ISSUE_KEY, "left").selectExpr(
+        "* EXCEPT (_shards)", "coalesce(pmod(hash(note_id), _shards), 0) AS _shard"
+    )
+    repeated = per_issue.join(busy, ISSUE_KEY, "left").selectExpr(
+        "* EXCEPT (_shards)", "explode(sequence(0L, coalesce(_shards, 1) - 1)) AS _shard"
+    )
+    return dealt.join(repeated, [*ISSUE_KEY, "_shard"], how).drop("_shard")
+
+
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The integer `keys` of a batch, for `restrict`: broadcast if a count shows that they are few."""
+    """The `keys` of a batch, for `restrict`: broadcast if a count shows that they are few."""
     found = rows.select(*keys)
     return F.broadcast(found) if found.count() <= MAX_BROADCAST_KEYS else found.distinct()
 

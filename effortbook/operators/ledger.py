@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.operators.commands import NOTE_KPI_COLUMNS
+from effortbook.operators.joins import attach_issue, stack
 from effortbook.operators.labels import LEDGER_FUNDING, LEDGER_STATUS, LEDGER_UNIT
 from effortbook.operators.notes import once_each, parse_notes, with_effective_time
 from effortbook.operators.projects import issue_headers
-from effortbook.operators.resets import IS_VOIDED, attach_issue, with_last_reset
+from effortbook.operators.resets import IS_VOIDED, with_last_reset
 from effortbook.schemas import ISSUE_KEY, LEDGER
 
 LEDGER_KEY = [*ISSUE_KEY, "note_id"]
@@ -56,8 +57,8 @@ def zero_reset_time(rows: DataFrame) -> DataFrame:
 
 def build_ledger(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The ledger of all issues and their distinct notes, with resets applied. Times are UTC."""
-    notes = parse_notes(notes)
-    headers = with_last_reset(issue_rows(issues), notes)
+    parsed = parse_notes(notes)
+    headers = with_last_reset(issue_rows(issues), parsed)
     dimensions = headers.selectExpr(*ISSUE_KEY, "project", "unit", "funding", "state", "status", "last_reset")
-    rows = headers.unionByName(attach_issue(note_rows(notes, zone), dimensions), allowMissingColumns=True)
+    rows = stack(headers, attach_issue(note_rows(parsed, zone), dimensions, notes))
     return zero_reset_time(rows).selectExpr(*LEDGER.names)

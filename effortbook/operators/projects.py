@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from effortbook.conventions import LOCAL_ZONE, SIZE_SECONDS, WORK_DAY
 from effortbook.functions.sql import decode
 from effortbook.functions.times import to_local
-from effortbook.operators.commands import extract_kpis, extract_metadata, pivot_kpis, pivot_metadata
+from effortbook.operators.commands import issue_kpis, issue_metadata
 from effortbook.operators.labels import LABEL_LISTS, task_summary, with_label_lists
 from effortbook.operators.notes import activity_year
 from effortbook.schemas import ISSUE_KEY
@@ -106,9 +106,5 @@ def widen_projects(
 
 def project_table(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The wide project table straight from issues and notes, still with its label lists."""
-    return widen_projects(
-        dated_projects(issues, notes, zone),
-        metadata=pivot_metadata(extract_metadata(issues, notes, zone)),
-        kpis=pivot_kpis(extract_kpis(issues, notes, zone)),
-        tasks=True,
-    )
+    projects = dated_projects(issues, notes, zone)
+    return widen_projects(projects, issue_metadata(issues, notes), issue_kpis(issues, notes), tasks=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.sql import struct
 from effortbook.functions.times import to_local, year_month
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import attach_issue
 from effortbook.operators.notes import NOTE_ORDER, extract_time_entries, parse_notes
 from effortbook.schemas import ISSUE_KEY
 
@@ -31,14 +31,9 @@ def with_last_reset(per_issue: DataFrame, notes: DataFrame) -> DataFrame:
     return per_issue.join(last_resets(notes), ISSUE_KEY, "left")
 
 
-def attach_issue(notes: DataFrame, per_issue: DataFrame) -> DataFrame:
-    """Put the columns of `per_issue` on each note, leaving out notes whose issue is not there."""
-    return lookup(notes, per_issue, ISSUE_KEY)
-
-
 def booked_time(per_issue: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The time entries of the issues in `per_issue`, with its columns and a `voided` flag."""
-    entries = attach_issue(extract_time_entries(notes, zone), with_last_reset(per_issue, notes))
+    entries = attach_issue(extract_time_entries(notes, zone), with_last_reset(per_issue, notes), notes)
     return entries.selectExpr("* EXCEPT (last_reset)", f"{IS_VOIDED} AS voided")
 
 
@@ -49,7 +44,7 @@ def standing_time(per_issue: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE
 
 def drop_reset_time(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The time entries that no reset follows, whether or not their issue exists."""
-    entries = lookup(extract_time_entries(notes, zone), last_resets(notes), ISSUE_KEY, "left")
+    entries = attach_issue(extract_time_entries(notes, zone), last_resets(notes), notes, "left")
     return entries.where(f"NOT {IS_VOIDED}").drop("last_reset")
 
 

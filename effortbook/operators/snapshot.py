@@ -158,8 +158,8 @@ def build_project_model(snapshot: DataFrame, without: Collection[str] = (), flag
     kpis, metadata = snapshot_items(snapshot, "kpi"), snapshot_items(snapshot, "metadata")
     projects = widen_projects(
         headers,
-        metadata=None if "metadata" in without else pivot_metadata(metadata, order=["position"]),
-        kpis=None if "kpis" in without else pivot_kpis(kpis),
+        None if "metadata" in without else pivot_metadata(metadata, "metadata_name", "metadata_value", ["position"]),
+        None if "kpis" in without else pivot_kpis(kpis, "kpi_name", "kpi_value"),
         tasks="tasks" not in without,
     )
     if flags:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import BASE_FUNDING, HOUR, TIMESHEET_DAY_HOURS
 from effortbook.functions.sql import exprs, is_one_of, literal
+from effortbook.operators.joins import attach_issue
 from effortbook.operators.labels import timesheet_funding
 from effortbook.operators.notes import extract_time_entries, parse_notes
-from effortbook.operators.resets import attach_issue, standing_time
+from effortbook.operators.resets import standing_time
 
 BOOKING_DAY = "coalesce(spent_on, CAST(created_at AS DATE))"
 
@@ -42,7 +43,7 @@ def daily_funding(issues: DataFrame, notes: DataFrame, apply_resets: bool = Fals
     sources = timesheet_funding(issues)
     if apply_resets:
         return net_per_day(standing_time(sources, notes))
-    return net_per_day(attach_issue(extract_time_entries(notes), sources))
+    return net_per_day(attach_issue(extract_time_entries(notes), sources, notes))
 
 
 def daily_funding_hours(daily: DataFrame) -> DataFrame:

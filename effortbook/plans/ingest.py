@@ -12,7 +12,7 @@ from effortbook.operators.reports import Report
 from effortbook.plans.products import publish_ledger, publish_report
 from effortbook.sources.exports import ISSUE_EXPORT, NOTE_EXPORT, Export, invalid_lines, loaded_records, parse_export
 from effortbook.sources.ledger_csv import invalid_records, parse_ledger_files, read_ledger, valid_records
-from effortbook.sources.tables import publish, run_together, table_path
+from effortbook.sources.tables import publish, run_together
 from effortbook.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def _parse_once(parsed: DataFrame, raw_text: str) -> DataFrame:
 
 def _publish_checked(valid: DataFrame, invalid: DataFrame, output: str, name: str) -> DataFrame:
     steps = {
-        "valid": lambda: publish(valid, table_path(output, name)),
+        "valid": lambda: publish(valid, f"{output}/{name}"),
         "invalid": lambda: publish(invalid, f"{output}/quarantine/{name}"),
     }
     return run_together(valid.sparkSession, steps)["valid"]

@@ -1,7 +1,7 @@
 """Jobs that fit a model on earlier projects, save it, and apply it to the others.
 
 A saved model is a Spark ML pipeline that takes issues as they are stored. Load it with
-`PipelineModel.load` and pass it to `predict_seconds` or `suggest_tasks` to score later issues.
+`load_model` and pass it to `predict_seconds` or `suggest_tasks` to score later issues.
 """
 
 from datetime import datetime
@@ -14,6 +14,7 @@ from effortbook.models.profiles import WorkProfiles, work_profiles
 from effortbook.models.tasks import TASKS, fit_tasks, suggest_tasks
 from effortbook.models.topics import Topics, find_topics
 from effortbook.schemas import ISSUE_KEY
+from effortbook.sources.models import save_model
 from effortbook.sources.tables import publish_all
 from effortbook.workspace import materialize
 
@@ -21,7 +22,7 @@ from effortbook.workspace import materialize
 def predict_effort(issues: DataFrame, since: datetime, output: str) -> DataFrame:
     """Predict the time that each issue created `since` will take, from the finished ones before it."""
     model = fit_effort(issues.where(f"created_at < {literal(since)}"))
-    model.write().overwrite().save(f"{output}/effort_model")
+    save_model(issues.sparkSession, model, f"{output}/effort_model")
     predicted = predict_seconds(model, issues.where(f"created_at >= {literal(since)}"), "predicted_s")
     return predicted.selectExpr(*ISSUE_KEY, "predicted_s", "time_stats.total_time_spent AS actual_s")
 
@@ -30,7 +31,7 @@ def estimate_savings(issues: DataFrame, notes: DataFrame, since: datetime, outpu
     """Estimate the time saved by closed issues that report none, and by those created `since` as a check."""
     closed = materialize(with_reported_savings(issues.where("state = 'closed'"), notes).drop("description"))
     model = fit_savings(closed.where(f"created_at < {literal(since)}"))
-    model.write().overwrite().save(f"{output}/savings_model")
+    save_model(issues.sparkSession, model, f"{output}/savings_model")
     unseen = closed.where(f"reported_s IS NULL OR created_at >= {literal(since)}")
     return predict_seconds(model, unseen, "estimated_s").selectExpr(*ISSUE_KEY, "reported_s", "estimated_s")
 
@@ -38,7 +39,7 @@ def estimate_savings(issues: DataFrame, notes: DataFrame, since: datetime, outpu
 def suggest_task_labels(issues: DataFrame, since: datetime, output: str) -> DataFrame:
     """Suggest a task for the issues created `since`, and for earlier ones that nobody labelled."""
     model = fit_tasks(issues.where(f"created_at < {literal(since)}"))
-    model.write().overwrite().save(f"{output}/task_model")
+    save_model(issues.sparkSession, model, f"{output}/task_model")
     unseen = issues.selectExpr("*", f"size({TASKS}) > 0 AS has_tasks").where(f"NOT has_tasks OR created_at >= {literal(since)}")
     return suggest_tasks(model, unseen).selectExpr(*ISSUE_KEY, "has_tasks", "suggested_task", "confidence")
 

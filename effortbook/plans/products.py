@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.conventions import LOCAL_ZONE, TIMESHEET_DAY_HOURS
 from effortbook.functions.sql import literal
@@ -13,6 +13,7 @@ from effortbook.operators.snapshot import ProjectModel, build_project_model, nes
 from effortbook.operators.timesheets import build_timesheet
 from effortbook.operators.trackers import find_tracker, for_tracker
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
+from effortbook.sources.releases import current_releases
 from effortbook.sources.snapshots import read_projects_json, read_snapshot, write_projects_json, write_snapshot
 from effortbook.sources.tables import publish, publish_all, run_together
 
@@ -80,7 +81,7 @@ def publish_project_model(
 
 def report_folder(output: str, year: int | None) -> str:
     """Where the report on one year, or on all years, lies."""
-    return f"{output}/report/year={'all' if year is None else year}"
+    return f"{output}/report/{'all' if year is None else year}"
 
 
 def publish_report(
@@ -92,8 +93,8 @@ def publish_report(
 
 
 def timesheet_folder(output: str, year: int, month: int) -> str:
-    """The partition of the `timesheets` table that holds one month."""
-    return f"{output}/timesheets/month={year:04d}-{month:02d}-01"
+    """The part of the `timesheets` table that holds one month."""
+    return f"{output}/timesheets/{year:04d}-{month:02d}"
 
 
 def publish_timesheets(
@@ -108,3 +109,8 @@ def publish_timesheets(
     """Write one month's timesheets of all staff, leaving the other months alone."""
     sheets = build_timesheet(issues, notes, year, month, day_hours=day_hours, apply_resets=apply_resets)
     return publish(sheets, timesheet_folder(output, year, month))
+
+
+def read_timesheets(spark: SparkSession, output: str) -> DataFrame:
+    """The timesheets of all published months."""
+    return spark.read.parquet(*current_releases(spark, f"{output}/timesheets/*"))

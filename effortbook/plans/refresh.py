@@ -1,8 +1,8 @@
 """The whole refresh from one entry point, resumable after a stop.
 
-An output is finished once its folder holds a receipt with its row count and a stamp of the input and
-the settings. A restart keeps the outputs whose receipt bears the same stamp and writes the others.
-Writing an output replaces its folder, receipt included, so a half-written one never has a receipt.
+An output is finished once its current release holds a receipt with its row count and a stamp of the
+input and the settings. The receipt is written last, so a half-written output never has one. A restart
+keeps the outputs whose receipt bears the same stamp and writes the others.
 """
 
 import json
@@ -21,7 +21,8 @@ from effortbook.operators.snapshot import ProjectModel, build_project_model, nes
 from effortbook.plans.products import publish_rejects, publish_timesheets, report_folder, timesheet_folder
 from effortbook.sources import files
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
-from effortbook.sources.tables import check_schemas, fingerprint, publish, read_tracker_data, run_together
+from effortbook.sources.releases import current_release, current_releases
+from effortbook.sources.tables import check_schemas, fingerprint, publish, read_published, read_tracker_data, run_together
 
 PRODUCTS = ("ledger", "model", "report", "timesheets", "rejects")
 RECEIPT = "_receipt.json"
@@ -37,21 +38,26 @@ class _Receipts:
     stamp: str
 
     def finished_rows(self, folder: str) -> int | None:
-        receipt = json.loads(files.read_text(self.spark, f"{folder}/{RECEIPT}") or "{}")
-        return receipt["row_count"] if receipt.get("stamp") == self.stamp else None
+        """The row count of the output at `folder`, if it is finished."""
+        for current in current_releases(self.spark, folder):
+            receipt = json.loads(files.read_text(self.spark, f"{current}/{RECEIPT}") or "{}")
+            if receipt.get("stamp") == self.stamp:
+                return receipt["row_count"]
+        return None
 
     def ensure(self, folder: str, write: Callable[[], DataFrame]) -> int:
         """The row count of the output in `folder`. `write` writes it and returns it as read back."""
         rows = self.finished_rows(folder)
         if rows is None:
             rows = write().count()
-            files.write_text(self.spark, f"{folder}/{RECEIPT}", json.dumps({"stamp": self.stamp, "row_count": rows}))
+            receipt = json.dumps({"stamp": self.stamp, "row_count": rows})
+            files.write_text(self.spark, f"{current_release(self.spark, folder)}/{RECEIPT}", receipt)
         return rows
 
     def ensure_table(self, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A Parquet table that other outputs are made from."""
         self.ensure(folder, lambda: publish(build(), folder))
-        return self.spark.read.parquet(folder)
+        return read_published(self.spark, folder)
 
     def ensure_tables(self, parent: str, names: Collection[str], build: Callable[[], tuple]) -> RowCounts:
         """Tables that are built together. `build` is not called if all of them are finished."""

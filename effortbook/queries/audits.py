@@ -44,3 +44,13 @@ def month_close_restatement(spark: SparkSession, source: str) -> DataFrame:
 def procedure_findings(spark: SparkSession, source: str) -> DataFrame:
     """Where projects depart from the team's tracking procedure."""
     return audits.procedure_findings(*read_tracker_data(spark, source))
+
+
+def uncounted_entries(spark: SparkSession, source: str) -> DataFrame:
+    """Notes that look like a time entry or a reset but are not counted as one."""
+    return audits.uncounted_entries(read_table(spark, source, "notes"))
+
+
+def name_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Spelling variants that split a person's timesheet, and namesakes who share one."""
+    return audits.name_conflicts(read_table(spark, source, "notes"))

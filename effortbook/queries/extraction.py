@@ -29,6 +29,11 @@ def timespent_table(spark: SparkSession, source: str) -> DataFrame:
     return resets.timespent_table(*read_tracker_data(spark, source)).drop("created_at")
 
 
+def activity_notes(spark: SparkSession, source: str) -> DataFrame:
+    """The notes that show real work, each with the year it counts for."""
+    return notes.activity_notes(read_table(spark, source, "notes"))
+
+
 def normalize_durations(spark: SparkSession, source: str) -> DataFrame:
     """Every hand-typed amount of time saved, and the seconds it is read as."""
     return durations.duration_spellings(read_table(spark, source, "notes"))
@@ -49,7 +54,7 @@ def kpi_table(spark: SparkSession, source: str, ignore_case: bool = False) -> Da
 
 def metadata_table(spark: SparkSession, source: str) -> DataFrame:
     """Every contact, supervisor and summary that a project names."""
-    return commands.extract_metadata(*read_tracker_data(spark, source)).drop("created_at")
+    return commands.extract_metadata(*read_tracker_data(spark, source))
 
 
 def custom_commands(

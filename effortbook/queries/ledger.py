@@ -33,16 +33,20 @@ def ledger_build(spark: SparkSession, source: str, output: str | None = None, st
 
 
 def tracker_ledger(
-    spark: SparkSession, source: str, search: str = defaults.TRACKER, output: str | None = None
+    spark: SparkSession, source: str, search: str = defaults.TRACKER, output: str | None = None, must_match: bool = False
 ) -> DataFrame:
     """Publish the ledger of the one tracker that matches a piece of a name.
 
-    If none or several match, the reason is logged, nothing is written and there are no rows.
+    If none or several match, nothing is written. The reason is raised with `must_match`; otherwise it
+    is logged and there are no rows.
     """
     trackers = read_table(spark, source, "trackers")
+    issues, notes = read_tracker_data(spark, source)
     try:
-        return publish_tracker_ledger(trackers, *read_tracker_data(spark, source), search, output or fresh_folder(spark))
+        return publish_tracker_ledger(trackers, issues, notes, search, output or fresh_folder(spark))
     except TrackerLookupError as refusal:
+        if must_match:
+            raise
         _log.error("No ledger was written. %s", refusal)
         return empty_table(spark, record(record(tracker=TEXT), LEDGER))
 
@@ -57,6 +61,11 @@ def time_per_unit_month(spark: SparkSession, source: str) -> DataFrame:
     return reports.time_per_unit_month(_ledger(spark, source))
 
 
+def time_per_person_unit(spark: SparkSession, source: str) -> DataFrame:
+    """The seconds that each person spent on each unit."""
+    return reports.time_per_person_unit(_ledger(spark, source))
+
+
 def person_unit_share(spark: SparkSession, source: str) -> DataFrame:
     """The percentage of each person's time that went to each unit."""
     return reports.person_unit_share(_ledger(spark, source))
@@ -67,6 +76,11 @@ def project_totals(spark: SparkSession, source: str) -> DataFrame:
     return reports.project_totals(_ledger(spark, source))
 
 
+def rows_with_savings(spark: SparkSession, source: str) -> DataFrame:
+    """The ledger rows behind `project_totals`."""
+    return reports.rows_with_savings(_ledger(spark, source))
+
+
 def cumulative_spent_saved(spark: SparkSession, source: str) -> DataFrame:
     """Running hours spent and saved over all projects that report savings."""
     return reports.cumulative_spent_saved(_ledger(spark, source))

@@ -8,7 +8,7 @@ from effortbook.functions.commands import KPI_NAMES
 from effortbook.functions.sql import identifier
 from effortbook.operators import labels, projects
 from effortbook.operators import notes as note_steps
-from effortbook.operators.commands import extract_kpis, extract_metadata, pivot_kpis, pivot_metadata
+from effortbook.operators.commands import issue_kpis, issue_metadata
 from effortbook.operators.snapshot import list_contents, nest_projects, snapshot_summary
 from effortbook.plans.gate import publish_clean_trackers
 from effortbook.plans.products import publish_project_model, publish_projects_json, publish_snapshot
@@ -23,6 +23,16 @@ def classify_labels(spark: SparkSession, source: str) -> DataFrame:
     return labels.classify_labels(read_table(spark, source, "issues"))
 
 
+def tasks_table(spark: SparkSession, source: str) -> DataFrame:
+    """One row per project and task."""
+    return labels.tasks_table(labels.with_label_lists(read_table(spark, source, "issues")))
+
+
+def labels_table(spark: SparkSession, source: str) -> DataFrame:
+    """One row per project and free label."""
+    return labels.labels_table(labels.with_label_lists(read_table(spark, source, "issues")))
+
+
 def project_dimensions(spark: SparkSession, source: str) -> DataFrame:
     """The base project table: header fields, label dimensions and local times."""
     return projects.project_dimensions(read_table(spark, source, "issues"))
@@ -42,14 +52,14 @@ def activity_year(spark: SparkSession, source: str) -> DataFrame:
 def kpi_totals(spark: SparkSession, source: str) -> DataFrame:
     """Each project's KPI sums, and the time it saved per unit of time spent."""
     issues, notes = read_tracker_data(spark, source)
-    wide = projects.widen_projects(projects.project_headers(issues), kpis=pivot_kpis(extract_kpis(issues, notes)))
+    wide = projects.widen_projects(projects.project_headers(issues), kpis=issue_kpis(issues, notes))
     return wide.selectExpr(*ISSUE_KEY, *KPI_NAMES, "timesaved_multiplier")
 
 
 def metadata_wide(spark: SparkSession, source: str) -> DataFrame:
     """Each project's contacts, supervisors and summaries as one text each."""
     issues, notes = read_tracker_data(spark, source)
-    return issues.select(*ISSUE_KEY).join(pivot_metadata(extract_metadata(issues, notes)), ISSUE_KEY, "left")
+    return issues.select(*ISSUE_KEY).join(issue_metadata(issues, notes), ISSUE_KEY, "left")
 
 
 def label_flags(spark: SparkSession, source: str, columns: Mapping[str, str] = defaults.LABEL_FLAGS) -> DataFrame:

@@ -14,18 +14,13 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_pe
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def _cut_into_files(table: DataFrame, batches: int) -> tuple[str, list[str]]:
-    """Copy the rows, unchanged and in stored order, into enough files to make `batches` batches."""
+def replay_as_stream(table: DataFrame, batches: int) -> DataFrame:
+    """All rows of a stored table, copied unchanged into files, as a stream of `batches` batches."""
     spark = table.sparkSession
     folder = fresh_folder(spark)
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    return folder, sorted(spark.read.schema(table.schema).parquet(folder).inputFiles())
-
-
-def replay_as_stream(table: DataFrame, batches: int) -> DataFrame:
-    """All rows of a stored table as a stream of about `batches` batches."""
-    folder, paths = _cut_into_files(table, batches)
-    return read_arrivals(table.sparkSession, folder, table.schema, math.ceil(len(paths) / batches))
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches**2)).parquet(folder)
+    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return read_arrivals(spark, folder, table.schema, math.ceil(file_count / batches))
 
 
 def split_feed(feed: DataFrame, batches: int) -> list[DataFrame]:

@@ -2,7 +2,8 @@
 
 Each batch is a folder with the rows that it changes, and counts once Spark has marked it as written.
 So a write costs as much as the change and not as the table, a stopped write is invisible, and a
-repeated batch number is skipped. Now and then the batches are folded into a new full copy.
+repeated batch number is skipped. Now and then the batches are folded into a new full copy. A table
+has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from effortbook.functions.sql import struct
 from effortbook.operators.joins import latest
 from effortbook.schemas import BOOLEAN, LONG, REMOVED, record
-from effortbook.sources import files
+from effortbook.sources.releases import finished_folders, marking_writer, new_folder
 from effortbook.sources.tables import empty_table
 
 # The number of the batch that holds what a table starts from.
@@ -30,35 +31,35 @@ class BatchTable:
     path: str
     schema: StructType
     key: Sequence[str] = ()
-    compact_every: int = 50
+    compact_every: int = 30
 
-    def _written(self, kind: str) -> list[int]:
-        markers = files.find(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        return [int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers]
+    def _batches(self) -> dict[int, str]:
+        return finished_folders(self.spark, self.path, "batch")
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:09d}"
+    def _copies(self) -> dict[int, str]:
+        """The full copies, each under the number of the first batch that it lacks."""
+        return finished_folders(self.spark, self.path, "full")
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The newest full copy, if there is one, and the batches after it."""
-        copies, batches = ([n for n in self._written(kind) if before is None or n < before] for kind in ("full", "batch"))
-        folded = max(copies, default=-1)
-        return [self._folder("full", n) for n in copies[-1:]] + [self._folder("batch", n) for n in batches if n > folded]
+    def _folders_before(self, batch: float) -> list[str]:
+        copies = {number: folder for number, folder in self._copies().items() if number <= batch}
+        start = max(copies, default=0)
+        return list(copies.values())[-1:] + [folder for n, folder in self._batches().items() if start <= n < batch]
 
     def _load(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(record(self.schema, **{REMOVED: BOOLEAN}, _batch=LONG)).parquet(*folders)
 
-    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
-        writer = rows.selectExpr("*", f"{number:d}L AS _batch").write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(kind, number))
+    def _store(self, rows: DataFrame, kind: str, number: int) -> str:
+        folder = new_folder(self.path, kind, number)
+        marking_writer(rows.selectExpr("*", f"{number:d}L AS _batch")).parquet(folder)
+        return folder
 
     def next_batch(self) -> int:
         """The number after that of the last written batch."""
-        return max(self._written("batch"), default=-1) + 1
+        return max(self._batches(), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        folders = self._live_folders(before)
+    def read(self, before: float = float("inf")) -> DataFrame:
+        """The table as it is now, or as it was before a batch. Only later batches are sorted out by key."""
+        folders = self._folders_before(before)
         if not folders:
             return empty_table(self.spark, self.schema)
         if self.key and len(folders) > 1:
@@ -68,7 +69,7 @@ class BatchTable:
             rows = unchanged.unionByName(latest(recent, self.key, ["_batch"]) if len(folders) > 2 else recent)
         else:
             rows = self._load(*folders)
-        return rows.where(f"{REMOVED} IS NOT TRUE").selectExpr(*self.schema.names)
+        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "_batch")
 
     def commit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write `rows` as a batch, unless that batch is there already, and return the batch as stored.
@@ -76,14 +77,16 @@ class BatchTable:
         `rows` has the table's columns, at most one row per key, and optionally the flag `REMOVED`.
         Further columns are kept with the batch but are no part of the table.
         """
-        if batch not in self._written("batch"):
-            if batch and batch % self.compact_every == 0 and batch - 1 not in self._written("full"):
-                self._store(self.read(before=batch), "full", batch - 1)
-            self._store(rows, "batch", batch)
-        return self.spark.read.schema(rows.schema).parquet(self._folder("batch", batch))
+        folder = self._batches().get(batch)
+        if folder is None:
+            if batch > INITIAL_LOAD and batch % self.compact_every == 0 and batch not in self._copies():
+                self._store(self.read(before=batch), "full", batch)
+            folder = self._store(rows, "batch", batch)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def superseded(self) -> list[str]:
-        """The folders that the newest full copy has made needless, for a retention job to clear."""
-        written = {self._folder(kind, number) for kind in ("full", "batch") for number in self._written(kind)}
-        newest = self.next_batch() - 1
-        return sorted(written - {*self._live_folders(newest), *self._live_folders(None), self._folder("batch", newest)})
+        """The folders that neither a reader nor a repeat of the last batch needs, for a retention job to clear."""
+        batches = self._batches()
+        last = max(batches, default=0)
+        needed = {*self._folders_before(last), *self._folders_before(float("inf")), batches.get(last)}
+        return sorted({*self._copies().values(), *batches.values()} - needed)

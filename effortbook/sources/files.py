@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     system, path = _resolve(spark, pattern)
@@ -30,7 +36,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     system, path = _resolve(spark, location)
     draft = path.suffix(".draft")
-    stream = system.create(draft, True)
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:

@@ -7,6 +7,7 @@ from effortbook.functions.sql import literal
 from effortbook.functions.text import matches
 from effortbook.functions.times import parse_instant
 from effortbook.schemas import BOOLEAN, LEDGER, LONG, TIME
+from effortbook.sources.releases import current_release, marking_writer, release
 
 _DIALECT = {
     "header": True,
@@ -32,13 +33,13 @@ _RECORD = rf"\G(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
     """Write the ledger as CSV files with a header and time offsets, in place of an earlier one."""
-    ledger.selectExpr(*LEDGER.names).write.mode("overwrite").options(**_DIALECT).csv(path)
+    release(ledger.sparkSession, path, marking_writer(ledger.selectExpr(*LEDGER.names)).options(**_DIALECT).csv)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Exactly the rows that `write_ledger` wrote. A file with another header or a bad cell is an error."""
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": _NO_TEXT}
-    return spark.read.schema(LEDGER).options(**_DIALECT, **strict).csv(path)
+    return spark.read.schema(LEDGER).options(**_DIALECT, **strict).csv(current_release(spark, path))
 
 
 def _cells(record: str) -> str:

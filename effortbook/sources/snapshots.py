@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.schemas import SNAPSHOT
+from effortbook.sources.releases import current_release, marking_writer, release
 
 _ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_snapshot(records: DataFrame, path: str) -> None:
     """Save the records in place of an earlier snapshot."""
-    records.write.mode("overwrite").parquet(path)
+    release(records.sparkSession, path, marking_writer(records).parquet)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Load a saved snapshot."""
-    return spark.read.schema(SNAPSHOT).parquet(path)
+    return spark.read.schema(SNAPSHOT).parquet(current_release(spark, path))
 
 
 def write_projects_json(records: DataFrame, path: str) -> None:
     """Export the records with times as ISO text and durations as whole seconds."""
-    records.write.mode("overwrite").option("timestampNTZFormat", _ISO_TIME).json(path)
+    release(records.sparkSession, path, marking_writer(records).option("timestampNTZFormat", _ISO_TIME).json)
 
 
 def read_projects_json(spark: SparkSession, path: str) -> DataFrame:
     """Import exported records. A damaged line is an error, since it would lose a project."""
-    return spark.read.schema(SNAPSHOT).options(timestampNTZFormat=_ISO_TIME, mode="FAILFAST").json(path)
+    reader = spark.read.schema(SNAPSHOT).options(timestampNTZFormat=_ISO_TIME, mode="FAILFAST")
+    return reader.json(current_release(spark, path))

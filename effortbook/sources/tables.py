@@ -1,4 +1,4 @@
-"""Parquet tables: the inputs, each `<folder>/<name>.parquet`, and plain outputs."""
+"""Parquet tables: the inputs with their declared schemas, and published outputs."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from effortbook.schemas import INPUT_TABLES
+from effortbook.sources import files
+from effortbook.sources.releases import current_release, marking_writer, release
 
 Result = TypeVar("Result")
 
@@ -18,14 +20,14 @@ class SchemaError(ValueError):
     """An input table lacks a column or holds it in another type."""
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where an input table lies."""
-    return f"{folder}/{name}.parquet"
+def _table_path(spark: SparkSession, folder: str, name: str) -> str:
+    plain = f"{folder}/{name}.parquet"
+    return plain if files.exists(spark, plain) else current_release(spark, f"{folder}/{name}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(folder, name))
+    """An input table: `<folder>/<name>.parquet`, or else the table that a load job published as `name`."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(_table_path(spark, folder, name))
 
 
 def read_tracker_data(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -53,7 +55,7 @@ def check_schemas(spark: SparkSession, folder: str, *names: str) -> None:
     problems = [
         mismatch
         for name in names
-        for mismatch in _mismatches(name, INPUT_TABLES[name], spark.read.parquet(table_path(folder, name)).schema)
+        for mismatch in _mismatches(name, INPUT_TABLES[name], spark.read.parquet(_table_path(spark, folder, name)).schema)
     ]
     if problems:
         raise SchemaError("; ".join(problems))
@@ -62,7 +64,7 @@ def check_schemas(spark: SparkSession, folder: str, *names: str) -> None:
 def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
     """A short text that changes when a file of the tables does. Only the listing is read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load([table_path(folder, name) for name in names])
+    listing = reader.load([_table_path(spark, folder, name) for name in names])
     return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
@@ -73,8 +75,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the Parquet table at `path`, in place of an earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(release(spark, path, marking_writer(rows).parquet))
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table that was last published at `path`."""
+    return spark.read.parquet(current_release(spark, path))
 
 
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -10,15 +10,40 @@ from effortbook.operators.changes import adjusted_totals
 from effortbook.operators.joins import key_set, lookup, restrict, stack
 from effortbook.operators.labels import LEDGER_UNIT, timesheet_funding
 from effortbook.operators.notes import once_each, parse_notes, with_effective_time
-from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION, attach_issue
+from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION
 from effortbook.operators.timesheets import net_per_day
 from effortbook.schemas import BOOLEAN, DATE, ISSUE_KEY, LONG, TEXT, TIME, record
-from effortbook.streaming.job import LiveJob
+from effortbook.streaming.job import LiveJob, commit_stateful
 
 _ENTRY = record(
     note_id=LONG, project_id=LONG, iid=LONG, author=TEXT, created_at=TIME, seconds=LONG, spent_on=DATE, spent_at=TIME
 )
-_EVENT = record(_ENTRY, is_reset=BOOLEAN, bad_text=TEXT)
+_EVENT = record(_ENTRY, is_reset=BOOLEAN)
+
+
+class TimeEntries(LiveJob):
+    """An append-only table of time entries, each once, and a quarantine for those with a bad duration."""
+
+    def __init__(self, spark: SparkSession, folder: str, zone: str = LOCAL_ZONE) -> None:
+        super().__init__(spark, folder)
+        self.zone = zone
+        self.entries = self.table("entries", _ENTRY)
+        self.quarantine = self.table("quarantine", record(_ENTRY, bad_text=TEXT))
+
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        entries = with_effective_time(parse_notes(arriving).where("is_entry"), self.zone)
+        return once_each(entries.selectExpr(*_ENTRY.names, "IF(seconds IS NULL, body, NULL) AS bad_text"))
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        rows.persist()
+        try:
+            commit_stateful(self.entries, rows.where("seconds IS NOT NULL").drop("bad_text"), batch)
+            self.quarantine.commit(rows.where("seconds IS NULL"), batch)
+        finally:
+            rows.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.entries.read()
 
 
 class BookingJob(LiveJob):
@@ -31,8 +56,7 @@ class BookingJob(LiveJob):
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         events = parse_notes(arriving).where("is_entry OR is_reset")
-        marked = events.selectExpr("*", "IF(NOT is_reset AND seconds IS NULL, body, NULL) AS bad_text")
-        return once_each(with_effective_time(marked, self.zone).selectExpr(*_EVENT.names))
+        return once_each(with_effective_time(events, self.zone).selectExpr(*_EVENT.names))
 
     def signed_entries(self, events: DataFrame, touched: DataFrame, batch: int) -> DataFrame:
         """The entries that start to count with this batch (`sign` 1) and those that its resets void (-1).
@@ -51,27 +75,12 @@ class BookingJob(LiveJob):
         )
         added = lookup(events.where("NOT is_reset"), resets, ISSUE_KEY, "left").where(f"NOT {IS_VOIDED}")
         moved = resets.where("last_reset IS DISTINCT FROM reset_before")
-        voided = attach_issue(earlier.where("NOT is_reset"), moved).where(
+        voided = lookup(earlier.where("NOT is_reset"), moved, ISSUE_KEY).where(
             f"{IS_VOIDED} AND (reset_before IS NULL OR {NOTE_POSITION} > reset_before)"
         )
         return stack(added.selectExpr(*_ENTRY.names, "1L AS sign"), voided.selectExpr(*_ENTRY.names, "-1L AS sign"))
 
 
-class TimeEntries(BookingJob):
-    """An append-only table of time entries, each once, and a quarantine for those with a bad duration."""
-
-    def __init__(self, spark: SparkSession, folder: str, zone: str = LOCAL_ZONE) -> None:
-        super().__init__(spark, folder, zone)
-        self.quarantine = self.table("quarantine", record(note_id=LONG, project_id=LONG, iid=LONG, bad_text=TEXT))
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        bad = self.log.commit(rows, batch).where("bad_text IS NOT NULL")
-        self.quarantine.commit(bad.selectExpr(*self.quarantine.schema.names), batch)
-
-    def result(self) -> DataFrame:
-        return self.log.read().where("seconds IS NOT NULL").selectExpr(*_ENTRY.names)
-
-
 class IssueTimeTotals(BookingJob):
     """Each issue's surviving entries, their net seconds and its last reset."""
 
@@ -81,7 +90,7 @@ class IssueTimeTotals(BookingJob):
         self.totals = self.table("totals", schema, ISSUE_KEY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = self.log.commit(rows, batch)
+        events = commit_stateful(self.log, rows, batch)
         touched = key_set(events, ISSUE_KEY)
         signed = self.signed_entries(events, touched, batch)
         parts = stack(
@@ -107,10 +116,10 @@ class UnitMonthEffort(BookingJob):
         self.totals = self.table("totals", record(unit=TEXT, month=DATE, entries=LONG, seconds=LONG), ["unit", "month"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = self.log.commit(rows, batch)
+        events = commit_stateful(self.log, rows, batch)
         touched = key_set(events, ISSUE_KEY)
         signed = self.signed_entries(events, touched, batch).where("seconds IS NOT NULL")
-        adjustments = attach_issue(signed, restrict(self.units, touched)).selectExpr(
+        adjustments = lookup(signed, restrict(self.units, touched), ISSUE_KEY).selectExpr(
             "unit", f"{local_month('spent_at', self.zone)} AS month", "sign AS entries", "sign * seconds AS seconds"
         )
         stored = self.totals.read(before=batch)
@@ -130,8 +139,8 @@ class DailyFundingHours(BookingJob):
         self.totals = self.table("totals", schema, ["author", "day", "funding"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = self.log.commit(rows, batch)
-        booked = net_per_day(attach_issue(events, restrict(self.sources, key_set(events, ISSUE_KEY))))
+        events = commit_stateful(self.log, rows, batch)
+        booked = net_per_day(lookup(events, restrict(self.sources, key_set(events, ISSUE_KEY)), ISSUE_KEY))
         self.totals.commit(adjusted_totals(self.totals.read(before=batch), booked, self.totals.key), batch)
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 
 from effortbook.functions.commands import KPI_COMMANDS, KPI_NAMES, has_command, kpi_values
 from effortbook.functions.sql import struct
-from effortbook.operators.changes import adjusted_totals, newer_versions
+from effortbook.operators.changes import adjusted_totals, newer_versions, sum_by_key
 from effortbook.operators.labels import LEDGER_STATUS, LEDGER_UNIT
 from effortbook.operators.notes import once_each
 from effortbook.operators.versions import VERSION_ORDER, as_versions
@@ -29,20 +29,18 @@ class CorrectedTotals(LiveJob):
     def contributions(self, versions: DataFrame) -> DataFrame:
         """What living versions add to the totals, each multiplied by its `sign`."""
 
-    def _adjust(self, signed: DataFrame, batch: int) -> None:
-        adjustments = self.contributions(signed.where("NOT is_deleted"))
-        stored = self.totals.read(before=batch)
-        self.totals.commit(adjusted_totals(stored, adjustments, self.totals.key, self.empty_total), batch)
-
     def load(self, stored: DataFrame) -> None:
         """Start from the stored records, one row each. Loading again after a restart changes nothing."""
         loaded = self.versions.commit(self.prepare(as_versions(stored)), INITIAL_LOAD)
-        self._adjust(loaded.selectExpr("*", "1L AS sign"), INITIAL_LOAD)
+        starting = self.contributions(loaded.selectExpr("*", "1L AS sign"))
+        self.totals.commit(sum_by_key(starting, self.totals.key), INITIAL_LOAD)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        newer = newer_versions(self.versions.read(before=batch), rows, self.versions.key)
+        newer = self.versions.commit(newer_versions(self.versions.read(before=batch), rows, self.versions.key), batch)
         both_sides = f"stack(2, {struct(self.versions.schema.names)}, 1L, replaced, -1L) AS (version, sign)"
-        self._adjust(self.versions.commit(newer, batch).selectExpr(both_sides).selectExpr("version.*", "sign"), batch)
+        signed = newer.selectExpr(both_sides).selectExpr("version.*", "sign").where("NOT is_deleted")
+        stored, adjustments = self.totals.read(before=batch), self.contributions(signed)
+        self.totals.commit(adjusted_totals(stored, adjustments, self.totals.key, self.empty_total), batch)
 
     def result(self) -> DataFrame:
         return self.totals.read()

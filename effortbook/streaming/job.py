@@ -10,6 +10,16 @@ from pyspark.sql.types import StructType
 from effortbook.sources.batch_table import INITIAL_LOAD, BatchTable
 
 
+def commit_stateful(table: BatchTable, rows: DataFrame, batch: int) -> DataFrame:
+    """`BatchTable.commit` for the output of a stateful stream.
+
+    Spark saves the state of a batch only as its rows are read, so they are read even if the table has them.
+    """
+    if batch < table.next_batch():
+        rows.write.format("noop").mode("append").save()
+    return table.commit(rows, batch)
+
+
 class LiveJob(ABC):
     """A job that keeps its checkpoint and tables in `folder` and resumes from there after a stop.
 

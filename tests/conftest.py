@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.example import ISSUES, NOTES
 from tests.hostile import hostile_tables
-from tests.support import settings, write_tables
+from tests.support import settings, table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,9 @@ def sample_data():
 def hostile_data(tmp_path_factory):
     """A folder of small tables that consist mostly of edge cases."""
     return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def example(spark):
+    """The issues and the notes of the hand-worked example."""
+    return table(spark, "issues", ISSUES), table(spark, "notes", NOTES)

@@ -129,3 +129,9 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def plan_of(frame):
+    """The physical plan as text; after an action, the one that adaptive execution settled on."""
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,10 +1,12 @@
 """Every query that plain SQL can state returns exactly what that SQL returns."""
 
+import re
+
 import pytest
 
 from effortbook.queries.catalogue import QUERIES
 from effortbook.queries.plain_sql import has_plain_sql, plain_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 STATED = [name for name in QUERIES if has_plain_sql(name)]
 
@@ -15,6 +17,7 @@ def compare(spark, folder, name):
     assert expected, "the tables do not exercise this query"
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATED)
