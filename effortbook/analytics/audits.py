@@ -10,9 +10,9 @@ from effortbook.functions.messages import entry_seconds, is_time_entry
 from effortbook.functions.sql import exprs, literal, total
 from effortbook.functions.text import ascii_lower, matches
 from effortbook.functions.times import local_month, seconds_between, year_month
-from effortbook.operators.commands import command_texts, extract_kpis, read_commands, stated_commands
+from effortbook.operators.commands import extract_commands, extract_kpis, read_commands, stated_commands
 from effortbook.operators.joins import attach_issue, lookup, stack
-from effortbook.operators.notes import NOTE_ORDER, extract_time_entries, once_each, parse_notes
+from effortbook.operators.notes import NOTE_ORDER, extract_time_entries, local_entry_month, once_each, parse_notes
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.operators.projects import project_headers
 from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION, booked_time, drop_reset_time, last_resets
@@ -98,7 +98,7 @@ def kpi_reconciliation(issues: DataFrame, notes: DataFrame) -> DataFrame:
 def kpis_ignoring_case(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """Each tracker's KPI totals as they are read, next to what they would be if case did not matter."""
     readings = (
-        command_texts(issues, notes, KPI_COMMANDS, ignore_case=True)
+        extract_commands(issues, notes, KPI_COMMANDS, ignore_case=True)
         .selectExpr("project_id", "line", "explode(array(true, false)) AS is_strict")
         .selectExpr("project_id", "is_strict", f"IF(is_strict, line, {ascii_lower('line')}) AS line")
     )
@@ -115,7 +115,7 @@ def timesheet_reconciliation(issues: DataFrame, notes: DataFrame, zone: str = LO
     """Person-months on which timesheets and the project model disagree, through resets or the time zone."""
     postings = f"""stack(2,
         trunc({BOOKING_DAY}, 'MM'), seconds, 0L, IF(voided, seconds, 0),
-        {local_month("spent_at", zone)}, 0L, IF(voided, 0, seconds), 0L
+        {local_entry_month(zone)}, 0L, IF(voided, 0, seconds), 0L
     ) AS (month, timesheet_s, model_s, voided_s)"""
     measures = ["timesheet_s", "model_s", "voided_s"]
     return (
@@ -150,7 +150,7 @@ def month_close_restatement(issues: DataFrame, notes: DataFrame, zone: str = LOC
     entries = attach_issue(valid, with_resets, notes).selectExpr(
         "project_id",
         "seconds",
-        f"{local_month('spent_at', zone)} AS month",
+        f"{local_entry_month(zone)} AS month",
         f"{local_month('created_at', zone)} AS written_in",
         f"array_min(filter(resets, reset -> reset.place > {NOTE_POSITION}).month) AS voided_in",
     )
@@ -165,10 +165,11 @@ def month_close_restatement(issues: DataFrame, notes: DataFrame, zone: str = LOC
 
 def procedure_findings(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """One row for each rule of the tracking procedure that a project breaks, with whom to ask."""
+    has_ended = f"arrays_overlap(status_list, array('{STATUS_DONE}', '{STATUS_CANCELLED}'))"
     rules = {
         "no_estimate": "coalesce(timeestimate_s, 0) <= 0",
         "no_contact": "has_contact IS NOT TRUE",
-        "not_closed": f"arrays_overlap(status_list, array('{STATUS_DONE}', '{STATUS_CANCELLED}')) AND state != 'closed'",
+        "not_closed": f"{has_ended} AND state != 'closed'",
         "no_timesaved": f"array_contains(status_list, '{STATUS_DONE}') AND has_savings IS NOT TRUE",
     }
     for kind in ("unit", "size", "funding", "status"):

@@ -79,8 +79,13 @@ def approx_active_staff(notes: DataFrame, days: int = 30, zone: str = LOCAL_ZONE
         f"{distinct_estimate('projects')} AS active_projects",
         "min(days_on) = 0 AS has_entry",
     )
-    windows = daily.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS days_on")
-    return windows.groupBy(F.expr("date_add(booked_on, days_on) AS day")).agg(*estimates).where("has_entry").drop("has_entry")
+    return (
+        daily.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS days_on")
+        .groupBy(F.expr("date_add(booked_on, days_on) AS day"))
+        .agg(*estimates)
+        .where("has_entry")
+        .drop("has_entry")
+    )
 
 
 def approx_booking_delays(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -92,5 +97,5 @@ def approx_booking_delays(issues: DataFrame, notes: DataFrame, zone: str = LOCAL
         attach_issue(dated, issues.selectExpr(*ISSUE_KEY, LEDGER_UNIT), notes)
         .groupBy(*exprs("unit", f"year({written_on}) AS year"))
         .agg(*exprs("count(*) AS entries", f"{quantiles} AS delays"))
-        .selectExpr("unit", "year", "entries", "delays[0] AS p50_days", "delays[1] AS p90_days", "delays[2] AS p99_days")
+        .selectExpr("* EXCEPT (delays)", "delays[0] AS p50_days", "delays[1] AS p90_days", "delays[2] AS p99_days")
     )

@@ -28,7 +28,8 @@ def estimate_accuracy(issues: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
             "timespent_s / timeestimate_s AS ratio",
         )
     )
-    ranked = OrderedGroups.of(finished, groups, ["ratio", *ISSUE_KEY]).scan(totals={"rank": "1"}, overall={"peers": "1"})
+    by_ratio = OrderedGroups.of(finished, groups, ["ratio", *ISSUE_KEY])
+    ranked = by_ratio.scan(totals={"rank": "1"}, overall={"peers": "1"})
     return ranked.rows.groupBy(*groups).agg(
         *exprs(
             "count(*) AS project_count",
@@ -43,7 +44,8 @@ def estimate_accuracy(issues: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def estimate_overruns(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The entry with which each project first exceeded its estimate, and the total it ended up with."""
     estimated = issues.selectExpr(*ISSUE_KEY, "time_stats.time_estimate AS estimate_s").where("estimate_s > 0")
-    entries = standing_time(estimated, notes, zone).selectExpr(*ISSUE_KEY, "estimate_s", "note_id", "spent_at", "seconds")
+    booked = standing_time(estimated, notes, zone)
+    entries = booked.selectExpr(*ISSUE_KEY, "estimate_s", "note_id", "spent_at", "seconds")
     first_over = "min(struct(spent_at, note_id, running_s)) FILTER (WHERE running_s > estimate_s) AS first_over"
     return (
         OrderedGroups.of(entries, ISSUE_KEY, ["spent_at", "note_id"])

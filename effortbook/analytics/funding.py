@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
 from effortbook.functions.sql import exprs
-from effortbook.functions.times import local_month, year_month
+from effortbook.functions.times import year_month
+from effortbook.operators.notes import local_entry_month
 from effortbook.operators.ordered import as_of_join
 from effortbook.operators.projects import project_headers
 from effortbook.operators.resets import standing_time, yearly_time
@@ -49,7 +50,7 @@ def funding_as_booked(history: DataFrame, notes: DataFrame, zone: str = LOCAL_ZO
         *ISSUE_KEY,
         "greatest(created_at, known_from) AS as_of",
         "note_id",
-        f"{local_month('spent_at', zone)} AS month",
+        f"{local_entry_month(zone)} AS month",
         "funding_now",
         "seconds",
     )

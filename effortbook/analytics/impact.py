@@ -61,4 +61,5 @@ def task_effort(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) ->
         f"sum(seconds) / {WORK_DAY} AS days_touched",
         f"sum(seconds / size(tasks)) / {WORK_DAY} AS days_shared",
     )
-    return yearly_time(tasks, notes, zone).selectExpr("*", "explode(tasks) AS task").groupBy("task", "year").agg(*totals)
+    per_task = yearly_time(tasks, notes, zone).selectExpr("*", "explode(tasks) AS task")
+    return per_task.groupBy("task", "year").agg(*totals)

@@ -16,7 +16,8 @@ def duplicate_pointers(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """The issues whose latest duplicate mark names another issue of their tracker, as `duplicate_of`."""
     marks = parse_notes(notes).where("duplicate_of IS NOT NULL").selectExpr(*ISSUE_KEY, *NOTE_ORDER, "duplicate_of")
     pointers = restrict(latest(marks, ISSUE_KEY, NOTE_ORDER).where("duplicate_of != iid"), issues.select(*ISSUE_KEY))
-    return restrict(pointers, issues.selectExpr("project_id", "iid AS duplicate_of")).selectExpr(*ISSUE_KEY, "duplicate_of")
+    targets = issues.selectExpr("project_id", "iid AS duplicate_of")
+    return restrict(pointers, targets).selectExpr(*ISSUE_KEY, "duplicate_of")
 
 
 def duplicate_chain_totals(issues: DataFrame, notes: DataFrame) -> DataFrame:

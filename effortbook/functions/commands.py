@@ -74,15 +74,17 @@ def _any_tag(commands: Sequence[Command], ignore_case: bool = False) -> str:
     return f"(?{'i' if ignore_case else ''}:{'|'.join(command.pattern for command in commands)})"
 
 
-def starts_with_tag(line: str, commands: Sequence[Command], ignore_case: bool = False) -> str:
-    """Whether one line is any of `commands`."""
-    return f"({line} RLIKE {literal('^' + _any_tag(commands, ignore_case))})"
+def starts_with_tag(line: str, command: Command, ignore_case: bool = False) -> str:
+    """Whether one line is the `command`."""
+    if isinstance(command.tag, str) and not ignore_case:
+        return f"startswith({line}, {literal(command.tag)})"
+    return f"({line} RLIKE {literal('^' + _any_tag([command], ignore_case))})"
 
 
 def argument(line: str, command: Command, ignore_case: bool = False) -> str:
     """What follows the tag and its optional colon; null if the line is not this command."""
-    rest = f"regexp_replace({line}, {literal('^' + _any_tag([command], ignore_case) + ':?')}, '')"
-    return f"IF({starts_with_tag(line, [command], ignore_case)}, {rest}, NULL)"
+    tag = f"regexp_extract({line}, {literal('^' + _any_tag([command], ignore_case) + ':?')}, 0)"
+    return f"IF({starts_with_tag(line, command, ignore_case)}, substring({line}, length({tag}) + 1), NULL)"
 
 
 def has_command(text: str, commands: Sequence[Command]) -> str:

@@ -4,15 +4,13 @@ import string
 
 from effortbook.functions.sql import literal
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
-    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
+# From the first character that is not Unicode white space to the last one.
+_CONTENT = literal(r"(?sU)\S(?:.*\S)?")
 
 
 def strip(text: str) -> str:
     """`text` without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return f"regexp_extract({text}, {_CONTENT}, 0)"
 
 
 def ascii_lower(text: str) -> str:

@@ -22,8 +22,8 @@ def local_date(time: str, zone: str) -> str:
 
 
 def local_month(time: str, zone: str) -> str:
-    """The first day of the month in `zone` at a UTC time."""
-    return f"trunc({local_date(time, zone)}, 'MM')"
+    """The first day of the month in `zone` at a UTC time. Only days near the turn of a month are converted."""
+    return f"trunc(IF(day({time}) BETWEEN 2 AND 27, CAST({time} AS DATE), {local_date(time, zone)}), 'MM')"
 
 
 def start_of_day(day: str, zone: str) -> str:

@@ -53,8 +53,9 @@ def _fit(examples: DataFrame, seconds: str, figures: Sequence[str], labels: str)
 
 
 def predict_seconds(model: PipelineModel, issues: DataFrame, into: str) -> DataFrame:
-    """Add the model's answer in whole seconds, at least one."""
-    return model.transform(issues).selectExpr(*issues.columns, f"greatest(rint(exp(least(prediction, 43))), 1) AS {into}")
+    """Add the model's answer in whole seconds: finite, and at least one."""
+    seconds = "greatest(rint(least(exp(prediction), 1e18)), 1)"
+    return model.transform(issues).selectExpr(*issues.columns, f"{seconds} AS {into}")
 
 
 def fit_effort(issues: DataFrame) -> PipelineModel:

@@ -35,66 +35,67 @@ NOTE_KPI_COLUMNS = [
 ]
 
 
-def _tagged_lines(texts: DataFrame, commands: Sequence[Command], ignore_case: bool) -> DataFrame:
+def _lines(texts: DataFrame) -> DataFrame:
     place = [*ISSUE_KEY, "note_id", "created_at"]
-    return (
-        texts.selectExpr(*place, r"posexplode(split(body, '\n')) AS (line_index, line)")
-        .where(starts_with_tag("line", commands, ignore_case))
-        .selectExpr(*place, "line_index + 1 AS line_no", "line")
-    )
-
-
-def note_command_lines(notes: DataFrame, commands: Sequence[Command], ignore_case: bool = False) -> DataFrame:
-    """The lines of distinct notes that start with one of the tags, whether or not the issue exists."""
-    return _tagged_lines(notes, commands, ignore_case).distinct()
-
-
-def _description_lines(issues: DataFrame, commands: Sequence[Command], ignore_case: bool = False) -> DataFrame:
-    no_note = ["CAST(NULL AS BIGINT) AS note_id", "CAST(NULL AS TIMESTAMP_NTZ) AS created_at"]
-    return _tagged_lines(issues.selectExpr(*ISSUE_KEY, *no_note, "description AS body"), commands, ignore_case)
-
-
-def command_texts(
-    issues: DataFrame, notes: DataFrame, commands: Sequence[Command], ignore_case: bool = False
-) -> DataFrame:
-    """The tagged lines of descriptions (null `note_id` and `created_at`) and of existing issues' notes."""
-    from_notes = restrict(note_command_lines(notes, commands, ignore_case), issues.select(*ISSUE_KEY))
-    return _description_lines(issues, commands, ignore_case).unionByName(from_notes)
+    numbered = texts.selectExpr(*place, r"posexplode(split(body, '\n')) AS (line_index, line)")
+    return numbered.selectExpr(*place, "line_index + 1 AS line_no", "line")
 
 
 def read_commands(lines: DataFrame, commands: Sequence[Command], ignore_case: bool = False) -> DataFrame:
-    """One row per line, matching command and item, with `name`, `item_no` and the `written` item.
+    """One row per `line`, matching command and item, with `name`, `item_no` and the `written` item.
 
     `number_value` is filled for the types `int` and `time`, unless the item is invalid, and
     `text_value` for the others. With `ignore_case`, tags and units match in any ASCII case.
     """
     if not commands:
         raise ValueError("Give at least one command.")
-    candidates = ", ".join(
-        f"named_struct('name', {literal(command.name)}, 'type', '{command.type}',"
-        f" 'argument', {argument('line', command, ignore_case)})"
-        for command in commands
-    )
+    arguments = ", ".join(argument("line", command, ignore_case) for command in commands)
+    name = f"elt(command_no + 1, {', '.join(literal(command.name) for command in commands)})"
+
+    def has_type(*types: str) -> str:
+        return is_one_of("command_no", [number for number, command in enumerate(commands) if command.type in types])
+
+    items = f"IF({has_type('list')}, split(argument, ','), array(argument))"
     number = ascii_lower("written") if ignore_case else "written"
-    parsers = " ".join(f"WHEN '{kind}' THEN {parse(number)}" for kind, parse in NUMBER_PARSERS.items())
+    parsers = " ".join(f"WHEN {has_type(kind)} THEN {parse(number)}" for kind, parse in NUMBER_PARSERS.items())
     return (
-        lines.selectExpr("*", f"inline(array({candidates}))")
+        lines.where(" OR ".join(starts_with_tag("line", command, ignore_case) for command in commands))
+        .selectExpr("*", f"posexplode(array({arguments})) AS (command_no, argument)")
         .where("argument IS NOT NULL")
-        .selectExpr("*", "posexplode(IF(type = 'list', split(argument, ','), array(argument))) AS (item_index, item)")
+        .selectExpr("*", f"posexplode({items}) AS (item_index, item)")
         .selectExpr("* EXCEPT (argument, item_index, item)", "item_index + 1 AS item_no", f"{strip('item')} AS written")
         .selectExpr(
-            "* EXCEPT (type)",
-            f"CASE type {parsers} END AS number_value",
-            f"IF({is_one_of('type', TEXT_TYPES)}, written, NULL) AS text_value",
+            "*",
+            f"{name} AS name",
+            f"CASE {parsers} END AS number_value",
+            f"IF({has_type(*TEXT_TYPES)}, written, NULL) AS text_value",
         )
     )
 
 
+def description_commands(issues: DataFrame, commands: Sequence[Command], ignore_case: bool = False) -> DataFrame:
+    """`read_commands` over the descriptions, with null for `note_id` and `created_at`."""
+    no_note = ["CAST(NULL AS BIGINT) AS note_id", "CAST(NULL AS TIMESTAMP_NTZ) AS created_at"]
+    return read_commands(_lines(issues.selectExpr(*ISSUE_KEY, *no_note, "description AS body")), commands, ignore_case)
+
+
+def note_commands(notes: DataFrame, commands: Sequence[Command], ignore_case: bool = False) -> DataFrame:
+    """`read_commands` over the distinct notes, whether or not their issue exists."""
+    found = read_commands(_lines(notes), commands, ignore_case)
+    return found.dropDuplicates(["note_id", "line_no", "command_no", "name", "item_no"])
+
+
 def extract_commands(
     issues: DataFrame, notes: DataFrame, commands: Sequence[Command], ignore_case: bool = False
 ) -> DataFrame:
-    """`read_commands` over all descriptions and all notes of existing issues, in one scan of each."""
-    return read_commands(command_texts(issues, notes, commands, ignore_case), commands, ignore_case)
+    """The commands in all descriptions and all notes of existing issues, from one scan of each."""
+    from_notes = restrict(note_commands(notes, commands, ignore_case), issues.select(*ISSUE_KEY))
+    return description_commands(issues, commands, ignore_case).unionByName(from_notes)
+
+
+def stated_commands(issues: DataFrame, notes: DataFrame, commands: Sequence[Command]) -> DataFrame:
+    """`extract_commands` without the join that drops notes of unknown issues, for steps that join anyway."""
+    return description_commands(issues, commands).unionByName(note_commands(notes, commands))
 
 
 def extract_kpis(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE, ignore_case: bool = False) -> DataFrame:
@@ -122,11 +123,6 @@ def extract_metadata(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE
     )
 
 
-def stated_commands(issues: DataFrame, notes: DataFrame, commands: Sequence[Command]) -> DataFrame:
-    """`extract_commands` without the join that drops notes of unknown issues, for steps that join anyway."""
-    return read_commands(_description_lines(issues, commands).unionByName(note_command_lines(notes, commands)), commands)
-
-
 def pivot_kpis(kpis: DataFrame, name: str = "name", value: str = "number_value") -> DataFrame:
     """Per issue, one column for each KPI with the sum of its valid values; null if there is none."""
     sums = (f"sum({value}) FILTER (WHERE {name} = '{kpi}') AS {kpi}" for kpi in KPI_NAMES)

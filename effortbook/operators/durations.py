@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from effortbook.functions.commands import commands_named
 from effortbook.functions.durations import duration_text, round_to, typed_seconds
-from effortbook.operators.commands import note_command_lines, read_commands
+from effortbook.operators.commands import note_commands
 
 
 def normalize_durations(rows: DataFrame, text: str, into: str = "seconds", direction: str | None = None) -> DataFrame:
@@ -24,6 +24,5 @@ def format_durations(rows: DataFrame, seconds: str, into: str = "text", rounding
 
 def duration_spellings(notes: DataFrame) -> DataFrame:
     """Every text that notes give for time saved, how often it is used and how it is understood."""
-    commands = commands_named("timesaved")
-    written = read_commands(note_command_lines(notes, commands), commands)
+    written = note_commands(notes, commands_named("timesaved"))
     return normalize_durations(written.groupBy(F.expr("written AS text")).agg(F.expr("count(*) AS uses")), "text")

@@ -1,35 +1,45 @@
-"""Iterative graph algorithms made of joins and aggregates. Each pass ends in a checkpoint."""
+"""Iterative graph algorithms made of joins and aggregates. Each pass ends in a table in the shared folder."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions.sql import exprs
 from effortbook.operators.joins import lookup, stack
-from effortbook.workspace import materialize
+from effortbook.workspace import write_through
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node `one`, the node of least hash within two steps, as its `leader`."""
+    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in ("one", "other"))
+    one_step = edges.groupBy("one").agg(F.expr(f"min(least({ranked})) AS nearby"))
+    offers = lookup(edges, one_step, ["one"], "left")
+    return offers.groupBy(F.expr("other AS one")).agg(F.expr("min(nearby).node AS leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` at an edge from `one` to a different `other`, with a node that names its `component`.
 
-    In every pass each node merges into the node of least hash among itself and its neighbours, and the
-    edges are redrawn between the merged nodes. With a new hash per pass the graph shrinks by a constant
-    factor whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    In every pass each node merges into its leader, and the edges are redrawn between the leaders. With a
+    new hash per pass the graph shrinks by a constant factor whatever its shape. This is the local
+    contraction of Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions".
     """
     both_ways = "stack(2, one, other, other, one) AS (one, other)"
-    edges = materialize(edges.where("one != other").selectExpr(both_ways).distinct())
+    edges = write_through(edges.where("one != other").selectExpr(both_ways))
     merges = []
     while not edges.isEmpty():
-        ranked = (f"struct(xxhash64({len(merges)}, {end}) AS hash, {end} AS node)" for end in ("one", "other"))
-        merged = materialize(edges.groupBy("one").agg(F.expr(f"min(least({', '.join(ranked)})).node AS into")))
-        merges.append(merged.selectExpr("one AS node", "into AS component"))
+        leaders = write_through(_leaders(edges, seed=len(merges)))
+        merges.append(leaders.selectExpr("one AS node", "leader AS component"))
         for _end in ("one", "other"):
-            edges = lookup(edges, merged, ["one"], "left").selectExpr("other AS one", "into AS other")
-        edges = materialize(edges.where("one != other").distinct())
+            edges = lookup(edges, leaders, ["one"], "left").selectExpr("other AS one", "leader AS other")
+        edges = write_through(edges.where("one != other").distinct())
 
     components = merges.pop() if merges else edges.selectExpr("one AS node", "other AS component")
     for earlier in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
-        components = lookup(earlier, later, ["component"], "left").selectExpr("node", "coalesce(final, component) AS component")
+        followed = lookup(earlier, later, ["component"], "left")
+        components = followed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
@@ -39,7 +49,7 @@ def chain_roots(pointers: DataFrame) -> DataFrame:
     Every pass doubles the distance from a node to its `target` and keeps the `least` node on the way.
     If two stretches in a row have the same least node, the walk has gone once around a cycle.
     """
-    walks = materialize(pointers.selectExpr("node", "target", "target AS least", "IF(false, node, NULL) AS root"))
+    walks = write_through(pointers.selectExpr("node", "target", "target AS least", "IF(false, node, NULL) AS root"))
     while not walks.where("root IS NULL").isEmpty():
         onward = walks.selectExpr("node AS target", "struct(target, least, root) AS onward")
         doubled = lookup(walks.where("root IS NULL"), onward, ["target"], "left").selectExpr(
@@ -48,10 +58,30 @@ def chain_roots(pointers: DataFrame) -> DataFrame:
             "least(least, onward.least) AS least",
             "CASE WHEN onward IS NULL THEN target WHEN onward.least = least THEN least ELSE onward.root END AS root",
         )
-        walks = materialize(walks.where("root IS NOT NULL").unionByName(doubled).hint("rebalance", "node"))
+        walks = write_through(walks.where("root IS NOT NULL").unionByName(doubled))
     return walks.selectExpr("node", "root")
 
 
+def _chebyshev_weights(low: float, high: float) -> Iterator[tuple[float, float]]:
+    """The weights of the last step and of the residual in each step, for eigenvalues from `low` to `high`."""
+    centre, radius = (high + low) / 2, (high - low) / 2
+    yield 0.0, 1 / centre
+    ratio = radius / centre
+    while True:
+        earlier, ratio = ratio, 1 / (2 * centre / radius - ratio)
+        yield earlier * ratio, 2 * ratio / radius
+
+
+def _with_residual(state: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
+    """Pass the scores to the hubs and back, and add how far each node is from its equation."""
+    sent = lookup(shares, state.selectExpr("node", "score / node_weight AS per_weight"), ["node"], "left")
+    at_hubs = sent.groupBy("hub").agg(F.expr("sum(per_weight * weight) AS gathered"))
+    returned = lookup(shares, at_hubs, ["hub"], "left").selectExpr("node", "share * gathered AS returned")
+    kept = (f"max({name}) AS {name}" for name in state.columns if name != "node")
+    residual = f"max(inflow) + {damping**2}D * sum(returned) - max(score) AS residual"
+    return stack(state, returned).groupBy("node").agg(*exprs(*kept, residual))
+
+
 def bipartite_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """The weighted PageRank `score` and the `degree` of each `node` that `links` tie to a `hub` by a `weight`.
 
@@ -61,30 +91,21 @@ def bipartite_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0
     negative entry, so a residual below `tolerance` times the inflow at every node proves that every
     score is within `tolerance` of the solution.
     """
+    links = write_through(links)
     hubs = links.groupBy("hub").agg(F.expr("sum(weight) AS hub_weight"))
-    shares = materialize(lookup(links, hubs, ["hub"], "left").selectExpr("node", "hub", "weight", "weight / hub_weight AS share"))
+    weighed = lookup(links, hubs, ["hub"], "left")
+    shares = write_through(weighed.selectExpr("node", "hub", "weight", "weight / hub_weight AS share"))
     inflow = f"(1 - {damping}D) * (1 + {damping}D * sum(share))"
-    state = materialize(
+    state = (
         shares.groupBy("node")
         .agg(*exprs("count(*) AS degree", "sum(weight) AS node_weight", f"{inflow} AS inflow"))
         .selectExpr("*", f"inflow / (1 - {damping**2}D) AS score", "0D AS step")
     )
-    centre, radius = 1 - damping**2 / 2, damping**2 / 2
-    gain, momentum, ratio = 1 / centre, 0.0, radius / centre
+    weights = _chebyshev_weights(1 - damping**2, 1)
     while True:
-        sent = lookup(shares, state.selectExpr("node", "score / node_weight AS per_weight"), ["node"], "left")
-        at_hubs = sent.groupBy("hub").agg(F.expr("sum(per_weight * weight) AS gathered"))
-        returned = lookup(shares, at_hubs, ["hub"], "left").selectExpr("node", "share * gathered AS returned")
-        kept = (f"max({name}) AS {name}" for name in state.columns if name != "node")
-        checked = materialize(
-            stack(state, returned)
-            .groupBy("node")
-            .agg(*exprs(*kept, "sum(returned) AS returned"))
-            .selectExpr("* EXCEPT (returned)", f"inflow + {damping**2}D * returned - score AS residual")
-        )
+        checked = write_through(_with_residual(state, shares, damping))
         if checked.where(f"abs(residual) > {tolerance}D * inflow").isEmpty():
             return checked.selectExpr("node", "degree", "score")
+        momentum, gain = next(weights)
         step = f"{momentum}D * step + {gain}D * residual"
         state = checked.selectExpr("* EXCEPT (score, step, residual)", f"score + {step} AS score", f"{step} AS step")
-        next_ratio = 1 / (2 * centre / radius - ratio)
-        gain, momentum, ratio = 2 * next_ratio / radius, next_ratio * ratio, next_ratio

@@ -101,7 +101,8 @@ def flag_names(values: Iterable[str], prefix: str, taken: Iterable[str]) -> dict
     for value in dict.fromkeys(values):
         plain = re.sub(r"\W", "_", value.lower())
         numbered = (f"{prefix}_{plain}_{number}" for number in itertools.count(2))
-        names[value] = next(name for name in itertools.chain([plain, f"{prefix}_{plain}"], numbered) if name not in used)
+        candidates = itertools.chain([plain, f"{prefix}_{plain}"], numbered)
+        names[value] = next(name for name in candidates if name not in used)
         used.add(names[value])
     return names
 

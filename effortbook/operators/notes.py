@@ -10,7 +10,7 @@ from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions import messages
 from effortbook.functions.commands import BUILT_IN_COMMANDS, has_command
 from effortbook.functions.sql import exprs, literal
-from effortbook.functions.times import start_of_day
+from effortbook.functions.times import local_month, start_of_day, to_local
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.schemas import ISSUE_KEY
 
@@ -67,6 +67,16 @@ def with_effective_time(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return notes.selectExpr("*", f"coalesce({start_of_day('spent_on', zone)}, created_at) AS spent_at")
 
 
+def local_entry_time(zone: str) -> str:
+    """An entry's `spent_at` as wall time in `zone`, without the detour through UTC for a stated day."""
+    return f"coalesce(CAST(spent_on AS TIMESTAMP_NTZ), {to_local('created_at', zone)})"
+
+
+def local_entry_month(zone: str) -> str:
+    """The first day of the month of `local_entry_time`."""
+    return f"coalesce(trunc(spent_on, 'MM'), {local_month('created_at', zone)})"
+
+
 def extract_time_entries(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per note that books time, with its signed seconds. Resets are not applied."""
     entries = parse_notes(notes).where("is_entry")

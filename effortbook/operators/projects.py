@@ -32,8 +32,8 @@ def project_headers(issues: DataFrame, zone: str = LOCAL_ZONE, keep: Sequence[st
     columns of the issue to pass on as they are.
     """
     listed = with_label_lists(issue_headers(issues))
-    joined = listed.selectExpr("*", *(f"nullif(array_join({LABEL_LISTS[kind]}, '+'), '') AS {kind}" for kind in DIMENSIONS))
-    return joined.selectExpr(
+    dimensions = (f"nullif(array_join({LABEL_LISTS[kind]}, '+'), '') AS {kind}" for kind in DIMENSIONS)
+    return listed.selectExpr("*", *dimensions).selectExpr(
         *ISSUE_KEY,
         "title",
         "state",

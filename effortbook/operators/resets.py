@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.sql import struct
-from effortbook.functions.times import to_local, year_month
+from effortbook.functions.times import year_month
 from effortbook.operators.joins import attach_issue
-from effortbook.operators.notes import NOTE_ORDER, extract_time_entries, parse_notes
+from effortbook.operators.notes import (
+    NOTE_ORDER,
+    extract_time_entries,
+    local_entry_month,
+    local_entry_time,
+    parse_notes,
+)
 from effortbook.schemas import ISSUE_KEY
 
 NOTE_POSITION = struct(NOTE_ORDER)
@@ -50,16 +56,15 @@ def drop_reset_time(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def timespent_table(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The surviving entries of existing issues in local time, with `created_at` to order them by."""
-    local = to_local("spent_at", zone)
     return (
         booked_time(issues.select(*ISSUE_KEY), notes, zone)
         .where("NOT voided")
         .selectExpr(
             "note_id",
             *ISSUE_KEY,
-            f"{local} AS time_spentat",
+            f"{local_entry_time(zone)} AS time_spentat",
             "author AS spender",
-            f"{year_month(local)} AS yearmonth",
+            f"{year_month(local_entry_month(zone))} AS yearmonth",
             "seconds AS timespent_s",
             "created_at",
         )
@@ -71,7 +76,7 @@ def yearly_time(per_issue: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE)
     yearly = (
         drop_reset_time(notes, zone)
         .where("seconds IS NOT NULL")
-        .groupBy(*ISSUE_KEY, F.expr(f"year({to_local('spent_at', zone)}) AS year"))
+        .groupBy(*ISSUE_KEY, F.expr(f"year({local_entry_month(zone)}) AS year"))
         .agg(F.expr("sum(seconds) AS seconds"))
     )
     return per_issue.join(yearly, ISSUE_KEY)

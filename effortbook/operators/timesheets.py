@@ -64,7 +64,8 @@ def active_funding(daily: DataFrame) -> DataFrame:
 def _with_shown(daily: DataFrame) -> DataFrame:
     """Add `month` and whether the source is on that month's timesheet. A window holds at most 31 days."""
     best_day = "max(seconds) OVER (PARTITION BY author, month, funding)"
-    return daily.selectExpr("*", "trunc(day, 'MM') AS month").selectExpr("*", f"{_IS_CHARGED} AND {best_day} > 0 AS shown")
+    monthly = daily.selectExpr("*", "trunc(day, 'MM') AS month")
+    return monthly.selectExpr("*", f"{_IS_CHARGED} AND {best_day} > 0 AS shown")
 
 
 def overbooked_days(daily: DataFrame, day_hours: float = TIMESHEET_DAY_HOURS) -> DataFrame:

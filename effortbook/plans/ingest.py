@@ -51,7 +51,9 @@ def ingest_exports(issue_lines: DataFrame, note_lines: DataFrame, output: str) -
     return loaded["issues"], loaded["notes"]
 
 
-def ledger_from_exports(issue_lines: DataFrame, note_lines: DataFrame, output: str, zone: str = LOCAL_ZONE) -> DataFrame:
+def ledger_from_exports(
+    issue_lines: DataFrame, note_lines: DataFrame, output: str, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """The first stage from download to report: load both exports and write their CSV ledger."""
     return publish_ledger(*ingest_exports(issue_lines, note_lines, output), output, zone)
 

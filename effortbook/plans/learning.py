@@ -40,7 +40,8 @@ def suggest_task_labels(issues: DataFrame, since: datetime, output: str) -> Data
     """Suggest a task for the issues created `since`, and for earlier ones that nobody labelled."""
     model = fit_tasks(issues.where(f"created_at < {literal(since)}"))
     save_model(issues.sparkSession, model, f"{output}/task_model")
-    unseen = issues.selectExpr("*", f"size({TASKS}) > 0 AS has_tasks").where(f"NOT has_tasks OR created_at >= {literal(since)}")
+    marked = issues.selectExpr("*", f"size({TASKS}) > 0 AS has_tasks")
+    unseen = marked.where(f"NOT has_tasks OR created_at >= {literal(since)}")
     return suggest_tasks(model, unseen).selectExpr(*ISSUE_KEY, "has_tasks", "suggested_task", "confidence")
 
 

@@ -7,7 +7,18 @@ from effortbook.operators.changes import differences, newer_versions
 from effortbook.operators.joins import key_set, restrict, stack
 from effortbook.operators.ledger import LEDGER_KEY, build_ledger
 from effortbook.operators.versions import TRACKED, current_issues, current_notes, issue_history, tracked_versions
-from effortbook.schemas import BOOLEAN, ISSUE_KEY, ISSUE_UPDATES, LEDGER, LONG, NOTE_UPDATES, REMOVED, TEXT, TIME, record
+from effortbook.schemas import (
+    BOOLEAN,
+    ISSUE_KEY,
+    ISSUE_UPDATES,
+    LEDGER,
+    LONG,
+    NOTE_UPDATES,
+    REMOVED,
+    TEXT,
+    TIME,
+    record,
+)
 from effortbook.sources.batch_table import BatchTable
 from effortbook.workspace import materialize
 

@@ -22,7 +22,14 @@ from effortbook.plans.products import publish_rejects, publish_timesheets, repor
 from effortbook.sources import files
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
 from effortbook.sources.releases import current_release, current_releases
-from effortbook.sources.tables import check_schemas, fingerprint, publish, read_published, read_tracker_data, run_together
+from effortbook.sources.tables import (
+    check_schemas,
+    fingerprint,
+    publish,
+    read_published,
+    read_tracker_data,
+    run_together,
+)
 
 PRODUCTS = ("ledger", "model", "report", "timesheets", "rejects")
 RECEIPT = "_receipt.json"

@@ -33,7 +33,11 @@ def ledger_build(spark: SparkSession, source: str, output: str | None = None, st
 
 
 def tracker_ledger(
-    spark: SparkSession, source: str, search: str = defaults.TRACKER, output: str | None = None, must_match: bool = False
+    spark: SparkSession,
+    source: str,
+    search: str = defaults.TRACKER,
+    output: str | None = None,
+    must_match: bool = False,
 ) -> DataFrame:
     """Publish the ledger of the one tracker that matches a piece of a name.
 

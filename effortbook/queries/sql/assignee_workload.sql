@@ -9,5 +9,6 @@ WITH named AS (
     WHERE state = 'opened'
 )
 SELECT project_id, username, count(*) AS open_projects, count(*) FILTER (owners > 1) AS shared_projects,
-       count(*) FILTER (due_date < DATE '2025-01-01') AS overdue_projects, sum(remaining / owners) / 28800 AS remaining_d
+       count(*) FILTER (due_date < DATE '2025-01-01') AS overdue_projects, sum(remaining / owners) / 28800
+           AS remaining_d
 FROM owned GROUP BY project_id, username

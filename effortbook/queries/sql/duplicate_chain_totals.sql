@@ -7,7 +7,8 @@ WITH RECURSIVE marks AS (
 ), reached(project_id, iid, node) AS (
     SELECT project_id, iid, target FROM pointers
     UNION
-    SELECT r.project_id, r.iid, p.target FROM reached r JOIN pointers p ON p.project_id = r.project_id AND p.iid = r.node
+    SELECT r.project_id, r.iid, p.target
+    FROM reached r JOIN pointers p ON p.project_id = r.project_id AND p.iid = r.node
 ), ends AS (
     SELECT project_id, node FROM reached WHERE iid = node
     UNION

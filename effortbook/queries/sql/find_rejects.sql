@@ -3,7 +3,8 @@ WITH entries AS (
     JOIN (SELECT DISTINCT note_id, body FROM notes) USING (note_id)
     SEMI JOIN issues USING (project_id, iid)
 ), lines AS {{text_lines}}
-SELECT project_id, iid, note_id, 'entry_duration' AS kind, 0 AS position, body AS text FROM entries WHERE seconds IS NULL
+SELECT project_id, iid, note_id, 'entry_duration' AS kind, 0 AS position, body AS text
+FROM entries WHERE seconds IS NULL
 UNION ALL
 SELECT project_id, iid, note_id, 'entry_date', 0, body FROM entries WHERE spent_on IS NULL AND body LIKE '%spent at%'
 UNION ALL

@@ -10,7 +10,8 @@ SELECT project_id, iid, NULL::BIGINT AS note_id, project, unit, funding, state,
        coalesce(list_aggregate([a.username FOR a IN assignees], 'string_agg', ','), '') AS assignee,
        time_stats.time_estimate AS time_estimate, time_stats.total_time_spent AS total_time_spent,
        NULL::VARCHAR AS author,
-       (SELECT min(0) FROM timeline t WHERE (t.project_id, t.iid) = (h.project_id, h.iid) AND later_resets > 0) AS time_spent
+       (SELECT min(0)
+       FROM timeline t WHERE (t.project_id, t.iid) = (h.project_id, h.iid) AND later_resets > 0) AS time_spent
 FROM headers h
 UNION ALL BY NAME
 SELECT t.project_id, t.iid, note_id, project, unit, funding, state, status,

@@ -1,5 +1,6 @@
 WITH joined AS (
-    SELECT project_id, iid, name, string_agg(text, ',' ORDER BY created_at NULLS FIRST, note_id, line_no, item_no) AS text
+    SELECT project_id, iid, name, string_agg(text, ',' ORDER BY created_at NULLS FIRST, note_id, line_no, item_no)
+        AS text
     FROM {{metadata_values}} GROUP BY project_id, iid, name
 )
 SELECT project_id, iid, max(text) FILTER (name = 'contact') AS contact,

@@ -8,7 +8,8 @@ WITH switches AS (
     SELECT * FROM switches
     QUALIFY body <> lag(body, 1, 'closed') OVER (PARTITION BY project_id, iid ORDER BY created_at, note_id NULLS FIRST)
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY project_id, iid, body ORDER BY created_at)::INT AS period_no FROM effective
+    SELECT *, row_number() OVER (PARTITION BY project_id, iid, body ORDER BY created_at)::INT AS period_no
+    FROM effective
 )
 SELECT project_id, iid, period_no,
        min(created_at) FILTER (body = 'reopened') AS opened_at, min(created_at) FILTER (body = 'closed') AS closed_at,

@@ -3,7 +3,8 @@ WITH classified AS {{classify_labels}}, scopes AS (
     FROM (SELECT project_id, iid, unnest(['unit', 'size', 'funding', 'status']) AS kind FROM issues)
     LEFT JOIN classified USING (project_id, iid, kind) GROUP BY ALL
 ), findings AS (
-    SELECT project_id, iid, CASE found WHEN 0 THEN 'no_' ELSE 'several_' END || kind AS finding FROM scopes WHERE found <> 1
+    SELECT project_id, iid, CASE found WHEN 0 THEN 'no_' ELSE 'several_' END || kind AS finding
+    FROM scopes WHERE found <> 1
     UNION
     SELECT project_id, iid, 'no_estimate' FROM issues WHERE (time_stats.time_estimate > 0) IS NOT TRUE
     UNION

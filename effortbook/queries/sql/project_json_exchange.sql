@@ -2,7 +2,8 @@ WITH items AS (
     SELECT project_id, iid, note_id, 'time' AS list_name, spender AS name, timespent_s AS amount, time_spentat AS time
     FROM {{timespent_table}}
     UNION ALL BY NAME
-    SELECT project_id, iid, note_id, line_no, 'kpi' AS list_name, kpi_name AS name, kpi_value AS amount, time_kpi AS time
+    SELECT project_id, iid, note_id, line_no, 'kpi' AS list_name, kpi_name AS name,
+           kpi_value AS amount, time_kpi AS time
     FROM {{kpi_table}}
     UNION ALL BY NAME
     SELECT project_id, iid, note_id, line_no, item_no, 'metadata' AS list_name,

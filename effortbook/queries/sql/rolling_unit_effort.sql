@@ -1,7 +1,8 @@
 WITH known AS (
     SELECT unit, month, round(days * 28800)::BIGINT AS net FROM {{time_per_unit_month}}
 ), months AS (
-    SELECT unit, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM known GROUP BY unit
+    SELECT unit, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM known GROUP BY unit
 )
 SELECT unit, m.month,
        coalesce(sum(net) FILTER (k.month = m.month), 0) / 28800 AS days,

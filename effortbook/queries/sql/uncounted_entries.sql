@@ -3,7 +3,7 @@ WITH near AS (
            regexp_full_match(lower(body), '[\s\pZ]*removed[\s\pZ]+time[\s\pZ]+spent[^\pL\pN_]*') AS like_reset,
            regexp_extract(lower(body), '\b(added|subtracted) +([0-9.].*?) of time spent', ['verb', 'amount']) AS said
     FROM notes ANTI JOIN {{time_entries}} USING (note_id)
-    WHERE body <> 'removed time spent' AND (like_reset OR said.verb <> '')
+    WHERE body <> 'removed time spent' AND (like_reset OR said['verb'] <> '')
 ), lines AS (
     SELECT note_id, '/timesaved ' || said.amount AS line FROM near
 )

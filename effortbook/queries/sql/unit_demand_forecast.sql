@@ -9,5 +9,6 @@ WITH known AS (
 ), fitted AS (
     SELECT *, regr_slope(y - mean_y, t - mean_t) OVER (PARTITION BY unit) AS trend_d FROM centred
 )
-SELECT unit, make_date(2025, t + 1, 1) AS month, greatest(mean_y + trend_d * (t + 48 - mean_t), 0) AS forecast_d, trend_d
+SELECT unit, make_date(2025, t + 1, 1) AS month,
+       greatest(mean_y + trend_d * (t + 48 - mean_t), 0) AS forecast_d, trend_d
 FROM fitted WHERE t < 12

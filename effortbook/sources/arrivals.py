@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 from effortbook.workspace import fresh_folder
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream."""
     reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)

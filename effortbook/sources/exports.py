@@ -23,8 +23,13 @@ class Export:
     version_order: Sequence[str]
 
 
-ISSUE_EXPORT = Export(ISSUES, ["issue_id", *ISSUE_KEY, "created_at", "updated_at"], ISSUE_KEY, ["updated_at", "line_id"])
-NOTE_EXPORT = Export(NOTES, ["note_id", *ISSUE_KEY, "created_at"], ["note_id"], ["line_id"])
+ISSUE_EXPORT = Export(
+    ISSUES,
+    required=["issue_id", *ISSUE_KEY, "created_at", "updated_at"],
+    key=ISSUE_KEY,
+    version_order=["updated_at", "line_id"],
+)
+NOTE_EXPORT = Export(NOTES, required=["note_id", *ISSUE_KEY, "created_at"], key=["note_id"], version_order=["line_id"])
 
 
 def _typed(value: str, declared: DataType) -> str:
@@ -54,10 +59,11 @@ def parse_export(lines: DataFrame, export: Export) -> DataFrame:
     fields = ", ".join(f"{name}: VARIANT" for name in export.schema.names)
     wrapped = """concat('{"line":', payload, ',"complete":true}')"""
     parsed = f"from_json({wrapped}, 'line STRUCT<{fields}>, complete BOOLEAN', {_STRICT_JSON})"
+    typed = (f"{_typed(f'line.{field.name}', field.dataType)} AS {field.name}" for field in export.schema)
     checks = " ".join(f"WHEN {name} IS NULL THEN 'missing or bad {name}'" for name in export.required)
     return (
         lines.selectExpr("*", f"inline(array({parsed}))")
-        .selectExpr("*", *(f"{_typed(f'line.{field.name}', field.dataType)} AS {field.name}" for field in export.schema))
+        .selectExpr("*", *typed)
         .selectExpr(
             "* EXCEPT (line, complete)",
             f"""CASE WHEN payload IS NULL OR trim(payload) = '' THEN 'empty line'
@@ -75,7 +81,8 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 def kept_lines(parsed: DataFrame, export: Export, columns: Sequence[str]) -> DataFrame:
     """The given `columns` of the newest valid line of each record."""
     needed = dict.fromkeys([*export.key, *export.version_order, *columns])
-    return latest(parsed.where("reason IS NULL").selectExpr(*needed), export.key, export.version_order).selectExpr(*columns)
+    valid = parsed.where("reason IS NULL").selectExpr(*needed)
+    return latest(valid, export.key, export.version_order).selectExpr(*columns)
 
 
 def loaded_records(parsed: DataFrame, export: Export) -> DataFrame:
@@ -86,7 +93,8 @@ def loaded_records(parsed: DataFrame, export: Export) -> DataFrame:
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of downloaded files. `line_id` orders them by file name and then by place in the file."""
     place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
-    return spark.read.text(path).selectExpr(f"{place} AS line_id", "_metadata.file_path AS file_name", "value AS payload")
+    lines = spark.read.text(path)
+    return lines.selectExpr(f"{place} AS line_id", "_metadata.file_path AS file_name", "value AS payload")
 
 
 def read_issues(spark: SparkSession, path: str) -> DataFrame:

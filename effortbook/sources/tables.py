@@ -52,11 +52,10 @@ def _mismatches(name: str, declared: DataType, found: DataType | None) -> list[s
 
 def check_schemas(spark: SparkSession, folder: str, *names: str) -> None:
     """Raise `SchemaError` unless the files have every declared field. A declared read would give nulls."""
-    problems = [
-        mismatch
-        for name in names
-        for mismatch in _mismatches(name, INPUT_TABLES[name], spark.read.parquet(_table_path(spark, folder, name)).schema)
-    ]
+    problems = []
+    for name in names:
+        found = spark.read.parquet(_table_path(spark, folder, name)).schema
+        problems += _mismatches(name, INPUT_TABLES[name], found)
     if problems:
         raise SchemaError("; ".join(problems))
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
 from effortbook.functions.sql import exprs, total
-from effortbook.functions.times import local_month
 from effortbook.operators.changes import adjusted_totals
 from effortbook.operators.joins import key_set, lookup, restrict, stack
 from effortbook.operators.labels import LEDGER_UNIT, timesheet_funding
-from effortbook.operators.notes import once_each, parse_notes, with_effective_time
+from effortbook.operators.notes import local_entry_month, once_each, parse_notes, with_effective_time
 from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION
 from effortbook.operators.timesheets import net_per_day
 from effortbook.schemas import BOOLEAN, DATE, ISSUE_KEY, LONG, TEXT, TIME, record
@@ -120,7 +119,7 @@ class UnitMonthEffort(BookingJob):
         touched = key_set(events, ISSUE_KEY)
         signed = self.signed_entries(events, touched, batch).where("seconds IS NOT NULL")
         adjustments = lookup(signed, restrict(self.units, touched), ISSUE_KEY).selectExpr(
-            "unit", f"{local_month('spent_at', self.zone)} AS month", "sign AS entries", "sign * seconds AS seconds"
+            "unit", f"{local_entry_month(self.zone)} AS month", "sign AS entries", "sign * seconds AS seconds"
         )
         stored = self.totals.read(before=batch)
         self.totals.commit(adjusted_totals(stored, adjustments, self.totals.key, empty="entries = 0"), batch)

@@ -1,6 +1,6 @@
 """Reminders for projects that were closed without anybody reporting the time they saved."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effortbook.functions.commands import kpi_values
@@ -15,6 +15,10 @@ _FACT = record(kind=TEXT, project_id=LONG, iid=LONG, note_id=LONG, closed_by=TEX
 _REMINDER = record(note_id=LONG, project_id=LONG, iid=LONG, closed_at=TIME, deadline=TIME, closed_by=TEXT)
 
 
+def _clock(facts: DataFrame) -> Column:
+    return facts.where("kind = 'clock'").selectExpr("max(time)").scalar()
+
+
 class MissingWrapups(LiveJob):
     """One reminder per closing whose deadline has passed without a report; a late report withdraws it.
 
@@ -46,27 +50,27 @@ class MissingWrapups(LiveJob):
 
     def _closings(self, facts: DataFrame) -> DataFrame:
         deadline = f"time + INTERVAL {self.grace_days:d} DAYS AS deadline"
-        return facts.where("kind = 'closing'").selectExpr("note_id", *ISSUE_KEY, "time AS closed_at", deadline, "closed_by")
+        closings = facts.where("kind = 'closing'")
+        return closings.selectExpr("note_id", *ISSUE_KEY, "time AS closed_at", deadline, "closed_by")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         time = "IF(kind = 'clock', max(created_at), min(created_at)) AS time"
         arrived = self.facts.commit(rows.groupBy("kind", *ISSUE_KEY, "note_id", "closed_by").agg(F.expr(time)), batch)
         earlier = self.facts.read(before=batch)
-        clock_before, clock = (
-            facts.where("kind = 'clock'").selectExpr("max(time)").scalar() for facts in (earlier, stack(earlier, arrived))
-        )
-        not_yet_judged = stack(self._closings(arrived), self._closings(earlier).where(F.expr("deadline") >= clock_before))
+        known = stack(earlier, arrived)
+        not_due_before = self._closings(earlier).where(F.expr("deadline") >= _clock(earlier))
+        newly_due = stack(self._closings(arrived), not_due_before).where(F.expr("deadline") < _clock(known))
         newly_reported = arrived.where("kind = 'report'").select(*ISSUE_KEY)
         to_judge = materialize(
             stack(
-                not_yet_judged.where(F.expr("deadline") < clock).selectExpr("*", "false AS is_raised"),
+                newly_due.selectExpr("*", "false AS is_raised"),
                 restrict(self.reminders.read(before=batch), newly_reported).selectExpr("*", "true AS is_raised"),
             )
             .groupBy(*exprs(*_REMINDER.names))
             .agg(F.expr("bool_or(is_raised) AS is_raised"))
         )
         first_reports = (
-            restrict(stack(earlier, arrived).where("kind = 'report'"), key_set(to_judge, ISSUE_KEY))
+            restrict(known.where("kind = 'report'"), key_set(to_judge, ISSUE_KEY))
             .groupBy(*ISSUE_KEY)
             .agg(F.expr("min(time) AS first_report"))
         )

@@ -28,3 +28,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the planner can see.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, and joins multiply estimates,
+    so after a dozen passes the planner spends minutes on numbers with millions of digits.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

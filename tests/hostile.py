@@ -43,7 +43,8 @@ MESSAGES = [
     *["added 2h  of time spent", "added 0s of time spent", "added 007m of time spent at 2012-10-28"],
     *["added 1h of time spent at 2023-02-30", "added 5ms of time spent at 0000-01-01", "added 3hr of time spent"],
     *["added 99999999999999999999h of time spent", "added 9223372036854775807s 1s of time spent"],
-    *["added 1.5h of time spent", "added 1h of time spent\r\n", "added 1h of time spent\n\n", "added  1h of time spent"],
+    *["added 1.5h of time spent", "added 1h of time spent\r\n", "added 1h of time spent\n\n"],
+    "added  1h of time spent",
     *["added 1d  1h of time spent", "added of time spent", f"added {ARABIC_THREE}h of time spent"],
     *["removed time spent", "removed time spent\n", "Closed", "assigned, I think", "changed", "unchanged"],
     *["closed", "reopened"] * 5,
@@ -56,7 +57,8 @@ LINES = [
     *["/Timesaved 2W", "/timesaved 2W", "/timesaved 9223372036854775808s", f"/timesaved{NO_BREAK_SPACE}1h\r"],
     *["/projects4", "/projects : 5", "/projects::5", "ongoing projects +3", "/projects -2", "/projects 1.0"],
     *["publications are due", "/publications: 2\r", "/software 99999999999999999999", f"/datasets {ARABIC_THREE}"],
-    *["/datasets 0", "/openoutputs 2", "open outputs 1", " /outputs 1", "see\r/outputs 7", f"a{LINE_SEPARATOR}/outputs 8"],
+    *["/datasets 0", "/openoutputs 2", "open outputs 1", " /outputs 1"],
+    *["see\r/outputs 7", f"a{LINE_SEPARATOR}/outputs 8"],
     *["/contacts a@example.org, B@example.org,", "/contact b@example.org", "/contacts", "/contactsc@example.org"],
     *["/supervisor: Ä@example.org,a@example.org", "/supervisors x y@example.org, @example.org, a@b@example.org"],
     *['/summary Fast, "tidy" \\ 🙂', "/summary", "/grants A, B", "/grant: 7", "/keywords a,,a", "/trained 3x"],
@@ -82,7 +84,8 @@ def hostile_tables(seed):
         return (1, 1) if chance.random() < 1 / 3 else (pick([1, 2, 3]), chance.randint(1, 24))
 
     def issue(project_id, iid):
-        figures = {name: pick([None, 0, -5, 1800, 5400, 9000, 579_662]) for name in ("time_estimate", "total_time_spent")}
+        amounts = [None, 0, -5, 1800, 5400, 9000, 579_662]
+        figures = {"time_estimate": pick(amounts), "total_time_spent": pick(amounts)}
         return {
             "issue_id": project_id * 1000 + iid,
             "project_id": project_id,

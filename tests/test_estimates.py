@@ -21,7 +21,8 @@ def about(counts):
 
 
 def test_customer_reach(spark, folder):
-    reach = f"""SELECT ['unit_year', 'unit', 'year', 'all'][grouping(top, year1) + 1], top, year1, count(DISTINCT address)
+    reach = f"""SELECT ['unit_year', 'unit', 'year', 'all'][grouping(top, year1) + 1],
+            top, year1, count(DISTINCT address)
         FROM (SELECT *, coalesce(unit1, 'Unknown') AS top FROM ({plain_sql("project_dimensions")}))
         JOIN ({plain_sql("customer_projects")}) USING (project_id, iid) GROUP BY CUBE (top, year1)"""
     exact = {row[:3]: row[3] for row in run_sql(folder, reach)[1]}
@@ -30,7 +31,8 @@ def test_customer_reach(spark, folder):
 
 def test_active_staff(spark, folder):
     booked = defaultdict(list)
-    entries = f"SELECT local_time::DATE, author, project_id, iid FROM ({plain_sql('entries_with_resets')}) WHERE seconds > 0"
+    entries = f"""SELECT local_time::DATE, author, project_id, iid
+        FROM ({plain_sql("entries_with_resets")}) WHERE seconds > 0"""
     for day, *entry in run_sql(folder, entries)[1]:
         booked[day].append(tuple(entry))
     found = rows_of(approx_active_staff(spark, folder))

@@ -26,9 +26,12 @@ def merged(groups):
     """The sets that result from joining all groups that overlap."""
     home = {}
     for group in groups:
-        joined = frozenset(group).union(*(home.get(member, ()) for member in group))
-        home |= dict.fromkeys(joined, joined)
-    return set(home.values())
+        largest, *others = sorted((home.setdefault(member, {member}) for member in group), key=len, reverse=True)
+        for other in others:
+            if other is not largest:
+                largest |= other
+                home |= dict.fromkeys(other, largest)
+    return set(map(frozenset, {id(members): members for members in home.values()}.values()))
 
 
 def exact_scores(links):
@@ -42,7 +45,7 @@ def exact_scores(links):
 
 def test_components_of_a_long_path_a_star_and_random_edges(spark):
     chance = random.Random(5)
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1300)] + [(5, 5), (1, 0)]
+    edges = [(-n, -n - 1) for n in range(20_000)] + [(1000, n) for n in range(1001, 1300)] + [(-5, -5), (-1, 0)]
     edges += [(chance.randrange(2000, 2400), chance.randrange(2400, 2800)) for _ in range(400)]
     found = defaultdict(set)
     for node, component in rows_of(connected_components(frame(spark, edges, "one", "other"))):

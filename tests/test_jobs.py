@@ -158,7 +158,8 @@ def test_a_stopped_refresh_is_completed_and_new_input_starts_over(spark, tmp_pat
 def test_a_refresh_checks_the_schemas_before_it_writes(spark, example, tmp_path):
     issues, notes = example
     issues.selectExpr("* EXCEPT (iid)", "CAST(iid AS STRING) AS iid").write.parquet(f"{tmp_path}/issues.parquet")
-    notes.selectExpr("* EXCEPT (author)", "struct(author.username) AS author").write.parquet(f"{tmp_path}/notes.parquet")
+    nameless = notes.selectExpr("* EXCEPT (author)", "struct(author.username) AS author")
+    nameless.write.parquet(f"{tmp_path}/notes.parquet")
     with pytest.raises(SchemaError, match="issues.iid is string, not bigint; notes.author.name is missing"):
         refresh.full_refresh(spark, str(tmp_path), f"{tmp_path}/out", 2021, 2)
     assert not (tmp_path / "out").exists()

@@ -23,7 +23,8 @@ def test_a_table_follows_its_batches_through_compaction(spark, tmp_path):
         written, removed = batch % 3 or None, (batch + 1) % 3 or None
         changes = f"VALUES ({written}, {batch}L, false), ({removed}, NULL, true), ({10 + batch}L, 0, NULL)"
         stored.commit(spark.sql(f"{changes.replace('None', 'NULL')} AS changes (id, value, {REMOVED})"), batch)
-        states.append({key: value for key, value in states[-1].items() if key != removed} | {written: batch, 10 + batch: 0})
+        kept = {key: value for key, value in states[-1].items() if key != removed}
+        states.append(kept | {written: batch, 10 + batch: 0})
     for batch in (0, 3, 5, 7, 8):
         assert_same_rows(rows_of(stored.read(before=batch)), list(states[batch].items()))
     superseded = [Path(folder).name.rsplit("-", 1)[0] for folder in stored.superseded()]

@@ -36,7 +36,8 @@ def test_effort_prediction(spark, sample_data, hostile_data, tmp_path):
     issues = read_rows(sample_data, "issues")
     spent = {key(row): (row["time_stats"] or {}).get("total_time_spent") or 0 for row in issues}
     finished = [key(row) for row in issues if row["state"] == "closed" and spent[key(row)] > 0]
-    predicted = {key(row): row.predicted_s for row in learning.effort_prediction(spark, sample_data, output=str(tmp_path)).collect()}
+    result = learning.effort_prediction(spark, sample_data, output=str(tmp_path))
+    predicted = {key(row): row.predicted_s for row in result.collect()}
     assert predicted.keys() == {key(row) for row in issues if row["created_at"] >= LEARN_BEFORE}
 
     median = statistics.median(spent[project] for project in finished if project not in predicted)
@@ -53,7 +54,8 @@ def test_effort_prediction(spark, sample_data, hostile_data, tmp_path):
     assert {key(row): row.predicted_s for row in learning.effort_prediction(spark, changed).collect()} == predicted
 
     both = read_table(spark, sample_data, "issues").unionByName(read_table(spark, hostile_data, "issues"))
-    scored = {key(row): row.guess for row in predict_seconds(load_model(spark, f"{tmp_path}/effort_model"), both, "guess").collect()}
+    saved = load_model(spark, f"{tmp_path}/effort_model")
+    scored = {key(row): row.guess for row in predict_seconds(saved, both, "guess").collect()}
     assert predicted.items() <= scored.items()
     assert all(0 < seconds < math.inf for seconds in scored.values())
 
@@ -70,7 +72,8 @@ def test_savings_estimation(spark, sample_data, hostile_data, tmp_path):
     assert len(held_out) >= 100
     assert log_error(held_out) <= 0.8 * log_error((median, saved) for _, saved in held_out)
 
-    odd = predict_seconds(load_model(spark, f"{tmp_path}/savings_model"), read_table(spark, hostile_data, "issues"), "guess")
+    model = load_model(spark, f"{tmp_path}/savings_model")
+    odd = predict_seconds(model, read_table(spark, hostile_data, "issues"), "guess")
     assert all(0 < row.guess < math.inf for row in odd.collect())
 
 
@@ -110,7 +113,8 @@ def test_a_model_needs_something_to_learn_from(spark, tmp_path):
 def test_staff_work_profiles(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
     parts = f"""SELECT spender, task, sum(timespent_s / parts) FROM ({plain_sql("timespent_table")}) JOIN (
-            SELECT *, count(*) OVER (PARTITION BY project_id, iid) AS parts FROM (SELECT DISTINCT * FROM ({plain_sql("tasks_table")}))
+            SELECT *, count(*) OVER (PARTITION BY project_id, iid) AS parts
+            FROM (SELECT DISTINCT * FROM ({plain_sql("tasks_table")}))
         ) USING (project_id, iid) WHERE spender IS NOT NULL AND timespent_s > 0 GROUP BY ALL"""
     spent = {(author, task): seconds for author, task, seconds in run_sql(folder, parts)[1]}
     people = sorted(learning.staff_work_profiles(spark, folder, output=str(tmp_path)).collect())
@@ -134,7 +138,8 @@ def test_staff_work_profiles(spark, request, tmp_path, tables):
 
 def test_topics_recover_planted_themes_and_account_for_all_time(spark):
     # Made-up comments, each drawing its words from one theme.
-    themes = [[f"{stem}{ending}" for ending in ("ing", "er", "ed", "able", "ment")] for stem in "scan plot fit pack tune map".split()]
+    stems, endings = ("scan", "plot", "fit", "pack", "tune", "map"), ("ing", "er", "ed", "able", "ment")
+    themes = [[stem + ending for ending in endings] for stem in stems]
     chance = random.Random(11)
     issues = [issue(n, title="") for n in range(240)] + [issue(999, title="")]
     notes = [note(n, n % 240, "2024-01-01", " ".join(chance.sample(themes[n % 6], 3))) for n in range(960)]
