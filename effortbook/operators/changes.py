@@ -9,7 +9,6 @@ from effortbook.functions.sql import exprs, struct, total
 from effortbook.operators.joins import key_set, latest, restrict
 from effortbook.operators.versions import VERSION_ORDER
 from effortbook.schemas import REMOVED
-from effortbook.workspace import materialize
 
 
 def newer_versions(stored: DataFrame, events: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,6 +39,13 @@ def sum_by_key(amounts: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def adjusted_totals(stored: DataFrame, adjustments: DataFrame, key: Sequence[str], empty: str = "false") -> DataFrame:
-    """The stored totals that signed `adjustments` touch, updated; those that became `empty` are removed."""
-    net = materialize(sum_by_key(adjustments, key))
-    return sum_by_key(net.unionByName(restrict(stored, key_set(net, key))), key).withColumn(REMOVED, F.expr(empty))
+    """The totals that signed `adjustments` touch, updated; those that have become `empty` are removed.
+
+    `stored` must hold the present totals of these keys. Restrict a large table to the batch first.
+    """
+    measures = [name for name in stored.columns if name not in key]
+    present = stored.selectExpr(*key, f"{struct(measures)} AS present")
+    updated = present.join(sum_by_key(adjustments, key), list(key), "right").selectExpr(
+        *key, *(f"{name} + coalesce(present.{name}, 0) AS {name}" for name in measures)
+    )
+    return updated.withColumn(REMOVED, F.expr(empty))

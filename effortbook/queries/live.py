@@ -6,7 +6,7 @@ To keep a job running on files as they land, use its `start` with `read_arrivals
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.queries import defaults
-from effortbook.sources.arrivals import replay_as_stream
+from effortbook.sources.arrivals import replay_table
 from effortbook.sources.tables import read_table
 from effortbook.streaming.bookings import DailyFundingHours, IssueTimeTotals, TimeEntries, UnitMonthEffort
 from effortbook.streaming.corrections import KpiCorrections, StatusBoard
@@ -16,7 +16,7 @@ from effortbook.workspace import fresh_folder
 
 
 def _backfill(job: LiveJob, source: str, table: str, batches: int) -> DataFrame:
-    return job.catch_up(replay_as_stream(read_table(job.spark, source, table), batches))
+    return job.catch_up(replay_table(job.spark, source, table, batches))
 
 
 def stream_time_entries(spark: SparkSession, source: str, batches: int = defaults.BATCHES) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from effortbook.sources.tables import read_table, table_path
 from effortbook.workspace import fresh_folder
 
 
@@ -16,13 +17,17 @@ def read_arrivals(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay_as_stream(table: DataFrame, batches: int) -> DataFrame:
-    """All rows of a stored table, copied unchanged into files, as a stream of `batches` batches."""
-    spark = table.sparkSession
-    folder = fresh_folder(spark)
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches**2)).parquet(folder)
-    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table.schema, math.ceil(file_count / batches))
+def replay_table(spark: SparkSession, source: str, name: str, batches: int) -> DataFrame:
+    """All rows of an input table as a stream of about `batches` batches.
+
+    A stream takes whole files, so a table with too few of them is first copied into smaller ones.
+    """
+    table, folder = read_table(spark, source, name), table_path(spark, source, name)
+    if len(table.inputFiles()) <= batches:
+        folder = fresh_folder(spark)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches**2)).parquet(folder)
+        table = spark.read.schema(table.schema).parquet(folder)
+    return read_arrivals(spark, folder, table.schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 def split_feed(feed: DataFrame, batches: int) -> list[DataFrame]:

@@ -20,14 +20,15 @@ class SchemaError(ValueError):
     """An input table lacks a column or holds it in another type."""
 
 
-def _table_path(spark: SparkSession, folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where an input table lies: at `<folder>/<name>.parquet`, or else where a load job published it."""
     plain = f"{folder}/{name}.parquet"
     return plain if files.exists(spark, plain) else current_release(spark, f"{folder}/{name}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table: `<folder>/<name>.parquet`, or else the table that a load job published as `name`."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(_table_path(spark, folder, name))
+    """An input table with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(spark, folder, name))
 
 
 def read_tracker_data(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +55,7 @@ def check_schemas(spark: SparkSession, folder: str, *names: str) -> None:
     """Raise `SchemaError` unless the files have every declared field. A declared read would give nulls."""
     problems = []
     for name in names:
-        found = spark.read.parquet(_table_path(spark, folder, name)).schema
+        found = spark.read.parquet(table_path(spark, folder, name)).schema
         problems += _mismatches(name, INPUT_TABLES[name], found)
     if problems:
         raise SchemaError("; ".join(problems))
@@ -63,7 +64,7 @@ def check_schemas(spark: SparkSession, folder: str, *names: str) -> None:
 def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
     """A short text that changes when a file of the tables does. Only the listing is read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load([_table_path(spark, folder, name) for name in names])
+    listing = reader.load([table_path(spark, folder, name) for name in names])
     return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 

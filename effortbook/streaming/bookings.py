@@ -10,7 +10,7 @@ from effortbook.operators.joins import key_set, lookup, restrict, stack
 from effortbook.operators.labels import LEDGER_UNIT, timesheet_funding
 from effortbook.operators.notes import local_entry_month, once_each, parse_notes, with_effective_time
 from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION
-from effortbook.operators.timesheets import net_per_day
+from effortbook.operators.timesheets import BOOKING_DAY, net_per_day
 from effortbook.schemas import BOOLEAN, DATE, ISSUE_KEY, LONG, TEXT, TIME, record
 from effortbook.streaming.job import LiveJob, commit_stateful
 
@@ -60,11 +60,11 @@ class BookingJob(LiveJob):
     def signed_entries(self, events: DataFrame, touched: DataFrame, batch: int) -> DataFrame:
         """The entries that start to count with this batch (`sign` 1) and those that its resets void (-1).
 
-        Earlier entries are looked at only for issues whose last reset has moved.
+        Earlier entries are looked at only for the issues that the batch resets.
         """
-        earlier = restrict(self.log.read(before=batch), touched)
+        earlier = self.log.read(before=batch).selectExpr("*", "true AS is_earlier")
         resets = (
-            stack(earlier.selectExpr("*", "true AS is_earlier"), events)
+            stack(restrict(earlier, touched), events)
             .where("is_reset")
             .groupBy(*ISSUE_KEY)
             .agg(
@@ -72,12 +72,13 @@ class BookingJob(LiveJob):
                 F.expr(f"max({NOTE_POSITION}) FILTER (WHERE is_earlier) AS reset_before"),
             )
         )
-        added = lookup(events.where("NOT is_reset"), resets, ISSUE_KEY, "left").where(f"NOT {IS_VOIDED}")
-        moved = resets.where("last_reset IS DISTINCT FROM reset_before")
-        voided = lookup(earlier.where("NOT is_reset"), moved, ISSUE_KEY).where(
-            f"{IS_VOIDED} AND (reset_before IS NULL OR {NOTE_POSITION} > reset_before)"
+        at_risk = restrict(earlier, key_set(events.where("is_reset"), ISSUE_KEY))
+        counted_before = f"is_earlier AND (reset_before IS NULL OR {NOTE_POSITION} > reset_before)"
+        return (
+            lookup(stack(at_risk, events).where("NOT is_reset"), resets, ISSUE_KEY, "left")
+            .selectExpr(*_ENTRY.names, f"IF({IS_VOIDED}, 0L, 1L) - IF({counted_before}, 1L, 0L) AS sign")
+            .where("sign != 0")
         )
-        return stack(added.selectExpr(*_ENTRY.names, "1L AS sign"), voided.selectExpr(*_ENTRY.names, "-1L AS sign"))
 
 
 class IssueTimeTotals(BookingJob):
@@ -140,7 +141,9 @@ class DailyFundingHours(BookingJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         events = commit_stateful(self.log, rows, batch)
         booked = net_per_day(lookup(events, restrict(self.sources, key_set(events, ISSUE_KEY)), ISSUE_KEY))
-        self.totals.commit(adjusted_totals(self.totals.read(before=batch), booked, self.totals.key), batch)
+        days = key_set(events.selectExpr("author", f"{BOOKING_DAY} AS day"), ["author", "day"])
+        stored = restrict(self.totals.read(before=batch), days)
+        self.totals.commit(adjusted_totals(stored, booked, self.totals.key), batch)
 
     def result(self) -> DataFrame:
         return self.totals.read().selectExpr("author", "day", "funding", "entries", f"seconds / {HOUR} AS hours")

@@ -39,7 +39,8 @@ class CorrectedTotals(LiveJob):
         newer = self.versions.commit(newer_versions(self.versions.read(before=batch), rows, self.versions.key), batch)
         both_sides = f"stack(2, {struct(self.versions.schema.names)}, 1L, replaced, -1L) AS (version, sign)"
         signed = newer.selectExpr(both_sides).selectExpr("version.*", "sign").where("NOT is_deleted")
-        stored, adjustments = self.totals.read(before=batch), self.contributions(signed)
+        adjustments = self.contributions(signed)
+        stored = restrict(self.totals.read(before=batch), key_set(adjustments, self.totals.key))
         self.totals.commit(adjusted_totals(stored, adjustments, self.totals.key, self.empty_total), batch)
 
     def result(self) -> DataFrame:

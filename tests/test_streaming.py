@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from effortbook.queries.plain_sql import plain_sql
 from effortbook.schemas import INPUT_TABLES
-from effortbook.sources.arrivals import read_arrivals, replay_as_stream
+from effortbook.sources.arrivals import read_arrivals, replay_table
 from effortbook.sources.batch_table import BatchTable
 from effortbook.sources.tables import read_table, read_tracker_data
 from effortbook.streaming.bookings import DailyFundingHours, IssueTimeTotals, TimeEntries, UnitMonthEffort
@@ -77,10 +77,12 @@ def test_a_timely_report_that_arrives_late_withdraws_the_reminder(spark, tmp_pat
     assert rows_of(deliver(job, [note(4, 1, "2024-01-31", "/timesaved 1d")])) == []
 
 
-def test_bad_durations_are_quarantined_once(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_takes_several_batches_and_quarantines_a_bad_duration_once(spark, tmp_path, files):
     job = TimeEntries(spark, str(tmp_path))
     notes = [note(n % 5, 1, "2024-01-01", f"added 1{'h' if n % 5 else 'hr'} of time spent") for n in range(45)]
-    assert job.catch_up(replay_as_stream(table(spark, "notes", notes), 3)).count() == 4
+    table(spark, "notes", notes).repartition(files).write.parquet(f"{tmp_path}/notes.parquet")
+    assert job.catch_up(replay_table(spark, str(tmp_path), "notes", 3)).count() == 4
     assert rows_of(job.quarantine.read(), "note_id", "bad_text") == [(0, "added 1hr of time spent")]
     assert job.entries.next_batch() == 4
 
