@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 from effortbook.functions.commands import KPI_COMMANDS, KPI_NAMES, has_command, kpi_values
 from effortbook.functions.sql import struct
 from effortbook.operators.changes import adjusted_totals, newer_versions, sum_by_key
+from effortbook.operators.joins import key_set, restrict
 from effortbook.operators.labels import LEDGER_STATUS, LEDGER_UNIT
 from effortbook.operators.notes import once_each
 from effortbook.operators.versions import VERSION_ORDER, as_versions
