@@ -6,13 +6,20 @@ from pyspark.sql import functions as F
 from effortbook.conventions import HOUR, LOCAL_ZONE, STATUS_CANCELLED, STATUS_DONE
 from effortbook.functions.commands import KPI_COMMANDS, commands_named
 from effortbook.functions.durations import typed_seconds
-from effortbook.functions.messages import entry_seconds, is_time_entry
 from effortbook.functions.sql import exprs, literal, total
 from effortbook.functions.text import ascii_lower, matches
 from effortbook.functions.times import local_month, seconds_between, year_month
 from effortbook.operators.commands import extract_commands, extract_kpis, read_commands, stated_commands
 from effortbook.operators.joins import attach_issue, lookup, stack
-from effortbook.operators.notes import NOTE_ORDER, extract_time_entries, local_entry_month, once_each, parse_notes
+from effortbook.operators.notes import (
+    NOTE_ORDER,
+    booking_notes,
+    entry_notes,
+    extract_time_entries,
+    local_entry_month,
+    once_each,
+    parse_notes,
+)
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.operators.projects import project_headers
 from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION, booked_time, drop_reset_time, last_resets
@@ -24,11 +31,10 @@ from effortbook.workspace import materialize
 
 def reset_audit(notes: DataFrame) -> DataFrame:
     """For each issue that was reset: how often, when and by whom last, and the time lost and kept."""
-    events = parse_notes(notes).where("is_entry OR is_reset")
-    narrow = events.selectExpr(*ISSUE_KEY, *NOTE_ORDER, "author", "is_reset", "seconds")
+    events = once_each(booking_notes(notes), *ISSUE_KEY, *NOTE_ORDER, "author", "is_reset", "seconds")
     voided = f"NOT is_reset AND {IS_VOIDED}"
     return (
-        once_each(attach_issue(narrow, last_resets(notes), notes))
+        attach_issue(events, last_resets(notes), notes)
         .groupBy(*ISSUE_KEY)
         .agg(
             *exprs(
@@ -199,7 +205,7 @@ def uncounted_entries(notes: DataFrame) -> DataFrame:
     meant = f"regexp_extract(body, {entry}, 2)"
     sign = f"IF({ascii_lower(f'regexp_extract(body, {entry}, 1)')} = 'subtracted', -1, 1)"
     near_misses = parse_notes(notes).where(f"NOT is_entry AND NOT is_reset AND ({reset} OR body RLIKE {entry})")
-    return once_each(near_misses.selectExpr("note_id", *ISSUE_KEY, "author", "created_at", "body")).selectExpr(
+    return once_each(near_misses, "note_id", *ISSUE_KEY, "author", "created_at", "body").selectExpr(
         "*",
         f"IF({reset}, 'reset', 'entry') AS resembles",
         f"try_multiply({sign}, {typed_seconds(ascii_lower(meant))}) AS likely_seconds",
@@ -212,11 +218,8 @@ def name_conflicts(notes: DataFrame) -> DataFrame:
     Timesheets go by the exact name, so the first kind splits a person's hours and the second merges
     those of different people.
     """
-    entries = notes.where(is_time_entry("body")).selectExpr(
-        "note_id", "author.username", "author.name AS author", f"{entry_seconds('body')} AS seconds"
-    )
     pairs = materialize(
-        once_each(entries.where("username IS NOT NULL AND author IS NOT NULL"))
+        once_each(entry_notes(notes).where("username IS NOT NULL AND author IS NOT NULL"))
         .groupBy("username", "author")
         .agg(*exprs("count(*) AS entries", f"{total('seconds')} / {HOUR} AS hours"))
     )

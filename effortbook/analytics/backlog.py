@@ -1,6 +1,6 @@
 """Open work: when projects were open, which have stalled, and who carries them."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def open_periods(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """
     switches = parse_notes(notes).where("is_closed OR is_reopened")
     switches = lookup(
-        once_each(switches.selectExpr(*ISSUE_KEY, *NOTE_ORDER, "is_reopened AS opens")),
+        once_each(switches, *ISSUE_KEY, *NOTE_ORDER, "is_reopened AS opens"),
         issues.selectExpr(*ISSUE_KEY, "created_at AS issue_created_at"),
         ISSUE_KEY,
     )
@@ -59,6 +59,29 @@ def monthly_backlog(periods: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def status_durations(history: DataFrame, until: datetime) -> DataFrame:
+    """Per unit and status, how many open projects have been in it before `until` (UTC) and for how long.
+
+    `history` is an `issue_history`, so time before an issue's first known version is not counted. All
+    stays of a project in one status are added up.
+    """
+    end = literal(until)
+    days = f"CAST(sum({seconds_between('valid_from', f'least(valid_to, {end})')}) AS DOUBLE) / {24 * HOUR} AS days"
+    totals = exprs(
+        "count(*) AS project_count",
+        "count_if(is_still_there) AS current_projects",
+        "avg(days) AS mean_days",
+        "max(days) AS longest_days",
+    )
+    return (
+        history.where(f"state = 'opened' AND valid_from < {end}")
+        .groupBy("unit", "status", *ISSUE_KEY)
+        .agg(*exprs(days, f"bool_or(valid_to IS NULL OR valid_to > {end}) AS is_still_there"))
+        .groupBy("unit", "status")
+        .agg(*totals)
+    )
+
+
 def stale_projects(issues: DataFrame, notes: DataFrame, as_of: date, idle_days: int = 90) -> DataFrame:
     """Open projects whose last activity before `as_of` (UTC) lies more than `idle_days` days back."""
     today = literal(as_of)

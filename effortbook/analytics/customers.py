@@ -82,7 +82,7 @@ def customer_groups(issues: DataFrame, notes: DataFrame) -> DataFrame:
 
     An issue links its addresses to the least of them, which connects them without forming all pairs.
     """
-    named = _mentions(issues, notes).drop("role").distinct()
+    named = materialize(_mentions(issues, notes).drop("role").distinct())
     anchors = named.groupBy(*ISSUE_KEY).agg(F.expr("min(address) AS anchor"))
     linked = lookup(named, restrict(anchors, issues.select(*ISSUE_KEY)), ISSUE_KEY)
     links = materialize(linked.groupBy("address", "anchor").agg(F.expr("count(*) AS issues")))

@@ -9,7 +9,7 @@ from effortbook.functions.sql import exprs
 from effortbook.functions.times import local_date
 from effortbook.operators.joins import attach_issue
 from effortbook.operators.labels import LEDGER_UNIT
-from effortbook.operators.notes import extract_time_entries, parse_notes
+from effortbook.operators.notes import entry_notes, extract_time_entries
 from effortbook.operators.ordered import fill_months
 from effortbook.operators.reports import seconds_per_unit_month
 from effortbook.schemas import ISSUE_KEY
@@ -69,7 +69,7 @@ def approx_active_staff(notes: DataFrame, days: int = 30, zone: str = LOCAL_ZONE
     """
     day = f"coalesce(spent_on, {local_date('created_at', zone)}) AS booked_on"
     daily = (
-        parse_notes(notes)
+        entry_notes(notes)
         .where("seconds > 0")
         .groupBy(F.expr(day))
         .agg(*exprs(f"{distinct_sketch('author')} AS people", f"{distinct_sketch(*ISSUE_KEY)} AS projects"))

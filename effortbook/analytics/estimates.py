@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 from effortbook.conventions import LOCAL_ZONE
+from effortbook.functions.durations import booked_seconds
+from effortbook.functions.messages import is_estimate_change
 from effortbook.functions.sql import exprs
+from effortbook.operators.notes import NOTE_ORDER, once_each
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.operators.projects import project_headers
-from effortbook.operators.resets import standing_time
+from effortbook.operators.resets import NOTE_POSITION, standing_time
 from effortbook.schemas import ISSUE_KEY
 
 
@@ -57,3 +60,25 @@ def estimate_overruns(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZON
             *ISSUE_KEY, "estimate_s", "first_over.note_id", "first_over.spent_at", "first_over.running_s", "final_s"
         )
     )
+
+
+def estimate_revisions(issues: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each project's first and last announced estimate, and the time spent as a multiple of the first.
+
+    Staff correct an estimate as the work goes on, so the one on the issue flatters their foresight.
+    """
+    changes = notes.where(is_estimate_change("body"))
+    announced = (
+        once_each(changes, *ISSUE_KEY, *NOTE_ORDER, f"{booked_seconds('body')} AS estimate_s")
+        .where("estimate_s > 0")
+        .groupBy(*ISSUE_KEY)
+        .agg(
+            *exprs(
+                "count(*) AS estimates",
+                f"min_by(estimate_s, {NOTE_POSITION}) AS first_estimate_s",
+                f"max_by(estimate_s, {NOTE_POSITION}) AS last_estimate_s",
+            )
+        )
+    )
+    projects = issues.selectExpr(*ISSUE_KEY, "state", "time_stats.total_time_spent AS spent_s")
+    return projects.join(announced, ISSUE_KEY).selectExpr("*", "spent_s / first_estimate_s AS first_ratio")

@@ -1,7 +1,6 @@
 """Who paid for the work, and who should have."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
 from effortbook.functions.sql import exprs
@@ -38,26 +37,28 @@ def funding_as_booked(history: DataFrame, notes: DataFrame, zone: str = LOCAL_ZO
     """Hours per month by the funding that their project had when they were booked and the one it has now.
 
     `history` is an `issue_history`; an issue whose last period has ended is deleted and left out. An
-    entry older than all periods of its issue belongs to the first.
+    entry older than all periods of its issue belongs to the first. Most projects never change their
+    funding, so their entries are added up at once and only the others go through the as-of join.
     """
     periods = materialize(history.selectExpr(*ISSUE_KEY, "valid_from", "valid_to", "funding"))
-    living = (
-        periods.groupBy(*ISSUE_KEY)
-        .agg(*exprs("min(valid_from) AS known_from", "max(funding) FILTER (WHERE valid_to IS NULL) AS funding_now"))
-        .where("funding_now IS NOT NULL")
+    summary = exprs(
+        "min(valid_from) AS known_from",
+        "max(funding) FILTER (WHERE valid_to IS NULL) AS funding_now",
+        "min(funding) != max(funding) AS has_changed",
     )
-    entries = standing_time(living, notes, zone).selectExpr(
-        *ISSUE_KEY,
-        "greatest(created_at, known_from) AS as_of",
-        "note_id",
+    living = periods.groupBy(*ISSUE_KEY).agg(*summary).where("funding_now IS NOT NULL")
+    moments = exprs(
+        *(f"IF(has_changed, {name}, NULL) AS {name}" for name in ISSUE_KEY),
+        "IF(has_changed, greatest(created_at, known_from), NULL) AS as_of",
         f"{local_entry_month(zone)} AS month",
         "funding_now",
-        "seconds",
     )
+    amounts = exprs("count(*) AS entries", "sum(seconds) AS seconds")
+    booked = standing_time(living, notes, zone).groupBy(*moments).agg(*amounts)
     changes = periods.selectExpr(*ISSUE_KEY, "valid_from AS as_of", "funding AS funding_then")
     return (
-        as_of_join(entries, changes, ISSUE_KEY, "as_of", "funding_then")
-        .groupBy("month", "funding_then", "funding_now")
-        .agg(F.expr("count(*) AS entries"), F.expr(f"sum(seconds) / {HOUR} AS hours"))
+        as_of_join(booked, changes, ISSUE_KEY, "as_of", "funding_then")
+        .groupBy(*exprs("month", "coalesce(funding_then, funding_now) AS funding_then", "funding_now"))
+        .agg(*exprs("sum(entries) AS entries", f"sum(seconds) / {HOUR} AS hours"))
         .selectExpr(f"{year_month('month')} AS yearmonth", "* EXCEPT (month)")
     )

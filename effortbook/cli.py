@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import re
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
@@ -12,8 +13,12 @@ from effortbook.operators.rejects import BadValuesError
 from effortbook.operators.trackers import TrackerLookupError
 from effortbook.queries.catalogue import QUERIES
 from effortbook.session import start_session
+from effortbook.sources.ledger_csv import CSV_DIALECT
 from effortbook.sources.tables import SchemaError
 
+# Enough for a month's timesheet with several funding sources.
+_ROWS_SHOWN = 200
+
 
 def command_definition(text: str) -> Command:
     """`NAME:TYPE:TAG`, where a tag that starts with `~` is a pattern."""
@@ -21,6 +26,12 @@ def command_definition(text: str) -> Command:
     return Command(name, kind, re.compile(tag[1:]) if tag.startswith("~") else tag)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """`KEY=VALUE`."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 # How a parameter of each annotated type is given on the command line.
 _OPTION_STYLES = {
     str: {},
@@ -37,6 +48,13 @@ _OPTION_STYLES = {
 }
 
 
+def _add_shared_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source", help="the folder of the input tables")
+    parser.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
+    parser.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet", help="of the saved result")
+    parser.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per query."""
     parser = argparse.ArgumentParser(prog="effortbook", description="Effort and impact accounting over issue trackers.")
@@ -44,8 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, query in QUERIES.items():
         description = inspect.getdoc(query)
         subcommand = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
-        subcommand.add_argument("source", help="the folder of the input tables")
-        subcommand.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
+        _add_shared_options(subcommand)
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
             option, style = "--" + parameter.name.replace("_", "-"), _OPTION_STYLES[parameter.annotation]
             subcommand.add_argument(option, default=parameter.default, help="default: %(default)s", **style)
@@ -55,12 +72,14 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, and save its result or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
-    query, save = QUERIES[options.pop("query")], options.pop("save")
+    name, save, file_format, settings = (options.pop(key) for key in ("query", "save", "format", "conf"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("effortbook").setLevel(logging.INFO)
     try:
-        result = query(start_session(), **options)
-    except (BadValuesError, SchemaError, TrackerLookupError) as refusal:
+        result = QUERIES[name](start_session(f"effortbook {name}", dict(settings)), **options)
+    except (BadValuesError, FileNotFoundError, SchemaError, TrackerLookupError) as refusal:
         raise SystemExit(str(refusal)) from refusal
     if save:
-        result.write.parquet(save)
+        result.write.save(save, file_format, **(CSV_DIALECT if file_format == "csv" else {}))
     else:
-        result.show(100, truncate=60)
+        result.show(_ROWS_SHOWN, truncate=60)

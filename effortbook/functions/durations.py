@@ -1,5 +1,7 @@
 """Work-time text such as `1w 2d` or `1.5h`, to seconds and back."""
 
+import string
+
 from effortbook.conventions import UNIT_SECONDS
 from effortbook.functions.sql import decode, literal
 
@@ -7,13 +9,12 @@ from effortbook.functions.sql import decode, literal
 _TYPED_TERM = literal(r"(?<![0-9.-])([0-9.-]++) *+([A-Za-z]{1,2})")
 
 # A term as the tracker writes it in a time entry: whole numbers only.
-_BOOKED_TERM = literal(r"(?<![0-9])([0-9]++)([a-z]{1,2})")
+_BOOKED_TERM = literal("[0-9]++[a-z]{1,2}")
 
 
-def _terms(text: str, pattern: str, product: str) -> str:
-    """The value of `product` for the `amount` and `unit` of each term in `text`."""
-    amounts, units = (f"regexp_extract_all({text}, {pattern}, {group})" for group in (1, 2))
-    return f"zip_with({amounts}, {units}, (amount, unit) -> {product})"
+def unit_seconds(unit: str) -> str:
+    """The length of a unit such as `h`; null if there is no such unit."""
+    return decode(unit, UNIT_SECONDS)
 
 
 def typed_seconds(text: str) -> str:
@@ -22,7 +23,10 @@ def typed_seconds(text: str) -> str:
     Text between the terms is skipped. Terms are added from the left in double precision and the sum
     is cut toward zero, so `4.1h` is 14759.
     """
-    terms = _terms(text, _TYPED_TERM, f"try_cast(amount AS DOUBLE) * {decode('unit', UNIT_SECONDS)}")
+    terms = f"""zip_with(
+        regexp_extract_all({text}, {_TYPED_TERM}, 1),
+        regexp_extract_all({text}, {_TYPED_TERM}, 2),
+        (amount, unit) -> try_cast(amount AS DOUBLE) * {unit_seconds("unit")})"""
     return f"""aggregate(
         {terms},
         IF({text} RLIKE {_TYPED_TERM}, 0D, NULL),
@@ -32,8 +36,12 @@ def typed_seconds(text: str) -> str:
 
 def booked_seconds(text: str) -> str:
     """Exact seconds in the whole-number terms of `text`; null for a bad unit or an oversized sum."""
-    terms = _terms(text, _BOOKED_TERM, f"try_multiply(try_cast(amount AS BIGINT), {decode('unit', UNIT_SECONDS)})")
-    return f"aggregate({terms}, 0L, (so_far, term) -> try_add(so_far, term))"
+    amount = f"try_cast(trim(TRAILING '{string.ascii_lowercase}' FROM term) AS BIGINT)"
+    unit = f"trim(LEADING '{string.digits}' FROM term)"
+    return f"""aggregate(
+        regexp_extract_all({text}, {_BOOKED_TERM}, 0),
+        0L,
+        (so_far, term) -> try_add(so_far, try_multiply({amount}, {unit_seconds(unit)})))"""
 
 
 def round_to(seconds: str, step: int) -> str:

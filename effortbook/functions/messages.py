@@ -1,6 +1,6 @@
 """The tracker's system messages, recognised from the body of a note."""
 
-from effortbook.functions.durations import booked_seconds
+from effortbook.functions.durations import booked_seconds, unit_seconds
 from effortbook.functions.sql import literal
 from effortbook.functions.text import matches
 from effortbook.functions.times import parse_date
@@ -18,6 +18,7 @@ BOOKKEEPING_WORDS = ("assigned", "changed", "subtracted")
 _ENTRY = r"(?:added|subtracted)(?= )(?: ?[0-9]++[a-z]{1,2}+)++ ? of time spent(?: at [0-9]{4}-[0-9]{2}-[0-9]{2})?\n?"
 
 _DUPLICATE_MARK = "marked this issue as a duplicate of #"
+_ESTIMATE_CHANGE = "changed time estimate to"
 
 
 def is_time_entry(body: str) -> str:
@@ -26,9 +27,15 @@ def is_time_entry(body: str) -> str:
 
 
 def entry_seconds(body: str) -> str:
-    """The signed seconds of a time entry; null if its duration is bad."""
+    """The signed seconds of a time entry; null if its duration is bad.
+
+    Most entries add one digit of one unit, as in `added 2h of time spent`, and are read without a pattern.
+    """
+    digit, unit = f"substring({body}, 7, 1)", f"substring({body}, 8, 1)"
     duration = f"substring_index({body}, ' of ', 1)"
-    return f"IF(startswith({body}, 'subtracted'), -1, 1) * {booked_seconds(duration)}"
+    return f"""IF(substring({body}, 9, 4) = ' of ',
+        try_cast({digit} AS BIGINT) * {unit_seconds(unit)},
+        IF(startswith({body}, 'subtracted'), -1, 1) * {booked_seconds(duration)})"""
 
 
 def states_date(body: str) -> str:
@@ -48,6 +55,12 @@ def is_activity(body: str) -> str:
     return f"({body} RLIKE {literal(pattern)})"
 
 
+def is_estimate_change(body: str) -> str:
+    """Whether the whole body sets the issue's estimate, as `changed time estimate to 1w 2d` does."""
+    pattern = _ESTIMATE_CHANGE + "(?: [0-9]++[a-z]{1,2}+)++"
+    return f"(startswith({body}, '{_ESTIMATE_CHANGE}') AND {matches(body, pattern)})"
+
+
 def is_duplicate_mark(body: str) -> str:
     """Whether the whole body marks the issue as a duplicate of another one."""
     return f"(startswith({body}, '{_DUPLICATE_MARK}') AND {matches(body, _DUPLICATE_MARK + '[0-9]{1,18}')})"

@@ -17,10 +17,11 @@ def newer_versions(stored: DataFrame, events: DataFrame, key: Sequence[str]) ->
     Deletions stay in the table as versions, so that a late and older event cannot bring a row back.
     """
     columns = stored.columns
-    known = restrict(stored, key_set(events, key)).selectExpr(*key, f"{struct(columns)} AS replaced")
+    known = restrict(stored, key_set(events, key)).selectExpr(
+        *key, f"{struct(VERSION_ORDER)} AS to_beat", f"{struct(columns)} AS replaced"
+    )
     contested = known.join(latest(events.selectExpr(*columns), key, VERSION_ORDER), list(key), "right")
-    stored_order = struct(f"replaced.{name}" for name in VERSION_ORDER)
-    return contested.where(f"replaced IS NULL OR {struct(VERSION_ORDER)} > {stored_order}")
+    return contested.where(f"to_beat IS NULL OR {struct(VERSION_ORDER)} > to_beat").drop("to_beat")
 
 
 def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from effortbook.functions.sql import exprs, is_one_of, literal
 from effortbook.functions.text import ascii_lower, strip
 from effortbook.functions.times import to_local
 from effortbook.operators.joins import restrict
-from effortbook.operators.notes import NOTE_ORDER, once_each
+from effortbook.operators.notes import NOTE_ORDER, may_have_copies, once_each
 from effortbook.schemas import ISSUE_KEY
 
 # The order in which an issue's items were written. A description has no note and so comes first.
@@ -82,7 +82,8 @@ def description_commands(issues: DataFrame, commands: Sequence[Command], ignore_
 def note_commands(notes: DataFrame, commands: Sequence[Command], ignore_case: bool = False) -> DataFrame:
     """`read_commands` over the distinct notes, whether or not their issue exists."""
     found = read_commands(_lines(notes), commands, ignore_case)
-    return found.dropDuplicates(["note_id", "line_no", "command_no", "name", "item_no"])
+    item_key = ["note_id", "line_no", "command_no", "name", "item_no"]
+    return found.dropDuplicates(item_key) if may_have_copies(notes) else found
 
 
 def extract_commands(
@@ -98,29 +99,26 @@ def stated_commands(issues: DataFrame, notes: DataFrame, commands: Sequence[Comm
     return description_commands(issues, commands).unionByName(note_commands(notes, commands))
 
 
+def kpi_columns(zone: str) -> list[str]:
+    """What the KPI table says of a row of `extract_commands`, apart from its issue."""
+    time = f"{to_local('created_at', zone)} AS time_kpi"
+    return ["note_id", "line_no", "name AS kpi_name", "number_value AS kpi_value", time]
+
+
+def metadata_columns(zone: str) -> list[str]:
+    """What the metadata table says of a row of `extract_commands`, apart from its issue."""
+    time = f"{to_local('created_at', zone)} AS time_metadata"
+    return ["note_id", "line_no", "item_no", "name AS metadata_name", "text_value AS metadata_value", time]
+
+
 def extract_kpis(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE, ignore_case: bool = False) -> DataFrame:
     """One row per KPI line. An invalid value keeps its row, with null."""
-    return extract_commands(issues, notes, KPI_COMMANDS, ignore_case).selectExpr(
-        *ISSUE_KEY,
-        "note_id",
-        "line_no",
-        "name AS kpi_name",
-        "number_value AS kpi_value",
-        f"{to_local('created_at', zone)} AS time_kpi",
-    )
+    return extract_commands(issues, notes, KPI_COMMANDS, ignore_case).selectExpr(*ISSUE_KEY, *kpi_columns(zone))
 
 
 def extract_metadata(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per contact, supervisor and summary."""
-    return extract_commands(issues, notes, METADATA_COMMANDS).selectExpr(
-        *ISSUE_KEY,
-        "note_id",
-        "line_no",
-        "item_no",
-        "name AS metadata_name",
-        "text_value AS metadata_value",
-        f"{to_local('created_at', zone)} AS time_metadata",
-    )
+    return extract_commands(issues, notes, METADATA_COMMANDS).selectExpr(*ISSUE_KEY, *metadata_columns(zone))
 
 
 def pivot_kpis(kpis: DataFrame, name: str = "name", value: str = "number_value") -> DataFrame:
@@ -152,5 +150,5 @@ def issue_metadata(issues: DataFrame, notes: DataFrame) -> DataFrame:
 
 def note_kpis(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """Each reporting note of an existing issue with a column per KPI; the last line of a name wins."""
-    reports = notes.where(has_command("body", KPI_COMMANDS)).selectExpr("note_id", *ISSUE_KEY, *NOTE_KPI_COLUMNS)
-    return restrict(once_each(reports), issues.select(*ISSUE_KEY)).selectExpr(*reports.columns)
+    reports = once_each(notes.where(has_command("body", KPI_COMMANDS)), "note_id", *ISSUE_KEY, *NOTE_KPI_COLUMNS)
+    return restrict(reports, issues.select(*ISSUE_KEY)).selectExpr(*reports.columns)

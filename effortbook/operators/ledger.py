@@ -34,7 +34,8 @@ def issue_rows(issues: DataFrame) -> DataFrame:
 
 def note_rows(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """What each distinct note brings to the ledger, before dimensions and resets."""
-    facts = parse_notes(notes).selectExpr(
+    facts = once_each(
+        parse_notes(notes),
         *ISSUE_KEY,
         "note_id",
         "created_at",
@@ -44,7 +45,7 @@ def note_rows(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         "coalesce(is_closed, false) AS is_closed",
         *NOTE_KPI_COLUMNS,
     )
-    return with_effective_time(once_each(facts), zone).selectExpr("* EXCEPT (spent_on, spent_at)", "spent_at AS time")
+    return with_effective_time(facts, zone).selectExpr("* EXCEPT (spent_on, spent_at)", "spent_at AS time")
 
 
 def zero_reset_time(rows: DataFrame) -> DataFrame:

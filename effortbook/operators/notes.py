@@ -1,10 +1,12 @@
 """What notes say: time entries, resets, activity and their order within an issue.
 
-Rows with the same `note_id` are copies. Every step filters and narrows notes first and drops the
-copies afterwards, so that whole bodies never go through a shuffle.
+Every operator takes notes in any of three forms: as stored, from `parse_notes` or from `compact_notes`.
+Stored rows with the same `note_id` are copies. Steps filter and narrow notes first and drop the copies
+afterwards, so that prose never goes through a shuffle.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions import messages
@@ -21,24 +23,21 @@ BAD_DURATION = "is_entry AND seconds IS NULL"
 BAD_DATE = f"is_entry AND {messages.states_date('body')} AND spent_on IS NULL"
 
 
-def parse_notes(notes: DataFrame) -> DataFrame:
-    """Notes with the author's name and a column for each fact that the body can state.
+def _is_parsed(notes: DataFrame) -> bool:
+    return "is_entry" in notes.columns
 
-    This is a plain projection, so a query pays only for the columns it uses. Parsed notes are returned
-    as they are, which lets every operator take either form. Flags are null for a null body.
-    """
-    if "is_entry" in notes.columns:
-        return notes
-    is_entry = messages.is_time_entry("body")
-    return notes.selectExpr(
+
+def _with_facts(notes: DataFrame, is_entry: str) -> DataFrame:
+    return notes.withColumn("is_entry", F.expr(is_entry)).selectExpr(
         "note_id",
         *ISSUE_KEY,
         "author.name AS author",
+        "author.username",
         "created_at",
         "body",
-        f"{is_entry} AS is_entry",
-        f"IF({is_entry}, {messages.entry_seconds('body')}, NULL) AS seconds",
-        f"IF({is_entry}, {messages.entry_date('body')}, NULL) AS spent_on",
+        "is_entry",
+        f"IF(is_entry, {messages.entry_seconds('body')}, NULL) AS seconds",
+        f"IF(is_entry, {messages.entry_date('body')}, NULL) AS spent_on",
         f"body = {literal(messages.RESET)} AS is_reset",
         f"body = {literal(messages.CLOSED)} AS is_closed",
         f"body = {literal(messages.REOPENED)} AS is_reopened",
@@ -47,19 +46,49 @@ def parse_notes(notes: DataFrame) -> DataFrame:
     )
 
 
-def once_each(notes: DataFrame) -> DataFrame:
-    """One row per note. On a stream this remembers every note, as a copy may come any time later."""
-    return notes.dropDuplicates(["note_id"])
+def parse_notes(notes: DataFrame) -> DataFrame:
+    """Notes with the author's name and a column for each fact that the body can state.
+
+    This is a plain projection, so a query pays only for the columns it uses. Flags are null for a null body.
+    """
+    return notes if _is_parsed(notes) else _with_facts(notes, messages.is_time_entry("body"))
+
+
+def entry_notes(notes: DataFrame) -> DataFrame:
+    """The rows of `parse_notes` that book time. Filtering first matches each body once instead of twice."""
+    if _is_parsed(notes):
+        return notes.where("is_entry")
+    return _with_facts(notes.where(messages.is_time_entry("body")), is_entry="true")
+
+
+def booking_notes(notes: DataFrame) -> DataFrame:
+    """The rows of `parse_notes` that bear on the time spent: entries and resets."""
+    return parse_notes(notes).where("is_entry OR is_reset")
 
 
 def compact_notes(notes: DataFrame) -> DataFrame:
-    """Parsed notes without the prose, worth storing when several products are built from them.
+    """Each parsed note once, with its number of `copies` and without prose: worth storing for several products.
 
     A body stays only if it holds a built-in command or a bad time entry, so every built-in product
     comes out the same as from the full notes.
     """
     needed = f"IF(is_entry, ({BAD_DURATION}) OR ({BAD_DATE}), {has_command('body', BUILT_IN_COMMANDS)})"
-    return parse_notes(notes).selectExpr("* EXCEPT (body)", f"IF({needed}, body, NULL) AS body")
+    facts = parse_notes(notes).selectExpr("* EXCEPT (username, body)", f"IF({needed}, body, NULL) AS body")
+    return facts.groupBy(*facts.columns).agg(F.expr("count(*) AS copies"))
+
+
+def may_have_copies(notes: DataFrame) -> bool:
+    """Whether a note can occur in several rows, as it can unless the notes are compact."""
+    return "copies" not in notes.columns
+
+
+def once_each(notes: DataFrame, *columns: str) -> DataFrame:
+    """One row per note, with the given `columns` or all of them.
+
+    On a stream this remembers every note, as a copy may come any time later.
+    """
+    narrow = notes.selectExpr(*columns) if columns else notes
+    return narrow.dropDuplicates(["note_id"]) if may_have_copies(notes) else narrow
 
 
 def with_effective_time(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -79,24 +108,20 @@ def local_entry_month(zone: str) -> str:
 
 def extract_time_entries(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per note that books time, with its signed seconds. Resets are not applied."""
-    entries = parse_notes(notes).where("is_entry")
-    narrow = entries.selectExpr("note_id", *ISSUE_KEY, "author", "created_at", "seconds", "spent_on")
-    return with_effective_time(once_each(narrow), zone)
+    entries = once_each(entry_notes(notes), "note_id", *ISSUE_KEY, "author", "created_at", "seconds", "spent_on")
+    return with_effective_time(entries, zone)
 
 
 def sequence_notes(notes: DataFrame) -> DataFrame:
     """Each note with its number within the issue and the note just before it."""
-    distinct = once_each(notes.selectExpr("note_id", *ISSUE_KEY, "created_at"))
-    timeline = OrderedGroups.of(distinct, ISSUE_KEY, NOTE_ORDER)
+    timeline = OrderedGroups.of(once_each(notes, "note_id", *ISSUE_KEY, "created_at"), ISSUE_KEY, NOTE_ORDER)
     return timeline.scan(totals={"seq": "1"}, previous={"previous_note_id": "note_id"}).rows
 
 
 def activity_notes(notes: DataFrame) -> DataFrame:
     """The notes that show work, each with its `year`: that of the stated day, or else the UTC year."""
     active = parse_notes(notes).where("is_activity")
-    return once_each(
-        active.selectExpr("note_id", *ISSUE_KEY, "created_at", "coalesce(year(spent_on), year(created_at)) AS year")
-    )
+    return once_each(active, "note_id", *ISSUE_KEY, "created_at", "coalesce(year(spent_on), year(created_at)) AS year")
 
 
 def activity_year(issues: DataFrame, notes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from effortbook.functions.sql import is_one_of
 from effortbook.operators.commands import extract_commands
 from effortbook.operators.joins import restrict, stack
 from effortbook.operators.labels import classify_labels
-from effortbook.operators.notes import BAD_DATE, BAD_DURATION, parse_notes
+from effortbook.operators.notes import BAD_DATE, BAD_DURATION, entry_notes, once_each
 from effortbook.operators.projects import project_headers
 from effortbook.schemas import ISSUE_KEY
 
@@ -22,13 +22,9 @@ class BadValuesError(ValueError):
 
 def _bad_entries(issues: DataFrame, notes: DataFrame) -> DataFrame:
     kinds = f"array(IF({BAD_DURATION}, 'entry_duration', NULL), IF({BAD_DATE}, 'entry_date', NULL))"
-    found = (
-        parse_notes(notes)
-        .where("is_entry")
-        .selectExpr(*ISSUE_KEY, "note_id", f"explode({kinds}) AS kind", "0 AS position", "body AS text")
-        .where("kind IS NOT NULL")
-    )
-    return restrict(found.distinct(), issues.select(*ISSUE_KEY))
+    bad = once_each(entry_notes(notes).where(f"({BAD_DURATION}) OR ({BAD_DATE})"))
+    found = bad.selectExpr(*ISSUE_KEY, "note_id", f"explode({kinds}) AS kind", "0 AS position", "body AS text")
+    return restrict(found.where("kind IS NOT NULL"), issues.select(*ISSUE_KEY))
 
 
 def _bad_kpis(issues: DataFrame, notes: DataFrame) -> DataFrame:

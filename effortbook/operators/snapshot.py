@@ -10,45 +10,33 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.commands import BUILT_IN_COMMANDS, KPI_NAMES
 from effortbook.functions.sql import exprs, is_one_of, struct
-from effortbook.functions.times import to_local
-from effortbook.operators.commands import ITEM_ORDER, extract_commands, pivot_kpis, pivot_metadata
+from effortbook.operators.commands import (
+    ITEM_ORDER,
+    extract_commands,
+    kpi_columns,
+    metadata_columns,
+    pivot_kpis,
+    pivot_metadata,
+)
+from effortbook.operators.joins import stack
 from effortbook.operators.labels import LABEL_LISTS, labels_table, tasks_table, with_all_flags
-from effortbook.operators.notes import parse_notes
+from effortbook.operators.notes import NOTE_ORDER
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.operators.projects import dated_projects, widen_projects, without_label_lists
 from effortbook.operators.resets import timespent_table
-from effortbook.schemas import ISSUE_KEY, SNAPSHOT
+from effortbook.schemas import ISSUE_KEY, SNAPSHOT, TIME_ITEM
+from effortbook.workspace import materialize
 
 PAGE_SIZE = 1_000
+ORDERED_LISTS = ("time", "kpi", "metadata")
 
 # The groups of columns that the wide project table can do without.
 COLUMN_GROUPS = ("metadata", "labels", "kpis", "tasks")
 
-# The fields of each list's items, and the column that holds each while the lists are stacked.
-_ITEM_FIELDS = {
-    "time": {
-        "note_id": "note_id",
-        "time_spentat": "time",
-        "spender": "name",
-        "yearmonth": "text",
-        "timespent_s": "amount",
-    },
-    "kpi": {"note_id": "note_id", "line_no": "line_no", "kpi_name": "name", "kpi_value": "amount", "time_kpi": "time"},
-    "metadata": {
-        "note_id": "note_id",
-        "line_no": "line_no",
-        "item_no": "item_no",
-        "metadata_name": "name",
-        "metadata_value": "text",
-        "time_metadata": "time",
-    },
-}
-
 
 class ProjectModel(NamedTuple):
     """The wide project table and its five child tables."""
@@ -62,50 +50,47 @@ class ProjectModel(NamedTuple):
 
 
 def _stacked_items(issues: DataFrame, notes: DataFrame, zone: str) -> DataFrame:
+    """One row per item of any list, with its place in the order and a struct in the column of its list."""
     booked = timespent_table(issues, notes, zone).selectExpr(
-        *ISSUE_KEY,
-        "'time' AS list_name",
-        "created_at",
-        *(f"{field} AS {column}" for field, column in _ITEM_FIELDS["time"].items()),
+        *ISSUE_KEY, *NOTE_ORDER, "'time' AS list_name", f"{struct(TIME_ITEM.names)} AS time_item"
     )
+    is_kpi = is_one_of("name", KPI_NAMES)
     commands = extract_commands(issues, notes, BUILT_IN_COMMANDS).selectExpr(
         *ISSUE_KEY,
-        f"IF({is_one_of('name', KPI_NAMES)}, 'kpi', 'metadata') AS list_name",
         *ITEM_ORDER,
-        "name",
-        "number_value AS amount",
-        "text_value AS text",
-        f"{to_local('created_at', zone)} AS time",
+        f"IF({is_kpi}, 'kpi', 'metadata') AS list_name",
+        f"IF({is_kpi}, {struct(kpi_columns(zone))}, NULL) AS kpi_item",
+        f"IF({is_kpi}, NULL, {struct(metadata_columns(zone))}) AS metadata_item",
     )
-    return commands.unionByName(booked, allowMissingColumns=True)
+    return stack(commands, booked)
 
 
-def _list_from_items(list_name: str) -> str:
-    own = f"filter(coalesce(items, array()), item -> item.list_name = '{list_name}')"
-    fields = struct(f"item.{column} AS {field}" for field, column in _ITEM_FIELDS[list_name].items())
-    return f"transform({own}, item -> {fields}) AS {list_name}_list"
+def _pages(items: DataFrame, page_size: int) -> DataFrame:
+    """The ordered lists of each issue, cut into pages of `page_size` items."""
+    numbered = OrderedGroups.of(items, [*ISSUE_KEY, "list_name"], ITEM_ORDER).scan(totals={"position": "1"}).rows
+    page_offset = f"(position - 1) DIV {page_size:d} * {page_size:d} AS page_offset"
+    lists = (
+        f"""sort_array(collect_list(struct(position, {name}_item AS item)) FILTER (WHERE list_name = '{name}')).item
+            AS {name}_list"""
+        for name in ORDERED_LISTS
+    )
+    return numbered.groupBy(*exprs(*ISSUE_KEY, page_offset)).agg(*exprs(*lists))
 
 
 def nest_projects(
     issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """The nested records of all issues, with at most `page_size` items in any list of a record."""
-    notes = parse_notes(notes)
-    lists = OrderedGroups.of(_stacked_items(issues, notes, zone), [*ISSUE_KEY, "list_name"], ITEM_ORDER)
-    item = struct(["position", "list_name", "note_id", "line_no", "item_no", "name", "amount", "text", "time"])
-    pages = (
-        lists.scan(totals={"position": "1"})
-        .rows.groupBy(*exprs(*ISSUE_KEY, f"(position - 1) DIV {page_size:d} * {page_size:d} AS page_offset"))
-        .agg(F.expr(f"sort_array(collect_list({item})) AS items"))
-    )
+    pages = _pages(materialize(_stacked_items(issues, notes, zone)), page_size)
     headers = dated_projects(issues, notes, zone).selectExpr("*", "0L AS page_offset")
-    records = headers.join(pages, [*ISSUE_KEY, "page_offset"], "full")
-    return records.selectExpr("*", *map(_list_from_items, _ITEM_FIELDS)).selectExpr(*SNAPSHOT.names)
+    lists = [f"{name}_list" for name in ORDERED_LISTS]
+    columns = (f"coalesce({name}, array()) AS {name}" if name in lists else name for name in SNAPSHOT.names)
+    return headers.join(pages, [*ISSUE_KEY, "page_offset"], "full").selectExpr(*columns)
 
 
 def snapshot_headers(snapshot: DataFrame) -> DataFrame:
     """One row per project with its scalar columns and label lists."""
-    return snapshot.where("page_offset = 0").drop("page_offset", *(f"{name}_list" for name in _ITEM_FIELDS))
+    return snapshot.where("page_offset = 0").drop("page_offset", *(f"{name}_list" for name in ORDERED_LISTS))
 
 
 def snapshot_items(snapshot: DataFrame, list_name: str) -> DataFrame:
@@ -135,7 +120,7 @@ def snapshot_summary(snapshot: DataFrame) -> DataFrame:
     time_page = "IF(size(time_list) > 0, page_offset, NULL)"
     totals = snapshot.groupBy(*ISSUE_KEY).agg(
         *exprs(
-            *(f"sum(size({name}_list)) AS {name}_items" for name in _ITEM_FIELDS),
+            *(f"sum(size({name}_list)) AS {name}_items" for name in ORDERED_LISTS),
             "sum(aggregate(time_list.timespent_s, 0L, (so_far, spent) -> so_far + coalesce(spent, 0))) AS time_items_s",
             f"min_by(try_element_at(time_list.spender, 1), {time_page}) AS first_spender",
             f"max_by(try_element_at(time_list.spender, -1), {time_page}) AS last_spender",

@@ -13,8 +13,8 @@ from effortbook.conventions import BASE_FUNDING, HOUR, TIMESHEET_DAY_HOURS
 from effortbook.functions.sql import exprs, is_one_of, literal
 from effortbook.operators.joins import attach_issue
 from effortbook.operators.labels import timesheet_funding
-from effortbook.operators.notes import extract_time_entries, parse_notes
-from effortbook.operators.resets import standing_time
+from effortbook.operators.notes import entry_notes, extract_time_entries
+from effortbook.operators.resets import IS_VOIDED, with_last_reset
 
 BOOKING_DAY = "coalesce(spent_on, CAST(created_at AS DATE))"
 
@@ -22,11 +22,11 @@ _IS_CHARGED = f"NOT {is_one_of('funding', BASE_FUNDING)}"
 
 
 def for_person_month(notes: DataFrame, year: int, month: int, name: str | None = None) -> DataFrame:
-    """The notes that bear on one month of everybody or of one person: those entries, and all resets."""
+    """The notes with which everybody, or one person, booked time on a day of one month."""
     wanted = f"trunc({BOOKING_DAY}, 'MM') = {literal(date(year, month, 1))}"
     if name is not None:
         wanted = f"author = {literal(name)} AND {wanted}"
-    return parse_notes(notes).where(f"is_reset OR ({wanted})")
+    return entry_notes(notes).where(wanted)
 
 
 def net_per_day(entries: DataFrame) -> DataFrame:
@@ -38,12 +38,17 @@ def net_per_day(entries: DataFrame) -> DataFrame:
     )
 
 
+def _charge(chosen: DataFrame, issues: DataFrame, notes: DataFrame, apply_resets: bool) -> DataFrame:
+    """`net_per_day` over the entries among the `chosen` notes. A reset may be any of the `notes`."""
+    entries, sources = extract_time_entries(chosen), timesheet_funding(issues)
+    if apply_resets:
+        return net_per_day(attach_issue(entries, with_last_reset(sources, notes), notes).where(f"NOT {IS_VOIDED}"))
+    return net_per_day(attach_issue(entries, sources, notes))
+
+
 def daily_funding(issues: DataFrame, notes: DataFrame, apply_resets: bool = False) -> DataFrame:
     """`net_per_day` over the time entries of existing issues: the basis of all timesheets."""
-    sources = timesheet_funding(issues)
-    if apply_resets:
-        return net_per_day(standing_time(sources, notes))
-    return net_per_day(attach_issue(extract_time_entries(notes), sources, notes))
+    return _charge(notes, issues, notes, apply_resets)
 
 
 def daily_funding_hours(daily: DataFrame) -> DataFrame:
@@ -126,7 +131,7 @@ def build_timesheet(
     apply_resets: bool = False,
 ) -> DataFrame:
     """One month's timesheets of all who booked time in it, or of the person `name` even if they did not."""
-    daily = daily_funding(issues, for_person_month(notes, year, month, name), apply_resets)
+    daily = _charge(for_person_month(notes, year, month, name), issues, notes, apply_resets)
     if name is not None:
         nothing_booked = issues.sparkSession.sql(
             "SELECT :name AS author, :day AS day, 0L AS seconds", args={"name": name, "day": date(year, month, 1)}

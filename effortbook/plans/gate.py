@@ -8,7 +8,7 @@ from effortbook.functions.sql import exprs
 from effortbook.operators.changes import differences
 from effortbook.operators.joins import restrict, stack
 from effortbook.operators.projects import project_table, without_label_lists
-from effortbook.plans.products import publish_rejects
+from effortbook.plans.products import mine_once, publish_rejects
 from effortbook.schemas import ISSUE_KEY, PROJECTS
 from effortbook.sources.batch_table import BatchTable
 from effortbook.sources.tables import publish
@@ -38,9 +38,10 @@ def publish_clean_trackers(
 
     A refused tracker keeps the rows it had, and `published_rows` counts what the table holds afterwards.
     """
+    notes = mine_once(notes)
     verdicts = publish(_verdicts(issues, publish_rejects(issues, notes, output)), f"{output}/verdicts")
     clean = verdicts.where("published").select("project_id")
-    projects = without_label_lists(project_table(restrict(issues, clean), notes, zone))
+    projects = without_label_lists(project_table(restrict(issues, clean), restrict(notes, clean), zone))
     table = published_projects(issues.sparkSession, output)
     table.commit(differences(restrict(table.read(), clean), projects, ISSUE_KEY), table.next_batch())
     stored = table.read().groupBy("project_id").agg(F.expr("count(*) AS stored_rows"))

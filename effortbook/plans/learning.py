@@ -1,11 +1,13 @@
 """Jobs that fit a model on earlier projects, save it, and apply it to the others.
 
-A saved model is a Spark ML pipeline that takes issues as they are stored. Load it with
-`load_model` and pass it to `predict_seconds` or `suggest_tasks` to score later issues.
+A saved model is a Spark ML pipeline that takes issues as they are stored. Without `refit`, a job
+scores the issues with the model that an earlier run saved in its `output`.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from effortbook.functions.sql import literal
@@ -14,32 +16,41 @@ from effortbook.models.profiles import WorkProfiles, work_profiles
 from effortbook.models.tasks import TASKS, fit_tasks, suggest_tasks
 from effortbook.models.topics import Topics, find_topics
 from effortbook.schemas import ISSUE_KEY
-from effortbook.sources.models import save_model
+from effortbook.sources.models import load_model, save_model
 from effortbook.sources.tables import publish_all
 from effortbook.workspace import materialize
 
 
-def predict_effort(issues: DataFrame, since: datetime, output: str) -> DataFrame:
+def _model(
+    fit: Callable[[DataFrame], PipelineModel], issues: DataFrame, before: datetime, path: str, refit: bool
+) -> PipelineModel:
+    if not refit:
+        return load_model(issues.sparkSession, path)
+    model = fit(issues.where(f"created_at < {literal(before)}"))
+    save_model(issues.sparkSession, model, path)
+    return model
+
+
+def predict_effort(issues: DataFrame, since: datetime, output: str, refit: bool = True) -> DataFrame:
     """Predict the time that each issue created `since` will take, from the finished ones before it."""
-    model = fit_effort(issues.where(f"created_at < {literal(since)}"))
-    save_model(issues.sparkSession, model, f"{output}/effort_model")
+    model = _model(fit_effort, issues, since, f"{output}/effort_model", refit)
     predicted = predict_seconds(model, issues.where(f"created_at >= {literal(since)}"), "predicted_s")
     return predicted.selectExpr(*ISSUE_KEY, "predicted_s", "time_stats.total_time_spent AS actual_s")
 
 
-def estimate_savings(issues: DataFrame, notes: DataFrame, since: datetime, output: str) -> DataFrame:
+def estimate_savings(
+    issues: DataFrame, notes: DataFrame, since: datetime, output: str, refit: bool = True
+) -> DataFrame:
     """Estimate the time saved by closed issues that report none, and by those created `since` as a check."""
     closed = materialize(with_reported_savings(issues.where("state = 'closed'"), notes).drop("description"))
-    model = fit_savings(closed.where(f"created_at < {literal(since)}"))
-    save_model(issues.sparkSession, model, f"{output}/savings_model")
+    model = _model(fit_savings, closed, since, f"{output}/savings_model", refit)
     unseen = closed.where(f"reported_s IS NULL OR created_at >= {literal(since)}")
     return predict_seconds(model, unseen, "estimated_s").selectExpr(*ISSUE_KEY, "reported_s", "estimated_s")
 
 
-def suggest_task_labels(issues: DataFrame, since: datetime, output: str) -> DataFrame:
+def suggest_task_labels(issues: DataFrame, since: datetime, output: str, refit: bool = True) -> DataFrame:
     """Suggest a task for the issues created `since`, and for earlier ones that nobody labelled."""
-    model = fit_tasks(issues.where(f"created_at < {literal(since)}"))
-    save_model(issues.sparkSession, model, f"{output}/task_model")
+    model = _model(fit_tasks, issues, since, f"{output}/task_model", refit)
     marked = issues.selectExpr("*", f"size({TASKS}) > 0 AS has_tasks")
     unseen = marked.where(f"NOT has_tasks OR created_at >= {literal(since)}")
     return suggest_tasks(model, unseen).selectExpr(*ISSUE_KEY, "has_tasks", "suggested_task", "confidence")

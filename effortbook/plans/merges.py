@@ -40,9 +40,10 @@ def note_store(spark: SparkSession, output: str) -> BatchTable:
 def merge_feed(store: BatchTable, events: DataFrame) -> DataFrame:
     """Merge one batch of events into a store, and return those that took effect.
 
-    Events may come in any order and any number of times: only a newer version is written.
+    Events may come in any order and any number of times: only a newer version is written. Of the
+    stored rows only the keys and version numbers are read.
     """
-    return store.commit(newer_versions(store.read(), events, store.key), store.next_batch())
+    return store.commit(newer_versions(store.read(), events, store.key).drop("replaced"), store.next_batch())
 
 
 def living_rows(store: BatchTable) -> DataFrame:

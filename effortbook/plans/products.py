@@ -1,12 +1,13 @@
 """The jobs behind the four products: ledger, project model, report and timesheets."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.conventions import LOCAL_ZONE, TIMESHEET_DAY_HOURS
 from effortbook.functions.sql import literal
 from effortbook.operators.ledger import build_ledger
+from effortbook.operators.notes import compact_notes
 from effortbook.operators.rejects import find_rejects, require_clean
 from effortbook.operators.reports import Report, build_report
 from effortbook.operators.snapshot import ProjectModel, build_project_model, nest_projects
@@ -16,6 +17,12 @@ from effortbook.sources.ledger_csv import read_ledger, write_ledger
 from effortbook.sources.releases import current_releases
 from effortbook.sources.snapshots import read_projects_json, read_snapshot, write_projects_json, write_snapshot
 from effortbook.sources.tables import publish, publish_all, run_together
+from effortbook.workspace import write_through
+
+
+def mine_once(notes: DataFrame) -> DataFrame:
+    """Read the text of the notes a single time, into a compact table for a job with several steps."""
+    return write_through(compact_notes(notes))
 
 
 def publish_rejects(issues: DataFrame, notes: DataFrame, output: str) -> DataFrame:
@@ -23,19 +30,20 @@ def publish_rejects(issues: DataFrame, notes: DataFrame, output: str) -> DataFra
     return publish(find_rejects(issues, notes), f"{output}/rejects")
 
 
+def _write_checked(write: Callable[[], None], issues: DataFrame, notes: DataFrame, output: str, strict: bool) -> None:
+    """Write a product and the `rejects` of its input side by side, or neither if `strict` refuses the input."""
+    if strict:
+        require_clean(issues, notes)
+    run_together(issues.sparkSession, {"product": write, "rejects": lambda: publish_rejects(issues, notes, output)})
+
+
 def publish_ledger(
     issues: DataFrame, notes: DataFrame, output: str, zone: str = LOCAL_ZONE, strict: bool = False
 ) -> DataFrame:
     """Write the CSV `ledger` and its `rejects`. A `strict` run writes nothing if there are any."""
-    spark = issues.sparkSession
-    if strict:
-        require_clean(issues, notes)
-    steps = {
-        "ledger": lambda: write_ledger(build_ledger(issues, notes, zone), f"{output}/ledger"),
-        "rejects": lambda: publish_rejects(issues, notes, output),
-    }
-    run_together(spark, steps)
-    return read_ledger(spark, f"{output}/ledger")
+    notes, path = mine_once(notes), f"{output}/ledger"
+    _write_checked(lambda: write_ledger(build_ledger(issues, notes, zone), path), issues, notes, output, strict)
+    return read_ledger(issues.sparkSession, path)
 
 
 def publish_tracker_ledger(
@@ -54,15 +62,9 @@ def publish_snapshot(
     issues: DataFrame, notes: DataFrame, output: str, zone: str = LOCAL_ZONE, strict: bool = False
 ) -> DataFrame:
     """Write the project `snapshot` and its `rejects`. A `strict` run writes nothing if there are any."""
-    spark = issues.sparkSession
-    if strict:
-        require_clean(issues, notes)
-    steps = {
-        "snapshot": lambda: write_snapshot(nest_projects(issues, notes, zone), f"{output}/snapshot"),
-        "rejects": lambda: publish_rejects(issues, notes, output),
-    }
-    run_together(spark, steps)
-    return read_snapshot(spark, f"{output}/snapshot")
+    notes, path = mine_once(notes), f"{output}/snapshot"
+    _write_checked(lambda: write_snapshot(nest_projects(issues, notes, zone), path), issues, notes, output, strict)
+    return read_snapshot(issues.sparkSession, path)
 
 
 def publish_projects_json(snapshot: DataFrame, output: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The catalogue: every job and question as a function of a session and a folder of input tables.
 
 Queries that publish something take an `output` folder. Without one they write to a new folder under
-`spark.checkpoint.dir`. Other parameters have the defaults in `effortbook.queries.defaults`.
+`spark.checkpoint.dir`. `tracker` is a piece of one tracker's name, and `zone` is the teams' time zone.
+Other parameters have the defaults in `effortbook.queries.defaults`.
 """

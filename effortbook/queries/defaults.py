@@ -8,6 +8,7 @@ from effortbook.functions.commands import Command
 TRACKER = "central-desk"
 REPORT_YEAR = 2023
 AS_OF = date(2025, 1, 1)
+HISTORY_END = datetime(2025, 4, 1)
 
 TIMESHEET_PERSON = "Ilvane Torrusk"
 TIMESHEET_YEAR = 2024

@@ -1,34 +1,39 @@
-"""Predictions, suggestions and groupings."""
+"""Predictions, suggestions and groupings.
+
+Models learn from the projects created before `since` and are saved in `output`. Without `refit`, the
+saved model scores the projects instead.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.plans import learning
-from effortbook.queries import defaults
+from effortbook.queries.defaults import LEARN_BEFORE
 from effortbook.sources.tables import read_table, read_tracker_data
 from effortbook.workspace import fresh_folder
 
 
 def effort_prediction(
-    spark: SparkSession, source: str, since: datetime = defaults.LEARN_BEFORE, output: str | None = None
+    spark: SparkSession, source: str, since: datetime = LEARN_BEFORE, output: str | None = None, refit: bool = True
 ) -> DataFrame:
     """Learn from finished projects how long one takes, and predict it for newer ones."""
-    return learning.predict_effort(read_table(spark, source, "issues"), since, output or fresh_folder(spark))
+    return learning.predict_effort(read_table(spark, source, "issues"), since, output or fresh_folder(spark), refit)
 
 
 def savings_estimation(
-    spark: SparkSession, source: str, since: datetime = defaults.LEARN_BEFORE, output: str | None = None
+    spark: SparkSession, source: str, since: datetime = LEARN_BEFORE, output: str | None = None, refit: bool = True
 ) -> DataFrame:
     """Estimate the time saved by closed projects whose customers never reported it."""
-    return learning.estimate_savings(*read_tracker_data(spark, source), since, output or fresh_folder(spark))
+    return learning.estimate_savings(*read_tracker_data(spark, source), since, output or fresh_folder(spark), refit)
 
 
 def task_label_suggestion(
-    spark: SparkSession, source: str, since: datetime = defaults.LEARN_BEFORE, output: str | None = None
+    spark: SparkSession, source: str, since: datetime = LEARN_BEFORE, output: str | None = None, refit: bool = True
 ) -> DataFrame:
     """Suggest a task label from the text of new and unlabelled projects."""
-    return learning.suggest_task_labels(read_table(spark, source, "issues"), since, output or fresh_folder(spark))
+    issues = read_table(spark, source, "issues")
+    return learning.suggest_task_labels(issues, since, output or fresh_folder(spark), refit)
 
 
 def staff_work_profiles(spark: SparkSession, source: str, clusters: int = 6, output: str | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from effortbook.conventions import LOCAL_ZONE
 from effortbook.operators import labels, reports
 from effortbook.operators.ledger import build_ledger
+from effortbook.operators.notes import booking_notes
 from effortbook.operators.trackers import TrackerLookupError
 from effortbook.plans import refresh
 from effortbook.plans.products import publish_ledger, publish_report, publish_tracker_ledger
@@ -27,9 +29,15 @@ def ledger_dimensions(spark: SparkSession, source: str) -> DataFrame:
     return labels.ledger_dimensions(read_table(spark, source, "issues"))
 
 
-def ledger_build(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Publish the ledger of all trackers as CSV."""
-    return publish_ledger(*read_tracker_data(spark, source), output or fresh_folder(spark), strict=strict)
+def ledger_build(
+    spark: SparkSession, source: str, output: str | None = None, strict: bool = False, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Publish the ledger of all trackers as CSV, and return it as it reads back.
+
+    The ledger has a row per issue and per distinct note, and is the input of all reports. Bad values
+    count as null and go to `rejects`, unless `strict` refuses them.
+    """
+    return publish_ledger(*read_tracker_data(spark, source), output or fresh_folder(spark), zone, strict)
 
 
 def tracker_ledger(
@@ -57,7 +65,8 @@ def tracker_ledger(
 
 def time_per_unit(spark: SparkSession, source: str) -> DataFrame:
     """The seconds spent on each customer unit."""
-    return reports.time_per_unit(_ledger(spark, source))
+    issues, notes = read_tracker_data(spark, source)
+    return reports.time_per_unit(build_ledger(issues, booking_notes(notes)))
 
 
 def time_per_unit_month(spark: SparkSession, source: str) -> DataFrame:
@@ -91,10 +100,20 @@ def cumulative_spent_saved(spark: SparkSession, source: str) -> DataFrame:
 
 
 def annual_report(
-    spark: SparkSession, source: str, year: int | None = defaults.REPORT_YEAR, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    year: int | None = defaults.REPORT_YEAR,
+    output: str | None = None,
+    tracker: str | None = None,
+    zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Publish the report on one year, or on all years, over all trackers."""
-    return reports.stack_report(publish_report(_ledger(spark, source), output or fresh_folder(spark), year))
+    """Publish the report on one year, or on all years, and return its four datasets as one long table.
+
+    They give the time per unit, per unit and month, and per person, and the time spent against the time
+    saved. Resets of any year are applied before the year is picked.
+    """
+    ledger = build_ledger(*read_tracker_data(spark, source, tracker), zone)
+    return reports.stack_report(publish_report(ledger, output or fresh_folder(spark), year, zone=zone))
 
 
 def full_refresh(
@@ -104,6 +123,11 @@ def full_refresh(
     products: Collection[str] = refresh.PRODUCTS,
     year: int = defaults.TIMESHEET_YEAR,
     month: int = defaults.TIMESHEET_MONTH,
+    zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Publish all products or some, keeping what an earlier, stopped run has finished."""
-    return refresh.full_refresh(spark, source, output or fresh_folder(spark), year, month, products)
+    """Publish all products or some, and return the row count of each output.
+
+    Outputs that an earlier, stopped run has finished from the same input are kept. `year` and `month`
+    choose the timesheets.
+    """
+    return refresh.full_refresh(spark, source, output or fresh_folder(spark), year, month, products, zone)

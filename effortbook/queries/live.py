@@ -1,60 +1,78 @@
-"""Backfills of the streaming jobs: a stored table is replayed through the job in several batches.
+"""The streaming jobs, each run until it has caught up with its input.
 
-To keep a job running on files as they land, use its `start` with `read_arrivals`.
+With an `output`, a job keeps its checkpoint and tables there. Every run then resumes after the last one
+and takes only the files that have been added to the input table since, which suits a scheduler. Without
+one, the whole table is replayed through a new job in several `batches`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortbook.queries import defaults
-from effortbook.sources.arrivals import replay_table
+from effortbook.queries.defaults import BATCHES
+from effortbook.sources.arrivals import follow_table, replay_table
 from effortbook.sources.tables import read_table
 from effortbook.streaming.bookings import DailyFundingHours, IssueTimeTotals, TimeEntries, UnitMonthEffort
 from effortbook.streaming.corrections import KpiCorrections, StatusBoard
-from effortbook.streaming.job import LiveJob
 from effortbook.streaming.wrapups import MissingWrapups
 from effortbook.workspace import fresh_folder
 
 
-def _backfill(job: LiveJob, source: str, table: str, batches: int) -> DataFrame:
-    return job.catch_up(replay_table(job.spark, source, table, batches))
+def _arriving(spark: SparkSession, source: str, table: str, output: str | None, batches: int) -> DataFrame:
+    return follow_table(spark, source, table) if output else replay_table(spark, source, table, batches)
 
 
-def stream_time_entries(spark: SparkSession, source: str, batches: int = defaults.BATCHES) -> DataFrame:
+def stream_time_entries(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Extract time entries from arriving notes into an append-only table, once each."""
-    return _backfill(TimeEntries(spark, fresh_folder(spark)), source, "notes", batches)
+    job = TimeEntries(spark, output or fresh_folder(spark))
+    return job.catch_up(_arriving(spark, source, "notes", output, batches))
 
 
-def stream_issue_time_totals(spark: SparkSession, source: str, batches: int = defaults.BATCHES) -> DataFrame:
+def stream_issue_time_totals(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep each issue's net time current while entries and resets arrive in any order."""
-    return _backfill(IssueTimeTotals(spark, fresh_folder(spark)), source, "notes", batches)
+    job = IssueTimeTotals(spark, output or fresh_folder(spark))
+    return job.catch_up(_arriving(spark, source, "notes", output, batches))
 
 
-def stream_unit_month_effort(spark: SparkSession, source: str, batches: int = defaults.BATCHES) -> DataFrame:
+def stream_unit_month_effort(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the work days per unit and month current, taking time back when a reset arrives."""
-    job = UnitMonthEffort(spark, fresh_folder(spark), read_table(spark, source, "issues"))
-    return _backfill(job, source, "notes", batches)
+    job = UnitMonthEffort(spark, output or fresh_folder(spark), read_table(spark, source, "issues"))
+    return job.catch_up(_arriving(spark, source, "notes", output, batches))
 
 
-def stream_daily_funding_hours(spark: SparkSession, source: str, batches: int = defaults.BATCHES) -> DataFrame:
+def stream_daily_funding_hours(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep everyone's hours per day and funding source current as time is booked."""
-    job = DailyFundingHours(spark, fresh_folder(spark), read_table(spark, source, "issues"))
-    return _backfill(job, source, "notes", batches)
+    job = DailyFundingHours(spark, output or fresh_folder(spark), read_table(spark, source, "issues"))
+    return job.catch_up(_arriving(spark, source, "notes", output, batches))
 
 
-def stream_missing_wrapups(spark: SparkSession, source: str, batches: int = defaults.BATCHES) -> DataFrame:
+def stream_missing_wrapups(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Raise a reminder when nobody reports time saved within 30 days of a closing."""
-    return _backfill(MissingWrapups(spark, fresh_folder(spark)), source, "notes", batches)
+    job = MissingWrapups(spark, output or fresh_folder(spark))
+    return job.catch_up(_arriving(spark, source, "notes", output, batches))
 
 
-def stream_kpi_corrections(spark: SparkSession, source: str, batches: int = defaults.BATCHES) -> DataFrame:
+def stream_kpi_corrections(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep KPI totals current while the notes that report them are written, edited and deleted."""
-    job = KpiCorrections(spark, fresh_folder(spark))
+    job = KpiCorrections(spark, output or fresh_folder(spark))
     job.load(read_table(spark, source, "notes"))
-    return _backfill(job, source, "note_updates", batches)
+    return job.catch_up(_arriving(spark, source, "note_updates", output, batches))
 
 
-def stream_status_board(spark: SparkSession, source: str, batches: int = defaults.BATCHES) -> DataFrame:
+def stream_status_board(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep a board of open projects per unit and status current from the issue change feed."""
-    job = StatusBoard(spark, fresh_folder(spark))
+    job = StatusBoard(spark, output or fresh_folder(spark))
     job.load(read_table(spark, source, "issues"))
-    return _backfill(job, source, "issue_updates", batches)
+    return job.catch_up(_arriving(spark, source, "issue_updates", output, batches))

@@ -1,4 +1,7 @@
-"""Getting data in: downloads, archived ledgers and change feeds."""
+"""Getting data in: downloads, archived ledgers and change feeds.
+
+The downloads and the archive are either tables of text, or folders of the files themselves.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,47 +14,62 @@ from effortbook.plans import ingest, merges
 from effortbook.queries import defaults
 from effortbook.sources.arrivals import split_feed
 from effortbook.sources.batch_table import INITIAL_LOAD
-from effortbook.sources.tables import read_table, read_tracker_data
+from effortbook.sources.exports import read_export_lines
+from effortbook.sources.ledger_csv import read_ledger_archive
+from effortbook.sources.tables import read_raw_input, read_table, read_tracker_data
 from effortbook.workspace import fresh_folder
 
 
-def _exports(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, source, "issue_export"), read_table(spark, source, "note_export")
+def _issue_lines(spark: SparkSession, source: str) -> DataFrame:
+    return read_raw_input(spark, source, "issue_export", read_export_lines)
+
+
+def _note_lines(spark: SparkSession, source: str) -> DataFrame:
+    return read_raw_input(spark, source, "note_export", read_export_lines)
+
+
+def _archive(spark: SparkSession, source: str) -> DataFrame:
+    return read_raw_input(spark, source, "ledger_files", read_ledger_archive)
 
 
 def ingest_issues(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load exported issues into a typed table, each in its newest version, and quarantine bad lines."""
-    return flat_issues(ingest.ingest_issues(read_table(spark, source, "issue_export"), output or fresh_folder(spark)))
+    return flat_issues(ingest.ingest_issues(_issue_lines(spark, source), output or fresh_folder(spark)))
 
 
 def ingest_notes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load exported notes into a typed table, each once, and quarantine bad lines."""
-    return flat_notes(ingest.ingest_notes(read_table(spark, source, "note_export"), output or fresh_folder(spark)))
+    return flat_notes(ingest.ingest_notes(_note_lines(spark, source), output or fresh_folder(spark)))
 
 
 def ingest_audit(spark: SparkSession, source: str) -> DataFrame:
     """Account for every exported line, to show which files must be downloaded again."""
-    return audits.ingest_audit(*_exports(spark, source))
+    return audits.ingest_audit(_issue_lines(spark, source), _note_lines(spark, source))
+
 
+def export_to_report(
+    spark: SparkSession, source: str, year: int | None = None, output: str | None = None, report_only: bool = False
+) -> DataFrame:
+    """Go from the raw exports through the CSV ledger to the finished report.
 
-def export_to_report(spark: SparkSession, source: str, year: int | None = None, output: str | None = None) -> DataFrame:
-    """Go from the raw exports through the CSV ledger to the finished report."""
+    With `report_only` the first stage is skipped, and the report is made from the CSV already in `output`.
+    """
     output = output or fresh_folder(spark)
-    ingest.ledger_from_exports(*_exports(spark, source), output)
+    if not report_only:
+        ingest.ledger_from_exports(_issue_lines(spark, source), _note_lines(spark, source), output)
     return stack_report(ingest.report_from_ledger(spark, output, output, year))
 
 
 def read_ledger_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load archived CSV ledgers of varying layout into one typed table."""
-    return ingest.ingest_ledger_files(read_table(spark, source, "ledger_files"), output or fresh_folder(spark))
+    return ingest.ingest_ledger_files(_archive(spark, source), output or fresh_folder(spark))
 
 
 def report_from_ledger_files(
     spark: SparkSession, source: str, year: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Publish each archived tracker's report from its CSV ledger."""
-    files = read_table(spark, source, "ledger_files")
-    return stack_report(ingest.report_from_ledger_files(files, output or fresh_folder(spark), year))
+    return stack_report(ingest.report_from_ledger_files(_archive(spark, source), output or fresh_folder(spark), year))
 
 
 def issues_upsert(

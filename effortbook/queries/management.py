@@ -1,6 +1,6 @@
 """Funding, impact, demand and open work."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,11 @@ from effortbook.queries import defaults
 from effortbook.sources.tables import read_table, read_tracker_data
 
 
+def _history(spark: SparkSession, source: str) -> DataFrame:
+    stored, updates = read_table(spark, source, "issues"), read_table(spark, source, "issue_updates")
+    return issue_history(tracked_versions(stack(as_versions(stored), updates)))
+
+
 def funding_mix(spark: SparkSession, source: str) -> DataFrame:
     """How the work for each top-level unit was funded in each year."""
     return funding.funding_mix(*read_tracker_data(spark, source))
@@ -19,9 +24,8 @@ def funding_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def funding_as_booked(spark: SparkSession, source: str) -> DataFrame:
     """Hours by the funding when they were booked and the funding now, to find what needs recharging."""
-    issues, notes = read_tracker_data(spark, source)
-    history = issue_history(tracked_versions(stack(as_versions(issues), read_table(spark, source, "issue_updates"))))
-    return funding.funding_as_booked(history, current_notes(notes, read_table(spark, source, "note_updates")))
+    notes = current_notes(read_table(spark, source, "notes"), read_table(spark, source, "note_updates"))
+    return funding.funding_as_booked(_history(spark, source), notes)
 
 
 def annual_impact(spark: SparkSession, source: str) -> DataFrame:
@@ -49,6 +53,11 @@ def estimate_overruns(spark: SparkSession, source: str) -> DataFrame:
     return estimates.estimate_overruns(*read_tracker_data(spark, source))
 
 
+def estimate_revisions(spark: SparkSession, source: str) -> DataFrame:
+    """How far each project ended up from the estimate that it was first given."""
+    return estimates.estimate_revisions(*read_tracker_data(spark, source))
+
+
 def open_periods(spark: SparkSession, source: str) -> DataFrame:
     """When each project was open, following its closings and reopenings."""
     return backlog.open_periods(*read_tracker_data(spark, source))
@@ -59,6 +68,11 @@ def monthly_backlog(spark: SparkSession, source: str) -> DataFrame:
     return backlog.monthly_backlog(open_periods(spark, source))
 
 
+def status_durations(spark: SparkSession, source: str, until: datetime = defaults.HISTORY_END) -> DataFrame:
+    """How long each unit's open projects stay in each status, to find where work waits."""
+    return backlog.status_durations(_history(spark, source), until)
+
+
 def stale_projects(spark: SparkSession, source: str, as_of: date = defaults.AS_OF, idle_days: int = 90) -> DataFrame:
     """Open projects that have had no real activity for a long time."""
     return backlog.stale_projects(*read_tracker_data(spark, source), as_of, idle_days)

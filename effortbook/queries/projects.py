@@ -4,6 +4,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.commands import KPI_NAMES
 from effortbook.functions.sql import identifier
 from effortbook.operators import labels, projects
@@ -11,9 +12,10 @@ from effortbook.operators import notes as note_steps
 from effortbook.operators.commands import issue_kpis, issue_metadata
 from effortbook.operators.snapshot import list_contents, nest_projects, snapshot_summary
 from effortbook.plans.gate import publish_clean_trackers
-from effortbook.plans.products import publish_project_model, publish_projects_json, publish_snapshot
+from effortbook.plans.products import mine_once, publish_project_model, publish_projects_json, publish_snapshot
 from effortbook.queries import defaults
 from effortbook.schemas import ISSUE_KEY
+from effortbook.sources.snapshots import read_snapshot
 from effortbook.sources.tables import publish, read_table, read_tracker_data
 from effortbook.workspace import fresh_folder
 
@@ -74,32 +76,58 @@ def task_flags(spark: SparkSession, source: str, columns: Mapping[str, str] = de
     return labels.task_summary(flagged).selectExpr(*ISSUE_KEY, *map(identifier, columns.values()), "task")
 
 
-def project_snapshot(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Save every issue as a nested project record, and summarise the snapshot as it loads again."""
-    snapshot = publish_snapshot(*read_tracker_data(spark, source), output or fresh_folder(spark), strict=strict)
-    return snapshot_summary(snapshot)
+def project_snapshot(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    tracker: str | None = None,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """Save every issue as a nested project record, and summarise the snapshot as it loads again.
+
+    Later analysis can start from the snapshot and need not mine the text again.
+    """
+    issues, notes = read_tracker_data(spark, source, tracker)
+    return snapshot_summary(publish_snapshot(issues, notes, output or fresh_folder(spark), zone, strict))
 
 
 def project_model(
-    spark: SparkSession, source: str, output: str | None = None, without: Collection[str] = (), flags: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    without: Collection[str] = (),
+    flags: bool = False,
+    tracker: str | None = None,
+    zone: str = LOCAL_ZONE,
+    tables_only: bool = False,
 ) -> DataFrame:
-    """Save the snapshot, publish the six analysis tables made from it, and return the wide one."""
+    """Save the snapshot, publish the six analysis tables made from it, and return the wide one.
+
+    `without` leaves the metadata, labels, kpis or tasks out of the wide table, and `flags` adds a column
+    for every free label and task. With `tables_only` the snapshot already in `output` is used.
+    """
     output = output or fresh_folder(spark)
-    snapshot = publish_snapshot(*read_tracker_data(spark, source), output)
-    return publish_project_model(snapshot, output, without, flags).projects
+    if not tables_only:
+        publish_snapshot(*read_tracker_data(spark, source, tracker), output, zone)
+    return publish_project_model(read_snapshot(spark, f"{output}/snapshot"), output, without, flags).projects
 
 
-def project_table_all_flags(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def project_table_all_flags(
+    spark: SparkSession, source: str, output: str | None = None, tracker: str | None = None
+) -> DataFrame:
     """Publish the wide project table with a flag for every free label and task in the data."""
-    issues, notes = read_tracker_data(spark, source)
+    issues, notes = read_tracker_data(spark, source, tracker)
     flagged = labels.with_all_flags(projects.project_table(issues, notes), labels.with_label_lists(issues))
     return publish(projects.without_label_lists(flagged), f"{output or fresh_folder(spark)}/flagged_projects")
 
 
-def project_json_exchange(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def project_json_exchange(
+    spark: SparkSession, source: str, output: str | None = None, tracker: str | None = None
+) -> DataFrame:
     """Export the nested projects as JSON, import them again and list their items."""
-    records = nest_projects(*read_tracker_data(spark, source))
-    return list_contents(publish_projects_json(records, output or fresh_folder(spark)))
+    issues, notes = read_tracker_data(spark, source, tracker)
+    return list_contents(publish_projects_json(nest_projects(issues, mine_once(notes)), output or fresh_folder(spark)))
 
 
 def strict_tracker_gate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

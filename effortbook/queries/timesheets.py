@@ -37,10 +37,15 @@ def timesheet_person_month(
     month: int = defaults.TIMESHEET_MONTH,
     day_hours: float = TIMESHEET_DAY_HOURS,
     apply_resets: bool = False,
+    tracker: str | None = None,
 ) -> DataFrame:
-    """One person's timesheet for one month."""
-    issues, notes = read_tracker_data(spark, source)
-    return timesheets.build_timesheet(issues, notes, year, month, name, day_hours, apply_resets).drop("author")
+    """One person's timesheet for one month, day by day.
+
+    Each separately funded source gets a row per day, and `Base` is what they leave of the working day.
+    """
+    issues, notes = read_tracker_data(spark, source, tracker)
+    sheet = timesheets.build_timesheet(issues, notes, year, month, name, day_hours, apply_resets)
+    return sheet.drop("author").orderBy("day", "is_base", "funding")
 
 
 def timesheets_all_staff(
@@ -49,6 +54,9 @@ def timesheets_all_staff(
     year: int = defaults.TIMESHEET_YEAR,
     month: int = defaults.TIMESHEET_MONTH,
     output: str | None = None,
+    day_hours: float = TIMESHEET_DAY_HOURS,
+    apply_resets: bool = False,
 ) -> DataFrame:
-    """Publish one month's timesheets of all staff."""
-    return publish_timesheets(*read_tracker_data(spark, source), output or fresh_folder(spark), year, month)
+    """Publish one month's timesheets of all staff for the finance office, leaving other months alone."""
+    issues, notes = read_tracker_data(spark, source)
+    return publish_timesheets(issues, notes, output or fresh_folder(spark), year, month, day_hours, apply_resets)

@@ -1,11 +1,15 @@
 """A Spark session with the settings that suit these jobs. They give the same results in any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     # Hot keys in joins are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Notes need no sorting for a join if every partition of the issues proves smaller than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Long-running jobs would otherwise leave their checkpoints behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember the id of every time entry, which outgrows the heap.
@@ -15,9 +19,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh compiles more than the default hundred classes, and streams reuse theirs in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs run unattended and open no web page.
+    "spark.ui.enabled": "false",
 }
 
 
-def start_session(name: str = "effortbook") -> SparkSession:
-    """The running session, or a new one on the master that `spark-submit` names."""
-    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+def start_session(name: str = "effortbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one on the master that `spark-submit` names. `settings` take precedence."""
+    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from effortbook.schemas import INPUT_TABLES
 from effortbook.sources.tables import read_table, table_path
 from effortbook.workspace import fresh_folder
 
@@ -17,6 +18,11 @@ def read_arrivals(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def follow_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """The files of an input table, and those that are added to it later, as a stream."""
+    return read_arrivals(spark, f"{source}/{name}.parquet", INPUT_TABLES[name])
+
+
 def replay_table(spark: SparkSession, source: str, name: str, batches: int) -> DataFrame:
     """All rows of an input table as a stream of about `batches` batches.
 

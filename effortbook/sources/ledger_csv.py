@@ -9,14 +9,15 @@ from effortbook.functions.times import parse_instant
 from effortbook.schemas import BOOLEAN, LEDGER, LONG, TIME
 from effortbook.sources.releases import current_release, marking_writer, release
 
-_DIALECT = {
+# Quotes are escaped by doubling, and spaces around a text are part of it.
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS'+00:00'",
 }
+_LEDGER_FORMAT = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS'+00:00'"}
 
 # Null is written as nothing and empty text as `""`. The reader keeps them apart only if it is told
 # that null has some other spelling, so it gets one made of Unicode noncharacters.
@@ -33,13 +34,13 @@ _RECORD = rf"\G(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
     """Write the ledger as CSV files with a header and time offsets, in place of an earlier one."""
-    release(ledger.sparkSession, path, marking_writer(ledger.selectExpr(*LEDGER.names)).options(**_DIALECT).csv)
+    release(ledger.sparkSession, path, marking_writer(ledger.selectExpr(*LEDGER.names)).options(**_LEDGER_FORMAT).csv)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Exactly the rows that `write_ledger` wrote. A file with another header or a bad cell is an error."""
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": _NO_TEXT}
-    return spark.read.schema(LEDGER).options(**_DIALECT, **strict).csv(current_release(spark, path))
+    return spark.read.schema(LEDGER).options(**_LEDGER_FORMAT, **strict).csv(current_release(spark, path))
 
 
 def _cells(record: str) -> str:

@@ -5,6 +5,7 @@ Every write goes to a new numbered folder under the output's path, and counts on
 earlier output in force, and readers of that output are not disturbed by a new one.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -16,6 +17,8 @@ from effortbook.sources import files
 
 MARKER = "_SUCCESS"
 
+_log = logging.getLogger(__name__)
+
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the marker even on a cluster that has turned it off."""
@@ -40,6 +43,7 @@ def release(spark: SparkSession, path: str, write: Callable[[str], None]) -> str
     """Have `write` fill and mark the next release of the output at `path`, and return its folder."""
     folder = new_folder(path, "release", max(finished_folders(spark, path, "release"), default=0) + 1)
     write(folder)
+    _log.info("Wrote %s", folder)
     return folder
 
 

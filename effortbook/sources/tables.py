@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from effortbook.operators.trackers import find_tracker, for_tracker
 from effortbook.schemas import INPUT_TABLES
 from effortbook.sources import files
 from effortbook.sources.releases import current_release, marking_writer, release
@@ -31,9 +32,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(spark, folder, name))
 
 
-def read_tracker_data(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The issues and the notes."""
-    return read_table(spark, folder, "issues"), read_table(spark, folder, "notes")
+def read_raw_input(
+    spark: SparkSession, folder: str, name: str, read_files: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
+    """An input of raw text: the table `<folder>/<name>.parquet`, or else the files in `<folder>/<name>`."""
+    if files.exists(spark, f"{folder}/{name}.parquet"):
+        return read_table(spark, folder, name)
+    return read_files(spark, f"{folder}/{name}")
+
+
+def read_tracker_data(spark: SparkSession, folder: str, tracker: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The issues and the notes of all trackers, or of the only one whose name or path contains `tracker`."""
+    issues, notes = read_table(spark, folder, "issues"), read_table(spark, folder, "notes")
+    if tracker is None:
+        return issues, notes
+    project_id = find_tracker(read_table(spark, folder, "trackers"), tracker).project_id
+    return for_tracker(issues, project_id), for_tracker(notes, project_id)
 
 
 def _mismatches(name: str, declared: DataType, found: DataType | None) -> list[str]:

@@ -8,7 +8,7 @@ from effortbook.functions.sql import exprs, total
 from effortbook.operators.changes import adjusted_totals
 from effortbook.operators.joins import key_set, lookup, restrict, stack
 from effortbook.operators.labels import LEDGER_UNIT, timesheet_funding
-from effortbook.operators.notes import local_entry_month, once_each, parse_notes, with_effective_time
+from effortbook.operators.notes import booking_notes, entry_notes, local_entry_month, once_each, with_effective_time
 from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION
 from effortbook.operators.timesheets import BOOKING_DAY, net_per_day
 from effortbook.schemas import BOOLEAN, DATE, ISSUE_KEY, LONG, TEXT, TIME, record
@@ -30,8 +30,8 @@ class TimeEntries(LiveJob):
         self.quarantine = self.table("quarantine", record(_ENTRY, bad_text=TEXT))
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        entries = with_effective_time(parse_notes(arriving).where("is_entry"), self.zone)
-        return once_each(entries.selectExpr(*_ENTRY.names, "IF(seconds IS NULL, body, NULL) AS bad_text"))
+        entries = with_effective_time(entry_notes(arriving), self.zone)
+        return once_each(entries, *_ENTRY.names, "IF(seconds IS NULL, body, NULL) AS bad_text")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         rows.persist()
@@ -54,8 +54,7 @@ class BookingJob(LiveJob):
         self.log = self.table("log", _EVENT)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        events = parse_notes(arriving).where("is_entry OR is_reset")
-        return once_each(with_effective_time(events, self.zone).selectExpr(*_EVENT.names))
+        return once_each(with_effective_time(booking_notes(arriving), self.zone), *_EVENT.names)
 
     def signed_entries(self, events: DataFrame, touched: DataFrame, batch: int) -> DataFrame:
         """The entries that start to count with this batch (`sign` 1) and those that its resets void (-1).

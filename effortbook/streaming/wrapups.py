@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effortbook.functions.commands import kpi_values
+from effortbook.functions.commands import commands_named, has_command, kpi_values
 from effortbook.functions.sql import exprs
 from effortbook.operators.joins import key_set, lookup, restrict, stack
 from effortbook.operators.notes import parse_notes
@@ -33,7 +33,8 @@ class MissingWrapups(LiveJob):
         self.reminders = self.table("reminders", _REMINDER, ["note_id"])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        is_report = f"exists({kpi_values('body', 'timesaved')}, saved -> saved IS NOT NULL)"
+        has_line = has_command("body", commands_named("timesaved"))
+        is_report = f"{has_line} AND exists({kpi_values('body', 'timesaved')}, saved -> saved IS NOT NULL)"
         kinds = f"array('clock', CASE WHEN is_closed THEN 'closing' WHEN {is_report} THEN 'report' END)"
         return (
             parse_notes(arriving)

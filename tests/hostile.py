@@ -64,6 +64,7 @@ LINES = [
     *['/summary Fast, "tidy" \\ 🙂', "/summary", "/grants A, B", "/grant: 7", "/keywords a,,a", "/trained 3x"],
     *["/computesaved 1.5h", "Met the customer", ""],
 ]
+ESTIMATES = ["1w 2d", "3h", "1mo", "0h", "2hr", "1.5d", "1d\n", "1d 4x", ""]
 
 
 def hostile_tables(seed):
@@ -123,7 +124,7 @@ def hostile_tables(seed):
 
     issue_ids, note_ids = ["issue_id", "project_id", "iid"], ["note_id", "project_id", "iid", "created_at"]
     clean_issue = {**issue(4, 1), "labels": ["Size::1-S"], "description": "/projects 1"}
-    return {
+    tables = {
         "trackers": [
             {"project_id": 1, "name": "Desk", "path_with_namespace": "services/CENTRAL-Desk"},
             {"project_id": 2, "name": "central_desk", "path_with_namespace": "lab/central_desk"},
@@ -135,3 +136,5 @@ def hostile_tables(seed):
             [change(n, note(chance.randint(1950, 2030)), note_ids, pick(TIMES[-3:])) for n in range(-20, 130)]
         ),
     }
+    estimates = [note(n) | {"body": f"changed time estimate to {pick(ESTIMATES)}"} for n in range(3000, 3100)]
+    return tables | {"notes": tables["notes"] + with_copies(estimates)}

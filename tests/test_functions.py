@@ -81,6 +81,11 @@ def test_time_entries(evaluate):
         "added 1s of time spent at 2021-02-04": (1, date(2021, 2, 4)),
         "subtracted 1s of time spent at 2021-02-04\n": (-1, date(2021, 2, 4)),
         "added 1w 2d 3h 1s of time spent": (212_401, None),
+        "added 9d of time spent": (259_200, None),
+        "added 9x of time spent": (None, None),
+        "added 1mo of time spent": (576_000, None),
+        "added 10m of time spent": (600, None),
+        "added 1h1m  of time spent": (3660, None),
         "added 9223372036854775807s of time spent": (2**63 - 1, None),
         "added 9223372036854775807s 1s of time spent": (None, None),
         "added 5ms of time spent at 2021-02-29": (None, None),

@@ -15,6 +15,7 @@ from effortbook.plans import products, refresh
 from effortbook.plans.gate import publish_clean_trackers, published_projects
 from effortbook.plans.ingest import report_from_ledger
 from effortbook.queries.ledger import tracker_ledger
+from effortbook.queries.projects import project_model
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
 from effortbook.sources.releases import superseded_releases
 from effortbook.sources.snapshots import read_snapshot
@@ -115,6 +116,14 @@ def test_an_unknown_or_ambiguous_tracker_is_refused(spark, tmp_path, caplog, sea
     assert not output.exists()
 
 
+def test_the_model_of_one_tracker_can_be_made_again_from_its_snapshot(spark, tmp_path):
+    source = write_tables(tmp_path / "in", trackers=TRACKERS, issues=[*ISSUES, issue(1, project_id=2)], notes=NOTES)
+    output = f"{tmp_path}/out"
+    assert rows_of(project_model(spark, source, output, tracker="south"), "project_id", "timesaved") == [(2, None)]
+    again = project_model(spark, f"{tmp_path}/gone", output, without=["kpis"], tables_only=True)
+    assert rows_of(again, "project_id", "iid") == [(2, 1)] and "timesaved" not in again.columns
+
+
 def test_a_refused_tracker_keeps_its_earlier_rows(spark, tmp_path):
     def run(*issues):
         tables = table(spark, "trackers", TRACKERS), table(spark, "issues", issues), table(spark, "notes", [])
@@ -171,3 +180,12 @@ def test_command_line(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "note_id", "name", "number_value") == [(104, "papers", 2)]
     with pytest.raises(SystemExit, match="ambiguous"):
         cli.main(["tracker_ledger", source, "--search", "desk", "--must-match"])
+
+
+def test_a_timesheet_is_saved_as_csv_in_order_of_days(spark, tmp_path):
+    source = write_tables(tmp_path / "in", trackers=TRACKERS, issues=ISSUES, notes=NOTES)
+    month = ["--name", "Bob", "--year", "2021", "--month", "2", "--tracker", "north"]
+    cli.main(["timesheet_person_month", source, *month, "--save", f"{tmp_path}/out", "--format", "csv"])
+    lines = [line for path in sorted(tmp_path.glob("out/*.csv")) for line in path.read_text().splitlines()]
+    assert lines[:2] == ["day,funding,is_base,hours", "2021-02-01,Project,false,0.0"]
+    assert lines[-2:] == ["2021-02-28,Project,false,4.0", "2021-02-28,Base,true,3.25"]

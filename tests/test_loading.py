@@ -272,3 +272,24 @@ def test_archived_files_are_read_from_disk(spark, tmp_path):
     (tmp_path / "b.csv").write_text(f"time,iid\n{STAMP},2\n", encoding="utf-8-sig")
     parsed = parse_ledger_files(read_ledger_archive(spark, str(tmp_path)))
     assert sorted(rows_of(parsed, "right(file_name, 5)", "iid", "reason")) == [("a.csv", 1, None), ("b.csv", 2, None)]
+
+
+def test_jobs_take_folders_of_raw_files_and_the_report_stage_runs_apart(spark, tmp_path):
+    contents = {
+        "issue_export": json.dumps(ISSUE | {"labels": ["Unit::A"]}),
+        "note_export": json.dumps(NOTE) + "\n{",
+        "ledger_files": f"iid,unit,time,time_spent\n1,B,{STAMP},60\n",
+    }
+    for name, text in contents.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "page").write_text(text)
+
+    def unit_seconds(report):
+        return rows_of(report.where("dataset = 'unit_seconds'"), "unit", "value")
+
+    source, output = str(tmp_path), f"{tmp_path}/out"
+    assert unit_seconds(loading.export_to_report(spark, source, output=output)) == [("A", 3600)]
+    assert unit_seconds(loading.export_to_report(spark, f"{source}/gone", 2023, output, True)) == [("A", 3600)]
+    assert rows_of(loading.read_ledger_files(spark, source), "unit", "time_spent") == [("B", 60)]
+    audit = rows_of(loading.ingest_audit(spark, source), "source", "invalid", "loaded")
+    assert sorted(audit) == [("issue_export", 0, 1), ("note_export", 1, 1)]

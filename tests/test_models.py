@@ -59,6 +59,9 @@ def test_effort_prediction(spark, sample_data, hostile_data, tmp_path):
     assert predicted.items() <= scored.items()
     assert all(0 < seconds < math.inf for seconds in scored.values())
 
+    later = learning.effort_prediction(spark, hostile_data, output=str(tmp_path), refit=False).collect()
+    assert later and all(row.predicted_s == scored[key(row)] for row in later)
+
 
 def test_savings_estimation(spark, sample_data, hostile_data, tmp_path):
     closed = f"""SELECT project_id, iid, timesaved, year(created_at) >= 2024

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from effortbook.queries.live import stream_issue_time_totals, stream_time_entries
 from effortbook.queries.plain_sql import plain_sql
 from effortbook.schemas import INPUT_TABLES
 from effortbook.sources.arrivals import read_arrivals, replay_table
@@ -87,6 +88,22 @@ def test_a_replay_takes_several_batches_and_quarantines_a_bad_duration_once(spar
     assert job.entries.next_batch() == 4
 
 
+def test_a_query_with_an_output_takes_only_the_files_that_are_new(spark, tmp_path):
+    def run_after(page, rows):
+        write_rows(f"{tmp_path}/notes.parquet/{page}.parquet", "notes", rows)
+        return rows_of(stream_issue_time_totals(spark, str(tmp_path), f"{tmp_path}/out"), "entries", "spent_s")
+
+    one_hour = "added 1h of time spent"
+    assert run_after("first", [note(1, 1, "2024-01-01", one_hour)]) == [(1, 3600)]
+    write_rows(f"{tmp_path}/notes.parquet/first.parquet", "notes", [note(9, 1, "2024-12-01", "removed time spent")])
+    assert run_after("second", [note(1, 1, "2024-01-01", one_hour), note(2, 1, "2024-01-02", one_hour)]) == [(2, 7200)]
+
+
+def test_a_table_of_a_single_file_can_be_followed(spark, hostile_data, tmp_path):
+    followed = stream_time_entries(spark, hostile_data, str(tmp_path))
+    assert_same_rows(rows_of(followed), run_sql(hostile_data, plain_sql("stream_time_entries"))[1])
+
+
 def test_a_job_can_run_on_a_timer(spark, hostile_data, tmp_path):
     job = StatusBoard(spark, str(tmp_path))
     job.load(read_table(spark, hostile_data, "issues"))
