@@ -1,31 +1,28 @@
-"""Checks of the books: lost and doubled time, figures that disagree, and lapses in procedure."""
+"""Checks of the books: lost, doubled and misspelt bookings, and lapses in procedure."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.conventions import HOUR, LOCAL_ZONE, STATUS_CANCELLED, STATUS_DONE
-from effortbook.functions.commands import KPI_COMMANDS, commands_named
+from effortbook.conventions import HOUR, STATUS_CANCELLED, STATUS_DONE
+from effortbook.functions.commands import commands_named
 from effortbook.functions.durations import typed_seconds
 from effortbook.functions.sql import exprs, literal, total
 from effortbook.functions.text import ascii_lower, matches
-from effortbook.functions.times import local_month, seconds_between, year_month
-from effortbook.operators.commands import extract_commands, extract_kpis, read_commands, stated_commands
-from effortbook.operators.joins import attach_issue, lookup, stack
+from effortbook.functions.times import seconds_between
+from effortbook.operators.commands import stated_commands
+from effortbook.operators.joins import attach_issue, lookup
 from effortbook.operators.notes import (
     NOTE_ORDER,
     booking_notes,
     entry_notes,
     extract_time_entries,
-    local_entry_month,
     once_each,
     parse_notes,
 )
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.operators.projects import project_headers
-from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION, booked_time, drop_reset_time, last_resets
-from effortbook.operators.timesheets import BOOKING_DAY
+from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION, last_resets
 from effortbook.schemas import ISSUE_KEY
-from effortbook.sources.exports import ISSUE_EXPORT, NOTE_EXPORT, Export, kept_lines, parse_export
 from effortbook.workspace import materialize
 
 
@@ -68,107 +65,6 @@ def double_bookings(notes: DataFrame, within_minutes: int = 10) -> DataFrame:
     )
 
 
-def time_total_reconciliation(issues: DataFrame, notes: DataFrame) -> DataFrame:
-    """Issues whose own total is missing or differs from their surviving entries, and entries without an issue."""
-    booked = drop_reset_time(notes).groupBy(*ISSUE_KEY).agg(F.expr("sum(seconds) AS booked_s"))
-    stated = issues.selectExpr(*ISSUE_KEY, "true AS issue_exists", "time_stats.total_time_spent AS tracker_s")
-    finding = """CASE WHEN issue_exists IS NULL THEN 'no_issue' WHEN tracker_s IS NULL THEN 'no_total'
-        WHEN tracker_s != entries_s THEN 'differs' END AS finding"""
-    return (
-        stated.join(booked, ISSUE_KEY, "full")
-        .selectExpr("*", "coalesce(booked_s, 0) AS entries_s")
-        .selectExpr(*ISSUE_KEY, finding, "tracker_s", "entries_s", "tracker_s - entries_s AS difference_s")
-        .where("finding IS NOT NULL")
-    )
-
-
-def kpi_reconciliation(issues: DataFrame, notes: DataFrame) -> DataFrame:
-    """KPI totals on which the project model and the ledger disagree, split by cause.
-
-    The model counts every line. The ledger skips descriptions and takes a note's last line of a name.
-    """
-    per_text = (
-        extract_kpis(issues, notes)
-        .groupBy(*ISSUE_KEY, "kpi_name", "note_id")
-        .agg(*exprs(f"{total('kpi_value')} AS all_lines", "max_by(coalesce(kpi_value, 0), line_no) AS last_line"))
-    )
-    totals = exprs(
-        "sum(all_lines) AS model_total",
-        f"{total('last_line', 'note_id IS NOT NULL')} AS ledger_total",
-        f"{total('all_lines', 'note_id IS NULL')} AS from_description",
-        f"{total('all_lines - last_line', 'note_id IS NOT NULL')} AS overridden",
-    )
-    return per_text.groupBy(*ISSUE_KEY, "kpi_name").agg(*totals).where("model_total != ledger_total")
-
-
-def kpis_ignoring_case(issues: DataFrame, notes: DataFrame) -> DataFrame:
-    """Each tracker's KPI totals as they are read, next to what they would be if case did not matter."""
-    readings = (
-        extract_commands(issues, notes, KPI_COMMANDS, ignore_case=True)
-        .selectExpr("project_id", "line", "explode(array(true, false)) AS is_strict")
-        .selectExpr("project_id", "is_strict", f"IF(is_strict, line, {ascii_lower('line')}) AS line")
-    )
-    totals = exprs(
-        "count(number_value) FILTER (WHERE is_strict) AS strict_lines",
-        "count(number_value) FILTER (WHERE NOT is_strict) AS lenient_lines",
-        f"{total('number_value', 'is_strict')} AS strict_total",
-        f"{total('number_value', 'NOT is_strict')} AS lenient_total",
-    )
-    return read_commands(readings, KPI_COMMANDS).groupBy(*exprs("project_id", "name AS kpi_name")).agg(*totals)
-
-
-def timesheet_reconciliation(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Person-months on which timesheets and the project model disagree, through resets or the time zone."""
-    postings = f"""stack(2,
-        trunc({BOOKING_DAY}, 'MM'), seconds, 0L, IF(voided, seconds, 0),
-        {local_entry_month(zone)}, 0L, IF(voided, 0, seconds), 0L
-    ) AS (month, timesheet_s, model_s, voided_s)"""
-    measures = ["timesheet_s", "model_s", "voided_s"]
-    return (
-        booked_time(issues.select(*ISSUE_KEY), notes, zone)
-        .where("author IS NOT NULL AND seconds IS NOT NULL")
-        .selectExpr("author", postings)
-        .groupBy("author", "month")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in measures)))
-        .where("timesheet_s != model_s")
-        .selectExpr(
-            "author", f"{year_month('month')} AS yearmonth", *measures, "model_s - timesheet_s + voided_s AS shifted_s"
-        )
-    )
-
-
-def month_close_restatement(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each tracker's monthly time as it stood when the month ended, and what changed it afterwards.
-
-    Books close at month ends, so of an issue's resets only the last one in each month matters. That
-    keeps the list that travels with an entry short, however often the issue was reset.
-    """
-    monthly_resets = (
-        parse_notes(notes)
-        .where("is_reset")
-        .groupBy(*exprs(*ISSUE_KEY, f"{local_month('created_at', zone)} AS month"))
-        .agg(F.expr(f"max({NOTE_POSITION}) AS place"))
-        .groupBy(*ISSUE_KEY)
-        .agg(F.expr("collect_list(struct(month, place)) AS resets"))
-    )
-    with_resets = issues.select(*ISSUE_KEY).join(monthly_resets, ISSUE_KEY, "left")
-    valid = extract_time_entries(notes, zone).where("seconds IS NOT NULL")
-    entries = attach_issue(valid, with_resets, notes).selectExpr(
-        "project_id",
-        "seconds",
-        f"{local_entry_month(zone)} AS month",
-        f"{local_month('created_at', zone)} AS written_in",
-        f"array_min(filter(resets, reset -> reset.place > {NOTE_POSITION}).month) AS voided_in",
-    )
-    totals = exprs(
-        f"{total('seconds', 'written_in <= month AND (voided_in IS NULL OR voided_in > month)')} AS at_close_s",
-        f"{total('seconds', 'written_in <= month AND voided_in > month')} AS voided_later_s",
-        f"{total('seconds', 'written_in > month AND voided_in IS NULL')} AS added_later_s",
-        f"{total('seconds', 'voided_in IS NULL')} AS current_s",
-    )
-    return entries.groupBy("project_id", "month").agg(*totals)
-
-
 def procedure_findings(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """One row for each rule of the tracking procedure that a project breaks, with whom to ask."""
     has_ended = f"arrays_overlap(status_list, array('{STATUS_DONE}', '{STATUS_CANCELLED}'))"
@@ -228,41 +124,3 @@ def name_conflicts(notes: DataFrame) -> DataFrame:
         counted = lookup(counted, pairs.groupBy(key).agg(F.expr(f"count(*) AS {others}")), [key], "left")
     conflicts = counted.where("names_of_login > 1 OR logins_of_name > 1")
     return conflicts.selectExpr(*pairs.columns, "names_of_login", "logins_of_name")
-
-
-def _line_outcomes(lines: DataFrame, export: Export) -> DataFrame:
-    columns = dict.fromkeys(["file_name", "reason", *ISSUE_KEY, *export.key, *export.version_order])
-    return materialize(parse_export(lines, export).selectExpr(*columns))
-
-
-def ingest_audit(issue_lines: DataFrame, note_lines: DataFrame) -> DataFrame:
-    """For each downloaded file, how many of its lines were invalid, superseded, orphaned and loaded."""
-    issues, notes = _line_outcomes(issue_lines, ISSUE_EXPORT), _line_outcomes(note_lines, NOTE_EXPORT)
-    kept_issues = kept_lines(issues, ISSUE_EXPORT, [*ISSUE_KEY, "file_name"])
-    kept_notes = attach_issue(
-        kept_lines(notes, NOTE_EXPORT, [*ISSUE_KEY, "note_id", "file_name"]),
-        kept_issues.selectExpr(*ISSUE_KEY, "'loaded' AS outcome"),
-        notes,
-        "left",
-    )
-    checked = "IF(reason IS NULL, 'valid', 'invalid') AS outcome"
-    tally = stack(
-        issues.selectExpr("'issue_export' AS source", "file_name", checked),
-        kept_issues.selectExpr("'issue_export' AS source", "file_name", "'loaded' AS outcome"),
-        notes.selectExpr("'note_export' AS source", "file_name", checked),
-        kept_notes.selectExpr("'note_export' AS source", "file_name", "coalesce(outcome, 'orphaned') AS outcome"),
-    )
-    counts = (f"count_if(outcome = '{name}') AS {name}" for name in ("valid", "invalid", "orphaned", "loaded"))
-    return (
-        tally.groupBy("source", "file_name")
-        .agg(*exprs(*counts))
-        .selectExpr(
-            "source",
-            "file_name",
-            "valid + invalid AS lines",
-            "invalid",
-            "valid - orphaned - loaded AS superseded",
-            "orphaned",
-            "loaded",
-        )
-    )

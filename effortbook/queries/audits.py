@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortbook.analytics import audits
+from effortbook.analytics import audits, reconciliations
 from effortbook.sources.tables import read_table, read_tracker_data
 
 
@@ -18,27 +18,27 @@ def double_bookings(spark: SparkSession, source: str, within_minutes: int = 10)
 
 def time_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Issues whose own total disagrees with their entries, and entries that lack an issue."""
-    return audits.time_total_reconciliation(*read_tracker_data(spark, source))
+    return reconciliations.time_total_reconciliation(*read_tracker_data(spark, source))
 
 
 def kpi_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Why the ledger and the project model give a project different KPI totals."""
-    return audits.kpi_reconciliation(*read_tracker_data(spark, source))
+    return reconciliations.kpi_reconciliation(*read_tracker_data(spark, source))
 
 
 def kpis_ignoring_case(spark: SparkSession, source: str) -> DataFrame:
     """What miscapitalised commands lose from each tracker's KPI totals."""
-    return audits.kpis_ignoring_case(*read_tracker_data(spark, source))
+    return reconciliations.kpis_ignoring_case(*read_tracker_data(spark, source))
 
 
 def timesheet_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Person-months on which timesheets and project reports disagree."""
-    return audits.timesheet_reconciliation(*read_tracker_data(spark, source))
+    return reconciliations.timesheet_reconciliation(*read_tracker_data(spark, source))
 
 
 def month_close_restatement(spark: SparkSession, source: str) -> DataFrame:
     """How each month's reported time changed after the month had ended."""
-    return audits.month_close_restatement(*read_tracker_data(spark, source))
+    return reconciliations.month_close_restatement(*read_tracker_data(spark, source))
 
 
 def procedure_findings(spark: SparkSession, source: str) -> DataFrame:

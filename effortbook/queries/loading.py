@@ -5,7 +5,7 @@ The downloads and the archive are either tables of text, or folders of the files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortbook.analytics import audits
+from effortbook.analytics import downloads
 from effortbook.operators.ledger import build_ledger
 from effortbook.operators.notes import once_each
 from effortbook.operators.reports import stack_report
@@ -44,7 +44,7 @@ def ingest_notes(spark: SparkSession, source: str, output: str | None = None) ->
 
 def ingest_audit(spark: SparkSession, source: str) -> DataFrame:
     """Account for every exported line, to show which files must be downloaded again."""
-    return audits.ingest_audit(_issue_lines(spark, source), _note_lines(spark, source))
+    return downloads.ingest_audit(_issue_lines(spark, source), _note_lines(spark, source))
 
 
 def export_to_report(

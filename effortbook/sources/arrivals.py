@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from effortbook.schemas import INPUT_TABLES
+from effortbook.sources import files
 from effortbook.sources.tables import read_table, table_path
 from effortbook.workspace import fresh_folder
 
@@ -19,8 +20,12 @@ def read_arrivals(
 
 
 def follow_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The files of an input table, and those that are added to it later, as a stream."""
-    return read_arrivals(spark, f"{source}/{name}.parquet", INPUT_TABLES[name])
+    """The files of an input table, and those that are added to it later, as a stream.
+
+    A stream takes a folder or a pattern, so a table of a single file is named by a pattern.
+    """
+    path, as_pattern = f"{source}/{name}.parquet", f"{source}/{name}[.]parquet"
+    return read_arrivals(spark, as_pattern if files.is_file(spark, path) else path, INPUT_TABLES[name])
 
 
 def replay_table(spark: SparkSession, source: str, name: str, batches: int) -> DataFrame:

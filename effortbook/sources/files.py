@@ -14,6 +14,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is a single file."""
+    system, path = _resolve(spark, location)
+    return system.isFile(path)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     system, path = _resolve(spark, pattern)
