@@ -10,7 +10,7 @@ from effortbook.functions.sql import exprs, literal, total
 from effortbook.functions.text import ascii_lower, matches
 from effortbook.functions.times import seconds_between
 from effortbook.operators.commands import stated_commands
-from effortbook.operators.joins import attach_issue, lookup
+from effortbook.operators.joins import attach_issue, key_set, lookup, restrict
 from effortbook.operators.notes import (
     NOTE_ORDER,
     booking_notes,
@@ -23,15 +23,17 @@ from effortbook.operators.ordered import OrderedGroups
 from effortbook.operators.projects import project_headers
 from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION, last_resets
 from effortbook.schemas import ISSUE_KEY
-from effortbook.workspace import materialize
+from effortbook.workspace import materialize, write_through
 
 
 def reset_audit(notes: DataFrame) -> DataFrame:
     """For each issue that was reset: how often, when and by whom last, and the time lost and kept."""
-    events = once_each(booking_notes(notes), *ISSUE_KEY, *NOTE_ORDER, "author", "is_reset", "seconds")
+    resets = write_through(last_resets(notes))
+    affected = restrict(notes, key_set(resets, ISSUE_KEY))
+    events = once_each(booking_notes(affected), *ISSUE_KEY, *NOTE_ORDER, "author", "is_reset", "seconds")
     voided = f"NOT is_reset AND {IS_VOIDED}"
     return (
-        attach_issue(events, last_resets(notes), notes)
+        attach_issue(events, resets, notes)
         .groupBy(*ISSUE_KEY)
         .agg(
             *exprs(

@@ -90,7 +90,7 @@ def approx_active_staff(notes: DataFrame, days: int = 30, zone: str = LOCAL_ZONE
 
 def approx_booking_delays(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per unit and year, about how many days after the work half, 90% and 99% of dated entries were booked."""
-    dated = extract_time_entries(notes, zone).where("spent_on IS NOT NULL")
+    dated = extract_time_entries(entry_notes(notes).where("spent_on IS NOT NULL"), zone)
     written_on = local_date("created_at", zone)
     quantiles = f"approx_percentile(datediff({written_on}, spent_on), array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (

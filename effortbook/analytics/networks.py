@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from effortbook.functions.sql import exprs, struct
 from effortbook.operators.graphs import bipartite_rank, chain_roots
-from effortbook.operators.joins import latest, lookup, restrict
+from effortbook.operators.joins import key_set, latest, lookup, restrict
 from effortbook.operators.notes import NOTE_ORDER, parse_notes
 from effortbook.operators.resets import standing_time, with_net_time
 from effortbook.schemas import ISSUE_KEY
@@ -25,12 +25,12 @@ def duplicate_chain_totals(issues: DataFrame, notes: DataFrame) -> DataFrame:
     pointers = duplicate_pointers(issues, notes).selectExpr(
         "struct(project_id, iid) AS node", "struct(project_id, duplicate_of AS iid) AS target"
     )
-    members = (
+    members = materialize(
         chain_roots(pointers)
         .selectExpr("root.project_id", "explode(array(node.iid, root.iid)) AS iid", "root.iid AS root_iid")
         .distinct()
     )
-    timed = materialize(with_net_time(members, notes))
+    timed = materialize(with_net_time(members, restrict(notes, key_set(members, ISSUE_KEY))))
     family = ["project_id", "root_iid"]
     totals = timed.groupBy(*family).agg(*exprs("count(*) AS family_size", "sum(net_s) AS family_s"))
     return lookup(timed, totals, family, "left").selectExpr(

@@ -38,9 +38,9 @@ def entry_seconds(body: str) -> str:
         IF(startswith({body}, 'subtracted'), -1, 1) * {booked_seconds(duration)})"""
 
 
-def states_date(body: str) -> str:
-    """Whether a time entry names the day of the work, be it a real date or not."""
-    return f"contains({body}, ' at ')"
+def states_date(body: str, beginning: str = "") -> str:
+    """Whether a time entry names the day of the work, be it a real date or not, with a `beginning` such as `2024-`."""
+    return f"contains({body}, {literal(' at ' + beginning)})"
 
 
 def entry_date(body: str) -> str:

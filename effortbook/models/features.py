@@ -10,6 +10,9 @@ from effortbook.functions.sql import literal
 _NOT_PROSE = literal(r"(?<!\S)[^\s@/]*+[@/]\S*+")
 _WORD = literal(r"\p{L}{3,}+")
 
+_EXAMPLES_PER_PARTITION = 50_000
+_LEAST_PARTITIONS = 8
+
 
 def words(text: str) -> str:
     """The words of three or more letters in `text`, in lower case."""
@@ -28,3 +31,11 @@ def commonest_terms(occurrences: DataFrame, size: int, least: int = 1, most: flo
 def term_counter(vocabulary: list[str], output: str) -> CountVectorizerModel:
     """The stage that turns the column `terms` into a vector. Spark wants at least one term, so `''` stands in."""
     return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="terms", outputCol=output)
+
+
+def training_partitions(examples: int) -> int:
+    """Into how many partitions to hash the input of a seeded model.
+
+    Such a model draws rows by their place, so the number must follow from the data and not from the cluster.
+    """
+    return max(examples // _EXAMPLES_PER_PARTITION, _LEAST_PARTITIONS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from effortbook.functions.labels import label_values
 from effortbook.functions.sql import decode, exprs
-from effortbook.models.features import commonest_terms
+from effortbook.models.features import commonest_terms, training_partitions
 from effortbook.operators.joins import lookup
 from effortbook.operators.resets import standing_time
 from effortbook.schemas import ISSUE_KEY
@@ -47,10 +47,8 @@ def _assign_clusters(shares: DataFrame, clusters: int) -> DataFrame:
         return shares.selectExpr("author", "0 AS cluster")
     axis = f"coalesce({decode('task', {task: number for number, task in enumerate(tasks)})}, {len(tasks)}) AS axis"
     point = f"transform(sequence(0L, {len(tasks)}L), axis -> coalesce(try_element_at(by_axis, axis), 0D))"
-    # Seeding draws rows by their place, so they are laid out the same way in every run.
-    partitions = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = materialize(
-        shares.repartition(partitions, "author")
+        shares.repartition(training_partitions(shares.count()), "author")
         .groupBy(*exprs("author", axis))
         .agg(F.expr("sum(share) AS share"))
         .groupBy("author")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from effortbook.conventions import WORK_DAY
 from effortbook.functions.commands import commands_named
 from effortbook.functions.sql import exprs, is_one_of, literal
-from effortbook.models.features import commonest_terms, term_counter, words
+from effortbook.models.features import commonest_terms, term_counter, training_partitions, words
 from effortbook.operators.commands import stated_commands
 from effortbook.operators.joins import lookup, restrict, stack
 from effortbook.operators.notes import once_each, parse_notes
@@ -66,7 +66,7 @@ def find_topics(issues: DataFrame, notes: DataFrame, topics: int = 10) -> Topics
         raise ValueError("The projects share no words from which to find themes.")
     bags = (
         terms.where(is_one_of("term", vocabulary))
-        .repartition(int(issues.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ISSUE_KEY)
+        .repartition(training_partitions(projects), *ISSUE_KEY)
         .groupBy(*ISSUE_KEY)
         .agg(F.expr("flatten(collect_list(array_repeat(term, 1 + CAST(log2(texts) AS INT)))) AS terms"))
         .sortWithinPartitions(*ISSUE_KEY)

@@ -42,7 +42,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 def busy_issues(notes: DataFrame) -> DataFrame:
     """The issues with more notes than one shard takes, each with its number of `_shards`.
 
-    Only key columns are read. The counted notes are picked by hash, so every evaluation agrees.
+    Only key columns are read. The counted notes are picked by hash, so every evaluation agrees. The
+    estimate decides only how the work is spread, never which rows take part.
     """
     counted = notes.where(f"pmod(xxhash64(note_id), {_CENSUS_STEP}) = 0").groupBy(*ISSUE_KEY)
     shards = counted.agg(F.expr(f"least(count(*) * {_CENSUS_STEP} DIV {NOTES_PER_SHARD}, {_MAX_SHARDS}) AS _shards"))
@@ -67,7 +68,7 @@ def attach_issue(rows: DataFrame, per_issue: DataFrame, notes: DataFrame, how: s
 
 
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `keys` of a batch, for `restrict`: broadcast if a count shows that they are few."""
+    """The `keys` of stored `rows`, for `restrict`: broadcast if a count shows that they are few."""
     found = rows.select(*keys)
     return F.broadcast(found) if found.count() <= MAX_BROADCAST_KEYS else found.distinct()
 

@@ -5,6 +5,8 @@ Stored rows with the same `note_id` are copies. Steps filter and narrow notes fi
 afterwards, so that prose never goes through a shuffle.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,21 @@ def booking_notes(notes: DataFrame) -> DataFrame:
     return parse_notes(notes).where("is_entry OR is_reset")
 
 
+def notes_bearing_on(notes: DataFrame, year: int | None, month: int | None = None) -> DataFrame:
+    """The resets, and all notes that can count for a year or a month in any time zone.
+
+    This is a quick test that the scan can apply, to spare most notes the parsing. It lets some others
+    through, so the exact filter must still follow.
+    """
+    if year is None or _is_parsed(notes):
+        return notes
+    start = datetime(year, month or 1, 1) - timedelta(days=1)
+    end = datetime(year, month or 12, 1) + timedelta(days=32)
+    written_then = f"created_at >= {literal(start)} AND created_at < {literal(end)}"
+    dated_then = messages.states_date("body", f"{year:04d}-{month:02d}-" if month else f"{year:04d}-")
+    return notes.where(f"({written_then}) OR {dated_then} OR body = {literal(messages.RESET)}")
+
+
 def compact_notes(notes: DataFrame) -> DataFrame:
     """Each parsed note once, with its number of `copies` and without prose: worth storing for several products.
 

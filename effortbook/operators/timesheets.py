@@ -13,7 +13,7 @@ from effortbook.conventions import BASE_FUNDING, HOUR, TIMESHEET_DAY_HOURS
 from effortbook.functions.sql import exprs, is_one_of, literal
 from effortbook.operators.joins import attach_issue
 from effortbook.operators.labels import timesheet_funding
-from effortbook.operators.notes import entry_notes, extract_time_entries
+from effortbook.operators.notes import entry_notes, extract_time_entries, notes_bearing_on
 from effortbook.operators.resets import IS_VOIDED, with_last_reset
 
 BOOKING_DAY = "coalesce(spent_on, CAST(created_at AS DATE))"
@@ -26,7 +26,7 @@ def for_person_month(notes: DataFrame, year: int, month: int, name: str | None =
     wanted = f"trunc({BOOKING_DAY}, 'MM') = {literal(date(year, month, 1))}"
     if name is not None:
         wanted = f"author = {literal(name)} AND {wanted}"
-    return entry_notes(notes).where(wanted)
+    return entry_notes(notes_bearing_on(notes, year, month)).where(wanted)
 
 
 def net_per_day(entries: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from effortbook.operators.changes import differences, newer_versions
 from effortbook.operators.joins import key_set, restrict, stack
 from effortbook.operators.ledger import LEDGER_KEY, build_ledger
 from effortbook.operators.versions import TRACKED, current_issues, current_notes, issue_history, tracked_versions
+from effortbook.plans.products import mine_once
 from effortbook.schemas import (
     BOOLEAN,
     ISSUE_KEY,
@@ -75,7 +76,7 @@ def refresh_ledger(
     touched = key_set(materialize(named.distinct()), ISSUE_KEY)
     rebuilt = build_ledger(
         current_issues(restrict(issues, touched), issue_updates),
-        current_notes(restrict(notes, touched), note_updates),
+        mine_once(current_notes(restrict(notes, touched), note_updates)),
         zone,
     )
     changes = ledger.commit(differences(restrict(stored, touched), rebuilt, LEDGER_KEY), ledger.next_batch())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.operators import labels, reports
 from effortbook.operators.ledger import build_ledger
-from effortbook.operators.notes import booking_notes
+from effortbook.operators.notes import booking_notes, notes_bearing_on
 from effortbook.operators.trackers import TrackerLookupError
 from effortbook.plans import refresh
 from effortbook.plans.products import publish_ledger, publish_report, publish_tracker_ledger
@@ -112,7 +112,8 @@ def annual_report(
     They give the time per unit, per unit and month, and per person, and the time spent against the time
     saved. Resets of any year are applied before the year is picked.
     """
-    ledger = build_ledger(*read_tracker_data(spark, source, tracker), zone)
+    issues, notes = read_tracker_data(spark, source, tracker)
+    ledger = build_ledger(issues, notes_bearing_on(notes, year), zone)
     return reports.stack_report(publish_report(ledger, output or fresh_folder(spark), year, zone=zone))
 
 

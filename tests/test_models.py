@@ -16,7 +16,7 @@ from effortbook.queries.defaults import LEARN_BEFORE
 from effortbook.queries.plain_sql import plain_sql
 from effortbook.sources.models import load_model
 from effortbook.sources.tables import read_published, read_table
-from tests.support import assert_same_rows, issue, note, read_rows, rows_of, run_sql, table, write_tables
+from tests.support import assert_same_rows, issue, note, read_rows, rows_of, run_sql, settings, table, write_tables
 
 
 def key(row):
@@ -136,7 +136,8 @@ def test_staff_work_profiles(spark, request, tmp_path, tables):
     assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.95
     for cluster, task, share in rows_of(read_published(spark, f"{tmp_path}/work_profiles/cluster_means")):
         assert share == pytest.approx(means[cluster, tasks.index(task)])
-    assert_same_rows(rows_of(learning.staff_work_profiles(spark, folder)), list(map(tuple, people)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(rows_of(learning.staff_work_profiles(spark, folder)), list(map(tuple, people)))
 
 
 def test_topics_recover_planted_themes_and_account_for_all_time(spark):

@@ -120,6 +120,12 @@ def test_a_report_pays_only_for_the_ledger_columns_it_uses(spark, sample_data):
     assert "timesaved" not in plan_of(report)
 
 
+def test_a_timesheet_asks_the_scan_for_its_month(spark, sample_data):
+    scans = scans_of(QUERIES["timesheet_person_month"](spark, sample_data), "notes")
+    with_text = [scan for scan in scans if "body" in scan]
+    assert with_text and all("StringContains(body, at 2024-02-)" in scan for scan in with_text)
+
+
 def test_the_top_projects_are_picked_before_the_shuffle(spark, sample_data):
     assert "10, Partial" in plan_of(QUERIES["top_savings_projects"](spark, sample_data))
 
