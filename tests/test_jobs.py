@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from effortbook.operators.trackers import TrackerLookupError
 from effortbook.plans import products, refresh
 from effortbook.plans.gate import publish_clean_trackers, published_projects
 from effortbook.plans.ingest import report_from_ledger
+from effortbook.queries.catalogue import QUERIES
 from effortbook.queries.ledger import tracker_ledger
 from effortbook.queries.projects import project_model
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
@@ -174,6 +176,11 @@ def test_a_refresh_checks_the_schemas_before_it_writes(spark, example, tmp_path)
     assert not (tmp_path / "out").exists()
 
 
+def test_the_guide_describes_every_query_once():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)` \|", guide)) == sorted(QUERIES)
+
+
 def test_command_line(spark, tmp_path):
     source = write_tables(tmp_path / "in", trackers=TRACKERS, issues=ISSUES, notes=NOTES)
     cli.main(["custom_commands", source, "--definitions", "papers:int:~publications?", "--save", f"{tmp_path}/out"])
