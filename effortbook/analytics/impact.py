@@ -8,6 +8,7 @@ from effortbook.functions.commands import KPI_NAMES
 from effortbook.functions.labels import has_any_label
 from effortbook.functions.sql import exprs, total
 from effortbook.operators.durations import format_durations
+from effortbook.operators.joins import stack
 from effortbook.operators.labels import with_label_lists
 from effortbook.operators.projects import project_table
 from effortbook.operators.resets import yearly_time
@@ -22,19 +23,26 @@ def reported_projects(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZON
 def annual_impact(projects: DataFrame) -> DataFrame:
     """Projects, effort and results per activity year and top-level unit, per year, and in all.
 
-    The multiplier relates time saved to time spent over the projects that have both.
+    The multiplier relates time saved to time spent over the projects that have both. A rollup of no
+    rows has no grand total, so it is given one blank row that counts for nothing.
     """
     comparable = "FILTER (WHERE timesaved IS NOT NULL AND timespent_s > 0)"
     totals = exprs(
         "CASE grouping_id() WHEN 0 THEN 'unit' WHEN 1 THEN 'year' ELSE 'all' END AS level",
-        "count(*) AS project_count",
+        "count(iid) AS project_count",
         f"{total('duration_inferred_s')} / {WORK_DAY} AS effort_d",
         f"{total('timesaved')} / {WORK_DAY} AS saved_d",
         *(f"{total(name)} AS {name}" for name in KPI_NAMES if name != "timesaved"),
         f"sum(timesaved) {comparable} / sum(timespent_s) {comparable} AS multiplier",
     )
-    named = projects.withColumn("unit1", F.expr("coalesce(unit1, 'Unknown')"))
-    return named.rollup("year", "unit1").agg(*totals).selectExpr("level", "* EXCEPT (level)")
+    return (
+        stack(projects, projects.sparkSession.sql("SELECT CAST(NULL AS BIGINT) AS iid"))
+        .withColumn("unit1", F.expr("coalesce(unit1, 'Unknown')"))
+        .rollup("year", "unit1")
+        .agg(*totals)
+        .where("project_count > 0 OR level = 'all'")
+        .selectExpr("level", "* EXCEPT (level)")
+    )
 
 
 def top_savings_projects(projects: DataFrame, places: int = 10) -> DataFrame:

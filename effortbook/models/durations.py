@@ -2,9 +2,11 @@
 
 Both amounts span orders of magnitude, so both models are ridge regressions on their logarithm. The
 tracker's own figure is the best hint where there is one. Labels matter far more where there is none,
-so those projects get a second set of label features.
+so those projects get a second set of label features. With nothing to learn from, a model answers that
+figure itself, or else one work day.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -26,6 +28,8 @@ _VOCABULARY_SIZE = 500
 # The penalty weighs as much as this many projects, so that rare labels and words count for little.
 _PRIOR_PROJECTS = 10
 
+_log = logging.getLogger(__name__)
+
 
 def _fit(examples: DataFrame, seconds: str, figures: Sequence[str], labels: str) -> PipelineModel:
     """Learn `seconds` from the title, the `labels` and `figures` of `time_stats`, the best hint first."""
@@ -42,7 +46,9 @@ def _fit(examples: DataFrame, seconds: str, figures: Sequence[str], labels: str)
     training = materialize(prepare.transform(examples).selectExpr(*numbers, "terms", f"ln({seconds}) AS label"))
     count = training.count()
     if not count:
-        raise ValueError("There are no projects to learn from.")
+        _log.warning("There are no projects to learn from, so the model answers with %s.", figures[0])
+        untrained = f"SELECT *, ln({WORK_DAY}) + log_{figures[0]} AS prediction FROM __THIS__"
+        return PipelineModel([prepare, SQLTransformer(statement=untrained)])
     vocabulary = commonest_terms(training.selectExpr("explode(terms) AS term"), _VOCABULARY_SIZE, least=3)
     encode = [
         term_counter(vocabulary, "term_counts"),

@@ -1,5 +1,7 @@
 """Task labels suggested from a project's text, by naive Bayes over the words it contains."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, SQLTransformer
@@ -18,6 +20,8 @@ _VOCABULARY_SIZE = 5_000
 
 TASKS = f"array_except({label_values('labels', 'task')}, array(''))"
 
+_log = logging.getLogger(__name__)
+
 
 def fit_tasks(issues: DataFrame) -> PipelineModel:
     """Learn from the issues that have tasks. An issue with several is an example of each."""
@@ -26,7 +30,8 @@ def fit_tasks(issues: DataFrame) -> PipelineModel:
     labelled = materialize(prepare.transform(issues).selectExpr("terms", f"{TASKS} AS tasks").where("size(tasks) > 0"))
     tasks = commonest_terms(labelled.selectExpr("explode(tasks) AS term"), _TASKS_KNOWN)
     if not tasks:
-        raise ValueError("There are no projects with tasks to learn from.")
+        _log.warning("There are no projects with tasks to learn from, so the model suggests none.")
+        return PipelineModel([])
     vocabulary = commonest_terms(labelled.selectExpr("explode(terms) AS term"), _VOCABULARY_SIZE, least=3)
     encode = term_counter(vocabulary, "features")
     task_number = decode("task", {task: number for number, task in enumerate(tasks)})
@@ -41,6 +46,8 @@ def fit_tasks(issues: DataFrame) -> PipelineModel:
 
 
 def suggest_tasks(model: PipelineModel, issues: DataFrame) -> DataFrame:
-    """Add the likeliest task as `suggested_task`, and its probability as `confidence`."""
+    """Add the likeliest task as `suggested_task`, and its probability as `confidence`; null and 0 if none is known."""
+    if not model.stages:
+        return issues.selectExpr("*", "CAST(NULL AS STRING) AS suggested_task", "0D AS confidence")
     confidence = F.round(F.array_max(vector_to_array("probability")), 6)
     return model.transform(issues).select(*issues.columns, "suggested_task", confidence.alias("confidence"))

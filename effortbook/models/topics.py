@@ -7,6 +7,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from effortbook.conventions import WORK_DAY
 from effortbook.functions.commands import commands_named
@@ -16,7 +17,8 @@ from effortbook.operators.commands import stated_commands
 from effortbook.operators.joins import lookup, restrict, stack
 from effortbook.operators.notes import once_each, parse_notes
 from effortbook.operators.resets import with_net_time
-from effortbook.schemas import ISSUE_KEY
+from effortbook.schemas import DOUBLE, INT, ISSUE_KEY, LONG, TEXT, record
+from effortbook.sources.tables import empty_table
 from effortbook.workspace import materialize
 
 _VOCABULARY_SIZE = 5_000
@@ -32,6 +34,9 @@ _BATCH_PROJECTS = 1_000
 # How the tracker's own messages begin, beyond those that do not count as activity anyway.
 _SYSTEM_MESSAGE = literal(r"^(?:added|removed|deleted|closed|reopened|mentioned|marked|unassigned)\b")
 
+_MIXES = record(project_id=LONG, iid=LONG, weights=ArrayType(DOUBLE))
+_DESCRIPTIONS = record(topic=INT, top_terms=TEXT)
+
 
 class Topics(NamedTuple):
     """Each theme with its words and the time spent on it, and each project's weight on each theme."""
@@ -53,17 +58,14 @@ def project_terms(issues: DataFrame, notes: DataFrame) -> DataFrame:
     return restrict(telling.groupBy(*ISSUE_KEY, "term").agg(F.expr("count(*) AS texts")), issues.select(*ISSUE_KEY))
 
 
-def find_topics(issues: DataFrame, notes: DataFrame, topics: int = 10) -> Topics:
-    """Find `topics` themes and split each project's surviving time among them by its weights.
+def _fit(terms: DataFrame, projects: int, topics: int) -> tuple[DataFrame, DataFrame]:
+    """Each project's `weights` on the themes, and each theme's `top_terms`.
 
-    Counts are damped by their logarithm, so a project's bag of words stays small however many comments
-    it has. Projects without any telling word make up a theme of their own, numbered null.
+    Counts are damped by their logarithm, so a project's bag of words stays small however many comments it has.
     """
-    terms = materialize(project_terms(issues, notes))
-    projects = issues.count()
     vocabulary = commonest_terms(terms, _VOCABULARY_SIZE, least=2, most=max(_COMMON_SHARE * projects, 2))
     if not vocabulary:
-        raise ValueError("The projects share no words from which to find themes.")
+        return empty_table(terms.sparkSession, _MIXES), empty_table(terms.sparkSession, _DESCRIPTIONS)
     bags = (
         terms.where(is_one_of("term", vocabulary))
         .repartition(training_partitions(projects), *ISSUE_KEY)
@@ -74,8 +76,20 @@ def find_topics(issues: DataFrame, notes: DataFrame, topics: int = 10) -> Topics
     corpus = materialize(term_counter(vocabulary, "features").transform(bags).drop("terms"))
     batch_share = min(1.0, max(_BATCH_PROJECTS / projects, 1 / _STEPS))
     model = LDA(k=topics, seed=1, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0).fit(corpus)
+    known_words = f"array({', '.join(map(literal, vocabulary))})"
+    top_terms = f"array_join(transform(termIndices, number -> {known_words}[number]), ', ') AS top_terms"
+    return (
+        model.transform(corpus).select(*ISSUE_KEY, vector_to_array("topicDistribution").alias("weights")),
+        model.describeTopics(_TERMS_SHOWN).selectExpr("topic", top_terms),
+    )
+
 
-    mixes = model.transform(corpus).select(*ISSUE_KEY, vector_to_array("topicDistribution").alias("weights"))
+def find_topics(issues: DataFrame, notes: DataFrame, topics: int = 10) -> Topics:
+    """Find `topics` themes and split each project's surviving time among them by its weights.
+
+    Projects without any telling word make up a theme of their own, numbered null.
+    """
+    mixes, described = _fit(materialize(project_terms(issues, notes)), issues.count(), topics)
     project_themes = materialize(
         with_net_time(issues.select(*ISSUE_KEY), notes)
         .join(mixes, ISSUE_KEY, "left")
@@ -88,10 +102,6 @@ def find_topics(issues: DataFrame, notes: DataFrame, topics: int = 10) -> Topics
             f"net_s * coalesce(weight, 1) / {WORK_DAY} AS days",
         )
     )
-    known_words = f"array({', '.join(map(literal, vocabulary))})"
-    described = model.describeTopics(_TERMS_SHOWN).selectExpr(
-        "topic", f"array_join(transform(termIndices, number -> {known_words}[number]), ', ') AS top_terms"
-    )
     totals = project_themes.groupBy("topic").agg(*exprs("count_if(is_main) AS project_count", "sum(days) AS days"))
     themes = lookup(totals, described, ["topic"], "left").selectExpr("topic", "top_terms", "project_count", "days")
     return Topics(themes, project_themes)

@@ -105,11 +105,16 @@ def test_task_label_suggestion(spark, sample_data, hostile_data, tmp_path):
     assert {row.suggested_task for row in odd.collect()} <= known.keys()
 
 
-def test_a_model_needs_something_to_learn_from(spark, tmp_path):
-    source = write_tables(tmp_path, issues=[issue(1, "2024-06-01")])
-    for query in (learning.effort_prediction, learning.savings_estimation, learning.task_label_suggestion):
-        with pytest.raises(ValueError, match="to learn from"):
-            query(spark, source)
+def test_a_tracker_without_history_still_gets_answers_and_a_warning(spark, tmp_path, caplog):
+    issues = [issue(1, "2024-06-01", title=""), issue(2, "2024-06-01", estimate=7200, spent=60, state="closed")]
+    source = write_tables(tmp_path, issues=issues, notes=[note(1, 2, "2024-06-02", "added 1d of time spent")])
+    assert sorted(rows_of(learning.effort_prediction(spark, source), "iid", "predicted_s")) == [(1, 28_800), (2, 7200)]
+    assert rows_of(learning.savings_estimation(spark, source), "iid", "estimated_s") == [(2, 60)]
+    for refit in (True, False):
+        suggested = learning.task_label_suggestion(spark, source, output=f"{tmp_path}/out", refit=refit)
+        assert rows_of(suggested, "suggested_task", "confidence") == [(None, 0)] * 2
+    assert caplog.text.count("to learn from") == 3
+    assert rows_of(learning.project_topics(spark, source)) == [(None, None, 2, 1)]
 
 
 @pytest.mark.parametrize("tables", ["sample_data", "hostile_data"])

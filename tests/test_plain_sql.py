@@ -6,7 +6,7 @@ import pytest
 
 from effortbook.queries.catalogue import QUERIES
 from effortbook.queries.plain_sql import has_plain_sql, plain_sql
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, write_tables
 
 STATED = [name for name in QUERIES if has_plain_sql(name)]
 
@@ -29,3 +29,9 @@ def test_on_sample_data(spark, sample_data, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_hostile_data(spark, hostile_data, name):
     compare(spark, hostile_data, name)
+
+
+@pytest.mark.parametrize("name", ["annual_impact", "full_refresh", "timesheet_person_month", "stream_status_board"])
+def test_on_empty_tables(spark, tmp_path, name):
+    folder = write_tables(tmp_path)
+    assert_same_rows(rows_of(QUERIES[name](spark, folder)), run_sql(folder, plain_sql(name))[1])
