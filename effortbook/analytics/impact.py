@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, UNREPORTED_LABELS, WORK_DAY
-from effortbook.functions.commands import KPI_NAMES
+from effortbook.functions.commands import KPI_NAMES, commands_named
 from effortbook.functions.labels import has_any_label
 from effortbook.functions.sql import exprs, total
+from effortbook.operators.commands import pivot_metadata, stated_commands
 from effortbook.operators.durations import format_durations
-from effortbook.operators.joins import stack
+from effortbook.operators.joins import key_set, restrict, stack
 from effortbook.operators.labels import with_label_lists
 from effortbook.operators.projects import project_table
 from effortbook.operators.resets import yearly_time
 from effortbook.schemas import ISSUE_KEY
+from effortbook.workspace import materialize
 
 
 def reported_projects(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -45,18 +47,28 @@ def annual_impact(projects: DataFrame) -> DataFrame:
     )
 
 
-def top_savings_projects(projects: DataFrame, places: int = 10) -> DataFrame:
-    """The projects that saved most time in each top-level unit and activity year.
+def best_savers(projects: DataFrame, places: int) -> DataFrame:
+    """The projects that saved most time in each top-level unit and activity year, with their `place`.
 
     Spark applies the limit within every task before it shuffles, so a large unit is never sorted whole.
     """
     place = "row_number() OVER (PARTITION BY unit1, year ORDER BY timesaved DESC, project_id, iid) AS place"
-    best = (
+    return (
         projects.where("timesaved > 0 AND unit1 IS NOT NULL")
-        .selectExpr("unit1", "year", place, *ISSUE_KEY, "title", "summary", "timesaved", "timesaved_multiplier")
+        .selectExpr("unit1", "year", place, *ISSUE_KEY, "title", "timesaved", "timesaved_multiplier")
         .where(f"place <= {places:d}")
     )
-    return format_durations(best, "timesaved", into="saved_text", rounding=HOUR)
+
+
+def top_savings_projects(issues: DataFrame, notes: DataFrame, places: int = 10, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The `best_savers` among the reported projects, as highlights. Only their summaries are put together."""
+    best = materialize(best_savers(reported_projects(issues, notes, zone), places))
+    chosen = key_set(best, ISSUE_KEY)
+    summaries = stated_commands(restrict(issues, chosen), restrict(notes, chosen), commands_named("summary"))
+    highlights = best.join(pivot_metadata(summaries), ISSUE_KEY, "left").selectExpr(
+        "unit1", "year", "place", *ISSUE_KEY, "title", "summary", "timesaved", "timesaved_multiplier"
+    )
+    return format_durations(highlights, "timesaved", into="saved_text", rounding=HOUR)
 
 
 def task_effort(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

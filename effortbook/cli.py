@@ -47,12 +47,57 @@ _OPTION_STYLES = {
     Sequence[Command]: {"type": command_definition, "nargs": "+", "metavar": "NAME:TYPE:TAG"},
 }
 
+# What each parameter means, in whichever query has it.
+_OPTION_HELP = {
+    "apply_resets": "leave out time that a reset has voided",
+    "as_of": "the day to count as today",
+    "batches": "into how many batches to cut the input",
+    "clusters": "the greatest number of groups",
+    "columns": "each label or task to flag, with the name of its column",
+    "day_hours": "the length of a paid working day",
+    "days": "the length of the window",
+    "definitions": "commands of type time, int, str or list; a tag that starts with ~ is a pattern",
+    "first_year": "the first year of history",
+    "flags": "add a column for every free label and task",
+    "idle_days": "the days without activity after which a project is stale",
+    "ignore_case": "accept tags and units in any case",
+    "last_year": "the last year of history",
+    "month": "the month of the timesheets, from 1",
+    "must_match": "fail unless exactly one tracker matches",
+    "name": "the person's display name, exactly as in the tracker",
+    "output": "the folder to write to, instead of a new one under spark.checkpoint.dir",
+    "places": "how many projects to list per unit and year",
+    "products": "the products to write",
+    "refit": "fit and save a new model instead of using the saved one",
+    "report_only": "start from the CSV ledger in the output folder",
+    "search": "a piece of the tracker's name or path",
+    "since": "learn only from projects created before this UTC time",
+    "strict": "write nothing if the input has a bad value",
+    "tables_only": "start from the snapshot in the output folder",
+    "topics": "the number of themes",
+    "tracker": "a piece of one tracker's name or path, to leave out all others",
+    "until": "the UTC time up to which to count",
+    "within_minutes": "the longest gap at which an equal entry counts as a repeat",
+    "without": "groups of columns to leave out: metadata, labels, kpis, tasks",
+    "year": "the year to cover",
+    "zone": "the teams' time zone",
+}
+
 
 def _add_shared_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", help="the folder of the input tables")
     parser.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
-    parser.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet", help="of the saved result")
-    parser.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
+    parser.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet", help="how to save it")
+    parser.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+
+
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    parser.add_argument(
+        "--" + parameter.name.replace("_", "-"),
+        default=parameter.default,
+        help=_OPTION_HELP[parameter.name] + (" (default: %(default)s)" if parameter.default else ""),
+        **_OPTION_STYLES[parameter.annotation],
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -64,8 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_shared_options(subcommand)
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            option, style = "--" + parameter.name.replace("_", "-"), _OPTION_STYLES[parameter.annotation]
-            subcommand.add_argument(option, default=parameter.default, help="default: %(default)s", **style)
+            _add_option(subcommand, parameter)
     return parser
 
 

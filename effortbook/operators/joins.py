@@ -78,6 +78,11 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_semi")
 
 
+def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that `restrict` leaves out."""
+    return lookup(rows, keys, keys.columns, "left_anti")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in `order`. Each task reduces its own rows before the shuffle."""
     values = struct(identifier(name) for name in rows.columns if name not in keys)

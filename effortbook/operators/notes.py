@@ -100,10 +100,7 @@ def may_have_copies(notes: DataFrame) -> bool:
 
 
 def once_each(notes: DataFrame, *columns: str) -> DataFrame:
-    """One row per note, with the given `columns` or all of them.
-
-    On a stream this remembers every note, as a copy may come any time later.
-    """
+    """One row per note, with the given `columns` or all of them."""
     narrow = notes.selectExpr(*columns) if columns else notes
     return narrow.dropDuplicates(["note_id"]) if may_have_copies(notes) else narrow
 

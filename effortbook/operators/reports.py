@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
 from effortbook.functions.sql import exprs, total
 from effortbook.functions.times import in_local_year, local_month
-from effortbook.operators.joins import restrict, stack
+from effortbook.operators.joins import key_set, restrict, stack
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.schemas import ISSUE_KEY
 from effortbook.workspace import materialize
@@ -71,7 +71,7 @@ def project_totals(ledger: DataFrame) -> DataFrame:
 
 def rows_with_savings(ledger: DataFrame) -> DataFrame:
     """All ledger rows of the issues that report time saved."""
-    return restrict(ledger, project_totals(ledger).select(*ISSUE_KEY))
+    return restrict(ledger, key_set(materialize(project_totals(ledger).select(*ISSUE_KEY)), ISSUE_KEY))
 
 
 def cumulative_spent_saved(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ outcome does not depend on repeats or on the order of arrival.
 
 from pyspark.sql import DataFrame
 
-from effortbook.operators.joins import latest, lookup, stack
+from effortbook.operators.joins import exclude, key_set, latest, restrict, stack
 from effortbook.operators.labels import LEDGER_FUNDING, LEDGER_STATUS, LEDGER_UNIT
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.schemas import ISSUE_KEY, ISSUES, NOTES
@@ -26,15 +26,15 @@ def as_versions(stored: DataFrame) -> DataFrame:
 
 def current_issues(issues: DataFrame, updates: DataFrame) -> DataFrame:
     """The issues as they stand after `updates`. Only those that the feed names are compared."""
-    changed = updates.select(*ISSUE_KEY).distinct()
-    contenders = stack(as_versions(issues.join(changed, ISSUE_KEY, "left_semi")), updates)
+    changed = key_set(updates, ISSUE_KEY)
+    contenders = stack(as_versions(restrict(issues, changed)), updates)
     winners = latest(contenders, ISSUE_KEY, VERSION_ORDER).where("NOT is_deleted")
-    return stack(issues.join(changed, ISSUE_KEY, "left_anti"), winners).selectExpr(*ISSUES.names)
+    return stack(exclude(issues, changed), winners).selectExpr(*ISSUES.names)
 
 
 def current_notes(notes: DataFrame, updates: DataFrame) -> DataFrame:
     """The notes as they stand after `updates`. Like the stored table, the result may hold copies."""
-    untouched = lookup(notes, updates.select("note_id").distinct(), ["note_id"], "left_anti")
+    untouched = exclude(notes, key_set(updates, ["note_id"]))
     winners = latest(updates, ["note_id"], VERSION_ORDER).where("NOT is_deleted")
     return stack(untouched, winners).selectExpr(*NOTES.names)
 

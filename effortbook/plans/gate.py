@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.sql import exprs
 from effortbook.operators.changes import differences
-from effortbook.operators.joins import restrict, stack
+from effortbook.operators.joins import key_set, restrict, stack
 from effortbook.operators.projects import project_table, without_label_lists
 from effortbook.plans.products import mine_once, publish_rejects
 from effortbook.schemas import ISSUE_KEY, PROJECTS
@@ -40,7 +40,7 @@ def publish_clean_trackers(
     """
     notes = mine_once(notes)
     verdicts = publish(_verdicts(issues, publish_rejects(issues, notes, output)), f"{output}/verdicts")
-    clean = verdicts.where("published").select("project_id")
+    clean = key_set(verdicts.where("published"), ["project_id"])
     projects = without_label_lists(project_table(restrict(issues, clean), restrict(notes, clean), zone))
     table = published_projects(issues.sparkSession, output)
     table.commit(differences(restrict(table.read(), clean), projects, ISSUE_KEY), table.next_batch())

@@ -7,12 +7,13 @@ Both are replaced as a whole, so loading the same input again changes nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effortbook.concurrency import run_together
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.operators.reports import Report
 from effortbook.plans.products import publish_ledger, publish_report
 from effortbook.sources.exports import ISSUE_EXPORT, NOTE_EXPORT, Export, invalid_lines, loaded_records, parse_export
 from effortbook.sources.ledger_csv import invalid_records, parse_ledger_files, read_ledger, valid_records
-from effortbook.sources.tables import publish, run_together
+from effortbook.sources.tables import publish
 from effortbook.workspace import materialize
 
 

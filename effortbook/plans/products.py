@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from effortbook.concurrency import run_together
 from effortbook.conventions import LOCAL_ZONE, TIMESHEET_DAY_HOURS
 from effortbook.functions.sql import literal
 from effortbook.operators.ledger import build_ledger
@@ -16,7 +17,7 @@ from effortbook.operators.trackers import find_tracker, for_tracker
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
 from effortbook.sources.releases import current_releases
 from effortbook.sources.snapshots import read_projects_json, read_snapshot, write_projects_json, write_snapshot
-from effortbook.sources.tables import publish, publish_all, run_together
+from effortbook.sources.tables import publish, publish_all
 from effortbook.workspace import write_through
 
 

@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from effortbook.concurrency import run_together
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.sql import literal
 from effortbook.operators.ledger import build_ledger
@@ -22,14 +23,7 @@ from effortbook.plans.products import publish_rejects, publish_timesheets, repor
 from effortbook.sources import files
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
 from effortbook.sources.releases import current_release, current_releases
-from effortbook.sources.tables import (
-    check_schemas,
-    fingerprint,
-    publish,
-    read_published,
-    read_tracker_data,
-    run_together,
-)
+from effortbook.sources.tables import check_schemas, fingerprint, publish, read_published, read_tracker_data
 
 PRODUCTS = ("ledger", "model", "report", "timesheets", "rejects")
 RECEIPT = "_receipt.json"

@@ -35,7 +35,7 @@ def annual_impact(spark: SparkSession, source: str) -> DataFrame:
 
 def top_savings_projects(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
     """The projects that saved most time for each top-level unit and year."""
-    return impact.top_savings_projects(impact.reported_projects(*read_tracker_data(spark, source)), places)
+    return impact.top_savings_projects(*read_tracker_data(spark, source), places)
 
 
 def task_effort(spark: SparkSession, source: str) -> DataFrame:

@@ -1,20 +1,16 @@
 """Parquet tables: the inputs with their declared schemas, and published outputs."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from effortbook.concurrency import run_together
 from effortbook.operators.trackers import find_tracker, for_tracker
 from effortbook.schemas import INPUT_TABLES
 from effortbook.sources import files
-from effortbook.sources.releases import current_release, marking_writer, release
-
-Result = TypeVar("Result")
+from effortbook.sources.releases import current_release, current_releases, marking_writer, release
 
 
 class SchemaError(ValueError):
@@ -24,7 +20,10 @@ class SchemaError(ValueError):
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where an input table lies: at `<folder>/<name>.parquet`, or else where a load job published it."""
     plain = f"{folder}/{name}.parquet"
-    return plain if files.exists(spark, plain) else current_release(spark, f"{folder}/{name}")
+    found = [plain] if files.exists(spark, plain) else current_releases(spark, f"{folder}/{name}")
+    if not found:
+        raise FileNotFoundError(f"The input table {name} is missing: there is no {plain}, and no job has loaded it.")
+    return found[0]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,13 +97,6 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_release(spark, path))
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run independent steps side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
-        return {name: future.result() for name, future in running.items()}
-
-
 def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """`publish` each table under its name in `folder`."""
     return run_together(spark, {name: partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()})

@@ -8,11 +8,11 @@ from effortbook.functions.sql import exprs, total
 from effortbook.operators.changes import adjusted_totals
 from effortbook.operators.joins import key_set, lookup, restrict, stack
 from effortbook.operators.labels import LEDGER_UNIT, timesheet_funding
-from effortbook.operators.notes import booking_notes, entry_notes, local_entry_month, once_each, with_effective_time
+from effortbook.operators.notes import booking_notes, entry_notes, local_entry_month, with_effective_time
 from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION
 from effortbook.operators.timesheets import BOOKING_DAY, net_per_day
 from effortbook.schemas import BOOLEAN, DATE, ISSUE_KEY, LONG, TEXT, TIME, record
-from effortbook.streaming.job import LiveJob, commit_stateful
+from effortbook.streaming.job import LiveJob, commit_stateful, first_arrivals
 
 _ENTRY = record(
     note_id=LONG, project_id=LONG, iid=LONG, author=TEXT, created_at=TIME, seconds=LONG, spent_on=DATE, spent_at=TIME
@@ -31,7 +31,7 @@ class TimeEntries(LiveJob):
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         entries = with_effective_time(entry_notes(arriving), self.zone)
-        return once_each(entries, *_ENTRY.names, "IF(seconds IS NULL, body, NULL) AS bad_text")
+        return first_arrivals(entries.selectExpr(*_ENTRY.names, "IF(seconds IS NULL, body, NULL) AS bad_text"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         rows.persist()
@@ -54,7 +54,7 @@ class BookingJob(LiveJob):
         self.log = self.table("log", _EVENT)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return once_each(with_effective_time(booking_notes(arriving), self.zone), *_EVENT.names)
+        return first_arrivals(with_effective_time(booking_notes(arriving), self.zone).selectExpr(*_EVENT.names))
 
     def signed_entries(self, events: DataFrame, touched: DataFrame, batch: int) -> DataFrame:
         """The entries that start to count with this batch (`sign` 1) and those that its resets void (-1).

@@ -1,8 +1,10 @@
 """What all streaming jobs share: a checkpoint, numbered batches and tables that take each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,6 +12,20 @@ from pyspark.sql.types import StructType
 from effortbook.sources.batch_table import INITIAL_LOAD, BatchTable
 
 
+def first_arrivals(notes: DataFrame) -> DataFrame:
+    """Each note of a stream when it first arrives. Its id is remembered for good, as a copy may come any time.
+
+    Unlike a batch job, a stream shuffles all rows before it drops copies, which would send a flood of one
+    note to a single task. So every task first thins out its own rows.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["note_id"].unique(), batch["note_id"]))
+
+    return notes.mapInArrow(thin_out, notes.schema).dropDuplicates(["note_id"])
+
+
 def commit_stateful(table: BatchTable, rows: DataFrame, batch: int) -> DataFrame:
     """`BatchTable.commit` for the output of a stateful stream.
 

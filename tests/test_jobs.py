@@ -187,6 +187,8 @@ def test_command_line(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "note_id", "name", "number_value") == [(104, "papers", 2)]
     with pytest.raises(SystemExit, match="ambiguous"):
         cli.main(["tracker_ledger", source, "--search", "desk", "--must-match"])
+    with pytest.raises(SystemExit, match="input table issues is missing"):
+        cli.main(["time_per_unit", str(tmp_path)])
 
 
 def test_a_timesheet_is_saved_as_csv_in_order_of_days(spark, tmp_path):

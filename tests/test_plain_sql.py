@@ -6,7 +6,7 @@ import pytest
 
 from effortbook.queries.catalogue import QUERIES
 from effortbook.queries.plain_sql import has_plain_sql, plain_sql
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, issue, note, plan_of, rows_of, run_sql, write_tables
 
 STATED = [name for name in QUERIES if has_plain_sql(name)]
 
@@ -35,3 +35,10 @@ def test_on_hostile_data(spark, hostile_data, name):
 def test_on_empty_tables(spark, tmp_path, name):
     folder = write_tables(tmp_path)
     assert_same_rows(rows_of(QUERIES[name](spark, folder)), run_sql(folder, plain_sql(name))[1])
+
+
+@pytest.mark.parametrize("name", ["ledger_build", "annual_report", "project_json_exchange", "stream_time_entries"])
+def test_on_far_off_dates(spark, tmp_path, name):
+    days = ["0024-02-29", "0202-12-31", "1582-10-10", "1900-01-01", "2023-01-01", "2023-12-31", "9999-12-31"]
+    notes = [note(n, 1, "2021-06-01", f"added 1h of time spent at {day}") for n, day in enumerate(days)]
+    compare(spark, write_tables(tmp_path, issues=[issue(1, labels=["Unit::A"])], notes=notes), name)

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
+from effortbook.analytics.impact import best_savers, reported_projects
 from effortbook.operators import joins
 from effortbook.operators.joins import attach_issue, key_set, lookup, restrict
 from effortbook.operators.ledger import build_ledger
@@ -127,7 +128,7 @@ def test_a_timesheet_asks_the_scan_for_its_month(spark, sample_data):
 
 
 def test_the_top_projects_are_picked_before_the_shuffle(spark, sample_data):
-    assert "10, Partial" in plan_of(QUERIES["top_savings_projects"](spark, sample_data))
+    assert "10, Partial" in plan_of(best_savers(reported_projects(*read_tracker_data(spark, sample_data)), 10))
 
 
 def test_a_cluster_must_name_its_shared_folder():

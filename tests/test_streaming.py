@@ -88,6 +88,16 @@ def test_a_replay_takes_several_batches_and_quarantines_a_bad_duration_once(spar
     assert job.entries.next_batch() == 4
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    entries = [note(n, 1, "2024-01-01", "added 1h of time spent") for n in range(10)]
+    write_rows(tmp_path / "landing" / "page.parquet", "notes", entries + entries[:1] * 30_000)
+    job = TimeEntries(spark, str(tmp_path))
+    query = job.start(read_arrivals(spark, f"{tmp_path}/landing", INPUT_TABLES["notes"]), availableNow=True)
+    query.awaitTermination()
+    assert job.result().count() == 10
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_query_with_an_output_takes_only_the_files_that_are_new(spark, tmp_path):
     def run_after(page, rows):
         write_rows(f"{tmp_path}/notes.parquet/{page}.parquet", "notes", rows)
