@@ -73,12 +73,17 @@ def _chebyshev_weights(low: float, high: float) -> Iterator[tuple[float, float]]
 
 
 def _with_residual(state: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    """Pass the scores to the hubs and back, and add how far each node is from its equation."""
+    """Pass the scores to the hubs and back, and add how far each node is from its equation.
+
+    A hub with a single link returns all it gets. That is the node's `own_part`, which needs no join.
+    """
+    shares = shares.where("share < 1")
     sent = lookup(shares, state.selectExpr("node", "score / node_weight AS per_weight"), ["node"], "left")
     at_hubs = sent.groupBy("hub").agg(F.expr("sum(per_weight * weight) AS gathered"))
     returned = lookup(shares, at_hubs, ["hub"], "left").selectExpr("node", "share * gathered AS returned")
     kept = (f"max({name}) AS {name}" for name in state.columns if name != "node")
-    residual = f"max(inflow) + {damping**2}D * sum(returned) - max(score) AS residual"
+    from_hubs = "max(own_part * score) + coalesce(sum(returned), 0)"
+    residual = f"max(inflow - score) + {damping**2}D * ({from_hubs}) AS residual"
     return stack(state, returned).groupBy("node").agg(*exprs(*kept, residual))
 
 
@@ -96,9 +101,10 @@ def bipartite_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0
     weighed = lookup(links, hubs, ["hub"], "left")
     shares = write_through(weighed.selectExpr("node", "hub", "weight", "weight / hub_weight AS share"))
     inflow = f"(1 - {damping}D) * (1 + {damping}D * sum(share))"
+    own_part = "sum(IF(share < 1, 0, weight)) / sum(weight) AS own_part"
     state = (
         shares.groupBy("node")
-        .agg(*exprs("count(*) AS degree", "sum(weight) AS node_weight", f"{inflow} AS inflow"))
+        .agg(*exprs("count(*) AS degree", "sum(weight) AS node_weight", own_part, f"{inflow} AS inflow"))
         .selectExpr("*", f"inflow / (1 - {damping**2}D) AS score", "0D AS step")
     )
     weights = _chebyshev_weights(1 - damping**2, 1)

@@ -71,7 +71,8 @@ def project_totals(ledger: DataFrame) -> DataFrame:
 
 def rows_with_savings(ledger: DataFrame) -> DataFrame:
     """All ledger rows of the issues that report time saved."""
-    return restrict(ledger, key_set(materialize(project_totals(ledger).select(*ISSUE_KEY)), ISSUE_KEY))
+    savers = materialize(project_totals(ledger.where("timesaved IS NOT NULL")).select(*ISSUE_KEY))
+    return restrict(ledger, key_set(savers, ISSUE_KEY))
 
 
 def cumulative_spent_saved(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
 from effortbook.functions.sql import exprs, total
-from effortbook.operators.changes import adjusted_totals
+from effortbook.operators.changes import adjusted_totals, sum_by_key
 from effortbook.operators.joins import key_set, lookup, restrict, stack
 from effortbook.operators.labels import LEDGER_UNIT, timesheet_funding
 from effortbook.operators.notes import booking_notes, entry_notes, local_entry_month, with_effective_time
@@ -118,9 +118,11 @@ class UnitMonthEffort(BookingJob):
         events = commit_stateful(self.log, rows, batch)
         touched = key_set(events, ISSUE_KEY)
         signed = self.signed_entries(events, touched, batch).where("seconds IS NOT NULL")
-        adjustments = lookup(signed, restrict(self.units, touched), ISSUE_KEY).selectExpr(
-            "unit", f"{local_entry_month(self.zone)} AS month", "sign AS entries", "sign * seconds AS seconds"
+        amounts = signed.selectExpr(
+            *ISSUE_KEY, f"{local_entry_month(self.zone)} AS month", "sign AS entries", "sign * seconds AS seconds"
         )
+        per_month = sum_by_key(amounts, [*ISSUE_KEY, "month"])
+        adjustments = per_month.join(restrict(self.units, touched), ISSUE_KEY).drop(*ISSUE_KEY)
         stored = self.totals.read(before=batch)
         self.totals.commit(adjusted_totals(stored, adjustments, self.totals.key, empty="entries = 0"), batch)
 
