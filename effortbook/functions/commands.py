@@ -87,9 +87,9 @@ def argument(line: str, command: Command, ignore_case: bool = False) -> str:
     return f"IF({starts_with_tag(line, command, ignore_case)}, substring({line}, length({tag}) + 1), NULL)"
 
 
-def has_command(text: str, commands: Sequence[Command]) -> str:
+def has_command(text: str, commands: Sequence[Command], ignore_case: bool = False) -> str:
     """Whether any line of `text` is one of `commands`."""
-    return f"({text} RLIKE {literal('(?dm)^' + _any_tag(commands))})"
+    return f"({text} RLIKE {literal('(?dm)^' + _any_tag(commands, ignore_case))})"
 
 
 def kpi_values(text: str, name: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from effortbook.conventions import WORK_DAY
-from effortbook.functions.commands import commands_named
+from effortbook.functions.commands import KPI_COMMANDS, commands_named, has_command
 from effortbook.functions.sql import exprs, is_one_of, literal
 from effortbook.models.features import commonest_terms, term_counter, training_partitions, words
 from effortbook.operators.commands import stated_commands
@@ -31,8 +31,8 @@ _COMMON_SHARE = 0.2
 _STEPS = 30
 _BATCH_PROJECTS = 1_000
 
-# How the tracker's own messages begin, beyond those that do not count as activity anyway.
-_SYSTEM_MESSAGE = literal(r"^(?:added|removed|deleted|closed|reopened|mentioned|marked|unassigned)\b")
+# The tracker's own messages and hand-typed imitations, beyond those that do not count as activity anyway.
+_SYSTEM_MESSAGE = literal(r"(?i)^\s*(?:added|removed|deleted|closed|reopened|mentioned|marked|unassigned)\b")
 
 _MIXES = record(project_id=LONG, iid=LONG, weights=ArrayType(DOUBLE))
 _DESCRIPTIONS = record(topic=INT, top_terms=TEXT)
@@ -46,8 +46,12 @@ class Topics(NamedTuple):
 
 
 def project_terms(issues: DataFrame, notes: DataFrame) -> DataFrame:
-    """For each project and word, in how many of its texts (title, summaries and comments) the word occurs."""
-    comments = parse_notes(notes).where(f"is_activity AND body NOT RLIKE {_SYSTEM_MESSAGE}")
+    """For each project and word, in how many of its texts (title, summaries and comments) the word occurs.
+
+    Notes about time spent and notes that report KPIs are bookkeeping. Their stock phrases would form themes.
+    """
+    bookkeeping = f"contains(body, 'time spent') OR {has_command('body', KPI_COMMANDS, ignore_case=True)}"
+    comments = parse_notes(notes).where(f"is_activity AND body NOT RLIKE {_SYSTEM_MESSAGE} AND NOT ({bookkeeping})")
     texts = stack(
         issues.selectExpr(*ISSUE_KEY, "title AS text"),
         stated_commands(issues, notes, commands_named("summary")).selectExpr(*ISSUE_KEY, "written AS text"),

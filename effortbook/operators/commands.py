@@ -122,8 +122,11 @@ def extract_metadata(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE
 
 
 def pivot_kpis(kpis: DataFrame, name: str = "name", value: str = "number_value") -> DataFrame:
-    """Per issue, one column for each KPI with the sum of its valid values; null if there is none."""
-    sums = (f"sum({value}) FILTER (WHERE {name} = '{kpi}') AS {kpi}" for kpi in KPI_NAMES)
+    """Per issue, one column for each KPI with the sum of its valid values; null if there is none.
+
+    Like an oversized value, a sum beyond 64 bits is null, so that one absurd report stops nobody's table.
+    """
+    sums = (f"try_sum({value}) FILTER (WHERE {name} = '{kpi}') AS {kpi}" for kpi in KPI_NAMES)
     return kpis.groupBy(*ISSUE_KEY).agg(*exprs(*sums))
 
 

@@ -17,7 +17,7 @@ from effortbook.queries.projects import project_table_all_flags
 from effortbook.schemas import PROJECTS
 from effortbook.sources.tables import read_tracker_data
 from effortbook.workspace import materialize
-from tests.support import assert_same_rows, at, issue, rows_of, run_sql, table
+from tests.support import assert_same_rows, at, issue, note, rows_of, run_sql, table
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +111,12 @@ def test_project_model(snapshot):
     )
 
 
+def test_an_oversized_kpi_total_harms_no_other_figure(spark):
+    issues = table(spark, "issues", [issue(1, description=f"/projects {2**63 - 1}"), issue(2)])
+    notes = table(spark, "notes", [note(iid, iid, "2021-01-02", "/projects 1\n/software 2") for iid in (1, 2)])
+    assert sorted(rows_of(project_table(issues, notes), "iid", "projects", "software")) == [(1, None, 2), (2, 1, 2)]
+
+
 @pytest.mark.parametrize("left_out", ["metadata", "labels", "kpis", "tasks"])
 def test_each_group_of_columns_can_be_left_out(snapshot, left_out):
     groups = {"contact": "metadata", "a_discuss": "labels", "timesaved": "kpis", "swdev": "tasks", "task": "tasks"}
