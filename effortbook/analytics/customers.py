@@ -64,7 +64,8 @@ def customer_retention(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZO
 def approx_customer_reach(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """About how many customers were served per top-level unit and year, per unit, per year and in all.
 
-    Mentions are sketched once per unit and year; the other levels merge those sketches.
+    Mentions are sketched once per unit and year; the other levels merge those sketches. A cube of no rows
+    has no grand total, so that one is also given as 0.
     """
     level = "element_at(array('unit_year', 'unit', 'year', 'all'), CAST(grouping_id() AS INT) + 1) AS level"
     return (
@@ -73,7 +74,9 @@ def approx_customer_reach(issues: DataFrame, notes: DataFrame, zone: str = LOCAL
         .agg(F.expr(f"{distinct_sketch('address')} AS sketch"))
         .cube("unit1", "year1")
         .agg(*exprs(level, f"{distinct_estimate('sketch')} AS customers"))
-        .selectExpr("level", "unit1", "year1", "customers")
+        .unionByName(issues.sparkSession.sql("SELECT 'all' AS level, 0L AS customers"), allowMissingColumns=True)
+        .groupBy("level", "unit1", "year1")
+        .agg(F.expr("max(customers) AS customers"))
     )
 
 

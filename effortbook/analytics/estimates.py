@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.durations import booked_seconds
 from effortbook.functions.messages import is_estimate_change
-from effortbook.functions.sql import exprs
+from effortbook.functions.sql import exact_sum, exprs
 from effortbook.operators.notes import NOTE_ORDER, once_each
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.operators.projects import project_headers
@@ -54,7 +54,7 @@ def estimate_overruns(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZON
         OrderedGroups.of(entries, ISSUE_KEY, ["spent_at", "note_id"])
         .scan(totals={"running_s": "seconds"})
         .rows.groupBy(*ISSUE_KEY, "estimate_s")
-        .agg(*exprs(first_over, "sum(seconds) AS final_s"))
+        .agg(*exprs(first_over, f"{exact_sum('seconds')} AS final_s"))
         .where("first_over IS NOT NULL")
         .selectExpr(
             *ISSUE_KEY, "estimate_s", "first_over.note_id", "first_over.spent_at", "first_over.running_s", "final_s"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
-from effortbook.functions.sql import exprs
+from effortbook.functions.sql import exact_sum, exprs
 from effortbook.functions.times import year_month
 from effortbook.operators.notes import local_entry_month
 from effortbook.operators.ordered import as_of_join
@@ -21,7 +21,7 @@ def funding_mix(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) ->
     return (
         yearly_time(funded, notes, zone)
         .groupBy("unit1", "year", "funding")
-        .agg(*exprs("sum(seconds) AS seconds", "count(*) AS project_count"))
+        .agg(*exprs(f"{exact_sum('seconds')} AS seconds", "count(*) AS project_count"))
         .selectExpr(
             "unit1",
             "year",
@@ -53,12 +53,12 @@ def funding_as_booked(history: DataFrame, notes: DataFrame, zone: str = LOCAL_ZO
         f"{local_entry_month(zone)} AS month",
         "funding_now",
     )
-    amounts = exprs("count(*) AS entries", "sum(seconds) AS seconds")
+    amounts = exprs("count(*) AS entries", f"{exact_sum('seconds')} AS seconds")
     booked = standing_time(living, notes, zone).groupBy(*moments).agg(*amounts)
     changes = periods.selectExpr(*ISSUE_KEY, "valid_from AS as_of", "funding AS funding_then")
     return (
         as_of_join(booked, changes, ISSUE_KEY, "as_of", "funding_then")
         .groupBy(*exprs("month", "coalesce(funding_then, funding_now) AS funding_then", "funding_now"))
-        .agg(*exprs("sum(entries) AS entries", f"sum(seconds) / {HOUR} AS hours"))
+        .agg(*exprs("sum(entries) AS entries", f"{exact_sum('seconds')} / {HOUR} AS hours"))
         .selectExpr(f"{year_month('month')} AS yearmonth", "* EXCEPT (month)")
     )

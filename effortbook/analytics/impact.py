@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from effortbook.conventions import HOUR, LOCAL_ZONE, UNREPORTED_LABELS, WORK_DAY
 from effortbook.functions.commands import KPI_NAMES, commands_named
 from effortbook.functions.labels import has_any_label
-from effortbook.functions.sql import exprs, total
+from effortbook.functions.sql import exact_sum, exprs, total
 from effortbook.operators.commands import pivot_metadata, stated_commands
 from effortbook.operators.durations import format_durations
 from effortbook.operators.joins import key_set, restrict, stack
@@ -78,7 +78,7 @@ def task_effort(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) ->
     )
     totals = exprs(
         "count(*) AS project_count",
-        f"sum(seconds) / {WORK_DAY} AS days_touched",
+        f"{exact_sum('seconds')} / {WORK_DAY} AS days_touched",
         f"sum(seconds / size(tasks)) / {WORK_DAY} AS days_shared",
     )
     per_task = yearly_time(tasks, notes, zone).selectExpr("*", "explode(tasks) AS task")

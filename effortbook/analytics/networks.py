@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions.sql import exprs, struct
+from effortbook.functions.sql import exact_sum, exprs, struct
 from effortbook.operators.graphs import bipartite_rank, chain_roots
 from effortbook.operators.joins import key_set, latest, lookup, restrict
 from effortbook.operators.notes import NOTE_ORDER, parse_notes
@@ -32,7 +32,7 @@ def duplicate_chain_totals(issues: DataFrame, notes: DataFrame) -> DataFrame:
     )
     timed = materialize(with_net_time(members, restrict(notes, key_set(members, ISSUE_KEY))))
     family = ["project_id", "root_iid"]
-    totals = timed.groupBy(*family).agg(*exprs("count(*) AS family_size", "sum(net_s) AS family_s"))
+    totals = timed.groupBy(*family).agg(*exprs("count(*) AS family_size", f"{exact_sum('net_s')} AS family_s"))
     return lookup(timed, totals, family, "left").selectExpr(
         *ISSUE_KEY, "root_iid", "net_s AS own_s", "family_size", "family_s"
     )
@@ -44,7 +44,7 @@ def key_people_rank(issues: DataFrame, notes: DataFrame) -> DataFrame:
         standing_time(issues.select(*ISSUE_KEY), notes)
         .where("author IS NOT NULL")
         .groupBy("author", *ISSUE_KEY)
-        .agg(F.expr("sum(seconds) AS weight"))
+        .agg(F.expr(f"{exact_sum('seconds')} AS weight"))
         .where("weight > 0")
         .selectExpr("author AS node", f"{struct(ISSUE_KEY)} AS hub", "weight")
     )

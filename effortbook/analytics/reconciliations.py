@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.commands import KPI_COMMANDS
-from effortbook.functions.sql import exprs, total
+from effortbook.functions.sql import exact_sum, exprs, total
 from effortbook.functions.text import ascii_lower
 from effortbook.functions.times import local_month, year_month
 from effortbook.operators.commands import extract_commands, extract_kpis, read_commands
@@ -18,7 +18,7 @@ from effortbook.schemas import ISSUE_KEY
 
 def time_total_reconciliation(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """Issues whose own total is missing or differs from their surviving entries, and entries without an issue."""
-    booked = drop_reset_time(notes).groupBy(*ISSUE_KEY).agg(F.expr("sum(seconds) AS booked_s"))
+    booked = drop_reset_time(notes).groupBy(*ISSUE_KEY).agg(F.expr(f"{exact_sum('seconds')} AS booked_s"))
     stated = issues.selectExpr(*ISSUE_KEY, "true AS issue_exists", "time_stats.total_time_spent AS tracker_s")
     finding = """CASE WHEN issue_exists IS NULL THEN 'no_issue' WHEN tracker_s IS NULL THEN 'no_total'
         WHEN tracker_s != entries_s THEN 'differs' END AS finding"""
@@ -41,7 +41,7 @@ def kpi_reconciliation(issues: DataFrame, notes: DataFrame) -> DataFrame:
         .agg(*exprs(f"{total('kpi_value')} AS all_lines", "max_by(coalesce(kpi_value, 0), line_no) AS last_line"))
     )
     totals = exprs(
-        "sum(all_lines) AS model_total",
+        f"{exact_sum('all_lines')} AS model_total",
         f"{total('last_line', 'note_id IS NOT NULL')} AS ledger_total",
         f"{total('all_lines', 'note_id IS NULL')} AS from_description",
         f"{total('all_lines - last_line', 'note_id IS NOT NULL')} AS overridden",

@@ -45,9 +45,19 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def wide(value: str) -> str:
+    """A whole number in a type in which any number of them can be added up."""
+    return f"CAST({value} AS DECIMAL(38, 0))"
+
+
+def exact_sum(value: str) -> str:
+    """The sum of whole numbers, however large they get on the way; null if there are none or it exceeds 64 bits."""
+    return f"try_cast(sum({wide(value)}) AS BIGINT)"
+
+
 def total(value: str, where: str | None = None) -> str:
-    """The sum of `value`, optionally over some rows only; 0 if there is nothing to add."""
-    return f"coalesce(sum({f'IF({where}, {value}, NULL)' if where else value}), 0)"
+    """The `exact_sum` of `value`, optionally over some rows only, but 0 if there is nothing to add."""
+    return f"try_cast(coalesce(sum({wide(f'IF({where}, {value}, NULL)' if where else value)}), 0) AS BIGINT)"
 
 
 def exprs(*texts: str) -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
-from effortbook.functions.sql import exprs, total
+from effortbook.functions.sql import exact_sum, exprs, total, wide
 from effortbook.functions.times import in_local_year, local_month
 from effortbook.operators.joins import key_set, restrict, stack
 from effortbook.operators.ordered import OrderedGroups
@@ -59,13 +59,13 @@ def time_per_person_unit(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def person_unit_share(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The percentage of each author's time that went to each unit; null if their total is 0."""
-    own_total = f"sum(time_spent) OVER (PARTITION BY {', '.join([*by, 'author'])})"
+    own_total = f"sum({wide('time_spent')}) OVER (PARTITION BY {', '.join([*by, 'author'])})"
     return time_per_person_unit(ledger, by).selectExpr("*", f"try_divide(100D * time_spent, {own_total}) AS share_pct")
 
 
 def project_totals(ledger: DataFrame) -> DataFrame:
     """The issues that report time saved, with their latest time and their seconds spent and saved."""
-    totals = exprs("max(time) AS time", f"{total('time_spent')} AS spent_s", "sum(timesaved) AS saved_s")
+    totals = exprs("max(time) AS time", f"{total('time_spent')} AS spent_s", f"{exact_sum('timesaved')} AS saved_s")
     return ledger.groupBy(*ISSUE_KEY).agg(*totals).where("saved_s > 0")
 
 
@@ -78,15 +78,16 @@ def rows_with_savings(ledger: DataFrame) -> DataFrame:
 def cumulative_spent_saved(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Running hours spent and saved over `project_totals` in order of time, as two rows per issue."""
     order = ["time", *(name for name in ISSUE_KEY if name not in by)]
-    running = OrderedGroups.of(project_totals(ledger), by, order).scan(totals={"spent": "spent_s", "saved": "saved_s"})
-    curve = running.rows.selectExpr(*ISSUE_KEY, "time", f"spent / {HOUR} AS spent_h", f"saved / {HOUR} AS saved_h")
+    sums = {name: wide(f"{name}_s") for name in ("spent", "saved")}
+    running = OrderedGroups.of(project_totals(ledger), by, order).scan(totals=sums)
+    curve = running.rows.selectExpr(*ISSUE_KEY, "time", *(f"double({name}) / {HOUR} AS {name}_h" for name in sums))
     return curve.unpivot([*ISSUE_KEY, "time"], ["spent_h", "saved_h"], "variable", "value")
 
 
 def condense_ledger(ledger: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """A shorter ledger that gives the same report: one row per issue, unit, author and month."""
     groups = exprs(*ISSUE_KEY, "unit", "author", f"{local_month('time', zone)} AS month")
-    sums = exprs("max(time) AS time", "sum(time_spent) AS time_spent", "sum(timesaved) AS timesaved")
+    sums = exprs("max(time) AS time", *(f"sum({wide(name)}) AS {name}" for name in ("time_spent", "timesaved")))
     return ledger.groupBy(*groups).agg(*sums).drop("month")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE
-from effortbook.functions.sql import struct
+from effortbook.functions.sql import exact_sum, struct
 from effortbook.functions.times import year_month
 from effortbook.operators.joins import attach_issue
 from effortbook.operators.notes import (
@@ -77,12 +77,12 @@ def yearly_time(per_issue: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE)
         drop_reset_time(notes, zone)
         .where("seconds IS NOT NULL")
         .groupBy(*ISSUE_KEY, F.expr(f"year({local_entry_month(zone)}) AS year"))
-        .agg(F.expr("sum(seconds) AS seconds"))
+        .agg(F.expr(f"{exact_sum('seconds')} AS seconds"))
     )
     return per_issue.join(yearly, ISSUE_KEY)
 
 
 def with_net_time(per_issue: DataFrame, notes: DataFrame) -> DataFrame:
     """Add `net_s`, the sum of the issue's surviving entries, to a table with one row per issue."""
-    net = drop_reset_time(notes).groupBy(*ISSUE_KEY).agg(F.expr("sum(seconds) AS net_s"))
+    net = drop_reset_time(notes).groupBy(*ISSUE_KEY).agg(F.expr(f"{exact_sum('seconds')} AS net_s"))
     return per_issue.join(net, ISSUE_KEY, "left").withColumn("net_s", F.expr("coalesce(net_s, 0)"))
