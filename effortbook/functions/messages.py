@@ -20,6 +20,21 @@ _ENTRY = r"(?:added|subtracted)(?= )(?: ?[0-9]++[a-z]{1,2}+)++ ? of time spent(?
 _DUPLICATE_MARK = "marked this issue as a duplicate of #"
 _ESTIMATE_CHANGE = "changed time estimate to"
 
+# The shapes of all messages that the tracker writes itself, loose enough for hand-typed imitations.
+_AMOUNT = r"(?: *+[0-9.,-]++ ?[a-z]*+)++ *+"
+_SYSTEM_MESSAGES = (
+    rf"(?:added|subtracted){_AMOUNT}of time spent(?: at \S++)?",
+    rf"deleted{_AMOUNT}of spent time from \S++",
+    r"removed (?:time spent|time estimate|due date)",
+    rf"{_ESTIMATE_CHANGE}{_AMOUNT}",
+    r"changed (?:the description|due date to \S++)",
+    r"(?:assigned to|unassigned)(?:,? (?:and )?@[\w.-]++)++",
+    r"(?:mentioned in|closed via) (?:issue|commit|merge request) \S++",
+    rf"{_DUPLICATE_MARK}[0-9]++",
+    CLOSED,
+    REOPENED,
+)
+
 
 def is_time_entry(body: str) -> str:
     """Whether the whole body books time. The prefix test keeps prose away from the pattern."""
@@ -55,6 +70,11 @@ def is_activity(body: str) -> str:
     return f"({body} RLIKE {literal(pattern)})"
 
 
+def is_system_message(body: str) -> str:
+    """Whether the whole body is one of the tracker's own messages, in any case."""
+    return matches(body, rf"(?i)\s*+(?:{'|'.join(_SYSTEM_MESSAGES)})[\s.]*+")
+
+
 def is_estimate_change(body: str) -> str:
     """Whether the whole body sets the issue's estimate, as `changed time estimate to 1w 2d` does."""
     pattern = _ESTIMATE_CHANGE + "(?: [0-9]++[a-z]{1,2}+)++"

@@ -10,20 +10,21 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.conventions import WORK_DAY
 from effortbook.functions.commands import commands_named
-from effortbook.models.features import commonest_terms, term_counter, words
+from effortbook.functions.sql import exact_sum
+from effortbook.models.features import words
 from effortbook.operators.commands import stated_commands
 from effortbook.schemas import ISSUE_KEY
 from effortbook.workspace import materialize
 
-# Few enough features for the exact solver, which needs a single pass over the data.
-_VOCABULARY_SIZE = 500
+# Every label and word is hashed to one of these buckets.
+_BUCKETS = 2**16
 
 # The penalty weighs as much as this many projects, so that rare labels and words count for little.
 _PRIOR_PROJECTS = 10
@@ -49,18 +50,20 @@ def _fit(examples: DataFrame, seconds: str, figures: Sequence[str], labels: str)
         _log.warning("There are no projects to learn from, so the model answers with %s.", figures[0])
         untrained = f"SELECT *, ln({WORK_DAY}) + log_{figures[0]} AS prediction FROM __THIS__"
         return PipelineModel([prepare, SQLTransformer(statement=untrained)])
-    vocabulary = commonest_terms(training.selectExpr("explode(terms) AS term"), _VOCABULARY_SIZE, least=3)
     encode = [
-        term_counter(vocabulary, "term_counts"),
+        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=_BUCKETS),
         VectorAssembler(inputCols=[*numbers, "term_counts"], outputCol="features"),
     ]
-    ridge = LinearRegression(solver="normal", regParam=_PRIOR_PROJECTS / count, standardization=False)
+    ridge = LinearRegression(solver="l-bfgs", regParam=_PRIOR_PROJECTS / count, standardization=False)
     return PipelineModel([prepare, *encode, ridge.fit(PipelineModel(encode).transform(training))])
 
 
 def predict_seconds(model: PipelineModel, issues: DataFrame, into: str) -> DataFrame:
-    """Add the model's answer in whole seconds: finite, and at least one."""
-    seconds = "greatest(rint(least(exp(prediction), 1e18)), 1)"
+    """Add the model's answer in whole seconds: finite, and at least one.
+
+    It has three significant digits. Further ones would depend on the order in which the solver's tasks ended.
+    """
+    seconds = "greatest(rint(CAST(format_string('%.2e', least(exp(prediction), 1e18)) AS DOUBLE)), 1)"
     return model.transform(issues).selectExpr(*issues.columns, f"{seconds} AS {into}")
 
 
@@ -74,7 +77,8 @@ def fit_effort(issues: DataFrame) -> PipelineModel:
 def with_reported_savings(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """Add `reported_s`, the sum of the issue's valid reports of time saved; null if it has none."""
     reports = stated_commands(issues, notes, commands_named("timesaved"))
-    return issues.join(reports.groupBy(*ISSUE_KEY).agg(F.expr("sum(number_value) AS reported_s")), ISSUE_KEY, "left")
+    reported = reports.groupBy(*ISSUE_KEY).agg(F.expr(f"{exact_sum('number_value')} AS reported_s"))
+    return issues.join(reported, ISSUE_KEY, "left")
 
 
 def fit_savings(issues: DataFrame) -> PipelineModel:

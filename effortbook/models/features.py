@@ -1,15 +1,20 @@
 """Words and labels as features."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions.sql import literal
+from effortbook.operators.ordered import OrderedGroups
+from effortbook.schemas import record
 
 # Mail addresses, mentions, links and command tags name people and places, not work.
 _NOT_PROSE = literal(r"(?<!\S)[^\s@/]*+[@/]\S*+")
 _WORD = literal(r"\p{L}{3,}+")
 
+# Spark ML holds a model as one dense matrix in every process.
+MAX_MODEL_CELLS = 100_000_000
+
 _EXAMPLES_PER_PARTITION = 50_000
 _LEAST_PARTITIONS = 8
 
@@ -19,18 +24,22 @@ def words(text: str) -> str:
     return f"regexp_extract_all(lower(regexp_replace({text}, {_NOT_PROSE}, '')), {_WORD}, 0)"
 
 
-def commonest_terms(occurrences: DataFrame, size: int, least: int = 1, most: float = float("inf")) -> list[str]:
-    """Up to `size` values of the column `term` that occur between `least` and `most` times, commonest first.
+def with_axes(distinct: DataFrame, column: str) -> DataFrame:
+    """Number the `distinct` values of a column from 0, in their order, as `axis`."""
+    numbered = OrderedGroups.of(distinct, [], [column]).scan(totals={"axis": "1"}).rows
+    return numbered.withColumn("axis", F.expr("axis - 1"))
 
-    Ties are settled by the term itself. Spark's own estimators leave them to chance.
-    """
-    counted = occurrences.groupBy("term").count().where(F.col("count").between(least, most))
-    return [row.term for row in counted.orderBy(F.desc("count"), "term").take(size)]
+
+def sparse_vector(size: int, cells: str) -> Column:
+    """A vector from an array of structs of `axis` and `value`, sorted by axis. Only JSON leads there from SQL."""
+    fields = f"struct(0 AS type, {size:d} AS size, {cells}.axis AS indices, {cells}.value AS values) AS vector"
+    return F.from_json(F.expr(f"to_json(struct({fields}))"), record(vector=VectorUDT()))["vector"]
 
 
-def term_counter(vocabulary: list[str], output: str) -> CountVectorizerModel:
-    """The stage that turns the column `terms` into a vector. Spark wants at least one term, so `''` stands in."""
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="terms", outputCol=output)
+def require_room(cells: int, reason: str) -> None:
+    """Raise `ValueError` if a model of so many numbers cannot be held."""
+    if cells > MAX_MODEL_CELLS:
+        raise ValueError(f"{reason} need a model of {cells:,} numbers, but {MAX_MODEL_CELLS:,} fit. Split the input.")
 
 
 def training_partitions(examples: int) -> int:

@@ -3,22 +3,17 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions.labels import label_values
-from effortbook.functions.sql import decode, exprs
-from effortbook.models.features import commonest_terms, training_partitions
+from effortbook.functions.sql import exprs
+from effortbook.models.features import require_room, sparse_vector, training_partitions, with_axes
 from effortbook.operators.joins import lookup
 from effortbook.operators.resets import standing_time
 from effortbook.schemas import ISSUE_KEY
 from effortbook.workspace import materialize
 
-# In the space where clusters are sought, this many of the commonest tasks have an axis each and all
-# others share one. Means and distances are then computed exactly, over all tasks.
-_OWN_AXES = 255
-
 
 class WorkProfiles(NamedTuple):
     """Each person's cluster and distance from its mean, and each cluster's mean share of every task."""
@@ -42,20 +37,21 @@ def task_shares(issues: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def _assign_clusters(shares: DataFrame, clusters: int) -> DataFrame:
-    tasks = commonest_terms(shares.selectExpr("task AS term"), _OWN_AXES)
-    if not tasks:
-        return shares.selectExpr("author", "0 AS cluster")
-    axis = f"coalesce({decode('task', {task: number for number, task in enumerate(tasks)})}, {len(tasks)}) AS axis"
-    point = f"transform(sequence(0L, {len(tasks)}L), axis -> coalesce(try_element_at(by_axis, axis), 0D))"
+    """Every task has an axis of its own, and a person's point lists only their tasks."""
+    axes = with_axes(shares.select("task").distinct(), "task")
+    tasks = axes.count()
+    require_room(clusters * tasks, f"{clusters} clusters over {tasks:,} tasks")
     points = materialize(
-        shares.repartition(training_partitions(shares.count()), "author")
-        .groupBy(*exprs("author", axis))
-        .agg(F.expr("sum(share) AS share"))
+        lookup(shares, axes, ["task"])
+        .repartition(training_partitions(shares.count()), "author")
         .groupBy("author")
-        .agg(F.expr("map_from_entries(collect_list(struct(axis, share))) AS by_axis"))
+        .agg(F.expr("sort_array(collect_list(struct(axis, share AS value))) AS cells"))
         .sortWithinPartitions("author")
-        .select("author", array_to_vector(F.expr(point)).alias("features"))
+        .select("author", sparse_vector(tasks, "cells").alias("features"))
     )
+    clusters = points.select(F.unwrap_udt("features")).distinct().limit(clusters).count()
+    if clusters < 2:
+        return points.selectExpr("author", "0 AS cluster")
     model = KMeans(k=clusters, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
     return model.transform(points).select("author", "cluster")
 

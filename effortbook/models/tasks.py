@@ -4,19 +4,20 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, SQLTransformer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions.labels import label_values
-from effortbook.functions.sql import decode
-from effortbook.models.features import commonest_terms, term_counter, words
+from effortbook.models.features import require_room, words
 from effortbook.workspace import materialize
 
-# The model holds one number per task and word.
-_TASKS_KNOWN = 1_000
-_VOCABULARY_SIZE = 5_000
+# Every word is hashed to one of these buckets, and the model holds one number per task and bucket.
+_BUCKETS = 2**13
+
+# Light, since a task with few examples leaves most buckets empty.
+_SMOOTHING = 0.05
 
 TASKS = f"array_except({label_values('labels', 'task')}, array(''))"
 
@@ -24,25 +25,21 @@ _log = logging.getLogger(__name__)
 
 
 def fit_tasks(issues: DataFrame) -> PipelineModel:
-    """Learn from the issues that have tasks. An issue with several is an example of each."""
+    """Learn every task from the issues that have it. Raises `ValueError` if there are too many to hold."""
     text = "concat_ws(' ', title, description)"
     prepare = SQLTransformer(statement=f"SELECT *, array_distinct({words(text)}) AS terms FROM __THIS__")
-    labelled = materialize(prepare.transform(issues).selectExpr("terms", f"{TASKS} AS tasks").where("size(tasks) > 0"))
-    tasks = commonest_terms(labelled.selectExpr("explode(tasks) AS term"), _TASKS_KNOWN)
+    labelled = prepare.transform(issues).selectExpr("terms", f"{TASKS} AS tasks").where("size(tasks) > 0")
+    examples = materialize(labelled.selectExpr("terms", "1 / size(tasks) AS weight", "explode(tasks) AS task"))
+    tasks = examples.select("task").distinct().count()
     if not tasks:
         _log.warning("There are no projects with tasks to learn from, so the model suggests none.")
         return PipelineModel([])
-    vocabulary = commonest_terms(labelled.selectExpr("explode(terms) AS term"), _VOCABULARY_SIZE, least=3)
-    encode = term_counter(vocabulary, "features")
-    task_number = decode("task", {task: number for number, task in enumerate(tasks)})
-    examples = (
-        encode.transform(labelled)
-        .selectExpr("features", "1 / size(tasks) AS weight", "explode(tasks) AS task")
-        .selectExpr("features", "weight", f"{task_number} AS label")
-        .where("label IS NOT NULL")
-    )
-    name_task = IndexToString(inputCol="prediction", outputCol="suggested_task", labels=tasks)
-    return PipelineModel([prepare, encode, NaiveBayes(weightCol="weight").fit(examples), name_task])
+    require_room(tasks * _BUCKETS, f"{tasks:,} tasks")
+    encode = HashingTF(inputCol="terms", outputCol="features", numFeatures=_BUCKETS)
+    numbering = StringIndexer(inputCol="task", outputCol="label").fit(examples)
+    bayes = NaiveBayes(weightCol="weight", smoothing=_SMOOTHING).fit(encode.transform(numbering.transform(examples)))
+    name_task = IndexToString(inputCol="prediction", outputCol="suggested_task", labels=numbering.labels)
+    return PipelineModel([prepare, encode, bayes, name_task])
 
 
 def suggest_tasks(model: PipelineModel, issues: DataFrame) -> DataFrame:

@@ -10,29 +10,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from effortbook.conventions import WORK_DAY
-from effortbook.functions.commands import KPI_COMMANDS, commands_named, has_command
+from effortbook.functions.commands import KPI_COMMANDS, commands_named
+from effortbook.functions.messages import is_system_message
 from effortbook.functions.sql import exprs, is_one_of, literal
-from effortbook.models.features import commonest_terms, term_counter, training_partitions, words
+from effortbook.models.features import sparse_vector, training_partitions, with_axes, words
 from effortbook.operators.commands import stated_commands
 from effortbook.operators.joins import lookup, restrict, stack
-from effortbook.operators.notes import once_each, parse_notes
+from effortbook.operators.notes import once_each
 from effortbook.operators.resets import with_net_time
 from effortbook.schemas import DOUBLE, INT, ISSUE_KEY, LONG, TEXT, record
 from effortbook.sources.tables import empty_table
 from effortbook.workspace import materialize
 
-_VOCABULARY_SIZE = 5_000
+# The words are dealt out to this many axes at most. Beyond that they share axes, as hashed words do.
+_AXES = 2**18
 _TERMS_SHOWN = 10
 
 # A word that more than this share of the projects use says nothing about any of them.
 _COMMON_SHARE = 0.2
 
-# Training takes this many steps, each on a batch of at least this many projects.
-_STEPS = 30
-_BATCH_PROJECTS = 1_000
+# Training passes over all projects this many times.
+_PASSES = 30
 
-# The tracker's own messages and hand-typed imitations, beyond those that do not count as activity anyway.
-_SYSTEM_MESSAGE = literal(r"(?i)^\s*(?:added|removed|deleted|closed|reopened|mentioned|marked|unassigned)\b")
+# A line that is a slash command, or the tag of a KPI and then a number.
+_COMMAND_LINE = literal(rf"(?dim)^(?:/\w++(?!/)|(?:{'|'.join(kpi.pattern for kpi in KPI_COMMANDS)}):? *[0-9]).*")
 
 _MIXES = record(project_id=LONG, iid=LONG, weights=ArrayType(DOUBLE))
 _DESCRIPTIONS = record(topic=INT, top_terms=TEXT)
@@ -48,14 +49,14 @@ class Topics(NamedTuple):
 def project_terms(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """For each project and word, in how many of its texts (title, summaries and comments) the word occurs.
 
-    Notes about time spent and notes that report KPIs are bookkeeping. Their stock phrases would form themes.
+    System messages and command lines are bookkeeping, and their stock phrases would form themes. The prose
+    around a command line counts.
     """
-    bookkeeping = f"contains(body, 'time spent') OR {has_command('body', KPI_COMMANDS, ignore_case=True)}"
-    comments = parse_notes(notes).where(f"is_activity AND body NOT RLIKE {_SYSTEM_MESSAGE} AND NOT ({bookkeeping})")
+    comments = notes.where(f"NOT {is_system_message('body')}")
     texts = stack(
         issues.selectExpr(*ISSUE_KEY, "title AS text"),
         stated_commands(issues, notes, commands_named("summary")).selectExpr(*ISSUE_KEY, "written AS text"),
-        once_each(comments).selectExpr(*ISSUE_KEY, "body AS text"),
+        once_each(comments, "note_id", *ISSUE_KEY, f"regexp_replace(body, {_COMMAND_LINE}, '') AS text"),
     )
     terms = texts.selectExpr(*ISSUE_KEY, f"explode(array_distinct({words('text')})) AS term")
     telling = terms.where(f"NOT {is_one_of('term', StopWordsRemover.loadDefaultStopWords('english'))}")
@@ -67,24 +68,28 @@ def _fit(terms: DataFrame, projects: int, topics: int) -> tuple[DataFrame, DataF
 
     Counts are damped by their logarithm, so a project's bag of words stays small however many comments it has.
     """
-    vocabulary = commonest_terms(terms, _VOCABULARY_SIZE, least=2, most=max(_COMMON_SHARE * projects, 2))
-    if not vocabulary:
+    used = terms.groupBy("term").count().where(F.col("count").between(2, max(_COMMON_SHARE * projects, 2)))
+    vocabulary = materialize(with_axes(used, "term").withColumn("axis", F.expr(f"axis % {_AXES}")))
+    axes = min(vocabulary.count(), _AXES)
+    if not axes:
         return empty_table(terms.sparkSession, _MIXES), empty_table(terms.sparkSession, _DESCRIPTIONS)
-    bags = (
-        terms.where(is_one_of("term", vocabulary))
+    corpus = materialize(
+        lookup(terms, vocabulary, ["term"])
         .repartition(training_partitions(projects), *ISSUE_KEY)
+        .groupBy(*ISSUE_KEY, "axis")
+        .agg(F.expr("sum(1D + floor(log2(texts))) AS value"))
         .groupBy(*ISSUE_KEY)
-        .agg(F.expr("flatten(collect_list(array_repeat(term, 1 + CAST(log2(texts) AS INT)))) AS terms"))
+        .agg(F.expr("sort_array(collect_list(struct(axis, value))) AS cells"))
         .sortWithinPartitions(*ISSUE_KEY)
+        .select(*ISSUE_KEY, sparse_vector(axes, "cells").alias("features"))
     )
-    corpus = materialize(term_counter(vocabulary, "features").transform(bags).drop("terms"))
-    batch_share = min(1.0, max(_BATCH_PROJECTS / projects, 1 / _STEPS))
-    model = LDA(k=topics, seed=1, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0).fit(corpus)
-    known_words = f"array({', '.join(map(literal, vocabulary))})"
-    top_terms = f"array_join(transform(termIndices, number -> {known_words}[number]), ', ') AS top_terms"
+    model = LDA(k=topics, seed=1, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0).fit(corpus)
+    names = vocabulary.groupBy("axis").agg(F.expr("max_by(term, struct(count, term)) AS term"))
+    top_axes = model.describeTopics(_TERMS_SHOWN).selectExpr("topic", "posexplode(termIndices) AS (place, axis)")
+    top_terms = F.expr("listagg(term, ', ') WITHIN GROUP (ORDER BY place) AS top_terms")
     return (
         model.transform(corpus).select(*ISSUE_KEY, vector_to_array("topicDistribution").alias("weights")),
-        model.describeTopics(_TERMS_SHOWN).selectExpr("topic", top_terms),
+        names.join(top_axes, "axis").groupBy("topic").agg(top_terms),
     )
 
 

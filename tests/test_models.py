@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from effortbook.models.durations import predict_seconds
-from effortbook.models.tasks import suggest_tasks
-from effortbook.models.topics import find_topics
+from effortbook.models import features
+from effortbook.models.durations import fit_effort, predict_seconds
+from effortbook.models.profiles import work_profiles
+from effortbook.models.tasks import fit_tasks, suggest_tasks
+from effortbook.models.topics import find_topics, project_terms
 from effortbook.queries import learning
 from effortbook.queries.defaults import LEARN_BEFORE
 from effortbook.queries.plain_sql import plain_sql
@@ -170,3 +172,47 @@ def test_project_topics(spark, sample_data):
     _, [(days,)] = run_sql(sample_data, f"SELECT sum(timespent_s) / 28800 FROM ({plain_sql('timespent_table')})")
     assert sum(row.days for row in themes) == pytest.approx(days)
     assert len({row.top_terms for row in themes if row.topic is not None}) == 10
+
+
+def spelt(number):
+    return "word" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def test_specialists_in_rare_tasks_are_told_apart(spark):
+    issues = [issue(0, labels=[f"Task:common{n}" for n in range(294)])]
+    issues += [issue(n + 1, labels=[f"Task:rare{n}"]) for n in range(6)]
+    notes = [note(n, 0, "2024-01-01", "added 1h of time spent", str(n)) for n in range(60)]
+    notes += [note(100 + n, 1 + n % 6, "2024-01-01", "added 1w of time spent", str(n)) for n in range(60)]
+    people = work_profiles(table(spark, "issues", issues), table(spark, "notes", notes)).people
+    groups = set(rows_of(people, "int(author) % 6", "cluster"))
+    assert len(groups) == len({cluster for _, cluster in groups}) == 6
+    alike = work_profiles(table(spark, "issues", issues), table(spark, "notes", notes[:60])).people
+    assert set(rows_of(alike, "cluster")) == {(0,)}
+
+
+def test_the_rarest_of_many_tasks_can_be_suggested(spark, monkeypatch):
+    issues = [issue(n, title=spelt(n % 1_200), labels=[f"Task:{n % 1_200}"]) for n in range(2_399)]
+    suggested = suggest_tasks(fit_tasks(table(spark, "issues", issues)), table(spark, "issues", issues[1_199:1_200]))
+    assert rows_of(suggested, "suggested_task") == [("1199",)]
+    monkeypatch.setattr(features, "MAX_MODEL_CELLS", 1_000_000)
+    with pytest.raises(ValueError, match="1,200 tasks"):
+        fit_tasks(table(spark, "issues", issues))
+
+
+def test_a_rare_label_moves_a_prediction_among_many_common_words(spark):
+    def finished(n, **fields):
+        return issue(n, state="closed", title=" ".join(spelt((n * 20 + k) % 700) for k in range(20)), **fields)
+
+    issues = [finished(n, spent=3600) for n in range(700)]
+    issues += [finished(700 + n, spent=360_000, labels=["Funding::Rare"]) for n in range(10)]
+    asked = table(spark, "issues", [issue(1), issue(2, labels=["Funding::Rare"])])
+    guesses = dict(rows_of(predict_seconds(fit_effort(table(spark, "issues", issues)), asked, "guess"), "iid", "guess"))
+    assert guesses[2] > 3 * guesses[1]
+
+
+def test_only_system_messages_and_command_lines_are_kept_from_the_topics(spark):
+    prose = ["Added GPU kernels", "Ported microscopy\n/timesaved 2w\npublications: 2", "Changed solver"]
+    messages = ["added 1d of time spent", "Closed", "assigned to @ann", "mentioned in issue #4", "/contacts x"]
+    notes = table(spark, "notes", [note(n, 1, "2024-01-01", body) for n, body in enumerate(prose + messages)])
+    terms = rows_of(project_terms(table(spark, "issues", [issue(1, title="")]), notes), "term")
+    assert {term for (term,) in terms} == {"added", "gpu", "kernels", "ported", "microscopy", "changed", "solver"}
