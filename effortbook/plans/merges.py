@@ -20,7 +20,7 @@ from effortbook.schemas import (
     TIME,
     record,
 )
-from effortbook.sources.batch_table import BatchTable
+from effortbook.sources.batch_table import BatchTable, around
 from effortbook.workspace import materialize
 
 _TRACKED = record(**dict.fromkeys(TRACKED, TEXT))
@@ -42,9 +42,10 @@ def merge_feed(store: BatchTable, events: DataFrame) -> DataFrame:
     """Merge one batch of events into a store, and return those that took effect.
 
     Events may come in any order and any number of times: only a newer version is written. Of the
-    stored rows only the keys and version numbers are read.
+    stored rows only the keys and version numbers are read, and only in the ranges that the events touch.
     """
-    return store.commit(newer_versions(store.read(), events, store.key).drop("replaced"), store.next_batch())
+    known = store.read(within=around(events, store.key))
+    return store.commit(newer_versions(known, events, store.key).drop("replaced"), store.next_batch())
 
 
 def living_rows(store: BatchTable) -> DataFrame:
@@ -70,13 +71,14 @@ def refresh_ledger(
     The feeds hold all events since `issues` and `notes` were taken. An event for a note also touches the
     issue under which the ledger has that note, in case the note has moved.
     """
-    stored = ledger.read()
-    moved_from = restrict(stored, key_set(note_updates, ["note_id"]))
+    moved_from = restrict(ledger.read(within=around(note_updates, ["note_id"])), key_set(note_updates, ["note_id"]))
     named = stack(*(rows.select(*ISSUE_KEY) for rows in (issue_updates, note_updates, moved_from)))
-    touched = key_set(materialize(named.distinct()), ISSUE_KEY)
+    named = materialize(named.distinct())
+    touched, near = key_set(named, ISSUE_KEY), around(named, ISSUE_KEY)
+    stored = ledger.read(within=near)
     rebuilt = build_ledger(
-        current_issues(restrict(issues, touched), issue_updates),
-        mine_once(current_notes(restrict(notes, touched), note_updates)),
+        current_issues(restrict(issues.where(near), touched), issue_updates),
+        mine_once(current_notes(restrict(notes.where(near), touched), note_updates)),
         zone,
     )
     changes = ledger.commit(differences(restrict(stored, touched), rebuilt, LEDGER_KEY), ledger.next_batch())
@@ -98,11 +100,14 @@ def history_store(spark: SparkSession, output: str) -> BatchTable:
 def extend_history(versions: DataFrame, output: str) -> DataFrame:
     """Take in more issue versions of any age, correct the periods of their issues, and return the history.
 
-    All versions are kept in a narrow log, because a late one can split a period anywhere.
+    Each version is kept once in a narrow log, because a late one can split a period anywhere.
     """
     spark = versions.sparkSession
-    log, periods = BatchTable(spark, f"{output}/issue_versions", _VERSIONS), history_store(spark, output)
-    touched = key_set(log.commit(tracked_versions(versions), log.next_batch()), ISSUE_KEY)
-    corrected = issue_history(restrict(log.read(), touched))
-    periods.commit(differences(restrict(periods.read(), touched), corrected, periods.key), periods.next_batch())
+    log = BatchTable(spark, f"{output}/issue_versions", _VERSIONS, sorted_by=ISSUE_KEY)
+    periods, arrived = history_store(spark, output), materialize(tracked_versions(versions))
+    touched, near = key_set(arrived, ISSUE_KEY), around(arrived, ISSUE_KEY)
+    log.commit(arrived.subtract(log.read(within=near)), log.next_batch())
+    corrected = issue_history(restrict(log.read(within=near), touched))
+    written = restrict(periods.read(within=near), touched)
+    periods.commit(differences(written, corrected, periods.key), periods.next_batch())
     return periods.read()

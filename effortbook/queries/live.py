@@ -2,7 +2,7 @@
 
 With an `output`, a job keeps its checkpoint and tables there. Every run then resumes after the last one
 and takes only the files that have been added to the input table since, which suits a scheduler. Without
-one, the whole table is replayed through a new job in several `batches`.
+one, the whole table is replayed through a new job. Either way, the table takes about so many `batches`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from effortbook.workspace import fresh_folder
 
 
 def _arriving(spark: SparkSession, source: str, table: str, output: str | None, batches: int) -> DataFrame:
-    return follow_table(spark, source, table) if output else replay_table(spark, source, table, batches)
+    return (follow_table if output else replay_table)(spark, source, table, batches)
 
 
 def stream_time_entries(

@@ -12,11 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Long-running jobs would otherwise leave their checkpoints behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember the id of every time entry, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh compiles more than the default hundred classes, and streams reuse theirs in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The jobs run unattended and open no web page.

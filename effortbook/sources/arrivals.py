@@ -1,12 +1,14 @@
 """Files that arrive over time, and stored tables replayed as such for a backfill."""
 
 import math
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from effortbook.schemas import INPUT_TABLES
 from effortbook.sources import files
+from effortbook.sources.releases import finished_folders
 from effortbook.sources.tables import read_table, table_path
 from effortbook.workspace import fresh_folder
 
@@ -19,13 +21,20 @@ def read_arrivals(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def follow_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The files of an input table, and those that are added to it later, as a stream.
+def follow_table(spark: SparkSession, source: str, name: str, batches: int = 1) -> DataFrame:
+    """The files of an input table as a stream. The present ones make about `batches` batches, and later ones follow.
 
-    A stream takes a folder or a pattern, so a table of a single file is named by a pattern.
+    A stream takes a folder or a pattern, so a table of a single file is named by a pattern. So is a table
+    that a load job publishes, of which every finished release arrives once.
     """
-    path, as_pattern = f"{source}/{name}.parquet", f"{source}/{name}[.]parquet"
-    return read_arrivals(spark, as_pattern if files.is_file(spark, path) else path, INPUT_TABLES[name])
+    path = table_path(spark, source, name)
+    if path != f"{source}/{name}.parquet":
+        releases = map(posixpath.basename, finished_folders(spark, f"{source}/{name}", "release").values())
+        path = f"{source}/{name}/{{{','.join(releases)}}}"
+    elif files.is_file(spark, path):
+        path = f"{source}/{name}[.]parquet"
+    present = len(spark.read.schema(INPUT_TABLES[name]).parquet(path).inputFiles())
+    return read_arrivals(spark, path, INPUT_TABLES[name], math.ceil(present / batches))
 
 
 def replay_table(spark: SparkSession, source: str, name: str, batches: int) -> DataFrame:

@@ -2,19 +2,25 @@
 
 Each batch is a folder with the rows that it changes, and counts once Spark has marked it as written.
 So a write costs as much as the change and not as the table, a stopped write is invisible, and a
-repeated batch number is skipped. Now and then the batches are folded into a new full copy. A table
-has one writer at a time.
+repeated batch number is skipped. A table has one writer at a time.
+
+Files are sorted, and full copies are partitioned by key range. A read that is given the rows of a batch
+asks the scan only for the ranges of their keys, so Parquet skips the other files, row groups and pages.
+
+Now and then the latest batches are folded into one folder. Only a table with a key is ever copied in
+full, once its changes amount to half of it, so the rewriting per changed row stays constant.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from effortbook.functions.sql import struct
-from effortbook.operators.joins import latest
+from effortbook.functions.sql import literal, struct
+from effortbook.operators.joins import MAX_BROADCAST_KEYS, latest
 from effortbook.schemas import BOOLEAN, LONG, REMOVED, record
 from effortbook.sources.releases import finished_folders, marking_writer, new_folder
 from effortbook.sources.tables import empty_table
@@ -22,16 +28,41 @@ from effortbook.sources.tables import empty_table
 # The number of the batch that holds what a table starts from.
 INITIAL_LOAD = 0
 
+_RANGES_PER_COLUMN = 32
+
+
+def _in_ranges(name: str, values: np.ndarray) -> str:
+    """Whether a column lies in any of a few ranges that cover the `values` and leave out the widest gaps."""
+    values = np.unique(values)
+    cuts = np.sort(np.argsort(np.diff(values.astype(float)))[1 - _RANGES_PER_COLUMN :]) + 1
+    ranges = [(run[0].item(), run[-1].item()) for run in np.split(values, cuts) if len(run)]
+    return " OR ".join(f"{name} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges) or "false"
+
+
+def around(rows: DataFrame, columns: Sequence[str]) -> str:
+    """A condition that a scan can apply, and that holds wherever the `columns` equal those of any of the `rows`.
+
+    The columns are whole numbers or dates. Too many rows to list touch a table all over anyway.
+    """
+    found = rows.select(*columns).dropna().limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(found) > MAX_BROADCAST_KEYS:
+        return "true"
+    return " AND ".join(f"({_in_ranges(name, found[name].to_numpy())})" for name in columns)
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """The table at `path`. A later row replaces one with the same `key`; without a key, rows add up."""
+    """The table at `path`. A later row replaces one with the same `key`; without a key, rows add up.
+
+    Rows are stored in the order of `sorted_by`, or else of the key.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
     compact_every: int = 30
+    sorted_by: Sequence[str] = ()
 
     def _batches(self) -> dict[int, str]:
         return finished_folders(self.spark, self.path, "batch")
@@ -40,35 +71,64 @@ class BatchTable:
         """The full copies, each under the number of the first batch that it lacks."""
         return finished_folders(self.spark, self.path, "full")
 
+    def _runs(self) -> dict[int, str]:
+        """The folded stretches of batches, likewise. The initial load is in none of them."""
+        return finished_folders(self.spark, self.path, "run")
+
     def _folders_before(self, batch: float) -> list[str]:
         copies = {number: folder for number, folder in self._copies().items() if number <= batch}
         start = max(copies, default=0)
-        return list(copies.values())[-1:] + [folder for n, folder in self._batches().items() if start <= n < batch]
+        runs = {number: folder for number, folder in self._runs().items() if start < number <= batch}
+        later = {number - 1: folder for number, folder in runs.items()}
+        for number, folder in self._batches().items():
+            folded = number > INITIAL_LOAD and number - number % self.compact_every + self.compact_every in runs
+            if start <= number < batch and not folded:
+                later[number] = folder
+        return list(copies.values())[-1:] + [later[number] for number in sorted(later)]
 
     def _load(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(record(self.schema, **{REMOVED: BOOLEAN}, _batch=LONG)).parquet(*folders)
 
     def _store(self, rows: DataFrame, kind: str, number: int) -> str:
-        folder = new_folder(self.path, kind, number)
-        marking_writer(rows.selectExpr("*", f"{number:d}L AS _batch")).parquet(folder)
+        folder, order = new_folder(self.path, kind, number), self.sorted_by or self.key
+        if order:
+            is_large = kind != "batch" or number == INITIAL_LOAD
+            rows = (rows.repartitionByRange(*order) if is_large else rows).sortWithinPartitions(*order)
+        last_batch = number if kind == "batch" else number - 1
+        marking_writer(rows.selectExpr("*", f"{last_batch:d}L AS _batch")).parquet(folder)
         return folder
 
+    def _compact(self, batch: int) -> None:
+        folders = self._folders_before(batch)
+        if len(folders) < 2 or batch in self._copies() or batch in self._runs():
+            return
+        first = max(batch - self.compact_every, INITIAL_LOAD + 1)
+        stretch = [folder for number, folder in self._batches().items() if first <= number < batch]
+        if self.key and 2 * self._load(*folders[1:]).count() >= self._load(folders[0]).count():
+            self._store(self.read(before=batch), "full", batch)
+        elif stretch:
+            rows = latest(self._load(*stretch), self.key, ["_batch"]) if self.key else self._load(*stretch)
+            self._store(rows.drop("_batch"), "run", batch)
+
     def next_batch(self) -> int:
         """The number after that of the last written batch."""
         return max(self._batches(), default=-1) + 1
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The table as it is now, or as it was before a batch. Only later batches are sorted out by key."""
+    def read(self, before: float = float("inf"), within: str = "true") -> DataFrame:
+        """The table as it is now, or as it was before a batch. Only later batches are sorted out by key.
+
+        `within` is a condition from `around`. In a table with a key, it may name only columns of the key.
+        """
         folders = self._folders_before(before)
         if not folders:
             return empty_table(self.spark, self.schema)
         if self.key and len(folders) > 1:
-            bulk, recent = self._load(folders[0]), self._load(*folders[1:])
+            bulk, recent = self._load(folders[0]).where(within), self._load(*folders[1:]).where(within)
             changed = recent.selectExpr(f"{struct(self.key)} AS changed_key")
             unchanged = bulk.join(changed, F.expr(f"{struct(self.key)} = changed_key"), "left_anti")
             rows = unchanged.unionByName(latest(recent, self.key, ["_batch"]) if len(folders) > 2 else recent)
         else:
-            rows = self._load(*folders)
+            rows = self._load(*folders).where(within)
         return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "_batch")
 
     def commit(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -79,8 +139,8 @@ class BatchTable:
         """
         folder = self._batches().get(batch)
         if folder is None:
-            if batch > INITIAL_LOAD and batch % self.compact_every == 0 and batch not in self._copies():
-                self._store(self.read(before=batch), "full", batch)
+            if batch > INITIAL_LOAD and batch % self.compact_every == 0:
+                self._compact(batch)
             folder = self._store(rows, "batch", batch)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
@@ -89,4 +149,4 @@ class BatchTable:
         batches = self._batches()
         last = max(batches, default=0)
         needed = {*self._folders_before(last), *self._folders_before(float("inf")), batches.get(last)}
-        return sorted({*self._copies().values(), *batches.values()} - needed)
+        return sorted({*self._copies().values(), *self._runs().values(), *batches.values()} - needed)

@@ -12,12 +12,14 @@ from effortbook.operators.notes import booking_notes, entry_notes, local_entry_m
 from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION
 from effortbook.operators.timesheets import BOOKING_DAY, net_per_day
 from effortbook.schemas import BOOLEAN, DATE, ISSUE_KEY, LONG, TEXT, TIME, record
-from effortbook.streaming.job import LiveJob, commit_stateful, first_arrivals
+from effortbook.sources.batch_table import around
+from effortbook.streaming.job import LiveJob, append_new_notes
 
 _ENTRY = record(
     note_id=LONG, project_id=LONG, iid=LONG, author=TEXT, created_at=TIME, seconds=LONG, spent_on=DATE, spent_at=TIME
 )
 _EVENT = record(_ENTRY, is_reset=BOOLEAN)
+_LAST_RESET = record(project_id=LONG, iid=LONG, last_reset=record(created_at=TIME, note_id=LONG))
 
 
 class TimeEntries(LiveJob):
@@ -26,18 +28,18 @@ class TimeEntries(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, zone: str = LOCAL_ZONE) -> None:
         super().__init__(spark, folder)
         self.zone = zone
-        self.entries = self.table("entries", _ENTRY)
-        self.quarantine = self.table("quarantine", record(_ENTRY, bad_text=TEXT))
+        self.entries = self.table("entries", _ENTRY, order=["note_id"])
+        self.quarantine = self.table("quarantine", record(_ENTRY, bad_text=TEXT), order=["note_id"])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         entries = with_effective_time(entry_notes(arriving), self.zone)
-        return first_arrivals(entries.selectExpr(*_ENTRY.names, "IF(seconds IS NULL, body, NULL) AS bad_text"))
+        return entries.selectExpr(*_ENTRY.names, "IF(seconds IS NULL, body, NULL) AS bad_text")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         rows.persist()
         try:
-            commit_stateful(self.entries, rows.where("seconds IS NOT NULL").drop("bad_text"), batch)
-            self.quarantine.commit(rows.where("seconds IS NULL"), batch)
+            append_new_notes(self.entries, rows.where("seconds IS NOT NULL").drop("bad_text"), batch)
+            append_new_notes(self.quarantine, rows.where("seconds IS NULL"), batch)
         finally:
             rows.unpersist()
 
@@ -51,27 +53,26 @@ class BookingJob(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, zone: str = LOCAL_ZONE) -> None:
         super().__init__(spark, folder)
         self.zone = zone
-        self.log = self.table("log", _EVENT)
+        self.log = self.table("log", _EVENT, order=[*ISSUE_KEY, "note_id"])
+        self.resets = self.table("resets", _LAST_RESET, ISSUE_KEY)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return first_arrivals(with_effective_time(booking_notes(arriving), self.zone).selectExpr(*_EVENT.names))
+        return with_effective_time(booking_notes(arriving), self.zone).selectExpr(*_EVENT.names)
 
-    def signed_entries(self, events: DataFrame, touched: DataFrame, batch: int) -> DataFrame:
+    def signed_entries(self, events: DataFrame, near: str, batch: int) -> DataFrame:
         """The entries that start to count with this batch (`sign` 1) and those that its resets void (-1).
 
-        Earlier entries are looked at only for the issues that the batch resets.
+        `near` covers the batch's issues. Earlier entries are read only for those that the batch resets.
         """
-        earlier = self.log.read(before=batch).selectExpr("*", "true AS is_earlier")
+        arrived = events.where("is_reset").selectExpr(*ISSUE_KEY, f"{NOTE_POSITION} AS last_reset")
         resets = (
-            stack(restrict(earlier, touched), events)
-            .where("is_reset")
+            stack(self.resets.read(batch, near).selectExpr("*", "last_reset AS reset_before"), arrived)
             .groupBy(*ISSUE_KEY)
-            .agg(
-                F.expr(f"max({NOTE_POSITION}) AS last_reset"),
-                F.expr(f"max({NOTE_POSITION}) FILTER (WHERE is_earlier) AS reset_before"),
-            )
+            .agg(*exprs("max(last_reset) AS last_reset", "max(reset_before) AS reset_before"))
         )
-        at_risk = restrict(earlier, key_set(events.where("is_reset"), ISSUE_KEY))
+        moved = self.resets.commit(resets.where("last_reset IS DISTINCT FROM reset_before"), batch)
+        earlier = self.log.read(batch, around(moved, ISSUE_KEY)).selectExpr("*", "true AS is_earlier")
+        at_risk = restrict(earlier, key_set(moved, ISSUE_KEY))
         counted_before = f"is_earlier AND (reset_before IS NULL OR {NOTE_POSITION} > reset_before)"
         return (
             lookup(stack(at_risk, events).where("NOT is_reset"), resets, ISSUE_KEY, "left")
@@ -89,11 +90,11 @@ class IssueTimeTotals(BookingJob):
         self.totals = self.table("totals", schema, ISSUE_KEY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = commit_stateful(self.log, rows, batch)
-        touched = key_set(events, ISSUE_KEY)
-        signed = self.signed_entries(events, touched, batch)
+        events = append_new_notes(self.log, rows, batch)
+        touched, near = key_set(events, ISSUE_KEY), around(events, ISSUE_KEY)
+        signed = self.signed_entries(events, near, batch)
         parts = stack(
-            restrict(self.totals.read(before=batch), touched),
+            restrict(self.totals.read(batch, near), touched),
             signed.selectExpr(*ISSUE_KEY, "sign AS entries", "sign * seconds AS spent_s"),
             events.where("is_reset").selectExpr(*ISSUE_KEY, "created_at AS last_reset_at"),
         )
@@ -115,14 +116,14 @@ class UnitMonthEffort(BookingJob):
         self.totals = self.table("totals", record(unit=TEXT, month=DATE, entries=LONG, seconds=LONG), ["unit", "month"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = commit_stateful(self.log, rows, batch)
-        touched = key_set(events, ISSUE_KEY)
-        signed = self.signed_entries(events, touched, batch).where("seconds IS NOT NULL")
+        events = append_new_notes(self.log, rows, batch)
+        touched, near = key_set(events, ISSUE_KEY), around(events, ISSUE_KEY)
+        signed = self.signed_entries(events, near, batch).where("seconds IS NOT NULL")
         amounts = signed.selectExpr(
             *ISSUE_KEY, f"{local_entry_month(self.zone)} AS month", "sign AS entries", "sign * seconds AS seconds"
         )
         per_month = sum_by_key(amounts, [*ISSUE_KEY, "month"])
-        adjustments = per_month.join(restrict(self.units, touched), ISSUE_KEY).drop(*ISSUE_KEY)
+        adjustments = per_month.join(restrict(self.units.where(near), touched), ISSUE_KEY).drop(*ISSUE_KEY)
         stored = self.totals.read(before=batch)
         self.totals.commit(adjusted_totals(stored, adjustments, self.totals.key, empty="entries = 0"), batch)
 
@@ -137,13 +138,14 @@ class DailyFundingHours(BookingJob):
         super().__init__(spark, folder)
         self.sources = timesheet_funding(issues)
         schema = record(author=TEXT, day=DATE, funding=TEXT, entries=LONG, seconds=LONG)
-        self.totals = self.table("totals", schema, ["author", "day", "funding"])
+        self.totals = self.table("totals", schema, ["author", "day", "funding"], order=["day", "author"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = commit_stateful(self.log, rows, batch)
-        booked = net_per_day(lookup(events, restrict(self.sources, key_set(events, ISSUE_KEY)), ISSUE_KEY))
-        days = key_set(events.selectExpr("author", f"{BOOKING_DAY} AS day"), ["author", "day"])
-        stored = restrict(self.totals.read(before=batch), days)
+        events = append_new_notes(self.log, rows, batch)
+        sources = restrict(self.sources.where(around(events, ISSUE_KEY)), key_set(events, ISSUE_KEY))
+        booked = net_per_day(lookup(events, sources, ISSUE_KEY))
+        days = events.selectExpr("author", f"{BOOKING_DAY} AS day")
+        stored = restrict(self.totals.read(batch, around(days, ["day"])), key_set(days, days.columns))
         self.totals.commit(adjusted_totals(stored, booked, self.totals.key), batch)
 
     def result(self) -> DataFrame:

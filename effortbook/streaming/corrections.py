@@ -13,7 +13,7 @@ from effortbook.operators.labels import LEDGER_STATUS, LEDGER_UNIT
 from effortbook.operators.notes import once_each
 from effortbook.operators.versions import VERSION_ORDER, as_versions
 from effortbook.schemas import BOOLEAN, ISSUE_KEY, LONG, TEXT, TIME, record
-from effortbook.sources.batch_table import INITIAL_LOAD, BatchTable
+from effortbook.sources.batch_table import INITIAL_LOAD, BatchTable, around
 from effortbook.streaming.job import LiveJob
 
 _VERSION = record(project_id=LONG, iid=LONG, updated_at=TIME, event_id=LONG, is_deleted=BOOLEAN)
@@ -37,11 +37,13 @@ class CorrectedTotals(LiveJob):
         self.totals.commit(sum_by_key(starting, self.totals.key), INITIAL_LOAD)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        newer = self.versions.commit(newer_versions(self.versions.read(before=batch), rows, self.versions.key), batch)
+        known = self.versions.read(batch, around(rows, self.versions.key))
+        newer = self.versions.commit(newer_versions(known, rows, self.versions.key), batch)
         both_sides = f"stack(2, {struct(self.versions.schema.names)}, 1L, replaced, -1L) AS (version, sign)"
         signed = newer.selectExpr(both_sides).selectExpr("version.*", "sign").where("NOT is_deleted")
         adjustments = self.contributions(signed)
-        stored = restrict(self.totals.read(before=batch), key_set(adjustments, self.totals.key))
+        near = around(adjustments, ISSUE_KEY) if set(ISSUE_KEY) <= set(self.totals.key) else "true"
+        stored = restrict(self.totals.read(batch, near), key_set(adjustments, self.totals.key))
         self.totals.commit(adjusted_totals(stored, adjustments, self.totals.key, self.empty_total), batch)
 
     def result(self) -> DataFrame:

@@ -1,39 +1,25 @@
 """What all streaming jobs share: a checkpoint, numbered batches and tables that take each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from effortbook.sources.batch_table import INITIAL_LOAD, BatchTable
+from effortbook.operators.joins import exclude
+from effortbook.sources.batch_table import INITIAL_LOAD, BatchTable, around
+from effortbook.workspace import materialize
 
 
-def first_arrivals(notes: DataFrame) -> DataFrame:
-    """Each note of a stream when it first arrives. Its id is remembered for good, as a copy may come any time.
+def append_new_notes(table: BatchTable, notes: DataFrame, batch: int) -> DataFrame:
+    """Append the `notes` that the table lacks, once each, and return them.
 
-    Unlike a batch job, a stream shuffles all rows before it drops copies, which would send a flood of one
-    note to a single task. So every task first thins out its own rows.
+    A copy may come at any time, so the table itself is the memory, and only the parts near these notes are read.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["note_id"].unique(), batch["note_id"]))
-
-    return notes.mapInArrow(thin_out, notes.schema).dropDuplicates(["note_id"])
-
-
-def commit_stateful(table: BatchTable, rows: DataFrame, batch: int) -> DataFrame:
-    """`BatchTable.commit` for the output of a stateful stream.
-
-    Spark saves the state of a batch only as its rows are read, so they are read even if the table has them.
-    """
-    if batch < table.next_batch():
-        rows.write.format("noop").mode("append").save()
-    return table.commit(rows, batch)
+    distinct = materialize(notes.distinct())
+    known = table.read(batch, around(distinct, list(dict.fromkeys([*table.sorted_by, "note_id"]))))
+    return table.commit(exclude(distinct, known.select("note_id")), batch)
 
 
 class LiveJob(ABC):
@@ -47,9 +33,9 @@ class LiveJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> BatchTable:
-        """One of the job's tables."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def table(self, name: str, schema: StructType, key: Sequence[str] = (), order: Sequence[str] = ()) -> BatchTable:
+        """One of the job's tables, stored in `order` or else by its key."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key, sorted_by=order)
 
     @abstractmethod
     def prepare(self, arriving: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from effortbook.functions.sql import exprs
 from effortbook.operators.joins import key_set, lookup, restrict, stack
 from effortbook.operators.notes import parse_notes
 from effortbook.schemas import ISSUE_KEY, LONG, REMOVED, TEXT, TIME, record
+from effortbook.sources.batch_table import around
 from effortbook.streaming.job import LiveJob
 from effortbook.workspace import materialize
 
@@ -15,8 +16,8 @@ _FACT = record(kind=TEXT, project_id=LONG, iid=LONG, note_id=LONG, closed_by=TEX
 _REMINDER = record(note_id=LONG, project_id=LONG, iid=LONG, closed_at=TIME, deadline=TIME, closed_by=TEXT)
 
 
-def _clock(facts: DataFrame) -> Column:
-    return facts.where("kind = 'clock'").selectExpr("max(time)").scalar()
+def _clock(facts: DataFrame, days_back: int = 0) -> Column:
+    return facts.where("kind = 'clock'").selectExpr(f"max(time) - INTERVAL {days_back:d} DAYS").scalar()
 
 
 class MissingWrapups(LiveJob):
@@ -29,8 +30,8 @@ class MissingWrapups(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 30) -> None:
         super().__init__(spark, folder)
         self.grace_days = grace_days
-        self.facts = self.table("facts", _FACT)
-        self.reminders = self.table("reminders", _REMINDER, ["note_id"])
+        self.facts = self.table("facts", _FACT, order=["kind", *ISSUE_KEY])
+        self.reminders = self.table("reminders", _REMINDER, [*ISSUE_KEY, "note_id"])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         has_line = has_command("body", commands_named("timesaved"))
@@ -59,19 +60,20 @@ class MissingWrapups(LiveJob):
         arrived = self.facts.commit(rows.groupBy("kind", *ISSUE_KEY, "note_id", "closed_by").agg(F.expr(time)), batch)
         earlier = self.facts.read(before=batch)
         known = stack(earlier, arrived)
-        not_due_before = self._closings(earlier).where(F.expr("deadline") >= _clock(earlier))
+        not_due_before = self._closings(earlier.where(F.col("time") >= _clock(earlier, self.grace_days)))
         newly_due = stack(self._closings(arrived), not_due_before).where(F.expr("deadline") < _clock(known))
         newly_reported = arrived.where("kind = 'report'").select(*ISSUE_KEY)
+        raised = self.reminders.read(batch, around(newly_reported, ISSUE_KEY))
         to_judge = materialize(
             stack(
                 newly_due.selectExpr("*", "false AS is_raised"),
-                restrict(self.reminders.read(before=batch), newly_reported).selectExpr("*", "true AS is_raised"),
+                restrict(raised, newly_reported).selectExpr("*", "true AS is_raised"),
             )
             .groupBy(*exprs(*_REMINDER.names))
             .agg(F.expr("bool_or(is_raised) AS is_raised"))
         )
         first_reports = (
-            restrict(known.where("kind = 'report'"), key_set(to_judge, ISSUE_KEY))
+            restrict(known.where(f"kind = 'report' AND {around(to_judge, ISSUE_KEY)}"), key_set(to_judge, ISSUE_KEY))
             .groupBy(*ISSUE_KEY)
             .agg(F.expr("min(time) AS first_report"))
         )

@@ -2,18 +2,19 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from effortbook.operators.ledger import build_ledger
 from effortbook.operators.versions import as_versions
 from effortbook.plans import merges
-from effortbook.queries.loading import ledger_incremental_refresh
+from effortbook.queries.loading import issue_history, ledger_incremental_refresh
 from effortbook.queries.plain_sql import plain_sql
 from effortbook.schemas import LONG, REMOVED, record
 from effortbook.sources.arrivals import split_feed
-from effortbook.sources.batch_table import INITIAL_LOAD, BatchTable
+from effortbook.sources.batch_table import INITIAL_LOAD, BatchTable, around
 from effortbook.sources.tables import read_table
-from tests.support import assert_same_rows, at, event, issue, note, rows_of, run_sql, table
+from tests.support import assert_same_rows, at, event, issue, note, rows_of, run_sql, table, write_tables
 
 
 def test_a_table_follows_its_batches_through_compaction(spark, tmp_path):
@@ -31,6 +32,45 @@ def test_a_table_follows_its_batches_through_compaction(spark, tmp_path):
     assert superseded == [*(f"batch-{n:09d}" for n in range(6)), "full-000000003"]
 
 
+@pytest.mark.parametrize("key", [["id"], []])
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, key):
+    stored = BatchTable(spark, str(tmp_path), record(id=LONG, value=LONG), key, compact_every=3)
+    stored.commit(spark.range(100).selectExpr("id", "0L AS value"), INITIAL_LOAD)
+    for batch in range(1, 8):
+        stored.commit(spark.sql(f"SELECT {batch % 4}L AS id, {batch}L AS value, {batch == 4} AS {REMOVED}"), batch)
+    assert sorted(path.name[:3] for path in tmp_path.iterdir()) == ["bat"] * 8 + ["run"] * 2
+    changed = [(1, 5), (2, 6), (3, 7)] + ([] if key else [(1, 1), (2, 2), (3, 3), *((n, 0) for n in range(4))])
+    assert_same_rows(rows_of(stored.read()), changed + [(n, 0) for n in range(4, 100)])
+    assert [int(folder.split("-")[-2]) for folder in stored.superseded()] == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_small_batch_reads_only_the_files_that_hold_its_keys(spark, tmp_path):
+    store = merges.note_store(spark, str(tmp_path))
+    notes = table(spark, "notes", [note(n * 7919 % 20_000, 1, "2024-01-01", "old") for n in range(20_000)])
+    store.commit(as_versions(notes), INITIAL_LOAD)
+
+    # All files but that of note 5 are damaged on purpose, so that only their footers can be read.
+    others = [path for path in tmp_path.rglob("*.parquet") if 5 not in pq.read_table(path)["note_id"].to_pylist()]
+    assert len(others) >= 4
+    for path in others:
+        content = path.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        path.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    events = table(spark, "note_updates", [event(1, note(5, 1, "2024-01-01", "new"), "2025-01-01")])
+    assert merges.merge_feed(store, events).count() == 1
+    assert rows_of(store.read(within=around(events, store.key)), "note_id", "body") == [(5, "new")]
+
+
+def test_a_rerun_adds_nothing_to_the_log_of_versions(spark, tmp_path):
+    changes = [event(1, issue(1, state="closed"), "2025-01-01")] * 2
+    source = write_tables(tmp_path / "in", issues=[issue(1)], issue_updates=changes)
+    for _ in range(2):
+        assert issue_history(spark, source, str(tmp_path)).count() == 2
+        assert spark.read.parquet(f"{tmp_path}/issue_versions/*").count() == 2
+
+
 def test_a_batch_is_written_once_and_only_counts_when_whole(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path), record(id=LONG))
     stored.commit(spark.range(1), 0)

@@ -1,11 +1,13 @@
 """The streaming jobs on files as they land: stops, restarts and late arrivals."""
 
+import json
 import uuid
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from effortbook.plans.ingest import ingest_notes
 from effortbook.queries.live import stream_issue_time_totals, stream_time_entries
 from effortbook.queries.plain_sql import plain_sql
 from effortbook.schemas import INPUT_TABLES
@@ -88,14 +90,14 @@ def test_a_replay_takes_several_batches_and_quarantines_a_bad_duration_once(spar
     assert job.entries.next_batch() == 4
 
 
-def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+def test_a_flood_of_copies_is_stored_once_and_needs_no_state(spark, tmp_path):
     entries = [note(n, 1, "2024-01-01", "added 1h of time spent") for n in range(10)]
     write_rows(tmp_path / "landing" / "page.parquet", "notes", entries + entries[:1] * 30_000)
     job = TimeEntries(spark, str(tmp_path))
     query = job.start(read_arrivals(spark, f"{tmp_path}/landing", INPUT_TABLES["notes"]), availableNow=True)
     query.awaitTermination()
     assert job.result().count() == 10
-    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert not query.recentProgress[0].stateOperators
 
 
 def test_a_query_with_an_output_takes_only_the_files_that_are_new(spark, tmp_path):
@@ -109,6 +111,21 @@ def test_a_query_with_an_output_takes_only_the_files_that_are_new(spark, tmp_pat
     assert run_after("second", [note(1, 1, "2024-01-01", one_hour), note(2, 1, "2024-01-02", one_hour)]) == [(2, 7200)]
 
 
+def test_a_query_with_an_output_takes_several_batches(spark, tmp_path):
+    for n in range(6):
+        write_rows(f"{tmp_path}/notes.parquet/{n}", "notes", [note(n, 1, "2024-01-01", "added 1h of time spent")])
+    assert stream_time_entries(spark, str(tmp_path), f"{tmp_path}/out", batches=3).count() == 6
+    assert TimeEntries(spark, f"{tmp_path}/out").entries.next_batch() == 4
+
+
+def test_a_table_that_a_load_job_publishes_can_be_followed(spark, tmp_path):
+    entry = {"project_id": 1, "iid": 1, "created_at": "2024-01-01T00:00:00Z", "body": "added 1h of time spent"}
+    lines = [{"line_id": n, "file_name": "page", "payload": json.dumps(entry | {"note_id": n})} for n in range(3)]
+    for loaded in (1, 3):
+        ingest_notes(table(spark, "note_export", lines[:loaded]), str(tmp_path))
+        assert stream_time_entries(spark, str(tmp_path), f"{tmp_path}/out").count() == loaded
+
+
 def test_a_table_of_a_single_file_can_be_followed(spark, hostile_data, tmp_path):
     followed = stream_time_entries(spark, hostile_data, str(tmp_path))
     assert_same_rows(rows_of(followed), run_sql(hostile_data, plain_sql("stream_time_entries"))[1])
