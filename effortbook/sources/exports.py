@@ -50,16 +50,36 @@ def _typed(value: str, declared: DataType) -> str:
     return f"IF(schema_of_variant({value}) = '{name}', CAST({value} AS {name}), NULL)"
 
 
+def _reread(text: str, declared: DataType) -> str:
+    """The JSON `text` of an object or of a list of objects as the declared type, with variants only at the leaves."""
+    if isinstance(declared, ArrayType):
+        return f"transform(from_json({text}, 'ARRAY<STRING>'), member -> {_reread('member', declared.elementType)})"
+    leaves = f"from_json({text}, '{', '.join(f'{name} VARIANT' for name in declared.names)}')"
+    fields = (f"{_typed(f'{leaves}.{field.name}', field.dataType)} AS {field.name}" for field in declared)
+    return f"struct({', '.join(fields)})"
+
+
+def _field(name: str, declared: DataType) -> str:
+    """A field of the `line`. A variant cannot hold an object that repeats a key, so such a field is read again."""
+    typed = _typed(f"line.{name}", declared)
+    if isinstance(declared.elementType if isinstance(declared, ArrayType) else declared, StructType):
+        text = f"get_json_object(payload, '$.{name}')"
+        typed = f"IF(line.{name} IS NULL, {_reread(text, declared)}, {typed})"
+    return f"{typed} AS {name}"
+
+
 def parse_export(lines: DataFrame, export: Export) -> DataFrame:
     """Every line with its typed fields, and a `reason` if it is invalid.
 
-    The JSON parser stops after the first value, so the line is read as part of a larger object: its
-    last member is reached only if the line is one complete value with nothing behind it.
+    The JSON parser stops after the first value, so the line is read as part of a larger object, whose last
+    member shows that the line is well formed. The line could still add members to that object or close it.
+    So it must also be the only element before its own digest in a list, which it cannot forge.
     """
+    alone = """get_json_object(concat('[', payload, ',"', md5(payload), '"]'), '$[1]') <=> md5(payload)"""
     fields = ", ".join(f"{name}: VARIANT" for name in export.schema.names)
     wrapped = """concat('{"line":', payload, ',"complete":true}')"""
     parsed = f"from_json({wrapped}, 'line STRUCT<{fields}>, complete BOOLEAN', {_STRICT_JSON})"
-    typed = (f"{_typed(f'line.{field.name}', field.dataType)} AS {field.name}" for field in export.schema)
+    typed = (_field(field.name, field.dataType) for field in export.schema)
     checks = " ".join(f"WHEN {name} IS NULL THEN 'missing or bad {name}'" for name in export.required)
     return (
         lines.selectExpr("*", f"inline(array({parsed}))")
@@ -67,7 +87,7 @@ def parse_export(lines: DataFrame, export: Export) -> DataFrame:
         .selectExpr(
             "* EXCEPT (line, complete)",
             f"""CASE WHEN payload IS NULL OR trim(payload) = '' THEN 'empty line'
-                WHEN complete IS NULL THEN 'not complete JSON'
+                WHEN complete IS NULL OR NOT ({alone}) THEN 'not complete JSON'
                 WHEN line IS NULL THEN 'not a JSON object' {checks} END AS reason""",
         )
     )
