@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from effortbook.functions.labels import FREE_LABEL, is_malformed, label_kind, label_value, label_values
 from effortbook.functions.sql import identifier, literal
@@ -107,9 +106,8 @@ def flag_names(values: Iterable[str], prefix: str, taken: Iterable[str]) -> dict
     return names
 
 
-def _commonest(projects: DataFrame, values: str, limit: int) -> list[str]:
-    counted = projects.selectExpr(f"explode(array_distinct({values})) AS value").groupBy("value").count()
-    return [row.value for row in counted.orderBy(F.desc("count"), "value").limit(limit).collect()]
+class TooManyFlagsError(ValueError):
+    """There are more free labels or tasks than a table can have columns."""
 
 
 def with_all_flags(
@@ -117,16 +115,12 @@ def with_all_flags(
 ) -> DataFrame:
     """Add a flag for every free label and every task that occurs in the label lists of `headers`.
 
-    A table can be only so wide. If a kind has more than `max_columns` values, the commonest get
-    columns and each project's other values are listed in `more_labels` or `more_tasks`.
+    A table can be only so wide. Raises `TooManyFlagsError` if a kind has more than `max_columns` values.
     """
     for kind in kinds:
-        values = f"{kind}_list"
-        found = _commonest(headers, values, max_columns + 1)
-        flagged = sorted(found[:max_columns])
-        names = flag_names(flagged, kind, [*projects.columns, "more_labels", "more_tasks"])
-        projects = _with_flags(projects, values, names)
+        found = headers.selectExpr(f"explode({kind}_list) AS value").distinct().take(max_columns + 1)
         if len(found) > max_columns:
-            listed = ", ".join(map(literal, flagged))
-            projects = projects.selectExpr("*", f"array_except({values}, array({listed})) AS more_{kind}s")
+            raise TooManyFlagsError(f"Over {max_columns:,} {kind}s cannot each have a column. Use {kind}s_table.")
+        names = flag_names(sorted(row.value for row in found), kind, projects.columns)
+        projects = _with_flags(projects, f"{kind}_list", names)
     return projects

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from effortbook.operators.labels import with_all_flags
+from effortbook.operators.labels import TooManyFlagsError, with_all_flags
 from effortbook.operators.ledger import build_ledger
 from effortbook.operators.notes import compact_notes
 from effortbook.operators.projects import project_headers, project_table, without_label_lists
@@ -187,7 +187,9 @@ def test_every_free_label_and_task_gets_a_flag(spark, hostile_data):
     assert_same_rows([row[: len(PROJECTS)] for row in rows], run_sql(hostile_data, plain_sql("project_model"))[1])
 
 
-def test_labels_beyond_the_width_of_the_table_are_listed(spark):
+def test_labels_beyond_the_width_of_the_table_are_refused(spark):
     issues = table(spark, "issues", [issue(1, labels=["a", "b", "c"]), issue(2, labels=["c", "b"])])
-    flagged = with_all_flags(project_headers(issues), project_headers(issues), max_columns=2)
-    assert_same_rows(rows_of(flagged, "iid", "b", "c", "more_labels"), [(1, True, True, ["a"]), (2, True, True, [])])
+    headers = project_headers(issues)
+    assert with_all_flags(headers, headers, max_columns=3).columns == [*headers.columns, "a", "b", "c"]
+    with pytest.raises(TooManyFlagsError, match="labels_table"):
+        with_all_flags(headers, headers, max_columns=2)
