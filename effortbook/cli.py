@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 
 from effortbook.functions.commands import Command
+from effortbook.operators.labels import TooManyFlagsError
 from effortbook.operators.rejects import BadValuesError
 from effortbook.operators.trackers import TrackerLookupError
 from effortbook.queries.catalogue import QUERIES
@@ -66,6 +67,7 @@ _OPTION_HELP = {
     "must_match": "fail unless exactly one tracker matches",
     "name": "the person's display name, exactly as in the tracker",
     "output": "the folder to write to, instead of a new one under spark.checkpoint.dir",
+    "own_kpis": "further KPIs of type time or int, each of which gets a column",
     "places": "how many projects to list per unit and year",
     "products": "the products to write",
     "refit": "fit and save a new model instead of using the saved one",
@@ -121,7 +123,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("effortbook").setLevel(logging.INFO)
     try:
         result = QUERIES[name](start_session(f"effortbook {name}", dict(settings)), **options)
-    except (BadValuesError, FileNotFoundError, SchemaError, TrackerLookupError) as refusal:
+    except (BadValuesError, FileNotFoundError, SchemaError, TooManyFlagsError, TrackerLookupError) as refusal:
         raise SystemExit(str(refusal)) from refusal
     if save:
         result.write.save(save, file_format, **(CSV_DIALECT if file_format == "csv" else {}))

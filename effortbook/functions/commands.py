@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from effortbook.functions.durations import typed_seconds
 from effortbook.functions.sql import literal
-from effortbook.functions.text import parse_integer, strip
+from effortbook.functions.text import ascii_lower, parse_integer, strip
+from effortbook.schemas import KPIS, LEDGER, PROJECTS, SNAPSHOT
 
 NUMBER_PARSERS = {"time": typed_seconds, "int": parse_integer}
 TEXT_TYPES = ("str", "list")
@@ -64,6 +65,41 @@ BUILT_IN_COMMANDS = KPI_COMMANDS + METADATA_COMMANDS
 KPI_NAMES = list(dict.fromkeys(command.name for command in KPI_COMMANDS))
 METADATA_NAMES = [command.name for command in METADATA_COMMANDS]
 
+# The columns of the products, and of the notes on their way there.
+_TAKEN_NAMES = {*LEDGER.names, *PROJECTS.names, *SNAPSHOT.names, "created_at", "spent_on", "spent_at", "last_reset"}
+
+
+@dataclass(frozen=True)
+class Kpis:
+    """The KPIs that the products carry, each name as a column, and whether tags and units match in any case."""
+
+    commands: Sequence[Command] = KPI_COMMANDS
+    ignore_case: bool = False
+
+    def __post_init__(self) -> None:
+        for command in self.commands:
+            if command.type not in NUMBER_PARSERS or command.type != self.named(command.name)[0].type:
+                raise TypeError(f"The KPI {command.name!r} must have one type, time or int.")
+            if not re.fullmatch("[a-z][a-z0-9_]*", command.name) or command.name in _TAKEN_NAMES - set(KPIS.names):
+                raise ValueError(f"{command.name!r} cannot name a KPI: use a lower-case word that is no other column.")
+
+    @classmethod
+    def with_own(cls, commands: Sequence[Command], ignore_case: bool = False) -> "Kpis":
+        """The built-in KPIs followed by a team's own."""
+        return cls((*KPI_COMMANDS, *commands), ignore_case)
+
+    @property
+    def names(self) -> list[str]:
+        """The names, each once."""
+        return list(dict.fromkeys(command.name for command in self.commands))
+
+    def named(self, name: str) -> list[Command]:
+        """The commands that report one KPI."""
+        return [command for command in self.commands if command.name == name]
+
+
+STANDARD_KPIS = Kpis()
+
 
 def commands_named(*names: str) -> list[Command]:
     """The built-in commands that give any of `names`."""
@@ -92,9 +128,11 @@ def has_command(text: str, commands: Sequence[Command], ignore_case: bool = Fals
     return f"({text} RLIKE {literal('(?dm)^' + _any_tag(commands, ignore_case))})"
 
 
-def kpi_values(text: str, name: str) -> str:
+def kpi_values(text: str, name: str, kpis: Kpis = STANDARD_KPIS) -> str:
     """One value for each line of `text` that reports the KPI `name`, in order; null where invalid."""
-    commands = commands_named(name)
-    arguments = f"regexp_extract_all({text}, {literal('(?dm)^' + _any_tag(commands) + ':?(.*)')}, 1)"
-    stripped = f"transform({arguments}, written -> {strip('written')})"
+    commands = kpis.named(name)
+    line = literal("(?dm)^" + _any_tag(commands, kpis.ignore_case) + ":?(.*)")
+    group = 1 + sum(command.tag.groups for command in commands if isinstance(command.tag, re.Pattern))
+    value = strip(ascii_lower("written") if kpis.ignore_case else "written")
+    stripped = f"transform(regexp_extract_all({text}, {line}, {group}), written -> {value})"
     return f"transform({stripped}, written -> {NUMBER_PARSERS[commands[0].type]('written')})"

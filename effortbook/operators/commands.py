@@ -11,14 +11,16 @@ from effortbook.functions.commands import (
     METADATA_COMMANDS,
     METADATA_NAMES,
     NUMBER_PARSERS,
+    STANDARD_KPIS,
     TEXT_TYPES,
     Command,
+    Kpis,
     argument,
     has_command,
     kpi_values,
     starts_with_tag,
 )
-from effortbook.functions.sql import exprs, is_one_of, literal
+from effortbook.functions.sql import exact_sum, exprs, is_one_of, literal
 from effortbook.functions.text import ascii_lower, strip
 from effortbook.functions.times import to_local
 from effortbook.operators.joins import restrict
@@ -28,11 +30,11 @@ from effortbook.schemas import ISSUE_KEY
 # The order in which an issue's items were written. A description has no note and so comes first.
 ITEM_ORDER = [*NOTE_ORDER, "line_no", "item_no"]
 
-# One column per KPI with the value of the last line in `body` that reports it.
-NOTE_KPI_COLUMNS = [
-    f"IF({has_command('body', KPI_COMMANDS)}, try_element_at({kpi_values('body', name)}, -1), NULL) AS {name}"
-    for name in KPI_NAMES
-]
+
+def note_kpi_column(name: str, kpis: Kpis = STANDARD_KPIS) -> str:
+    """A KPI's column, with the value of the last line in `body` that reports it."""
+    reports = has_command("body", kpis.commands, kpis.ignore_case)
+    return f"IF({reports}, try_element_at({kpi_values('body', name, kpis)}, -1), NULL) AS {name}"
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -121,24 +123,32 @@ def extract_metadata(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE
     return extract_commands(issues, notes, METADATA_COMMANDS).selectExpr(*ISSUE_KEY, *metadata_columns(zone))
 
 
-def pivot_kpis(kpis: DataFrame, name: str = "name", value: str = "number_value") -> DataFrame:
+def pivot_kpis(
+    kpis: DataFrame, name: str = "name", value: str = "number_value", names: Sequence[str] = tuple(KPI_NAMES)
+) -> DataFrame:
     """Per issue, one column for each KPI with the sum of its valid values; null if there is none.
 
     Like an oversized value, a sum beyond 64 bits is null, so that one absurd report stops nobody's table.
     """
-    sums = (f"try_sum({value}) FILTER (WHERE {name} = '{kpi}') AS {kpi}" for kpi in KPI_NAMES)
+    sums = (exact_sum(f"IF({name} = '{kpi}', {value}, NULL)") + f" AS {kpi}" for kpi in names)
     return kpis.groupBy(*ISSUE_KEY).agg(*exprs(*sums))
 
 
-def pivot_metadata(
-    metadata: DataFrame, name: str = "name", value: str = "text_value", order: Sequence[str] = tuple(ITEM_ORDER)
-) -> DataFrame:
-    """Per issue, one column for each kind of metadata with its values joined by commas in `order`."""
-    joined = (
-        f"listagg({value}, ',') WITHIN GROUP (ORDER BY {', '.join(order)}) FILTER (WHERE {name} = '{kind}') AS {kind}"
-        for kind in METADATA_NAMES
-    )
-    return metadata.groupBy(*ISSUE_KEY).agg(*exprs(*joined))
+def join_metadata_pages(pages: DataFrame, order: str) -> DataFrame:
+    """Per issue, the texts that its `pages` have for each kind of metadata, joined by commas in `order`."""
+    joined = (f"listagg({kind}, ',') WITHIN GROUP (ORDER BY {order}) AS {kind}" for kind in METADATA_NAMES)
+    return pages.groupBy(*ISSUE_KEY).agg(*exprs(*joined))
+
+
+def pivot_metadata(metadata: DataFrame) -> DataFrame:
+    """Per issue, one column for each kind of metadata with its values joined by commas in the order written.
+
+    The values of each day are sorted and joined first, so that no task sorts all those of a busy issue.
+    """
+    in_order = f"listagg(text_value, ',') WITHIN GROUP (ORDER BY {', '.join(ITEM_ORDER)})"
+    joined = (f"{in_order} FILTER (WHERE name = '{kind}') AS {kind}" for kind in METADATA_NAMES)
+    days = metadata.groupBy(*exprs(*ISSUE_KEY, "CAST(created_at AS DATE) AS day")).agg(*exprs(*joined))
+    return join_metadata_pages(days, "day")
 
 
 def issue_kpis(issues: DataFrame, notes: DataFrame) -> DataFrame:
@@ -153,5 +163,6 @@ def issue_metadata(issues: DataFrame, notes: DataFrame) -> DataFrame:
 
 def note_kpis(issues: DataFrame, notes: DataFrame) -> DataFrame:
     """Each reporting note of an existing issue with a column per KPI; the last line of a name wins."""
-    reports = once_each(notes.where(has_command("body", KPI_COMMANDS)), "note_id", *ISSUE_KEY, *NOTE_KPI_COLUMNS)
+    reporting = notes.where(has_command("body", KPI_COMMANDS))
+    reports = once_each(reporting, "note_id", *ISSUE_KEY, *map(note_kpi_column, KPI_NAMES))
     return restrict(reports, issues.select(*ISSUE_KEY)).selectExpr(*reports.columns)

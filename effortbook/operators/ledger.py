@@ -1,19 +1,34 @@
 """The ledger: one flat row per issue and per note, with the issue's dimensions repeated on each."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE
-from effortbook.operators.commands import NOTE_KPI_COLUMNS
-from effortbook.operators.joins import attach_issue, stack
+from effortbook.functions.commands import STANDARD_KPIS, Kpis
+from effortbook.functions.sql import exprs, wide
+from effortbook.functions.times import local_month
+from effortbook.operators.commands import note_kpi_column
+from effortbook.operators.joins import attach_issue, lookup, stack
 from effortbook.operators.labels import LEDGER_FUNDING, LEDGER_STATUS, LEDGER_UNIT
-from effortbook.operators.notes import once_each, parse_notes, with_effective_time
+from effortbook.operators.notes import (
+    booking_notes,
+    may_have_copies,
+    notes_bearing_on,
+    once_each,
+    parse_notes,
+    with_effective_time,
+)
 from effortbook.operators.projects import issue_headers
-from effortbook.operators.resets import IS_VOIDED, with_last_reset
-from effortbook.schemas import ISSUE_KEY, LEDGER
+from effortbook.operators.reports import for_year
+from effortbook.operators.resets import IS_VOIDED, last_resets, with_last_reset
+from effortbook.schemas import ISSUE_KEY, ledger_schema
 
 LEDGER_KEY = [*ISSUE_KEY, "note_id"]
 
+_BOOKING = [*LEDGER_KEY, "created_at", "spent_on", "coalesce(seconds, 0) AS time_spent"]
+
 
 def issue_rows(issues: DataFrame) -> DataFrame:
     """The ledger row of each issue."""
@@ -32,22 +47,17 @@ def issue_rows(issues: DataFrame) -> DataFrame:
     )
 
 
-def note_rows(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """What each distinct note brings to the ledger, before dimensions and resets."""
-    facts = once_each(
-        parse_notes(notes),
-        *ISSUE_KEY,
-        "note_id",
-        "created_at",
-        "spent_on",
-        "author",
-        "coalesce(seconds, 0) AS time_spent",
-        "coalesce(is_closed, false) AS is_closed",
-        *NOTE_KPI_COLUMNS,
-    )
+def _with_time(facts: DataFrame, zone: str) -> DataFrame:
     return with_effective_time(facts, zone).selectExpr("* EXCEPT (spent_on, spent_at)", "spent_at AS time")
 
 
+def note_rows(notes: DataFrame, zone: str = LOCAL_ZONE, kpis: Kpis = STANDARD_KPIS) -> DataFrame:
+    """What each distinct note brings to the ledger, before dimensions and resets."""
+    reported = (note_kpi_column(name, kpis) for name in kpis.names)
+    facts = parse_notes(notes).selectExpr(*_BOOKING, "author", "coalesce(is_closed, false) AS is_closed", *reported)
+    return _with_time(facts.dropDuplicates(["note_id"]) if may_have_copies(notes) else facts, zone)
+
+
 def zero_reset_time(rows: DataFrame) -> DataFrame:
     """Set `time_spent` to 0 on the rows before their issue's `last_reset`.
 
@@ -56,10 +66,36 @@ def zero_reset_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("time_spent", F.expr(f"IF({IS_VOIDED}, 0, time_spent)"))
 
 
-def build_ledger(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def build_ledger(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE, kpis: Kpis = STANDARD_KPIS) -> DataFrame:
     """The ledger of all issues and their distinct notes, with resets applied. Times are UTC."""
     parsed = parse_notes(notes)
     headers = with_last_reset(issue_rows(issues), parsed)
     dimensions = headers.selectExpr(*ISSUE_KEY, "project", "unit", "funding", "state", "status", "last_reset")
-    rows = stack(headers, attach_issue(note_rows(parsed, zone), dimensions, notes))
-    return zero_reset_time(rows).selectExpr(*LEDGER.names)
+    rows = stack(headers, attach_issue(note_rows(parsed, zone, kpis), dimensions, notes))
+    return zero_reset_time(rows).select(*ledger_schema(kpis.names).names)
+
+
+def summed_ledger(
+    issues: DataFrame,
+    notes: DataFrame,
+    detail: Collection[str] = ("author", "month", "timesaved"),
+    year: int | None = None,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """A short ledger that gives the same reports on a `year`, as far as they need only this `detail`.
+
+    Single notes meet only the resets, which are few. They are summed before they are joined to the issues.
+    """
+    dated = notes_bearing_on(notes, year)
+    relevant = parse_notes(dated) if detail or year is not None else booking_notes(dated)
+    read = {"author": "author", "timesaved": note_kpi_column("timesaved")}
+    facts = _with_time(once_each(relevant, *_BOOKING, *(read[name] for name in read if name in detail)), zone)
+    booked = zero_reset_time(attach_issue(for_year(facts, year, zone), last_resets(notes), notes, "left"))
+
+    splits = {"author": "author", "month": f"{local_month('time', zone)} AS month"}
+    amounts = ["time_spent", *(["timesaved"] if "timesaved" in detail else [])]
+    sums = booked.groupBy(*exprs(*ISSUE_KEY, *(splits[name] for name in splits if name in detail))).agg(
+        *exprs("max(time) AS time", *(f"sum({wide(name)}) AS {name}" for name in amounts))
+    )
+    headers = issue_rows(issues).select(*ISSUE_KEY, "unit", "time")
+    return stack(for_year(headers, year, zone), lookup(sums.drop("month"), headers.drop("time"), ISSUE_KEY))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions import messages
-from effortbook.functions.commands import BUILT_IN_COMMANDS, has_command
+from effortbook.functions.commands import METADATA_COMMANDS, STANDARD_KPIS, Kpis, has_command
 from effortbook.functions.sql import exprs, literal
 from effortbook.functions.times import local_month, start_of_day, to_local
 from effortbook.operators.ordered import OrderedGroups
@@ -83,13 +83,14 @@ def notes_bearing_on(notes: DataFrame, year: int | None, month: int | None = Non
     return notes.where(f"({written_then}) OR {dated_then} OR body = {literal(messages.RESET)}")
 
 
-def compact_notes(notes: DataFrame) -> DataFrame:
+def compact_notes(notes: DataFrame, kpis: Kpis = STANDARD_KPIS) -> DataFrame:
     """Each parsed note once, with its number of `copies` and without prose: worth storing for several products.
 
-    A body stays only if it holds a built-in command or a bad time entry, so every built-in product
+    A body stays only if it holds one of the `kpis`, metadata or a bad time entry, so every product
     comes out the same as from the full notes.
     """
-    needed = f"IF(is_entry, ({BAD_DURATION}) OR ({BAD_DATE}), {has_command('body', BUILT_IN_COMMANDS)})"
+    reports = has_command("body", [*kpis.commands, *METADATA_COMMANDS], kpis.ignore_case)
+    needed = f"IF(is_entry, ({BAD_DURATION}) OR ({BAD_DATE}), {reports})"
     facts = parse_notes(notes).selectExpr("* EXCEPT (username, body)", f"IF({needed}, body, NULL) AS body")
     return facts.groupBy(*facts.columns).agg(F.expr("count(*) AS copies"))
 
@@ -100,9 +101,15 @@ def may_have_copies(notes: DataFrame) -> bool:
 
 
 def once_each(notes: DataFrame, *columns: str) -> DataFrame:
-    """One row per note, with the given `columns` or all of them."""
+    """One row per note, with the given `columns`, among them `note_id`, or with all of them.
+
+    Copies are exact, so chosen columns need only a hash of distinct rows. Without a choice, rows are
+    grouped by their id, which sorts them but lets a query drop the columns that it does not use.
+    """
     narrow = notes.selectExpr(*columns) if columns else notes
-    return narrow.dropDuplicates(["note_id"]) if may_have_copies(notes) else narrow
+    if not may_have_copies(notes):
+        return narrow
+    return narrow.distinct() if columns else narrow.dropDuplicates(["note_id"])
 
 
 def with_effective_time(notes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

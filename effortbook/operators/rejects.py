@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from effortbook.conventions import SIZE_SECONDS
-from effortbook.functions.commands import KPI_COMMANDS
+from effortbook.functions.commands import STANDARD_KPIS, Kpis
 from effortbook.functions.sql import is_one_of
 from effortbook.operators.commands import extract_commands
 from effortbook.operators.joins import restrict, stack
@@ -27,9 +27,10 @@ def _bad_entries(issues: DataFrame, notes: DataFrame) -> DataFrame:
     return restrict(found.where("kind IS NOT NULL"), issues.select(*ISSUE_KEY))
 
 
-def _bad_kpis(issues: DataFrame, notes: DataFrame) -> DataFrame:
-    kind = "IF(name = 'timesaved', 'kpi_duration', 'kpi_integer') AS kind"
-    invalid = extract_commands(issues, notes, KPI_COMMANDS).where("number_value IS NULL")
+def _bad_kpis(issues: DataFrame, notes: DataFrame, kpis: Kpis) -> DataFrame:
+    is_time = is_one_of("name", [command.name for command in kpis.commands if command.type == "time"])
+    kind = f"IF({is_time}, 'kpi_duration', 'kpi_integer') AS kind"
+    invalid = extract_commands(issues, notes, kpis.commands, kpis.ignore_case).where("number_value IS NULL")
     return invalid.selectExpr(*ISSUE_KEY, "note_id", kind, "line_no AS position", "line AS text")
 
 
@@ -43,14 +44,14 @@ def _bad_sizes(issues: DataFrame) -> DataFrame:
     return unknown.selectExpr(*ISSUE_KEY, _NO_NOTE, "'size' AS kind", "0 AS position", "size AS text")
 
 
-def find_rejects(issues: DataFrame, notes: DataFrame) -> DataFrame:
+def find_rejects(issues: DataFrame, notes: DataFrame, kpis: Kpis = STANDARD_KPIS) -> DataFrame:
     """Every bad duration, date, number, label and size, with the place where it can be corrected."""
-    return stack(_bad_entries(issues, notes), _bad_kpis(issues, notes), _bad_labels(issues), _bad_sizes(issues))
+    return stack(_bad_entries(issues, notes), _bad_kpis(issues, notes, kpis), _bad_labels(issues), _bad_sizes(issues))
 
 
-def require_clean(issues: DataFrame, notes: DataFrame) -> None:
+def require_clean(issues: DataFrame, notes: DataFrame, kpis: Kpis = STANDARD_KPIS) -> None:
     """Raise `BadValuesError`, with a few examples, if the input has any bad value."""
-    examples = find_rejects(issues, notes).take(_EXAMPLES_SHOWN)
+    examples = find_rejects(issues, notes, kpis).take(_EXAMPLES_SHOWN)
     if examples:
         listed = "".join(f"\n  {row.kind} in issue {row.project_id}#{row.iid}: {row.text!r}" for row in examples)
         raise BadValuesError(f"The input has bad values, among them:{listed}")

@@ -12,17 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from effortbook.conventions import LOCAL_ZONE
-from effortbook.functions.commands import BUILT_IN_COMMANDS, KPI_NAMES
-from effortbook.functions.sql import exprs, is_one_of, struct
+from effortbook.functions.commands import METADATA_COMMANDS, METADATA_NAMES, STANDARD_KPIS, Kpis, has_command
+from effortbook.functions.sql import exprs, is_one_of, struct, total, wide
 from effortbook.operators.commands import (
     ITEM_ORDER,
     extract_commands,
+    join_metadata_pages,
     kpi_columns,
     metadata_columns,
     pivot_kpis,
-    pivot_metadata,
 )
-from effortbook.operators.joins import stack
+from effortbook.operators.joins import exclude, key_set, restrict, stack
 from effortbook.operators.labels import LABEL_LISTS, labels_table, tasks_table, with_all_flags
 from effortbook.operators.notes import NOTE_ORDER
 from effortbook.operators.ordered import OrderedGroups
@@ -33,6 +33,7 @@ from effortbook.workspace import materialize
 
 PAGE_SIZE = 1_000
 ORDERED_LISTS = ("time", "kpi", "metadata")
+_PAGE_KEY = [*ISSUE_KEY, "page_offset"]
 
 # The groups of columns that the wide project table can do without.
 COLUMN_GROUPS = ("metadata", "labels", "kpis", "tasks")
@@ -49,13 +50,16 @@ class ProjectModel(NamedTuple):
     labels: DataFrame
 
 
-def _stacked_items(issues: DataFrame, notes: DataFrame, zone: str) -> DataFrame:
+def _stacked_items(issues: DataFrame, notes: DataFrame, zone: str, kpis: Kpis) -> DataFrame:
     """One row per item of any list, with its place in the order and a struct in the column of its list."""
     booked = timespent_table(issues, notes, zone).selectExpr(
         *ISSUE_KEY, *NOTE_ORDER, "'time' AS list_name", f"{struct(TIME_ITEM.names)} AS time_item"
     )
-    is_kpi = is_one_of("name", KPI_NAMES)
-    commands = extract_commands(issues, notes, BUILT_IN_COMMANDS).selectExpr(
+    is_kpi = is_one_of("name", kpis.names)
+    found = extract_commands(issues, notes, [*kpis.commands, *METADATA_COMMANDS], kpis.ignore_case)
+    if kpis.ignore_case:
+        found = found.where(f"{is_kpi} OR {has_command('line', METADATA_COMMANDS)}")
+    commands = found.selectExpr(
         *ISSUE_KEY,
         *ITEM_ORDER,
         f"IF({is_kpi}, 'kpi', 'metadata') AS list_name",
@@ -65,27 +69,32 @@ def _stacked_items(issues: DataFrame, notes: DataFrame, zone: str) -> DataFrame:
     return stack(commands, booked)
 
 
-def _pages(items: DataFrame, page_size: int) -> DataFrame:
-    """The ordered lists of each issue, cut into pages of `page_size` items."""
-    numbered = OrderedGroups.of(items, [*ISSUE_KEY, "list_name"], ITEM_ORDER).scan(totals={"position": "1"}).rows
-    page_offset = f"(position - 1) DIV {page_size:d} * {page_size:d} AS page_offset"
+def _sorted_lists(items: DataFrame) -> DataFrame:
+    """The three lists of each page. Collecting saves nothing before the shuffle, so it is done after it."""
     lists = (
-        f"""sort_array(collect_list(struct(position, {name}_item AS item)) FILTER (WHERE list_name = '{name}')).item
-            AS {name}_list"""
+        f"""sort_array(collect_list(struct({", ".join(ITEM_ORDER)}, {name}_item AS item))
+            FILTER (WHERE list_name = '{name}')).item AS {name}_list"""
         for name in ORDERED_LISTS
     )
-    return numbered.groupBy(*exprs(*ISSUE_KEY, page_offset)).agg(*exprs(*lists))
+    return items.repartition(*_PAGE_KEY).groupBy(*_PAGE_KEY).agg(*exprs(*lists))
 
 
 def nest_projects(
-    issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE, page_size: int = PAGE_SIZE
+    issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE, page_size: int = PAGE_SIZE, kpis: Kpis = STANDARD_KPIS
 ) -> DataFrame:
-    """The nested records of all issues, with at most `page_size` items in any list of a record."""
-    pages = _pages(materialize(_stacked_items(issues, notes, zone)), page_size)
+    """The nested records of all issues, with at most `page_size` items in any list of a record.
+
+    Most issues fit one page, and their items are shuffled once. Only those of the others are numbered first.
+    """
+    items = materialize(_stacked_items(issues, notes, zone, kpis))
+    long = key_set(materialize(items.groupBy(*ISSUE_KEY).count().where(f"count > {page_size:d}")), ISSUE_KEY)
+    numbered = OrderedGroups.of(restrict(items, long), [*ISSUE_KEY, "list_name"], ITEM_ORDER).scan({"position": "1"})
+    paged = numbered.rows.selectExpr("*", f"(position - 1) DIV {page_size:d} * {page_size:d} AS page_offset")
+    pages = _sorted_lists(stack(exclude(items, long).selectExpr("*", "0L AS page_offset"), paged))
     headers = dated_projects(issues, notes, zone).selectExpr("*", "0L AS page_offset")
     lists = [f"{name}_list" for name in ORDERED_LISTS]
     columns = (f"coalesce({name}, array()) AS {name}" if name in lists else name for name in SNAPSHOT.names)
-    return headers.join(pages, [*ISSUE_KEY, "page_offset"], "full").selectExpr(*columns)
+    return headers.join(pages, _PAGE_KEY, "full").selectExpr(*columns)
 
 
 def snapshot_headers(snapshot: DataFrame) -> DataFrame:
@@ -118,10 +127,11 @@ def list_contents(snapshot: DataFrame) -> DataFrame:
 def snapshot_summary(snapshot: DataFrame) -> DataFrame:
     """Per project: its label lists, the lengths of the other lists, and who booked time first and last."""
     time_page = "IF(size(time_list) > 0, page_offset, NULL)"
+    page_s = f"aggregate(time_list.timespent_s, {wide('0')}, (so_far, spent) -> so_far + coalesce(spent, 0))"
     totals = snapshot.groupBy(*ISSUE_KEY).agg(
         *exprs(
             *(f"sum(size({name}_list)) AS {name}_items" for name in ORDERED_LISTS),
-            "sum(aggregate(time_list.timespent_s, 0L, (so_far, spent) -> so_far + coalesce(spent, 0))) AS time_items_s",
+            f"{total(page_s)} AS time_items_s",
             f"min_by(try_element_at(time_list.spender, 1), {time_page}) AS first_spender",
             f"max_by(try_element_at(time_list.spender, -1), {time_page}) AS last_spender",
         )
@@ -130,7 +140,16 @@ def snapshot_summary(snapshot: DataFrame) -> DataFrame:
     return headers.join(totals, ISSUE_KEY)
 
 
-def build_project_model(snapshot: DataFrame, without: Collection[str] = (), flags: bool = False) -> ProjectModel:
+def _joined_metadata(snapshot: DataFrame) -> DataFrame:
+    """Each page is joined where it lies, so only one text per page and kind is shuffled."""
+    own = {kind: f"filter(metadata_list, item -> item.metadata_name = '{kind}')" for kind in METADATA_NAMES}
+    texts = (f"IF(size({own[kind]}) > 0, array_join({own[kind]}.metadata_value, ','), NULL) AS {kind}" for kind in own)
+    return join_metadata_pages(snapshot.selectExpr(*_PAGE_KEY, *texts), "page_offset")
+
+
+def build_project_model(
+    snapshot: DataFrame, without: Collection[str] = (), flags: bool = False, kpis: Kpis = STANDARD_KPIS
+) -> ProjectModel:
     """The six analysis tables of a snapshot.
 
     With `flags`, the project table gets a column for every free label and task. `without` names the
@@ -140,11 +159,11 @@ def build_project_model(snapshot: DataFrame, without: Collection[str] = (), flag
     if unknown:
         raise ValueError(f"Cannot leave out {sorted(unknown)}; the column groups are {', '.join(COLUMN_GROUPS)}.")
     headers = snapshot_headers(snapshot)
-    kpis, metadata = snapshot_items(snapshot, "kpi"), snapshot_items(snapshot, "metadata")
+    reported = snapshot_items(snapshot, "kpi")
     projects = widen_projects(
         headers,
-        None if "metadata" in without else pivot_metadata(metadata, "metadata_name", "metadata_value", ["position"]),
-        None if "kpis" in without else pivot_kpis(kpis, "kpi_name", "kpi_value"),
+        None if "metadata" in without else _joined_metadata(snapshot),
+        None if "kpis" in without else pivot_kpis(reported, "kpi_name", "kpi_value", kpis.names),
         tasks="tasks" not in without,
     )
     if flags:
@@ -153,7 +172,7 @@ def build_project_model(snapshot: DataFrame, without: Collection[str] = (), flag
         projects=without_label_lists(projects),
         timespent=snapshot_items(snapshot, "time").drop("position"),
         tasks=tasks_table(headers),
-        kpis=kpis.drop("position"),
-        metadata=metadata.drop("position"),
+        kpis=reported.drop("position"),
+        metadata=snapshot_items(snapshot, "metadata").drop("position"),
         labels=labels_table(headers),
     )

@@ -4,13 +4,14 @@ Timesheets follow what people booked, not what projects report: resets are ignor
 and an entry without a stated date belongs to its UTC day.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.conventions import BASE_FUNDING, HOUR, TIMESHEET_DAY_HOURS
-from effortbook.functions.sql import exprs, is_one_of, literal
+from effortbook.functions.sql import exact_sum, exprs, is_one_of, literal
 from effortbook.operators.joins import attach_issue
 from effortbook.operators.labels import timesheet_funding
 from effortbook.operators.notes import entry_notes, extract_time_entries, notes_bearing_on
@@ -29,12 +30,12 @@ def for_person_month(notes: DataFrame, year: int, month: int, name: str | None =
     return entry_notes(notes_bearing_on(notes, year, month)).where(wanted)
 
 
-def net_per_day(entries: DataFrame) -> DataFrame:
+def net_per_day(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Net `seconds` and the number of valid, signed `entries` per author, day and `funding`."""
     return (
         entries.where("author IS NOT NULL AND seconds IS NOT NULL")
-        .groupBy(*exprs("author", f"{BOOKING_DAY} AS day", "funding"))
-        .agg(*exprs("count(*) AS entries", "sum(seconds) AS seconds"))
+        .groupBy(*exprs(*by, "author", f"{BOOKING_DAY} AS day", "funding"))
+        .agg(*exprs("count(*) AS entries", f"{exact_sum('seconds')} AS seconds"))
     )
 
 
@@ -61,14 +62,14 @@ def active_funding(daily: DataFrame) -> DataFrame:
     return (
         daily.where(_IS_CHARGED)
         .groupBy(*exprs("author", "trunc(day, 'MM') AS month", "funding"))
-        .agg(*exprs(f"sum(seconds) / {HOUR} AS hours", "count_if(seconds > 0) AS days_worked"))
+        .agg(*exprs(f"{exact_sum('seconds')} / {HOUR} AS hours", "count_if(seconds > 0) AS days_worked"))
         .where("days_worked > 0")
     )
 
 
-def _with_shown(daily: DataFrame) -> DataFrame:
+def _with_shown(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `month` and whether the source is on that month's timesheet. A window holds at most 31 days."""
-    best_day = "max(seconds) OVER (PARTITION BY author, month, funding)"
+    best_day = f"max(seconds) OVER (PARTITION BY {', '.join([*by, 'author'])}, month, funding)"
     monthly = daily.selectExpr("*", "trunc(day, 'MM') AS month")
     return monthly.selectExpr("*", f"{_IS_CHARGED} AND {best_day} > 0 AS shown")
 
@@ -80,7 +81,7 @@ def overbooked_days(daily: DataFrame, day_hours: float = TIMESHEET_DAY_HOURS) ->
         _with_shown(daily)
         .where("shown")
         .groupBy("author", "day")
-        .agg(*exprs("sum(seconds) AS funded", "min(struct(-seconds, funding)).funding AS top_funding"))
+        .agg(*exprs(f"{exact_sum('seconds')} AS funded", "min(struct(-seconds, funding)).funding AS top_funding"))
         .where(f"funded > {day_seconds}")
         .selectExpr(
             "author",
@@ -92,19 +93,20 @@ def overbooked_days(daily: DataFrame, day_hours: float = TIMESHEET_DAY_HOURS) ->
     )
 
 
-def timesheet_grid(daily: DataFrame, day_hours: float = TIMESHEET_DAY_HOURS) -> DataFrame:
+def timesheet_grid(daily: DataFrame, day_hours: float = TIMESHEET_DAY_HOURS, by: Sequence[str] = ()) -> DataFrame:
     """For every person and month in `daily`, a row per day and shown source and a `Base` row per day.
 
     `Base` is what the shown sources leave of the working day, and may be negative. Each booking is
-    posted twice, to its source and against `Base`, so one pass gives both kinds of row.
+    posted twice, to its source and against `Base`, so one pass gives both kinds of row. A person gets a
+    whole timesheet for each value of the columns `by`.
     """
     postings = (
-        _with_shown(daily)
+        _with_shown(daily, by)
         .selectExpr("*", "explode(IF(shown, array(false, true), array(true))) AS is_base")
-        .groupBy(*exprs("author", "month", "IF(is_base, 'Base', funding) AS funding", "is_base", "day"))
-        .agg(F.expr("sum(IF(shown, seconds, 0)) AS seconds"))
+        .groupBy(*exprs(*by, "author", "month", "IF(is_base, 'Base', funding) AS funding", "is_base", "day"))
+        .agg(F.expr(f"{exact_sum('IF(shown, seconds, 0)')} AS seconds"))
     )
-    lines = postings.groupBy("author", "month", "funding", "is_base").agg(
+    lines = postings.groupBy(*by, "author", "month", "funding", "is_base").agg(
         F.expr("map_from_entries(collect_list(struct(day, seconds))) AS days_of_month")
     )
     funded = "coalesce(try_element_at(days_of_month, day), 0)"
@@ -112,6 +114,7 @@ def timesheet_grid(daily: DataFrame, day_hours: float = TIMESHEET_DAY_HOURS) ->
         lines.selectExpr("*", "explode(sequence(0, dayofmonth(last_day(month)) - 1)) AS days_on")
         .selectExpr("*", "date_add(month, days_on) AS day")
         .selectExpr(
+            *by,
             "author",
             "day",
             "funding",
@@ -138,3 +141,10 @@ def build_timesheet(
         )
         daily = daily.unionByName(nothing_booked, allowMissingColumns=True)
     return timesheet_grid(daily, day_hours)
+
+
+def tracker_timesheets(issues: DataFrame, notes: DataFrame, year: int) -> DataFrame:
+    """The timesheets of all months of a year, for each tracker as if it were the only one."""
+    entries = extract_time_entries(notes_bearing_on(notes, year)).where(f"year({BOOKING_DAY}) = {year:d}")
+    daily = net_per_day(attach_issue(entries, timesheet_funding(issues), notes), ["project_id"])
+    return timesheet_grid(daily, by=["project_id"])

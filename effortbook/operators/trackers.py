@@ -5,8 +5,10 @@ import re
 from pyspark.sql import DataFrame, Row
 
 from effortbook.functions.sql import literal
+from effortbook.workspace import fresh_folder
 
-_PATHS_LISTED = 100
+# A longer list of matching paths goes to a folder, which the message names.
+_PATHS_IN_MESSAGE = 10_000
 
 
 class TrackerLookupError(LookupError):
@@ -16,16 +18,21 @@ class TrackerLookupError(LookupError):
 def find_tracker(trackers: DataFrame, search: str) -> Row:
     """The `project_id` and `path_with_namespace` of the only tracker whose name or path contains `search`.
 
-    Case does not matter.
+    Case does not matter. A refusal gives the paths of all trackers that match.
     """
     pattern = literal(f"(?iu){re.escape(search)}")
     matching = trackers.where(f"name RLIKE {pattern} OR path_with_namespace RLIKE {pattern}")
-    found = matching.selectExpr("project_id", "path_with_namespace").orderBy("path_with_namespace").take(_PATHS_LISTED)
+    matching = matching.select("project_id", "path_with_namespace").orderBy("path_with_namespace")
+    found = matching.take(_PATHS_IN_MESSAGE + 1)
     if not found:
         raise TrackerLookupError(f"No tracker has {search!r} in its name or path.")
+    if len(found) > _PATHS_IN_MESSAGE:
+        folder = fresh_folder(trackers.sparkSession)
+        matching.select("path_with_namespace").write.text(folder)
+        raise TrackerLookupError(f"{search!r} is ambiguous. It matches {matching.count()} trackers, listed in {folder}")
     if len(found) > 1:
         paths = "".join(f"\n  {row.path_with_namespace}" for row in found)
-        raise TrackerLookupError(f"{search!r} is ambiguous. It matches {matching.count()} trackers:{paths}")
+        raise TrackerLookupError(f"{search!r} is ambiguous. It matches {len(found)} trackers:{paths}")
     return found[0]
 
 

@@ -36,7 +36,7 @@ def publish_clean_trackers(
 ) -> DataFrame:
     """Replace the project rows of clean trackers, write the rejects of the others, and say which is which.
 
-    A refused tracker keeps the rows it had, and `published_rows` counts what the table holds afterwards.
+    A refused tracker keeps the rows it had, but `published_rows` counts only those of this run.
     """
     notes = mine_once(notes)
     verdicts = publish(_verdicts(issues, publish_rejects(issues, notes, output)), f"{output}/verdicts")
@@ -44,7 +44,7 @@ def publish_clean_trackers(
     projects = without_label_lists(project_table(restrict(issues, clean), restrict(notes, clean), zone))
     table = published_projects(issues.sparkSession, output)
     table.commit(differences(restrict(table.read(), clean), projects, ISSUE_KEY), table.next_batch())
-    stored = table.read().groupBy("project_id").agg(F.expr("count(*) AS stored_rows"))
+    stored = restrict(table.read(), clean).groupBy("project_id").agg(F.expr("count(*) AS stored_rows"))
     return (
         verdicts.join(trackers.selectExpr("project_id", "path_with_namespace AS tracker"), "project_id", "left")
         .join(stored, "project_id", "left")

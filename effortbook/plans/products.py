@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.concurrency import run_together
 from effortbook.conventions import LOCAL_ZONE, TIMESHEET_DAY_HOURS
-from effortbook.functions.sql import literal
+from effortbook.functions.commands import STANDARD_KPIS, Kpis
+from effortbook.functions.sql import exact_sum, exprs, literal
 from effortbook.operators.ledger import build_ledger
-from effortbook.operators.notes import compact_notes
+from effortbook.operators.notes import compact_notes, may_have_copies
 from effortbook.operators.rejects import find_rejects, require_clean
 from effortbook.operators.reports import Report, build_report
 from effortbook.operators.snapshot import ProjectModel, build_project_model, nest_projects
 from effortbook.operators.timesheets import build_timesheet
 from effortbook.operators.trackers import find_tracker, for_tracker
+from effortbook.schemas import ISSUE_KEY, ledger_schema
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
 from effortbook.sources.releases import current_releases
 from effortbook.sources.snapshots import read_projects_json, read_snapshot, write_projects_json, write_snapshot
@@ -21,30 +23,42 @@ from effortbook.sources.tables import publish, publish_all
 from effortbook.workspace import write_through
 
 
-def mine_once(notes: DataFrame) -> DataFrame:
+def mine_once(notes: DataFrame, kpis: Kpis = STANDARD_KPIS) -> DataFrame:
     """Read the text of the notes a single time, into a compact table for a job with several steps."""
-    return write_through(compact_notes(notes))
+    return write_through(compact_notes(notes, kpis)) if may_have_copies(notes) else notes
 
 
-def publish_rejects(issues: DataFrame, notes: DataFrame, output: str) -> DataFrame:
+def publish_rejects(issues: DataFrame, notes: DataFrame, output: str, kpis: Kpis = STANDARD_KPIS) -> DataFrame:
     """Write all bad values to the quarantine table `rejects`."""
-    return publish(find_rejects(issues, notes), f"{output}/rejects")
+    return publish(find_rejects(issues, notes, kpis), f"{output}/rejects")
 
 
-def _write_checked(write: Callable[[], None], issues: DataFrame, notes: DataFrame, output: str, strict: bool) -> None:
+def _write_checked(
+    write: Callable[[], None], issues: DataFrame, notes: DataFrame, output: str, strict: bool, kpis: Kpis
+) -> None:
     """Write a product and the `rejects` of its input side by side, or neither if `strict` refuses the input."""
     if strict:
-        require_clean(issues, notes)
-    run_together(issues.sparkSession, {"product": write, "rejects": lambda: publish_rejects(issues, notes, output)})
+        require_clean(issues, notes, kpis)
+    steps = {"product": write, "rejects": lambda: publish_rejects(issues, notes, output, kpis)}
+    run_together(issues.sparkSession, steps)
 
 
 def publish_ledger(
-    issues: DataFrame, notes: DataFrame, output: str, zone: str = LOCAL_ZONE, strict: bool = False
+    issues: DataFrame,
+    notes: DataFrame,
+    output: str,
+    zone: str = LOCAL_ZONE,
+    strict: bool = False,
+    kpis: Kpis = STANDARD_KPIS,
 ) -> DataFrame:
     """Write the CSV `ledger` and its `rejects`. A `strict` run writes nothing if there are any."""
-    notes, path = mine_once(notes), f"{output}/ledger"
-    _write_checked(lambda: write_ledger(build_ledger(issues, notes, zone), path), issues, notes, output, strict)
-    return read_ledger(issues.sparkSession, path)
+    notes, path, schema = mine_once(notes, kpis), f"{output}/ledger", ledger_schema(kpis.names)
+
+    def write() -> None:
+        write_ledger(build_ledger(issues, notes, zone, kpis), path, schema)
+
+    _write_checked(write, issues, notes, output, strict, kpis)
+    return read_ledger(issues.sparkSession, path, schema)
 
 
 def publish_tracker_ledger(
@@ -60,11 +74,20 @@ def publish_tracker_ledger(
 
 
 def publish_snapshot(
-    issues: DataFrame, notes: DataFrame, output: str, zone: str = LOCAL_ZONE, strict: bool = False
+    issues: DataFrame,
+    notes: DataFrame,
+    output: str,
+    zone: str = LOCAL_ZONE,
+    strict: bool = False,
+    kpis: Kpis = STANDARD_KPIS,
 ) -> DataFrame:
     """Write the project `snapshot` and its `rejects`. A `strict` run writes nothing if there are any."""
-    notes, path = mine_once(notes), f"{output}/snapshot"
-    _write_checked(lambda: write_snapshot(nest_projects(issues, notes, zone), path), issues, notes, output, strict)
+    notes, path = mine_once(notes, kpis), f"{output}/snapshot"
+
+    def write() -> None:
+        write_snapshot(nest_projects(issues, notes, zone, kpis=kpis), path)
+
+    _write_checked(write, issues, notes, output, strict, kpis)
     return read_snapshot(issues.sparkSession, path)
 
 
@@ -75,13 +98,24 @@ def publish_projects_json(snapshot: DataFrame, output: str) -> DataFrame:
 
 
 def publish_project_model(
-    snapshot: DataFrame, output: str, without: Collection[str] = (), flags: bool = False
+    snapshot: DataFrame, output: str, without: Collection[str] = (), flags: bool = False, kpis: Kpis = STANDARD_KPIS
 ) -> ProjectModel:
     """Write the six analysis tables of a snapshot under `model`."""
-    tables = build_project_model(snapshot, without, flags)._asdict()
+    tables = build_project_model(snapshot, without, flags, kpis)._asdict()
     return ProjectModel(**publish_all(snapshot.sparkSession, tables, f"{output}/model"))
 
 
+def publish_kpi_products(issues: DataFrame, notes: DataFrame, output: str, kpis: Kpis) -> DataFrame:
+    """Write the ledger and the project model with these `kpis`, and return each issue's sums in either `product`."""
+    notes = mine_once(notes, kpis)
+    ledger = publish_ledger(issues, notes, output, kpis=kpis)
+    write_snapshot(nest_projects(issues, notes, kpis=kpis), f"{output}/snapshot")
+    model = publish_project_model(read_snapshot(issues.sparkSession, f"{output}/snapshot"), output, kpis=kpis)
+    sums = ledger.groupBy(*ISSUE_KEY).agg(*exprs(*(f"{exact_sum(name)} AS {name}" for name in kpis.names)))
+    from_model = model.projects.selectExpr(*ISSUE_KEY, "'projects' AS product", *kpis.names)
+    return from_model.unionByName(sums.selectExpr("*", "'ledger' AS product"))
+
+
 def report_folder(output: str, year: int | None) -> str:
     """Where the report on one year, or on all years, lies."""
     return f"{output}/report/{'all' if year is None else year}"
@@ -108,8 +142,11 @@ def publish_timesheets(
     month: int,
     day_hours: float = TIMESHEET_DAY_HOURS,
     apply_resets: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Write one month's timesheets of all staff, leaving the other months alone."""
+    """Write one month's timesheets of all staff, leaving the other months alone, unless `strict` refuses the input."""
+    if strict:
+        require_clean(issues, notes)
     sheets = build_timesheet(issues, notes, year, month, day_hours=day_hours, apply_resets=apply_resets)
     return publish(sheets, timesheet_folder(output, year, month))
 

@@ -1,6 +1,6 @@
 """The whole refresh from one entry point, resumable after a stop.
 
-An output is finished once its current release holds a receipt with its row count and a stamp of the
+An output is finished once its current release holds a receipt with its row counts and a stamp of the
 input and the settings. The receipt is written last, so a half-written output never has one. A restart
 keeps the outputs whose receipt bears the same stamp and writes the others.
 """
@@ -14,12 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.concurrency import run_together
 from effortbook.conventions import LOCAL_ZONE
+from effortbook.functions.commands import STANDARD_KPIS, Kpis
 from effortbook.functions.sql import literal
 from effortbook.operators.ledger import build_ledger
 from effortbook.operators.notes import compact_notes
-from effortbook.operators.reports import Report, build_report
-from effortbook.operators.snapshot import ProjectModel, build_project_model, nest_projects
-from effortbook.plans.products import publish_rejects, publish_timesheets, report_folder, timesheet_folder
+from effortbook.operators.rejects import require_clean
+from effortbook.operators.snapshot import nest_projects
+from effortbook.plans.products import (
+    publish_project_model,
+    publish_rejects,
+    publish_report,
+    publish_timesheets,
+    report_folder,
+    timesheet_folder,
+)
+from effortbook.schemas import ledger_schema
 from effortbook.sources import files
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
 from effortbook.sources.releases import current_release, current_releases
@@ -38,39 +47,22 @@ class _Receipts:
     spark: SparkSession
     stamp: str
 
-    def finished_rows(self, folder: str) -> int | None:
-        """The row count of the output at `folder`, if it is finished."""
+    def ensure(self, folder: str, write: Callable[[], dict[str, DataFrame]]) -> RowCounts:
+        """The row count of each table in the output at `folder`. `write` writes them and returns them as read back."""
         for current in current_releases(self.spark, folder):
             receipt = json.loads(files.read_text(self.spark, f"{current}/{RECEIPT}") or "{}")
             if receipt.get("stamp") == self.stamp:
-                return receipt["row_count"]
-        return None
-
-    def ensure(self, folder: str, write: Callable[[], DataFrame]) -> int:
-        """The row count of the output in `folder`. `write` writes it and returns it as read back."""
-        rows = self.finished_rows(folder)
-        if rows is None:
-            rows = write().count()
-            receipt = json.dumps({"stamp": self.stamp, "row_count": rows})
-            files.write_text(self.spark, f"{current_release(self.spark, folder)}/{RECEIPT}", receipt)
-        return rows
+                return receipt["row_counts"]
+        counts = run_together(self.spark, {name: rows.count for name, rows in write().items()})
+        receipt = json.dumps({"stamp": self.stamp, "row_counts": counts})
+        files.write_text(self.spark, f"{current_release(self.spark, folder)}/{RECEIPT}", receipt)
+        return counts
 
     def ensure_table(self, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A Parquet table that other outputs are made from."""
-        self.ensure(folder, lambda: publish(build(), folder))
+        self.ensure(folder, lambda: {"rows": publish(build(), folder)})
         return read_published(self.spark, folder)
 
-    def ensure_tables(self, parent: str, names: Collection[str], build: Callable[[], tuple]) -> RowCounts:
-        """Tables that are built together. `build` is not called if all of them are finished."""
-        counts = {name: self.finished_rows(f"{parent}/{name}") for name in names}
-        if None not in counts.values():
-            return counts
-        steps = {
-            name: partial(self.ensure, f"{parent}/{name}", partial(publish, rows, f"{parent}/{name}"))
-            for name, rows in zip(names, build())
-        }
-        return run_together(self.spark, steps)
-
 
 @dataclass(frozen=True)
 class _Products:
@@ -83,36 +75,42 @@ class _Products:
     year: int
     month: int
     zone: str
+    kpis: Kpis
+
+    def _ledger_rows(self) -> DataFrame:
+        return build_ledger(self.issues, self.notes, self.zone, self.kpis)
 
     def ledger(self) -> RowCounts:
-        folder = f"{self.output}/ledger"
+        folder, schema = f"{self.output}/ledger", ledger_schema(self.kpis.names)
 
-        def write() -> DataFrame:
-            write_ledger(build_ledger(self.issues, self.notes, self.zone), folder)
-            return read_ledger(self.issues.sparkSession, folder)
+        def write() -> dict[str, DataFrame]:
+            write_ledger(self._ledger_rows(), folder, schema)
+            return {"ledger": read_ledger(self.issues.sparkSession, folder, schema)}
 
-        return {"ledger": self.receipts.ensure(folder, write)}
+        return self.receipts.ensure(folder, write)
 
     def model(self) -> RowCounts:
-        def build() -> ProjectModel:
-            nested = partial(nest_projects, self.issues, self.notes, self.zone)
-            return build_project_model(self.receipts.ensure_table(f"{self.output}/snapshot", nested))
+        def write() -> dict[str, DataFrame]:
+            nested = partial(nest_projects, self.issues, self.notes, self.zone, kpis=self.kpis)
+            snapshot = self.receipts.ensure_table(f"{self.output}/snapshot", nested)
+            return publish_project_model(snapshot, self.output, kpis=self.kpis)._asdict()
 
-        return self.receipts.ensure_tables(f"{self.output}/model", ProjectModel._fields, build)
+        return self.receipts.ensure(f"{self.output}/model", write)
 
     def report(self) -> RowCounts:
-        def build() -> Report:
-            return build_report(build_ledger(self.issues, self.notes, self.zone), zone=self.zone)
+        def write() -> dict[str, DataFrame]:
+            return publish_report(self._ledger_rows(), self.output, zone=self.zone)._asdict()
 
-        return self.receipts.ensure_tables(report_folder(self.output, None), Report._fields, build)
+        return self.receipts.ensure(report_folder(self.output, None), write)
 
     def timesheets(self) -> RowCounts:
+        folder = timesheet_folder(self.output, self.year, self.month)
         write = partial(publish_timesheets, self.issues, self.notes, self.output, self.year, self.month)
-        return {"timesheets": self.receipts.ensure(timesheet_folder(self.output, self.year, self.month), write)}
+        return self.receipts.ensure(folder, lambda: {"timesheets": write()})
 
     def rejects(self) -> RowCounts:
-        write = partial(publish_rejects, self.issues, self.notes, self.output)
-        return {"rejects": self.receipts.ensure(f"{self.output}/rejects", write)}
+        write = partial(publish_rejects, self.issues, self.notes, self.output, self.kpis)
+        return self.receipts.ensure(f"{self.output}/rejects", lambda: {"rejects": write()})
 
 
 def full_refresh(
@@ -123,19 +121,24 @@ def full_refresh(
     month: int,
     products: Collection[str] = PRODUCTS,
     zone: str = LOCAL_ZONE,
+    tracker: str | None = None,
+    strict: bool = False,
+    kpis: Kpis = STANDARD_KPIS,
 ) -> DataFrame:
     """Write the chosen `products` of the tables in `source`, and return each output with its row count.
 
     `year` and `month` choose the timesheets. The text of the notes is read once, into a compact table
-    from which all products are built.
+    from which all products are built. A `strict` run writes nothing if there is a bad value.
     """
     if not products or not set(products) <= set(PRODUCTS):
         raise ValueError(f"Choose products among {', '.join(PRODUCTS)}.")
     check_schemas(spark, source, "issues", "notes")
-    receipts = _Receipts(spark, f"{fingerprint(spark, source, 'issues', 'notes')} {zone}")
-    issues, raw_notes = read_tracker_data(spark, source)
-    notes = receipts.ensure_table(f"{output}/compact_notes", partial(compact_notes, raw_notes))
-    maker = _Products(receipts, issues, notes, output, year, month, zone)
+    receipts = _Receipts(spark, f"{fingerprint(spark, source, 'issues', 'notes')} {zone} {tracker!r} {kpis}")
+    issues, raw_notes = read_tracker_data(spark, source, tracker)
+    if strict:
+        require_clean(issues, raw_notes, kpis)
+    notes = receipts.ensure_table(f"{output}/compact_notes", partial(compact_notes, raw_notes, kpis))
+    maker = _Products(receipts, issues, notes, output, year, month, zone, kpis)
     finished = run_together(spark, {product: getattr(maker, product) for product in products})
     rows = (f"({literal(name)}, {literal(count)})" for counts in finished.values() for name, count in counts.items())
     return spark.sql(f"VALUES {', '.join(rows)} AS outputs (output, row_count)")

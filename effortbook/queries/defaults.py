@@ -7,6 +7,7 @@ from effortbook.functions.commands import Command
 
 TRACKER = "central-desk"
 REPORT_YEAR = 2023
+CLOSING_YEAR = 2024
 AS_OF = date(2025, 1, 1)
 HISTORY_END = datetime(2025, 4, 1)
 
@@ -43,9 +44,9 @@ TASK_FLAGS = {
     "Data.Viz": "data_viz",
 }
 
+TEAM_KPIS = (Command("trained", "int", "/trained"), Command("computesaved", "time", "/computesaved"))
 TEAM_COMMANDS = (
-    Command("trained", "int", "/trained"),
-    Command("computesaved", "time", "/computesaved"),
+    *TEAM_KPIS,
     Command("grant", "str", "/grant"),
     Command("grants", "list", "/grants"),
     Command("keyword", "list", re.compile("/keywords?")),

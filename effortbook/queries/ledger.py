@@ -1,17 +1,18 @@
-"""The ledger and the reports made from it."""
+"""The ledger and the reports made from it. A report covers all years and trackers unless one is chosen."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.conventions import LOCAL_ZONE
+from effortbook.functions.commands import Command, Kpis
 from effortbook.operators import labels, reports
-from effortbook.operators.ledger import build_ledger
-from effortbook.operators.notes import booking_notes, notes_bearing_on
+from effortbook.operators.ledger import build_ledger, summed_ledger
 from effortbook.operators.trackers import TrackerLookupError
 from effortbook.plans import refresh
-from effortbook.plans.products import publish_ledger, publish_report, publish_tracker_ledger
+from effortbook.plans.closing import close_year
+from effortbook.plans.products import publish_kpi_products, publish_ledger, publish_report, publish_tracker_ledger
 from effortbook.queries import defaults
 from effortbook.schemas import LEDGER, TEXT, record
 from effortbook.sources.tables import empty_table, read_table, read_tracker_data
@@ -20,8 +21,8 @@ from effortbook.workspace import fresh_folder
 _log = logging.getLogger(__name__)
 
 
-def _ledger(spark: SparkSession, source: str) -> DataFrame:
-    return build_ledger(*read_tracker_data(spark, source))
+def _summed(spark: SparkSession, source: str, year: int | None, tracker: str | None, *detail: str) -> DataFrame:
+    return summed_ledger(*read_tracker_data(spark, source, tracker), detail, year)
 
 
 def ledger_dimensions(spark: SparkSession, source: str) -> DataFrame:
@@ -30,14 +31,22 @@ def ledger_dimensions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ledger_build(
-    spark: SparkSession, source: str, output: str | None = None, strict: bool = False, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    zone: str = LOCAL_ZONE,
+    tracker: str | None = None,
+    own_kpis: Sequence[Command] = (),
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Publish the ledger of all trackers as CSV, and return it as it reads back.
 
     The ledger has a row per issue and per distinct note, and is the input of all reports. Bad values
     count as null and go to `rejects`, unless `strict` refuses them.
     """
-    return publish_ledger(*read_tracker_data(spark, source), output or fresh_folder(spark), zone, strict)
+    kpis = Kpis.with_own(own_kpis, ignore_case)
+    return publish_ledger(*read_tracker_data(spark, source, tracker), output or fresh_folder(spark), zone, strict, kpis)
 
 
 def tracker_ledger(
@@ -63,40 +72,49 @@ def tracker_ledger(
         return empty_table(spark, record(record(tracker=TEXT), LEDGER))
 
 
-def time_per_unit(spark: SparkSession, source: str) -> DataFrame:
+def time_per_unit(spark: SparkSession, source: str, year: int | None = None, tracker: str | None = None) -> DataFrame:
     """The seconds spent on each customer unit."""
-    issues, notes = read_tracker_data(spark, source)
-    return reports.time_per_unit(build_ledger(issues, booking_notes(notes)))
+    return reports.time_per_unit(_summed(spark, source, year, tracker))
 
 
-def time_per_unit_month(spark: SparkSession, source: str) -> DataFrame:
+def time_per_unit_month(
+    spark: SparkSession, source: str, year: int | None = None, tracker: str | None = None
+) -> DataFrame:
     """The work days spent on each unit in each month."""
-    return reports.time_per_unit_month(_ledger(spark, source))
+    return reports.time_per_unit_month(_summed(spark, source, year, tracker, "month"))
 
 
-def time_per_person_unit(spark: SparkSession, source: str) -> DataFrame:
+def time_per_person_unit(
+    spark: SparkSession, source: str, year: int | None = None, tracker: str | None = None
+) -> DataFrame:
     """The seconds that each person spent on each unit."""
-    return reports.time_per_person_unit(_ledger(spark, source))
+    return reports.time_per_person_unit(_summed(spark, source, year, tracker, "author"))
 
 
-def person_unit_share(spark: SparkSession, source: str) -> DataFrame:
+def person_unit_share(
+    spark: SparkSession, source: str, year: int | None = None, tracker: str | None = None
+) -> DataFrame:
     """The percentage of each person's time that went to each unit."""
-    return reports.person_unit_share(_ledger(spark, source))
+    return reports.person_unit_share(_summed(spark, source, year, tracker, "author"))
 
 
-def project_totals(spark: SparkSession, source: str) -> DataFrame:
+def project_totals(spark: SparkSession, source: str, year: int | None = None, tracker: str | None = None) -> DataFrame:
     """The projects that report time saved, with their latest activity and their totals."""
-    return reports.project_totals(_ledger(spark, source))
+    return reports.project_totals(_summed(spark, source, year, tracker, "timesaved"))
 
 
-def rows_with_savings(spark: SparkSession, source: str) -> DataFrame:
+def rows_with_savings(
+    spark: SparkSession, source: str, year: int | None = None, tracker: str | None = None
+) -> DataFrame:
     """The ledger rows behind `project_totals`."""
-    return reports.rows_with_savings(_ledger(spark, source))
+    return reports.rows_with_savings(reports.for_year(build_ledger(*read_tracker_data(spark, source, tracker)), year))
 
 
-def cumulative_spent_saved(spark: SparkSession, source: str) -> DataFrame:
+def cumulative_spent_saved(
+    spark: SparkSession, source: str, year: int | None = None, tracker: str | None = None
+) -> DataFrame:
     """Running hours spent and saved over all projects that report savings."""
-    return reports.cumulative_spent_saved(_ledger(spark, source))
+    return reports.cumulative_spent_saved(_summed(spark, source, year, tracker, "timesaved"))
 
 
 def annual_report(
@@ -112,8 +130,7 @@ def annual_report(
     They give the time per unit, per unit and month, and per person, and the time spent against the time
     saved. Resets of any year are applied before the year is picked.
     """
-    issues, notes = read_tracker_data(spark, source, tracker)
-    ledger = build_ledger(issues, notes_bearing_on(notes, year), zone)
+    ledger = summed_ledger(*read_tracker_data(spark, source, tracker), year=year, zone=zone)
     return reports.stack_report(publish_report(ledger, output or fresh_folder(spark), year, zone=zone))
 
 
@@ -125,10 +142,39 @@ def full_refresh(
     year: int = defaults.TIMESHEET_YEAR,
     month: int = defaults.TIMESHEET_MONTH,
     zone: str = LOCAL_ZONE,
+    tracker: str | None = None,
+    strict: bool = False,
+    own_kpis: Sequence[Command] = (),
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Publish all products or some, and return the row count of each output.
 
     Outputs that an earlier, stopped run has finished from the same input are kept. `year` and `month`
     choose the timesheets.
     """
-    return refresh.full_refresh(spark, source, output or fresh_folder(spark), year, month, products, zone)
+    output, kpis = output or fresh_folder(spark), Kpis.with_own(own_kpis, ignore_case)
+    return refresh.full_refresh(spark, source, output, year, month, products, zone, tracker, strict, kpis)
+
+
+def annual_tracker_close(
+    spark: SparkSession,
+    source: str,
+    year: int = defaults.CLOSING_YEAR,
+    output: str | None = None,
+    tracker: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Close a year: publish each tracker's own ledger, project tables, report and twelve months of timesheets."""
+    return close_year(*read_tracker_data(spark, source, tracker), output or fresh_folder(spark), year, strict)
+
+
+def custom_kpi_products(
+    spark: SparkSession,
+    source: str,
+    own_kpis: Sequence[Command] = defaults.TEAM_KPIS,
+    ignore_case: bool = True,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the ledger and the project model with a team's own KPIs as columns, and compare their sums."""
+    kpis = Kpis.with_own(own_kpis, ignore_case)
+    return publish_kpi_products(*read_tracker_data(spark, source), output or fresh_folder(spark), kpis)

@@ -10,7 +10,7 @@ from effortbook.operators.ledger import build_ledger
 from effortbook.operators.notes import once_each
 from effortbook.operators.reports import stack_report
 from effortbook.operators.versions import as_versions, flat_issues, flat_notes
-from effortbook.plans import ingest, merges
+from effortbook.plans import consolidation, ingest, merges
 from effortbook.queries import defaults
 from effortbook.sources.arrivals import split_feed
 from effortbook.sources.batch_table import INITIAL_LOAD
@@ -72,6 +72,13 @@ def report_from_ledger_files(
     return stack_report(ingest.report_from_ledger_files(_archive(spark, source), output or fresh_folder(spark), year))
 
 
+def consolidated_ledger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Bring live, exported and archived trackers into one ledger, and account for each by year and unit."""
+    live, lines = read_tracker_data(spark, source), (_issue_lines(spark, source), _note_lines(spark, source))
+    joint = consolidation.publish_joint_ledger(live, lines, _archive(spark, source), output or fresh_folder(spark))
+    return consolidation.account_for_trackers(read_table(spark, source, "trackers"), joint)
+
+
 def issues_upsert(
     spark: SparkSession, source: str, batches: int = defaults.BATCHES, output: str | None = None
 ) -> DataFrame:

@@ -1,11 +1,11 @@
 """The project model and its parts."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.conventions import LOCAL_ZONE
-from effortbook.functions.commands import KPI_NAMES
+from effortbook.functions.commands import KPI_NAMES, Command, Kpis
 from effortbook.functions.sql import identifier
 from effortbook.operators import labels, projects
 from effortbook.operators import notes as note_steps
@@ -83,13 +83,16 @@ def project_snapshot(
     strict: bool = False,
     tracker: str | None = None,
     zone: str = LOCAL_ZONE,
+    own_kpis: Sequence[Command] = (),
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Save every issue as a nested project record, and summarise the snapshot as it loads again.
 
     Later analysis can start from the snapshot and need not mine the text again.
     """
     issues, notes = read_tracker_data(spark, source, tracker)
-    return snapshot_summary(publish_snapshot(issues, notes, output or fresh_folder(spark), zone, strict))
+    kpis = Kpis.with_own(own_kpis, ignore_case)
+    return snapshot_summary(publish_snapshot(issues, notes, output or fresh_folder(spark), zone, strict, kpis))
 
 
 def project_model(
@@ -101,16 +104,19 @@ def project_model(
     tracker: str | None = None,
     zone: str = LOCAL_ZONE,
     tables_only: bool = False,
+    strict: bool = False,
+    own_kpis: Sequence[Command] = (),
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Save the snapshot, publish the six analysis tables made from it, and return the wide one.
 
     `without` leaves the metadata, labels, kpis or tasks out of the wide table, and `flags` adds a column
     for every free label and task. With `tables_only` the snapshot already in `output` is used.
     """
-    output = output or fresh_folder(spark)
+    output, kpis = output or fresh_folder(spark), Kpis.with_own(own_kpis, ignore_case)
     if not tables_only:
-        publish_snapshot(*read_tracker_data(spark, source, tracker), output, zone)
-    return publish_project_model(read_snapshot(spark, f"{output}/snapshot"), output, without, flags).projects
+        publish_snapshot(*read_tracker_data(spark, source, tracker), output, zone, strict, kpis)
+    return publish_project_model(read_snapshot(spark, f"{output}/snapshot"), output, without, flags, kpis).projects
 
 
 def project_table_all_flags(

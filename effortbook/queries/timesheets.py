@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.conventions import TIMESHEET_DAY_HOURS
 from effortbook.operators import timesheets
+from effortbook.operators.rejects import require_clean
 from effortbook.plans.products import publish_timesheets
 from effortbook.queries import defaults
 from effortbook.sources.tables import read_tracker_data
@@ -38,12 +39,15 @@ def timesheet_person_month(
     day_hours: float = TIMESHEET_DAY_HOURS,
     apply_resets: bool = False,
     tracker: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """One person's timesheet for one month, day by day.
 
     Each separately funded source gets a row per day, and `Base` is what they leave of the working day.
     """
     issues, notes = read_tracker_data(spark, source, tracker)
+    if strict:
+        require_clean(issues, notes)
     sheet = timesheets.build_timesheet(issues, notes, year, month, name, day_hours, apply_resets)
     return sheet.drop("author").orderBy("day", "is_base", "funding")
 
@@ -56,7 +60,10 @@ def timesheets_all_staff(
     output: str | None = None,
     day_hours: float = TIMESHEET_DAY_HOURS,
     apply_resets: bool = False,
+    tracker: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish one month's timesheets of all staff for the finance office, leaving other months alone."""
-    issues, notes = read_tracker_data(spark, source)
-    return publish_timesheets(issues, notes, output or fresh_folder(spark), year, month, day_hours, apply_resets)
+    issues, notes = read_tracker_data(spark, source, tracker)
+    output = output or fresh_folder(spark)
+    return publish_timesheets(issues, notes, output, year, month, day_hours, apply_resets, strict)

@@ -1,5 +1,7 @@
 """Declared schemas of the inputs and of the products that are stored and read back."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -99,7 +101,13 @@ _LEDGER_FACTS = record(
     is_closed=BOOLEAN,
 )
 
-LEDGER = record(_LEDGER_FACTS, KPIS)
+
+def ledger_schema(kpi_names: Iterable[str]) -> StructType:
+    """The ledger with a column for each of these KPIs."""
+    return record(_LEDGER_FACTS, **dict.fromkeys(kpi_names, LONG))
+
+
+LEDGER = ledger_schema(KPIS.names)
 
 TIME_ITEM = record(note_id=LONG, time_spentat=TIME, spender=TEXT, yearmonth=TEXT, timespent_s=LONG)
 KPI_ITEM = record(note_id=LONG, line_no=INT, kpi_name=TEXT, kpi_value=LONG, time_kpi=TIME)

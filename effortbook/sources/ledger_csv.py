@@ -1,7 +1,7 @@
 """The ledger as CSV: the files that this library writes, and archived files of any layout."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from effortbook.functions.sql import literal
 from effortbook.functions.text import matches
@@ -17,7 +17,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_LEDGER_FORMAT = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS'+00:00'"}
+LEDGER_FORMAT = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS'+00:00'"}
 
 # Null is written as nothing and empty text as `""`. The reader keeps them apart only if it is told
 # that null has some other spelling, so it gets one made of Unicode noncharacters.
@@ -26,21 +26,22 @@ _NO_TEXT = chr(0xFFFE) + chr(0xFFFF)
 # An archived file belongs to one tracker and does not number its notes.
 ARCHIVE_FIELDS = [field for field in LEDGER if field.name not in ("project_id", "note_id")]
 
-# A quote opens a field only at its start. One that is never closed is plain text, and harms one line.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+# A quote opens a field only at its start and closes it only at its end. One that is not closed like that is
+# plain text, and harms one line.
+_QUOTED = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\z)'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
+def write_ledger(ledger: DataFrame, path: str, schema: StructType = LEDGER) -> None:
     """Write the ledger as CSV files with a header and time offsets, in place of an earlier one."""
-    release(ledger.sparkSession, path, marking_writer(ledger.selectExpr(*LEDGER.names)).options(**_LEDGER_FORMAT).csv)
+    release(ledger.sparkSession, path, marking_writer(ledger.select(*schema.names)).options(**LEDGER_FORMAT).csv)
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+def read_ledger(spark: SparkSession, path: str, schema: StructType = LEDGER) -> DataFrame:
     """Exactly the rows that `write_ledger` wrote. A file with another header or a bad cell is an error."""
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": _NO_TEXT}
-    return spark.read.schema(LEDGER).options(**_LEDGER_FORMAT, **strict).csv(current_release(spark, path))
+    return spark.read.schema(schema).options(**LEDGER_FORMAT, **strict).csv(current_release(spark, path))
 
 
 def _cells(record: str) -> str:

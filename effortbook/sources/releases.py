@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered folder under the output's path, and counts once it holds Spark's
 `_SUCCESS` marker. The output is the release with the highest number. A failed run therefore leaves the
-earlier output in force, and readers of that output are not disturbed by a new one.
+earlier output in force, and readers of that output are not disturbed by a new one. Tables that belong
+together lie in one release with one marker, so they are replaced all at once.
 """
 
 import logging
@@ -58,8 +59,11 @@ def current_releases(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def current_release(spark: SparkSession, path: str) -> str:
-    """The folder that holds the output at `path`."""
-    found = current_releases(spark, path)
+    """The folder that holds the output at `path`, which may be one table of a set."""
+    parent, name = posixpath.split(path)
+    found = current_releases(spark, path) or [
+        f"{folder}/{name}" for folder in current_releases(spark, parent) if files.exists(spark, f"{folder}/{name}")
+    ]
     if not found:
         raise FileNotFoundError(f"Nothing has been published at {path}.")
     return found[0]

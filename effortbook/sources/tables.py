@@ -10,7 +10,7 @@ from effortbook.concurrency import run_together
 from effortbook.operators.trackers import find_tracker, for_tracker
 from effortbook.schemas import INPUT_TABLES
 from effortbook.sources import files
-from effortbook.sources.releases import current_release, current_releases, marking_writer, release
+from effortbook.sources.releases import MARKER, current_release, current_releases, marking_writer, release
 
 
 class SchemaError(ValueError):
@@ -98,5 +98,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """`publish` each table under its name in `folder`."""
-    return run_together(spark, {name: partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()})
+    """Publish the tables under their names in `folder` as one release, which counts once all are written."""
+
+    def write(target: str) -> None:
+        run_together(spark, {name: partial(rows.write.parquet, f"{target}/{name}") for name, rows in tables.items()})
+        files.write_text(spark, f"{target}/{MARKER}", "")
+
+    target = release(spark, folder, write)
+    return {name: spark.read.schema(rows.schema).parquet(f"{target}/{name}") for name, rows in tables.items()}

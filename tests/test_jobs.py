@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from effortbook import cli
+from effortbook.operators import trackers
 from effortbook.operators.ledger import build_ledger
 from effortbook.operators.rejects import BadValuesError
 from effortbook.operators.trackers import TrackerLookupError
@@ -21,7 +22,7 @@ from effortbook.queries.projects import project_model
 from effortbook.sources.ledger_csv import read_ledger, write_ledger
 from effortbook.sources.releases import superseded_releases
 from effortbook.sources.snapshots import read_snapshot
-from effortbook.sources.tables import SchemaError, publish, read_published
+from effortbook.sources.tables import SchemaError, publish, publish_all, read_published
 from tests.example import ISSUES, NOTES
 from tests.support import assert_same_rows, issue, note, rows_of, table, write_rows, write_tables
 
@@ -69,6 +70,14 @@ def test_a_failed_run_leaves_the_earlier_output_in_force(spark, tmp_path):
     assert read_published(spark, str(tmp_path)).count() == 3
 
 
+def test_tables_that_belong_together_are_replaced_together(spark, tmp_path):
+    publish_all(spark, {"parent": spark.range(1), "child": spark.range(1)}, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        failing = spark.range(9).where("id < 5 OR raise_error('stopped')")
+        publish_all(spark, {"parent": failing, "child": spark.range(9)}, str(tmp_path))
+    assert [read_published(spark, f"{tmp_path}/{name}").count() for name in ("parent", "child")] == [1, 1]
+
+
 def test_snapshot_and_json_export(spark, example, tmp_path):
     issues, notes = example
     products.publish_snapshot(issues.where("iid = 2"), notes, str(tmp_path))
@@ -86,7 +95,7 @@ def test_a_report_is_written_in_order_and_replaces_only_its_year(spark, example,
     products.publish_report(ledger, str(tmp_path), 2021)
     products.publish_report(ledger, str(tmp_path), 2022)
     products.publish_report(ledger.where("iid = 2"), str(tmp_path), 2022)
-    parts = sorted(tmp_path.glob("report/2021/time_per_unit/*/*.parquet"))
+    parts = sorted(tmp_path.glob("report/2021/*/time_per_unit/*.parquet"))
     assert [unit for part in parts for unit in pq.read_table(part)["unit"].to_pylist()] == ["ENG", "SCI:CS"]
     assert rows_of(read_published(spark, f"{tmp_path}/report/2022/time_per_unit")) == [("ENG-SCI", 7200)]
 
@@ -118,6 +127,18 @@ def test_an_unknown_or_ambiguous_tracker_is_refused(spark, tmp_path, caplog, sea
     assert not output.exists()
 
 
+def test_a_refusal_gives_every_matching_path(spark, monkeypatch):
+    paths = [f"team{n:03}/desk" for n in range(150)]
+    many = table(spark, "trackers", [{"project_id": n, "path_with_namespace": path} for n, path in enumerate(paths)])
+    with pytest.raises(TrackerLookupError) as refusal:
+        trackers.find_tracker(many, "desk")
+    assert str(refusal.value).split()[-150:] == paths
+    monkeypatch.setattr(trackers, "_PATHS_IN_MESSAGE", 10)
+    with pytest.raises(TrackerLookupError, match="150 trackers") as refusal:
+        trackers.find_tracker(many, "desk")
+    assert sorted(path for (path,) in rows_of(spark.read.text(str(refusal.value).split()[-1]))) == paths
+
+
 def test_the_model_of_one_tracker_can_be_made_again_from_its_snapshot(spark, tmp_path):
     source = write_tables(tmp_path / "in", trackers=TRACKERS, issues=[*ISSUES, issue(1, project_id=2)], notes=NOTES)
     output = f"{tmp_path}/out"
@@ -133,7 +154,7 @@ def test_a_refused_tracker_keeps_its_earlier_rows(spark, tmp_path):
 
     run(issue(1), issue(2), issue(1, project_id=2))
     verdicts = run(issue(1, title="New"), issue(1, project_id=2, title="New", labels=["Size::Huge"]))
-    assert verdicts == [(1, "north/Desk", 1, 0, 0, None, True, 1), (2, "south/desk", 1, 1, 1, 1, False, 1)]
+    assert verdicts == [(1, "north/Desk", 1, 0, 0, None, True, 1), (2, "south/desk", 1, 1, 1, 1, False, 0)]
     stored = published_projects(spark, str(tmp_path)).read()
     assert sorted(rows_of(stored, "project_id", "iid", "title")) == [(1, 1, "New"), (2, 1, "Project 1")]
     assert rows_of(read_published(spark, f"{tmp_path}/rejects"), "project_id", "text") == [(2, "Huge")]
@@ -145,8 +166,8 @@ def test_a_stopped_refresh_is_completed_and_new_input_starts_over(spark, tmp_pat
     def run(*chosen):
         return dict(rows_of(refresh.full_refresh(spark, source, str(output), 2021, 2, chosen or refresh.PRODUCTS)))
 
-    def write_half_and_stop(ledger, path):
-        write_ledger(ledger.where("iid = 1"), path)
+    def write_half_and_stop(ledger, path, schema):
+        write_ledger(ledger.where("iid = 1"), path, schema)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -35,6 +35,9 @@ NOTE_LINES = [
     *(json.dumps(NOTE | {"note_id": bad}) for bad in (2**63, 4.0, "4", True, None, [4], 1e3)),
     *(json.dumps(NOTE | {"created_at": bad}) for bad in ("2023-02-30T10:00:00Z", "2023-01-01T10:00:00", 5)),
     *(json.dumps(NOTE) + tail for tail in ("x", "}", json.dumps(NOTE))),
+    *(json.dumps(NOTE | {"note_id": 20}) + tail for tail in (',"x":1', ',"complete":true} <html>', "]")),
+    'null,"line":' + json.dumps(NOTE | {"note_id": 21}),
+    json.dumps(NOTE | {"note_id": 22})[:-1] + ', "author": {"name": "A", "username": 5, "id": 1, "id": 1}}',
     json.dumps(NOTE)[:-1],
     json.dumps([NOTE]),
     str(NOTE),
@@ -48,6 +51,7 @@ ISSUE_LINES = [
     json.dumps(ISSUE | {"iid": 3, "labels": ["a", None, 5], "assignees": [{"username": "a"}, None, {}, "b"]}),
     json.dumps(ISSUE | {"iid": 4, "labels": "a", "assignees": {}, "due_date": "2024-2-9", "time_stats": [1]}),
     json.dumps(ISSUE | {"iid": 5, "updated_at": None}),
+    json.dumps(ISSUE | {"iid": 6})[:-1] + ', "assignees": [{"username": "a", "id": 1, "id": 1}, "b", null]}',
     *BROKEN_LINES,
 ]
 FILES = [
@@ -242,6 +246,32 @@ def test_report_from_ledger_files(spark, folder, tmp_path):
     assert_same_rows(rows_of(loading.report_from_ledger_files(spark, folder)), expected)
 
 
+def test_consolidated_ledger(spark, sample_data, tmp_path):
+    names = ("trackers", "issues", "notes", "issue_export", "note_export", "ledger_files")
+    given = {name: read_rows(sample_data, name) for name in names}
+    exported = loaded(sample_data, "issue_export")
+    archived = [file for file in given["ledger_files"] if file["content"]]
+    given["issues"].append(exported[0] | {"issue_id": -1})
+    archived[0]["project_id"], archived[1]["project_id"] = given["issues"][0]["project_id"], exported[-1]["project_id"]
+    folder = write_tables(tmp_path / "all", **given)
+    exports = write_tables(tmp_path / "exports", issues=exported, notes=loaded(folder, "note_export"))
+
+    def ledger_rows(tables):
+        columns, rows = run_sql(tables, plain_sql("ledger_build"))
+        return [dict(zip(columns, row)) for row in rows]
+
+    sources, best = {"live": ledger_rows(folder), "export": ledger_rows(exports), "archive": archived_rows(folder)}, {}
+    offered = [row | {"source": source} for source, rows in sources.items() for row in rows]
+    joint = [row for row in offered if best.setdefault(row["project_id"], row["source"]) == row["source"]]
+    assert len(joint) < len(offered)
+    pq.write_table(pa.Table.from_pylist(joint), tmp_path / "joint.parquet")
+    account = f"""SELECT project_id, path_with_namespace, coalesce(source, 'none'),
+            year(time AT TIME ZONE 'UTC' AT TIME ZONE 'Europe/Helsinki'), nullif(unit, ''),
+            count(iid), count(DISTINCT iid), coalesce(sum(time_spent), 0), coalesce(sum(timesaved), 0)
+        FROM '{tmp_path}/joint.parquet' FULL JOIN trackers USING (project_id) GROUP BY ALL"""
+    assert_same_rows(rows_of(loading.consolidated_ledger(spark, folder)), run_sql(folder, account)[1])
+
+
 def test_unreadable_records_are_quarantined(spark, damaged_data, tmp_path):
     loading.read_ledger_files(spark, damaged_data, str(tmp_path))
     quarantine = read_published(spark, f"{tmp_path}/quarantine/archived_ledger").where("file_name = '5.csv'")
@@ -260,6 +290,12 @@ def test_a_quote_that_is_never_closed_costs_one_record(spark):
     assert sorted(rows_of(parsed.where("reason IS NULL"), "iid", "length(project)")) == [(1, 150_000), (3, 5)]
 
 
+def test_a_cut_off_quote_is_not_closed_by_a_later_record(spark):
+    content = f'iid,project,time\n2,"cut\n3,whole,{STAMP}\n4,"quoted",{STAMP}\n'
+    parsed = parse_ledger_files(table(spark, "ledger_files", [{"project_id": 1, "file_name": "f", "content": content}]))
+    assert sorted(rows_of(parsed, "iid", "reason")) == [(2, "wrong number of fields"), (3, None), (4, None)]
+
+
 def test_downloaded_files_are_read_in_order_of_name(spark, tmp_path):
     (tmp_path / "page-2.jsonl").write_text("\n".join(json.dumps(NOTE | {"body": body}) for body in ("third", "last")))
     (tmp_path / "page-1.jsonl").write_text(json.dumps(NOTE | {"body": "first"}) + "\n" + json.dumps(ISSUE))

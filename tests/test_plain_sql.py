@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from effortbook.queries.catalogue import QUERIES
 from effortbook.queries.plain_sql import has_plain_sql, plain_sql
 from tests.support import assert_same_rows, issue, note, plan_of, rows_of, run_sql, write_tables
 
 STATED = [name for name in QUERIES if has_plain_sql(name)]
+UNWANTED = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
 def compare(spark, folder, name):
@@ -17,7 +19,7 @@ def compare(spark, folder, name):
     assert expected, "the tables do not exercise this query"
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
+    assert not re.search(UNWANTED, plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -42,3 +44,18 @@ def test_on_far_off_dates(spark, tmp_path, name):
     days = ["0024-02-29", "0202-12-31", "1582-10-10", "1900-01-01", "2023-01-01", "2023-12-31", "9999-12-31"]
     notes = [note(n, 1, "2021-06-01", f"added 1h of time spent at {day}") for n, day in enumerate(days)]
     compare(spark, write_tables(tmp_path, issues=[issue(1, labels=["Unit::A"])], notes=notes), name)
+
+
+@pytest.mark.parametrize("name", ["ledger_build", "project_model", "annual_report", "stream_issue_time_totals"])
+def test_the_plans_that_write_stay_in_the_jvm_and_form_no_products(spark, hostile_data, monkeypatch, name):
+    plans, frame = [], type(spark.range(0))
+    start, checkpoint = DataFrameWriter.__init__, frame.checkpoint
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: start(writer, noted(rows)))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    QUERIES[name](spark, hostile_data)
+    assert len(plans) > 2 and not re.search(UNWANTED, "".join(plans))

@@ -12,6 +12,7 @@ from effortbook.analytics.impact import best_savers, reported_projects
 from effortbook.operators import joins
 from effortbook.operators.joins import attach_issue, key_set, lookup, restrict
 from effortbook.operators.ledger import build_ledger
+from effortbook.operators.notes import once_each
 from effortbook.operators.ordered import OrderedGroups, as_of_join
 from effortbook.operators.trackers import for_tracker
 from effortbook.queries.catalogue import QUERIES
@@ -51,10 +52,11 @@ def test_a_busy_issue_is_joined_in_many_tasks_even_without_adaptive_execution(sp
         assert rows_of(salted, *digest) == rows_of(plain, *digest)
 
 
-def test_a_lookup_between_two_aggregates_is_split_by_adaptive_execution(spark, skewed_notes):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_between_two_aggregates_is_split_by_adaptive_execution(spark, skewed_notes, how):
     def executed(join):
         per_issue = skewed_notes.groupBy(*ISSUE_KEY).count()
-        result = join(skewed_notes, per_issue, ISSUE_KEY).groupBy(*ISSUE_KEY).max("note_id", "count")
+        result = join(skewed_notes, per_issue, ISSUE_KEY, how).groupBy(*ISSUE_KEY).max()
         result.collect()
         return plan_of(result)
 
@@ -65,7 +67,7 @@ def test_a_lookup_between_two_aggregates_is_split_by_adaptive_execution(spark, s
     }
     with settings(spark, scaled_down):
         assert "skew=true" in executed(lookup)
-        assert "skew=true" not in executed(lambda facts, dimension, keys: facts.join(dimension, keys))
+        assert "skew=true" not in executed(lambda facts, *arguments: facts.join(*arguments))
 
 
 def test_keys_are_broadcast_only_up_to_a_checked_number(skewed_notes, monkeypatch):
@@ -121,6 +123,12 @@ def test_a_report_pays_only_for_the_ledger_columns_it_uses(spark, sample_data):
     assert "timesaved" not in plan_of(report)
 
 
+def test_copies_are_dropped_without_sorting_and_the_census_reads_no_text(spark, sample_data):
+    assert "Sort" not in plan_of(once_each(read_tracker_data(spark, sample_data)[1], "note_id", "body"))
+    census = [scan for scan in scans_of(QUERIES["time_per_unit"](spark, sample_data), "notes") if "xxhash64" in scan]
+    assert census and not any("body" in scan for scan in census)
+
+
 def test_a_timesheet_asks_the_scan_for_its_month(spark, sample_data):
     scans = scans_of(QUERIES["timesheet_person_month"](spark, sample_data), "notes")
     with_text = [scan for scan in scans if "body" in scan]
