@@ -1,11 +1,13 @@
 """What the operators share on the DataFrame side: computed columns, and keys that survive odd ids."""
 
+import ctypes
+import platform
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,12 +24,44 @@ DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text
 # A task works through this many bytes of text at a time, which keeps its arrays in the processor's cache.
 CHUNK_BYTES = 1 << 19
 
+BATCH_BYTES = 1 << 22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has its own.
+
+    Both the JVM and the worker hold several copies of a batch outside the heap, and keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, since a worker outlives its task and waits through later stages."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` for texts, with small batches and a worker that stays small."""
+
+    def tidy(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(tidy, schema)
+
+
 def with_computed(
     rows: DataFrame,
     compute: Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]],
@@ -39,6 +73,7 @@ def with_computed(
 
     They replace columns of the same names. Only `source` is sent to Python, and nothing is shuffled.
     """
+    _use_small_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 
@@ -48,6 +83,7 @@ def with_computed(
             for chunk in chunks(batch, chunk_size):
                 columns = [pa.array(values, field.type) for values, field in zip(compute(batch[chunk]), fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        _release_memory()
 
     # Below `explode`, the optimizer cannot copy the call into a later filter and so run it twice.
     name = spare_name()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from effortbook.functions.sql import exprs
 from effortbook.llm.arrays import chunks, offsets_of, pick_texts, row_sums
-from effortbook.llm.frames import TEXT, with_computed
+from effortbook.llm.frames import BATCH_BYTES, TEXT, map_batches, with_computed
 from effortbook.llm.log_bilinear import RARE, LogBilinear, Scorer, Trainer
 from effortbook.llm.words import Words
 from effortbook.operators.joins import lookup
@@ -74,11 +74,11 @@ def _ranks(tokens: pa.Array, common: pa.Array) -> np.ndarray:
 def _count_tokens(texts: DataFrame, common_tokens: int) -> TokenCounts:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"], 4 * _CHUNK_BYTES):
+            for chunk in chunks(batch["text"], BATCH_BYTES):
                 tokens, counts = pc.value_counts(_tokens(batch["text"][chunk])[0]).flatten()
                 yield pa.record_batch({"token": tokens.cast(pa.string()), "count": counts})
 
-    partial = texts.mapInArrow(counted, "token string, count long")
+    partial = map_batches(texts, counted, "token string, count long")
     table = write_through(partial.groupBy("token").agg(F.sum("count").alias("count")))
 
     # Distinct counts add up to no more than the total, so there are at most sqrt(2 * total) of them.
@@ -105,7 +105,7 @@ def _train_round(texts: DataFrame, network: LogBilinear, vocabulary: pa.Array, s
         rows = np.flatnonzero(trainer.visits)
         yield pa.record_batch([rows, trainer.visits[rows], *trainer.model.weights[rows].T], ["row", "visits", *columns])
 
-    copies = texts.mapInArrow(trained, ", ".join(["row long, visits double", *(f"{name} float" for name in columns)]))
+    copies = map_batches(texts, trained, "row long, visits double, " + ", ".join(f"{name} float" for name in columns))
     means = exprs(*(f"sum({name} * visits) / sum(visits) AS {name}" for name in columns))
     averaged = copies.groupBy("row").agg(*means).toArrow()
     weights = network.weights.copy()

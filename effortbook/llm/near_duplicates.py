@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from effortbook.llm.arrays import chunks
 from effortbook.llm.chosen_paths import ChosenPathJoin, signatures
-from effortbook.llm.frames import CHUNK_BYTES, DOCUMENT_KEY, TEXT, filter_by_keys, spare_name, with_computed
+from effortbook.llm.frames import (
+    CHUNK_BYTES,
+    DOCUMENT_KEY,
+    TEXT,
+    filter_by_keys,
+    map_batches,
+    spare_name,
+    with_computed,
+)
 from effortbook.llm.set_overlaps import connect_similar
 from effortbook.llm.words import Words, shingle_sets
 from effortbook.operators.joins import lookup
@@ -87,7 +95,7 @@ def _confirmed_links(batched_texts: DataFrame, similarity: Similarity) -> DataFr
         if found:
             yield pa.RecordBatch.from_pylist(found)
 
-    return batched_texts.repartition("batch").sortWithinPartitions("batch").mapInArrow(links, "one long, other long")
+    return map_batches(batched_texts.repartition("batch").sortWithinPartitions("batch"), links, "one long, other long")
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from effortbook.llm.arrays import flat_bytes, offsets_of, pick_texts, ranges, row_sums
-from effortbook.llm.frames import with_computed
-from effortbook.llm.piece_model import TEXT_CHUNK_BYTES, PieceModel, characters
+from effortbook.llm.frames import BATCH_BYTES, with_computed
+from effortbook.llm.piece_model import PieceModel, characters
 
 # A word takes a round per merge, so one with more characters than this is merged from a heap instead.
 _LONGEST_IN_ROUNDS = 256
@@ -195,7 +195,7 @@ def encode_pieces(
         return [ids, decoder.decode(ids)] if round_trip else [ids]
 
     schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return with_computed(docs, encoded, schema, chunk_size=TEXT_CHUNK_BYTES // 2)
+    return with_computed(docs, encoded, schema, chunk_size=BATCH_BYTES // 2)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

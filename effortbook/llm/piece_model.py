@@ -15,8 +15,7 @@ from effortbook.llm.arrays import chunks, cut_texts, flat_bytes, offsets_of
 # How a model file writes a space. Everything here uses the space itself.
 _SPACE_MARK = "▁"
 
-# Distinct words are gathered from this many bytes of text, and tokenized this many bytes at a time.
-TEXT_CHUNK_BYTES = 1 << 23
+# Distinct words are tokenized this many bytes at a time.
 _WORD_CHUNK_BYTES = 1 << 17
 
 _Piece = ModelProto.SentencePiece

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from effortbook.llm.arrays import owners, ranges, row_sums, run_starts
-from effortbook.llm.frames import with_computed
-from effortbook.llm.piece_model import TEXT_CHUNK_BYTES, PieceModel, characters
+from effortbook.llm.frames import BATCH_BYTES, with_computed
+from effortbook.llm.piece_model import PieceModel, characters
 
 # A character that is not a piece scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
@@ -88,4 +88,4 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has 0. Every row stays and is counted whole, and a column `n_tokens` is replaced.
     """
     counter = UnigramCounter(model)
-    return with_computed(docs, lambda texts: [counter.count(texts)], "n_tokens long", chunk_size=TEXT_CHUNK_BYTES)
+    return with_computed(docs, lambda texts: [counter.count(texts)], "n_tokens long", chunk_size=BATCH_BYTES)
