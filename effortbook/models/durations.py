@@ -24,7 +24,10 @@ from effortbook.schemas import ISSUE_KEY
 from effortbook.workspace import materialize
 
 # Every label and word is hashed to one of these buckets.
-_BUCKETS = 2**16
+_BUCKETS = 2**15
+
+# Each step of the solver is a pass over the projects.
+_SOLVER_STEPS = 25
 
 # The penalty weighs as much as this many projects, so that rare labels and words count for little.
 _PRIOR_PROJECTS = 10
@@ -54,7 +57,8 @@ def _fit(examples: DataFrame, seconds: str, figures: Sequence[str], labels: str)
         HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=_BUCKETS),
         VectorAssembler(inputCols=[*numbers, "term_counts"], outputCol="features"),
     ]
-    ridge = LinearRegression(solver="l-bfgs", regParam=_PRIOR_PROJECTS / count, standardization=False)
+    penalty = _PRIOR_PROJECTS / count
+    ridge = LinearRegression(solver="l-bfgs", maxIter=_SOLVER_STEPS, regParam=penalty, standardization=False)
     return PipelineModel([prepare, *encode, ridge.fit(PipelineModel(encode).transform(training))])
 
 
