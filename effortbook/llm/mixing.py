@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions.sql import literal
+from effortbook.functions.sql import exprs, literal
 from effortbook.llm.frames import spare_name
 from effortbook.llm.shard_quotas import deal_blocks
 from effortbook.llm.words import WORD
@@ -20,8 +20,8 @@ from effortbook.operators.joins import lookup
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.workspace import write_through
 
-# The recipe has a row per source and is broadcast, and a node of the tree of shards lists all its sources.
-MAX_SOURCES = 10_000
+# The table of sources is broadcast up to this many rows, and joined like any other beyond.
+_BROADCAST_SOURCES = 10_000
 
 _KEY = "struct(doc_id, source, xxhash64(text) AS text_hash)"
 
@@ -69,7 +69,7 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> str:
     if isinstance(weights, Mapping):
         names = {"NULL" if name is None else literal(name): weight for name, weight in weights.items()}
         return f"CASE {' '.join(f'WHEN source <=> {name} THEN {weight}D' for name, weight in names.items())} ELSE 0 END"
-    return f"array({', '.join(f'{weight}D' for weight in weights)})[source_no % {len(weights)}]"
+    return f"array({', '.join(f'{weight}D' for weight in weights)})[int(source_no % {len(weights)})]"
 
 
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -78,21 +78,21 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     Supposing that the sources with the lowest caps per weight are the capped ones gives a level for each
     possible number of them. None of these is too high, and the right one is among them.
     """
-    sources = write_through(sizes.groupBy(F.col("key.source").alias("source")).agg(F.sum("size").alias("source_size")))
-    if (found := sources.count()) > MAX_SOURCES:
-        raise ValueError(f"A recipe can weigh {MAX_SOURCES:,} sources, but there are {found:,}. Group them first.")
-    by_cap = "ORDER BY try_divide(cap, weight), source_no ROWS BETWEEN"
-    capped_words = f"coalesce(sum(cap) OVER ({by_cap} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    open_weight = f"sum(weight) OVER ({by_cap} CURRENT ROW AND UNBOUNDED FOLLOWING)"
-    level = f"try_divide({recipe.budget}D * sum(source_size) OVER () - {capped_words}, {open_weight}) AS level"
-    return (
-        sources.selectExpr("*", "row_number() OVER (ORDER BY source NULLS LAST) - 1 AS source_no")
+    totals = write_through(sizes.groupBy(F.col("key.source").alias("source")).agg(F.sum("size").alias("source_size")))
+    by_name = OrderedGroups.of(totals, [], ["source IS NULL", "source"]).scan(totals={"rank": "1"})
+    weighed = (
+        by_name.rows.selectExpr("source", "source_size", "rank - 1 AS source_no")
         .selectExpr("*", f"{_weight(recipe.weights)} AS weight")
         .selectExpr("*", f"IF(weight > 0, {recipe.max_epochs} * source_size, 0) AS cap")
-        .selectExpr("*", level)
-        .selectExpr("* EXCEPT (cap, level)", "least(cap, weight * coalesce(max(level) OVER (), 0)) AS target")
-        .selectExpr("*", f"ceil(target / {recipe.block_words}) AS blocks")
     )
+    by_room = OrderedGroups.of(weighed, [], ["-try_divide(cap, weight)", "source_no"])
+    supposed = by_room.scan(
+        totals={"open_weight": "weight", "open_caps": "cap"}, overall={"words": "source_size", "caps": "cap"}
+    )
+    levels = f"try_divide({recipe.budget}D * words - (caps - open_caps), open_weight)"
+    level = supposed.rows.agg(F.expr(f"coalesce(max({levels}), 0)")).first()[0]
+    targets = by_room.rows.withColumn("target", F.least("cap", F.col("weight") * level)).drop("cap")
+    return targets.selectExpr("*", f"ceil(target / {recipe.block_words}) AS blocks")
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
@@ -102,27 +102,31 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     off by half a document at most, and no document is used more than once more than another of its
     source. A null source is a source of its own. A text that is null or has no words has size 0 and is
     never used. A repeated row counts each time, and ids may be null. The plan depends only on the rows
-    and the recipe, not on their order or partitions. More than `MAX_SOURCES` sources raise `ValueError`.
+    and the recipe, not on their order or partitions. There may be any number of sources.
     """
     size = f"CAST(regexp_count(coalesce(text, ''), {WORD}) AS long) AS size"
     sizes = write_through(docs.selectExpr(f"{_KEY} AS key", size, "monotonically_increasing_id() AS row"))
     sources = write_through(_targets(sizes, recipe))
-    documents = sizes.join(F.broadcast(sources), F.expr("key.source <=> source"))
+    source_count, blocks = sources.agg(*exprs("count(*)", "coalesce(sum(blocks), 0)")).first()
+    per_source = F.broadcast(sources) if source_count <= _BROADCAST_SOURCES else sources
+
+    # Inside a struct, a null source equals itself.
+    named = per_source.selectExpr("*", "struct(source) AS origin")
+    documents = lookup(sizes.selectExpr("*", "struct(key.source AS source) AS origin"), named, ["origin"])
 
     drawn = documents.where("size > 0").selectExpr("row", "key", "size", "source_no")
     order = [f"xxhash64({recipe.seed}, key)", "key", "row"]
     streams = OrderedGroups.of(drawn, ["source_no"], order).scan(totals={"words_so_far": "size"}).rows
     taken = (
-        streams.join(F.broadcast(sources), "source_no")
+        lookup(streams, per_source, ["source_no"])
         .selectExpr("*", f"explode(sequence(0, {recipe.max_epochs - 1})) AS epoch")
         .selectExpr("*", "epoch * source_size + words_so_far - size / 2 AS middle")
         .where("middle < target")
         .selectExpr("*", f"floor(middle / {recipe.block_words}) AS block")
     )
 
-    blocks = sources.agg(F.sum("blocks")).first()[0] or 0
     shards = max(math.ceil(blocks * recipe.block_words / recipe.shard_words), min(recipe.min_shards, blocks), 1)
-    dealt = lookup(taken, deal_blocks(sources, blocks, shards, recipe.seed), ["source_no", "block"])
+    dealt = lookup(taken, deal_blocks(sources, shards, recipe.seed), ["source_no", "block"])
     copies = dealt.selectExpr("row", "key", "size", "shard", f"xxhash64({recipe.seed}, source_no, middle) AS place")
     return Mix(sources, documents.select("row", "key", "size", "source_size", "target"), copies, shards)
 

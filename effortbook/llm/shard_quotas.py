@@ -2,14 +2,20 @@
 
 The shards form a binary tree. Each node knows which slots of each source it holds, and its left child
 takes a multivariate hypergeometric draw of them. No block is listed before its shard is known.
+
+A node lists its sources, so they are taken in bands of a bounded number, each with a tree of its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effortbook.functions.sql import exprs
 from effortbook.llm.frames import let
+from effortbook.operators.ordered import OrderedGroups
+
+_SHARES = "array<struct<source_no: long, quota: long, first: long, blocks: long>>"
 
-_SHARES = "array<struct<source_no: int, first: long, blocks: long>>"
+_SOURCES_PER_BAND = 256
 
 # The nodes are spread over tasks again after so many levels.
 _LEVELS_PER_STAGE = 7
@@ -41,14 +47,21 @@ def hypergeometric(population: str, marked: str, draws: str, seed: str) -> str:
     )
 
 
-def _split(nodes: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
-    """The children of nodes that hold the shards from `low` up to `high`. A single shard is its own right child."""
+def _split(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The children of nodes that hold the shards from `low` up to `high`. A single shard is its own right child.
+
+    The shards offer their seats in turn, and a `band` has those from its `start` up to its `stop`.
+    """
 
     def capacity(low: str, high: str) -> str:
-        return f"({high} * {blocks}BD DIV {shards} - {low} * {blocks}BD DIV {shards})"
+        stop, start = (
+            f"({seats} DIV {shards} * ({high} - {low}) + least(greatest({seats} % {shards}, {low}), {high}))"
+            for seats in ("band.stop", "band.start")
+        )
+        return f"{stop} - {start}"
 
     def child(low: str, high: str, first: str, count: str) -> str:
-        share = f"named_struct('source_no', share.source_no, 'first', {first}, 'blocks', {count})"
+        share = f"named_struct('source_no', share.source_no, 'quota', share.quota, 'first', {first}, 'blocks', {count})"
         shares = f"filter(zip_with(shares, drawn, (share, taken) -> {share}), share -> share.blocks > 0)"
         return f"named_struct('low', {low}, 'high', {high}, 'shares', {shares})"
 
@@ -62,22 +75,34 @@ def _split(nodes: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
     left = child("low", "middle", "share.first", "taken")
     right = child("middle", "high", "share.first + taken", "share.blocks - taken")
     children = let(f"array({left}, {right})", middle="(low + high) DIV 2", drawn=f"{drawn}.drawn")
-    return nodes.selectExpr(f"inline({children})").where("low < high")
+    return nodes.selectExpr("band", f"inline({children})").where("size(shares) > 0")
+
+
+def _roots(quotas: DataFrame, shards: int) -> DataFrame:
+    """One node for each band of sources, which holds all shards and all the blocks of those sources."""
+    shares = f"CAST(array_sort(collect_list(struct(source_no, blocks AS quota, 0, blocks))) AS {_SHARES}) AS shares"
+    bands = (
+        quotas.where("blocks > 0")
+        .groupBy(F.expr(f"source_no DIV {_SOURCES_PER_BAND} AS band_no"))
+        .agg(*exprs(shares, "sum(blocks) AS blocks"))
+    )
+    seated = OrderedGroups.of(bands, [], ["band_no"]).scan(totals={"stop": "blocks"}).rows
+    band = "struct(stop - blocks AS start, stop) AS band"
+    return seated.selectExpr(band, "0L AS low", f"{shards}L AS high", "shares")
 
 
-def deal_blocks(quotas: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
-    """The `shard` of every `block` of every `source_no`, for `quotas` whose `blocks` add up to that many.
+def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The `shard` of every `block` of every `source_no`, given the `quotas` as their numbers of `blocks`.
 
     The sizes of any two shards differ by at most one block.
     """
-    everything = f"CAST(array_sort(collect_list(struct(source_no, 0, blocks))) AS {_SHARES}) AS shares"
-    nodes = quotas.where("blocks > 0").agg(F.expr(everything)).selectExpr("0L AS low", f"{shards}L AS high", "shares")
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = _split(nodes, blocks, shards, seed)
+    nodes = _roots(quotas, shards)
+    for level in range((shards - 1).bit_length()):
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(min(2**level, nodes.sparkSession.sparkContext.defaultParallelism), "low")
+            nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "band", "low")
+        nodes = _split(nodes, shards, seed)
     slots = nodes.selectExpr("low AS shard", "inline(shares)").selectExpr(
-        "shard", "source_no", "explode(sequence(first, first + blocks - 1)) AS slot"
+        "shard", "source_no", "quota", "explode(sequence(first, first + blocks - 1)) AS slot"
     )
-    permuted = f"CAST(pmod(slot * {_STRIDE}BD + xxhash64({seed}, source_no), blocks) AS long) AS block"
-    return slots.join(F.broadcast(quotas), "source_no").selectExpr("source_no", permuted, "shard")
+    permuted = f"CAST(pmod(slot * {_STRIDE}BD + xxhash64({seed}, source_no), quota) AS long) AS block"
+    return slots.selectExpr("source_no", permuted, "shard")

@@ -6,7 +6,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from effortbook.llm import mixing
 from effortbook.llm.mixing import Recipe, mix_documents, mix_report, plan_mix
 from effortbook.llm.queries import source_mix
 from effortbook.llm.shard_quotas import deal_blocks, hypergeometric
@@ -34,7 +33,7 @@ def test_draws_are_hypergeometric(spark):
 
 def test_every_block_goes_to_one_of_equal_shards(spark):
     quotas = {0: 9_000, 1: 0, 2: 1, 3: 3_006}
-    dealt = rows_of(deal_blocks(spark.createDataFrame(quotas.items(), "source_no int, blocks long"), 12_007, 150, 0))
+    dealt = rows_of(deal_blocks(spark.createDataFrame(quotas.items(), "source_no int, blocks long"), 150, 0))
     assert sorted(row[:2] for row in dealt) == [(source, block) for source in quotas for block in range(quotas[source])]
     assert sorted(Counter(row[2] for row in dealt).values()) == [80] * 143 + [81] * 7
     of_first = list(Counter(shard for source, _, shard in dealt if source == 0).values())
@@ -42,6 +41,15 @@ def test_every_block_goes_to_one_of_equal_shards(spark):
     assert abs(np.corrcoef([row[1:] for row in dealt if row[0] == 0], rowvar=False)[0, 1]) < 0.1
 
 
+def test_shards_stay_equal_over_many_bands_of_sources(spark, cluster_like):
+    quotas = {source: source % 4 for source in range(1_500)} | {700: 2_000}
+    dealt = rows_of(deal_blocks(spark.createDataFrame(quotas.items(), "source_no int, blocks long"), 37, 0))
+    assert sorted(row[:2] for row in dealt) == [(source, block) for source in quotas for block in range(quotas[source])]
+    sizes = Counter(row[2] for row in dealt)
+    assert sorted(sizes) == list(range(37)) and max(sizes.values()) - min(sizes.values()) == 1
+    assert {shard for source, _, shard in dealt if source == 700} == set(sizes)
+
+
 def test_targets_and_words_taken(spark, sample_data, tmp_path):
     rows = sample_rows(sample_data) + [(2_000, None, "en", "blank"), (2_001, prose(1), "en", None)]
     rows += [(3_000 + n, prose(n, 100 + 20 * n), "en", ["Z", "é", "\uff21", "😀"][n % 4]) for n in range(40)]
@@ -88,7 +96,13 @@ def test_nothing_to_mix(spark, rows):
     assert rows_of(mix_report(mix)) == [(1, 0, 0, 0.0, 0)] * len(rows)
 
 
-def test_too_many_sources_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
-    with pytest.raises(ValueError, match="there are 2"):
-        plan_mix(documents(spark, [(1, "x", "en", "a"), (2, "y", "en", "b")]), Recipe([1]))
+def test_more_sources_than_are_broadcast_with_one_that_holds_a_third(spark, cluster_like, tmp_path):
+    rows = [(n, "word " * (1 + n % 7), "en", f"site-{n}" if n % 3 else None) for n in range(18_000)]
+    sizes, taken = Counter(), Counter()
+    result = sorted(rows_of(source_mix(spark, write_documents(tmp_path, rows))))
+    for (_, text, _, source), row in zip(rows, result, strict=True):
+        sizes[source] += len(words(text))
+        taken[source] += row[4]
+    targets = targets_of(sizes)
+    assert [row[3] for row in result] == pytest.approx([targets[row[3]] for row in rows])
+    assert all(abs(taken[source] - targets[source]) <= 7 / 2 for source in sizes)
