@@ -7,12 +7,13 @@ scatter of six statistics. Junk cannot widen an estimate, since that rests on th
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from effortbook.llm.chi_square import chi_square_quantile
 from effortbook.llm.frames import filter_by_keys
 from effortbook.llm.robust_fit import fit_robustly, squared_distance
 from effortbook.llm.text_statistics import text_statistics
-from effortbook.operators.joins import latest, lookup
+from effortbook.operators.joins import key_set, latest, lookup, restrict
 from effortbook.workspace import write_through
 
 _KEY = "struct(doc_id, struct(lang, source) AS peers, xxhash64(text) AS text_hash)"
@@ -55,6 +56,13 @@ class QualityRules:
             raise ValueError(f"Need 0.5 <= support < 1, 0 < significance < 1 and min_words >= 1, not {self}.")
 
 
+def _narrowest_scopes(distinct: DataFrame, min_peers: int) -> DataFrame:
+    """For each group of `peers`, the narrowest `scope` around it that has enough documents, if any has."""
+    scopes = distinct.groupBy("peers").count().selectExpr("*", f"explode({_SCOPES}) AS scope")
+    large = scopes.groupBy("scope").agg(F.sum("count").alias("size")).where(f"size >= {min_peers}")
+    return latest(lookup(scopes, large, ["scope"]).select("peers", "scope"), ["peers"], ["-scope.breadth"])
+
+
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     counts = write_through(docs.selectExpr(f"{_KEY} AS key", f"inline(array({text_statistics('text')}))"))
@@ -64,10 +72,10 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     # Copies count once, or a much copied document would be all that is normal.
     distinct = write_through(measured.where("NOT base_failed").select("peers", "x").distinct())
-    points = distinct.selectExpr(f"explode({_SCOPES}) AS scope", "x")
+    scopes = write_through(_narrowest_scopes(distinct, rules.min_peers))
+    points = restrict(distinct.selectExpr(f"explode({_SCOPES}) AS scope", "x"), key_set(scopes, ["scope"]))
     fits = fit_robustly(points, list(_AXES.values()), rules.support, rules.min_peers)
-    scopes = distinct.select("peers").distinct().selectExpr("peers", f"explode({_SCOPES}) AS scope")
-    narrowest = latest(lookup(scopes, fits, ["scope"]), ["peers"], ["-scope.breadth"])
+    narrowest = lookup(scopes, fits, ["scope"])
 
     limit = chi_square_quantile(1 - rules.significance, len(_AXES)) ** 0.5
     return (

@@ -8,16 +8,18 @@ by bins of distance, so no task ever holds or sorts a group.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from effortbook.functions.sql import exprs
 from effortbook.llm.chi_square import chi_square_probability, chi_square_quantile
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import lookup, stack
 from effortbook.workspace import write_through
 
 # Neighbouring bins differ by about 3% in squared distance.
 _BINS_PER_E_FOLD = 32
 
+# The medians that a fit starts from are exact to this part of each axis's floor.
+_MEDIAN_PRECISION = 1 / 16
+
 # A group has converged once a step lowers the logarithm of its determinant by less than this.
 _TOLERANCE = 0.01
 _MAX_STEPS = 30
@@ -45,6 +47,21 @@ def _inverted(matrix: str, size: int) -> str:
     return f"aggregate(sequence(0, {size - 1}), struct({matrix} AS inverse, 0D AS log_det), (m, k) -> {step})"
 
 
+def _medians(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Each scope's `size`, and its medians as `centre`. Histograms add up alike however the rows are partitioned."""
+    widths = [floor * _MEDIAN_PRECISION for floor in floors]
+    rounded = ", ".join(f"rint(x[{i}] / {width}D) * {width}D" for i, width in enumerate(widths))
+    values = points.selectExpr("scope", f"posexplode(array({rounded})) AS (axis, value)")
+    histograms = values.groupBy(*values.columns).count()
+    running = histograms.selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY scope, axis ORDER BY value) AS so_far",
+        "sum(count) OVER (PARTITION BY scope, axis) AS size",
+    )
+    medians = ", ".join(f"min(value) FILTER (WHERE axis = {i})" for i in range(len(floors)))
+    return running.where("2 * so_far >= size").groupBy("scope", "size").agg(*exprs(f"array({medians}) AS centre"))
+
+
 def _concentrate(points: DataFrame, fits: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
     """One step. The bin in which the `support` runs out counts with the part of it that is needed."""
     axes, pairs = range(len(floors)), _triangle(len(floors))
@@ -78,15 +95,16 @@ def fit_robustly(points: DataFrame, floors: Sequence[float], support: float, min
     They are those of the `support` share of the points with the tightest scatter, found from a start at the
     medians. The squares of the `floors` are added to the variances, so that an axis along which that share
     does not vary at all gives neither a singular matrix nor a huge distance for a slight deviation.
+    A scope that has converged takes no further steps, so its estimate does not depend on the other scopes.
     """
     axes = range(len(floors))
-    medians = ", ".join(f"percentile_approx(x[{i}], 0.5)" for i in axes)
     diagonal = ", ".join(f"{(i == j) / floors[i] ** 2}D" for i in axes for j in axes)
-    start = points.groupBy("scope").agg(*exprs("count(*) AS size", f"array({medians}) AS centre"))
-    start = start.selectExpr("*", f"array({diagonal}) AS inverse", "double('inf') AS log_det")
-    fits = write_through(start.where(f"size >= {min_points}"))
+    start = _medians(points, floors).selectExpr("*", f"array({diagonal}) AS inverse", "double('inf') AS log_det")
+    moving, settled = write_through(start.where(f"size >= {min_points}")), []
     for _ in range(_MAX_STEPS):
-        fits = write_through(_concentrate(points, fits, floors, support))
-        if fits.where(f"before - log_det >= {_TOLERANCE}").isEmpty():
+        fits = write_through(_concentrate(points, moving, floors, support))
+        settled.append(fits.where(f"before - log_det < {_TOLERANCE}"))
+        moving = fits.where(f"before - log_det >= {_TOLERANCE}")
+        if moving.isEmpty():
             break
-    return fits.select("scope", "centre", "inverse")
+    return stack(moving, *settled).select("scope", "centre", "inverse")

@@ -8,6 +8,7 @@ import numpy as np
 from effortbook.llm.quality_rules import drop_low_quality, judge_quality
 from effortbook.llm.queries import quality_verdicts
 from effortbook.llm.robust_fit import fit_robustly
+from effortbook.workspace import write_through
 from tests.llm.corpus import documents, junk, odd_rows, prose, sample_rows, words, write_documents
 from tests.support import assert_same_rows, read_rows, rows_of
 
@@ -50,6 +51,19 @@ def test_a_fit_ignores_a_quarter_of_outliers(spark):
     assert np.allclose(found["dirty"] / found["dirty"][0, 0], covariance, atol=0.25)
 
 
+def test_a_fit_depends_neither_on_other_groups_nor_on_partitions(spark):
+    generator = np.random.default_rng(1)
+    plain = [("plain", x) for x in generator.normal(size=(3_000, 2)).tolist()]
+    stretched = [("stretched", x) for x in (generator.normal(size=(3_000, 2)) * [1, 30]).tolist()]
+
+    def fitted(rows, partitions):
+        points = write_through(spark.createDataFrame(rows, ["scope", "x"]).repartition(partitions))
+        [(centre, inverse)] = rows_of(fit_robustly(points, [0.01] * 2, 0.6, 10).where("scope = 'plain'").drop("scope"))
+        return centre + inverse
+
+    assert np.allclose(fitted(plain, 1), fitted(plain + stretched, 5), rtol=0, atol=1e-9)
+
+
 def test_each_source_has_its_own_normal_and_copies_do_not_set_it(spark):
     def priced(seed):
         return " ".join(word + "$" for word in prose(seed, 100 + seed).split())
