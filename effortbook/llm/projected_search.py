@@ -16,7 +16,7 @@ from effortbook.llm.kd_tree import KdTree
 _LEAF_SIZE = 128
 _PAIRS_AT_A_TIME = 1_024
 
-# Keeps points at the very edge of the reach inside it despite rounding.
+# Keeps points at the very edge of a bound inside it despite rounding.
 _SLACK = 1e-9
 
 
@@ -81,15 +81,21 @@ class _Search:
     def __init__(self, index: ShardIndex, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, count: int):
         self.index, self.ids, self.queries, self.count = index, ids, queries, count
         self.points = index.projection.of_queries(queries)
+        self.margins = _SLACK * index.projection.longest * np.linalg.norm(queries, axis=1)
         self.floors, self.floor_ids = floors.copy(), np.full(len(ids), np.iinfo(np.int64).max)
         self.found = [(np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0))]
         self.settle()
 
     def verify(self, rows: np.ndarray, leaf: slice) -> None:
-        """Score the points of a leaf that lie within the reach of these queries."""
+        """Score the points of a leaf that lie within the reach of these queries.
+
+        A matrix product rules out those that fall clearly short. Its rounding depends on a row's place, so
+        the rest are scored pair by pair, which gives equal vectors equal scores.
+        """
         own, others = self.points[rows], self.index.points[leaf]
         gaps = (own**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * own @ others.T
-        visitor, point = np.nonzero(gaps <= self.reach[rows, None])
+        hopeful = self.queries[rows] @ self.index.vectors[leaf].T >= (self.floors[rows] - self.margins[rows])[:, None]
+        visitor, point = np.nonzero(hopeful & (gaps <= self.reach[rows, None]))
         for start in range(0, len(point), _PAIRS_AT_A_TIME):
             row, at = rows[visitor[start : start + _PAIRS_AT_A_TIME]], point[start : start + _PAIRS_AT_A_TIME]
             scores = np.einsum("ij,ij->i", self.queries.take(row, axis=0), self.index.vectors[leaf].take(at, axis=0))
