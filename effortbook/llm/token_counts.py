@@ -18,6 +18,9 @@ from effortbook.llm.piece_model import PieceModel, characters
 # A character that is not a piece scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
+# A step on arrays costs as much as weighing this many matches one by one.
+_MATCHES_PER_STEP = 64
+
 
 class UnigramCounter:
     """The counting tables of one model."""
@@ -49,7 +52,10 @@ class UnigramCounter:
         return ends[order], pieces[order]
 
     def _count_words(self, words: pa.Array) -> pa.Array:
-        """All words advance together, by one character at a time."""
+        """All words advance together, by one character at a time.
+
+        Once only a few long ones are left, as in a script without spaces, their matches are taken one by one.
+        """
         text, widths, offsets = characters(words)
         depths = ranges(1, np.diff(offsets))
         depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))
@@ -61,7 +67,9 @@ class UnigramCounter:
         best = np.full(len(text) + len(words), -np.inf)
         best[offsets[:-1] + np.arange(len(words))] = 0
         counts, after_unknown = np.zeros(len(best), np.int64), np.zeros(len(best), bool)
-        for start, end in pairwise([*run_starts(depths[ends]), len(ends)]):
+        steps = np.append(run_starts(depths[ends]), len(ends))
+        wide_steps = np.flatnonzero(np.diff(steps) >= _MATCHES_PER_STEP).max(initial=-1) + 1
+        for start, end in pairwise(steps[: wide_steps + 1]):
             reached, scores = targets[start:end], best[sources[start:end]] + gains[start:end]
             np.maximum.at(best, reached, scores)
             tied = start + np.flatnonzero(scores == best[reached])
@@ -69,6 +77,15 @@ class UnigramCounter:
             after_unknown[targets[won]] = unknown = pieces[won] == self.model.unknown_id
             spelling = ~after_unknown[sources[won]] if self.model.byte_ids is None else widths[ends[won]]
             counts[targets[won]] = counts[sources[won]] + np.where(unknown, spelling, 1)
+
+        rest, has_bytes = slice(steps[wide_steps], None), self.model.byte_ids is not None
+        matches = (sources[rest], targets[rest], gains[rest], pieces[rest] == self.model.unknown_id, widths[ends[rest]])
+        best_at, count_at, unknown_at = map(memoryview, (best, counts, after_unknown))
+        for source, target, gain, unknown, width in zip(*map(memoryview, matches)):
+            if best_at[source] + gain > best_at[target]:
+                spelling = width if has_bytes else not unknown_at[source]
+                best_at[target], unknown_at[target] = best_at[source] + gain, unknown
+                count_at[target] = count_at[source] + (spelling if unknown else 1)
         return pa.array(counts[offsets[1:] + np.arange(len(words))])
 
     def count(self, texts: pa.Array) -> np.ndarray:

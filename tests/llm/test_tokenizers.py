@@ -33,6 +33,12 @@ def test_counts_follow_the_tie_rules(model_variant, variant):
     assert list(counts) == [len(ids) for ids in SentencePieceProcessor(model_file=path).encode(texts)]
 
 
+@pytest.mark.parametrize("variant", VARIANTS[:2])
+def test_a_text_alone_counts_as_it_does_among_many(model_variant, variant):
+    counter, texts = UnigramCounter(load_piece_model(model_variant(unigram=True, **variant))), random_texts()
+    assert [counter.count(pa.array([text]))[0] for text in texts] == list(counter.count(pa.array(texts)))
+
+
 @pytest.mark.parametrize("variant", VARIANTS)
 def test_encoding_and_decoding(model_variant, variant):
     path, texts, draw = model_variant(**variant), random_texts(), random.Random(1)
