@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from effortbook.functions.sql import literal
 from effortbook.functions.times import parse_date, parse_instant
 from effortbook.operators.joins import latest
 from effortbook.schemas import DATE, ISSUE_KEY, ISSUES, NOTES, TEXT, TIME
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OBJECT_START = literal(r"\A\s*+\{")
 
 
 @dataclass(frozen=True)
@@ -71,24 +73,24 @@ def _field(name: str, declared: DataType) -> str:
 def parse_export(lines: DataFrame, export: Export) -> DataFrame:
     """Every line with its typed fields, and a `reason` if it is invalid.
 
-    The JSON parser stops after the first value, so the line is read as part of a larger object, whose last
-    member shows that the line is well formed. The line could still add members to that object or close it.
-    So it must also be the only element before its own digest in a list, which it cannot forge.
+    The JSON parser stops after the first value, so the line is read as the first element of a list. It is
+    one complete value only if the second element holds the line's own digest, which it cannot forge.
     """
-    alone = """get_json_object(concat('[', payload, ',"', md5(payload), '"]'), '$[1]') <=> md5(payload)"""
     fields = ", ".join(f"{name}: VARIANT" for name in export.schema.names)
-    wrapped = """concat('{"line":', payload, ',"complete":true}')"""
-    parsed = f"from_json({wrapped}, 'line STRUCT<{fields}>, complete BOOLEAN', {_STRICT_JSON})"
+    framed = """concat('[', payload, ',{"seal":"', digest, '"}]')"""
+    parsed = f"from_json({framed}, 'ARRAY<STRUCT<{fields}, seal: STRING>>', {_STRICT_JSON})"
     typed = (_field(field.name, field.dataType) for field in export.schema)
     checks = " ".join(f"WHEN {name} IS NULL THEN 'missing or bad {name}'" for name in export.required)
     return (
-        lines.selectExpr("*", f"inline(array({parsed}))")
+        lines.selectExpr("*", "md5(payload) AS digest")
+        .selectExpr("*", f"explode(array({parsed})) AS frame")
+        .selectExpr("*", "get(frame, 0) AS line")
         .selectExpr("*", *typed)
         .selectExpr(
-            "* EXCEPT (line, complete)",
+            "* EXCEPT (digest, frame, line)",
             f"""CASE WHEN payload IS NULL OR trim(payload) = '' THEN 'empty line'
-                WHEN complete IS NULL OR NOT ({alone}) THEN 'not complete JSON'
-                WHEN line IS NULL THEN 'not a JSON object' {checks} END AS reason""",
+                WHEN payload NOT RLIKE {_OBJECT_START} THEN 'not a JSON object'
+                WHEN get(frame, 1).seal IS DISTINCT FROM digest THEN 'not complete JSON' {checks} END AS reason""",
         )
     )
 
