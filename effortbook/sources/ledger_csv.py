@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
-from effortbook.functions.sql import literal
 from effortbook.functions.text import matches
 from effortbook.functions.times import parse_instant
+from effortbook.operators.joins import lookup
 from effortbook.schemas import BOOLEAN, LEDGER, LONG, TIME
+from effortbook.sources.csv_records import cells_of, read_records, records_of
 from effortbook.sources.releases import current_release, marking_writer, release
+from effortbook.workspace import write_through
 
 # Quotes are escaped by doubling, and spaces around a text are part of it.
 CSV_DIALECT = {
@@ -26,12 +28,6 @@ _NO_TEXT = chr(0xFFFE) + chr(0xFFFF)
 # An archived file belongs to one tracker and does not number its notes.
 ARCHIVE_FIELDS = [field for field in LEDGER if field.name not in ("project_id", "note_id")]
 
-# A quote opens a field only at its start and closes it only at its end. One that is not closed like that is
-# plain text, and harms one line.
-_QUOTED = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\z)'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-
 
 def write_ledger(ledger: DataFrame, path: str, schema: StructType = LEDGER) -> None:
     """Write the ledger as CSV files with a header and time offsets, in place of an earlier one."""
@@ -44,12 +40,6 @@ def read_ledger(spark: SparkSession, path: str, schema: StructType = LEDGER) ->
     return spark.read.schema(schema).options(**LEDGER_FORMAT, **strict).csv(current_release(spark, path))
 
 
-def _cells(record: str) -> str:
-    """The fields of a record, still quoted. Most records have no quote and need no pattern."""
-    quote_aware = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
-    return f"""IF(contains({record}, '"'), {quote_aware}, split({record}, ','))"""
-
-
 def _unquoted(cell: str) -> str:
     return f"""IF(startswith({cell}, '"') AND endswith({cell}, '"'),
         replace(substring({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
@@ -65,25 +55,43 @@ def _typed(text: str, declared: DataType) -> str:
     return f"nullif({text}, '')"
 
 
+def _layout(header: str) -> list[str]:
+    """The `width` of a file and the `places` of the known columns in it, given the cells of its `header`."""
+    places = ", ".join(f"CAST(array_position({header}, '{field.name}') AS INT) - 1" for field in ARCHIVE_FIELDS)
+    return [f"size({header}) AS width", f"array({places}) AS places"]
+
+
+def _names(record: str) -> str:
+    return f"transform({cells_of(record)}, cell -> {_unquoted('cell')})"
+
+
+def _cut_contents(files: DataFrame) -> DataFrame:
+    """Cut whole files where they are read, and spread the records so that no large one is parsed in one task."""
+    return (
+        files.selectExpr("project_id", "file_name", f"explode(array({records_of('content')})) AS records")
+        .selectExpr("*", f"{_names('try_element_at(records, 1)')} AS header")
+        .selectExpr("project_id", "file_name", "records", *_layout("header"))
+        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_no, record)")
+        .where("record_no > 0")
+        .hint("rebalance", "project_id", "record_no")
+    )
+
+
+def _join_headers(records: DataFrame) -> DataFrame:
+    headers = records.where("record_no = 0").selectExpr("file_name", f"{_names('record')} AS header")
+    return lookup(records.where("record_no > 0"), headers.selectExpr("file_name", *_layout("header")), ["file_name"])
+
+
 def parse_ledger_files(files: DataFrame) -> DataFrame:
     """Every record of archived ledgers, typed by its own file's header, with a `reason` if it is invalid.
 
-    `files` has a `project_id`, a `file_name` and the whole `content` of each file. A file is only cut
-    into records where it is read. The records are then spread over the cluster, so that a large file
-    does not leave the parsing to one task.
+    `files` has a `project_id`, a `file_name` and either the whole `content` of each file, or the records
+    that `read_ledger_archive` gives.
     """
-    records = f"array_remove(regexp_extract_all(content, {literal(_RECORD)}, 1), '')"
-    header = f"transform({_cells('try_element_at(records, 1)')}, cell -> {_unquoted('cell')})"
-    places = ", ".join(f"CAST(array_position(header, '{field.name}') AS INT) - 1" for field in ARCHIVE_FIELDS)
     origin = ["project_id", "file_name", "CAST(record_no AS BIGINT) AS record_no", "record"]
     return (
-        files.selectExpr("project_id", "file_name", f"explode(array({records})) AS records")
-        .selectExpr("*", f"{header} AS header")
-        .selectExpr("project_id", "file_name", "records", "size(header) AS width", f"array({places}) AS places")
-        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_no, record)")
-        .where("record_no > 0")
-        .hint("rebalance", "project_id", "record_no")
-        .selectExpr("*", f"explode(array({_cells('record')})) AS cells")
+        (_cut_contents(files) if "content" in files.columns else _join_headers(files))
+        .selectExpr("*", f"explode(array({cells_of('record')})) AS cells")
         .selectExpr(
             *origin,
             "size(cells) = width AS is_whole",
@@ -111,6 +119,4 @@ def invalid_records(parsed: DataFrame) -> DataFrame:
 
 def read_ledger_archive(spark: SparkSession, path: str) -> DataFrame:
     """Archived CSV files as the input of `parse_ledger_files`. A hash of its path stands for each tracker."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS project_id", "_metadata.file_path AS file_name", "value AS content"
-    )
+    return write_through(read_records(spark, path)).selectExpr("xxhash64(file_name) AS project_id", "*")

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 import re
 from collections import Counter
 from datetime import date, datetime, timezone
@@ -18,7 +19,7 @@ from effortbook.schemas import BOOLEAN, LONG, TIME
 from effortbook.sources.exports import read_issues, read_notes
 from effortbook.sources.ledger_csv import ARCHIVE_FIELDS, parse_ledger_files, read_ledger_archive
 from effortbook.sources.tables import read_published, read_table
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql, table, write_tables
+from tests.support import assert_same_rows, read_rows, rows_of, run_sql, settings, table, write_tables
 
 NOTE = {"note_id": 1, "project_id": 1, "iid": 1, "created_at": "2023-03-12T02:30:00Z", "body": "added 1h of time spent"}
 ISSUE = {"issue_id": 1, "project_id": 1, "iid": 1, "created_at": NOTE["created_at"], "updated_at": NOTE["created_at"]}
@@ -310,6 +311,20 @@ def test_archived_files_are_read_from_disk(spark, tmp_path):
     assert sorted(rows_of(parsed, "right(file_name, 5)", "iid", "reason")) == [("a.csv", 1, None), ("b.csv", 2, None)]
 
 
+def test_files_read_in_pieces_give_the_records_of_whole_ones(spark, cluster_like, tmp_path):
+    # Made up for the test: files that are a jumble of quotes, commas and line ends.
+    draw, pieces = random.Random(0), ['"', '""', ',"', '",', '"\n', '\n"', ",", "\n", "\n", "\r\n", "\ra", "a", "ä"]
+    contents = ["".join(draw.choices(pieces, k=length)) for length in [*range(60), 6_000]] + FILES[1:]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    whole = table(spark, "ledger_files", [{"file_name": f"{n}.csv", "content": text} for n, text in enumerate(contents)])
+    columns = ["substring_index(file_name, '/', -1)", "* EXCEPT (project_id, file_name)"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        in_pieces = rows_of(parse_ledger_files(read_ledger_archive(spark, str(tmp_path))), *columns)
+    assert_same_rows(in_pieces, rows_of(parse_ledger_files(whole), *columns))
+    assert sum("\n" in row[2] for row in in_pieces) > 100
+
+
 def test_jobs_take_folders_of_raw_files_and_the_report_stage_runs_apart(spark, tmp_path):
     contents = {
         "issue_export": json.dumps(ISSUE | {"labels": ["Unit::A"]}),
