@@ -85,3 +85,13 @@ def issue_history(tracked: DataFrame) -> DataFrame:
         .where("NOT version.is_deleted")
         .rows.selectExpr(*ISSUE_KEY, "valid_from", "valid_to", *(f"version.{name}" for name in TRACKED))
     )
+
+
+def full_history(saved: DataFrame, issues: DataFrame, updates: DataFrame) -> DataFrame:
+    """The `issue_history` over the versions `saved` earlier, the stored issues and their change feed.
+
+    Of versions with the same time, the feed's beat the stored row, and that beats the saved ones.
+    """
+    earlier = saved.selectExpr("*", "false AS is_deleted", "array(0, version_id) AS event_id")
+    later = stack(as_versions(issues), updates).selectExpr("* EXCEPT (event_id)", "array(1, event_id) AS event_id")
+    return issue_history(tracked_versions(stack(earlier, later)))

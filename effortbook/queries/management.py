@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from effortbook.analytics import backlog, demand, estimates, funding, impact
 from effortbook.operators.joins import stack
 from effortbook.operators.ledger import build_ledger
-from effortbook.operators.versions import as_versions, current_notes, issue_history, tracked_versions
+from effortbook.operators.versions import as_versions, current_notes, full_history, issue_history, tracked_versions
 from effortbook.queries import defaults
-from effortbook.sources.tables import read_table, read_tracker_data
+from effortbook.sources.tables import read_optional_table, read_table, read_tracker_data
 
 
 def _history(spark: SparkSession, source: str) -> DataFrame:
@@ -55,7 +55,8 @@ def estimate_overruns(spark: SparkSession, source: str) -> DataFrame:
 
 def estimate_revisions(spark: SparkSession, source: str) -> DataFrame:
     """How far each project ended up from the estimate that it was first given."""
-    return estimates.estimate_revisions(*read_tracker_data(spark, source))
+    issues, notes = read_tracker_data(spark, source)
+    return estimates.estimate_revisions(issues, stack(notes, read_optional_table(spark, source, "estimate_notes")))
 
 
 def open_periods(spark: SparkSession, source: str) -> DataFrame:
@@ -70,7 +71,9 @@ def monthly_backlog(spark: SparkSession, source: str) -> DataFrame:
 
 def status_durations(spark: SparkSession, source: str, until: datetime = defaults.HISTORY_END) -> DataFrame:
     """How long each unit's open projects stay in each status, to find where work waits."""
-    return backlog.status_durations(_history(spark, source), until)
+    saved = read_optional_table(spark, source, "issue_versions")
+    history = full_history(saved, read_table(spark, source, "issues"), read_table(spark, source, "issue_updates"))
+    return backlog.status_durations(history, until)
 
 
 def stale_projects(spark: SparkSession, source: str, as_of: date = defaults.AS_OF, idle_days: int = 90) -> DataFrame:

@@ -66,6 +66,7 @@ NOTES = record(
 
 ISSUE_UPDATES = record(ISSUES, event_id=LONG, is_deleted=BOOLEAN)
 NOTE_UPDATES = record(NOTES, updated_at=TIME, event_id=LONG, is_deleted=BOOLEAN)
+ISSUE_VERSIONS = record(version_id=LONG, project_id=LONG, iid=LONG, updated_at=TIME, state=TEXT, labels=TEXTS)
 EXPORT_LINES = record(line_id=LONG, file_name=TEXT, payload=TEXT)
 LEDGER_FILES = record(project_id=LONG, file_name=TEXT, content=TEXT)
 
@@ -78,6 +79,8 @@ INPUT_TABLES = {
     "issue_export": EXPORT_LINES,
     "note_export": EXPORT_LINES,
     "ledger_files": LEDGER_FILES,
+    "issue_versions": ISSUE_VERSIONS,
+    "estimate_notes": NOTES,
 }
 
 KPIS = record(timesaved=LONG, projects=LONG, publications=LONG, software=LONG, datasets=LONG, outputs=LONG)

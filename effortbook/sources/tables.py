@@ -31,6 +31,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(spark, folder, name))
 
 
+def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table that not every team keeps; without rows if the folder lacks it."""
+    try:
+        return read_table(spark, folder, name)
+    except FileNotFoundError:
+        return empty_table(spark, INPUT_TABLES[name])
+
+
 def read_raw_input(
     spark: SparkSession, folder: str, name: str, read_files: Callable[[SparkSession, str], DataFrame]
 ) -> DataFrame:

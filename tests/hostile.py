@@ -68,7 +68,7 @@ ESTIMATES = ["1w 2d", "3h", "1mo", "0h", "2hr", "1.5d", "1d\n", "1d 4x", ""]
 
 
 def hostile_tables(seed):
-    """The rows of `trackers`, `issues`, `notes` and both change feeds."""
+    """The rows of `trackers`, `issues`, `notes`, both change feeds, the saved versions and the estimate notes."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -137,4 +137,7 @@ def hostile_tables(seed):
         ),
     }
     estimates = [note(n) | {"body": f"changed time estimate to {pick(ESTIMATES)}"} for n in range(3000, 3100)]
-    return tables | {"notes": tables["notes"] + with_copies(estimates)}
+    tables["notes"] += with_copies(estimates)
+    further = [note(n) | {"body": f"changed time estimate to {pick(ESTIMATES)}"} for n in range(3100, 3200)]
+    saved = [issue(*issue_key()) | {"version_id": n, "updated_at": time()} for n in range(-20, 300)]
+    return tables | {"estimate_notes": with_copies(estimates[:10] + further), "issue_versions": with_copies(saved)}

@@ -11,7 +11,7 @@ from effortbook.plans.closing import closed_folder
 from effortbook.queries.catalogue import QUERIES
 from effortbook.sources.tables import read_published
 from tests.example import ISSUES, NOTES
-from tests.support import assert_same_rows, issue, note, rows_of, write_tables
+from tests.support import assert_same_rows, at, event, issue, note, rows_of, write_rows, write_tables
 
 TRACKERS = [{"project_id": n, "name": name, "path_with_namespace": f"it/{name}"} for n, name in enumerate("xyz", 1)]
 
@@ -55,6 +55,30 @@ def test_the_first_and_the_last_estimate(spark, tmp_path):
     assert row.index(86_400) < row.index(28_800) and 3 in row and 36_000 in row
 
 
+def test_estimates_of_both_downloads_count_once_and_the_second_is_optional(spark, tmp_path):
+    first, second = (note(n, 1, f"2021-02-0{n}", f"changed time estimate to {n}h") for n in (1, 4))
+    write_rows(tmp_path / "issues.parquet", "issues", [issue(1, spent=7200)])
+    write_rows(tmp_path / "notes.parquet", "notes", [second])
+    assert rows_of(QUERIES["estimate_revisions"](spark, str(tmp_path)), "estimates", "first_ratio") == [(1, 0.5)]
+    write_rows(tmp_path / "estimate_notes.parquet", "estimate_notes", [first, second])
+    assert rows_of(QUERIES["estimate_revisions"](spark, str(tmp_path)), "estimates", "first_ratio") == [(2, 2.0)]
+
+
+def test_stays_in_a_status_add_up_over_saved_versions_the_issue_and_its_feed(spark, tmp_path):
+    def on(day, status):
+        return issue(1, labels=["Unit::A", f"Status::{status}"], updated_at=at(f"2024-01-{day:02d}"), version_id=day)
+
+    source = write_tables(
+        tmp_path,
+        issue_versions=[on(1, "Waiting"), on(3, "Doing"), on(4, "Doing"), on(8, "Overruled")] * 2,
+        issues=[on(8, "Waiting")],
+        issue_updates=[event(1, on(9, "Review"), "2024-01-09")],
+    )
+    stays = QUERIES["status_durations"](spark, source, until=at("2024-01-19"))
+    found = rows_of(stays, "status", "project_count", "current_projects", "mean_days")
+    assert sorted(found) == [("Doing", 1, 0, 5), ("Review", 1, 1, 10), ("Waiting", 1, 0, 3)]
+
+
 def test_the_reach_of_a_team_without_customers(spark, tmp_path):
     assert rows_of(run(spark, tmp_path, "approx_customer_reach", [issue(1)], [])) == [("all", None, None, 0)]
 
