@@ -317,7 +317,7 @@ def test_files_read_in_pieces_give_the_records_of_whole_ones(spark, cluster_like
     contents = ["".join(draw.choices(pieces, k=length)) for length in [*range(60), 6_000]] + FILES[1:]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
-    whole = table(spark, "ledger_files", [{"file_name": f"{n}.csv", "content": text} for n, text in enumerate(contents)])
+    whole = table(spark, "ledger_files", [{"file_name": f"{n}.csv", "content": own} for n, own in enumerate(contents)])
     columns = ["substring_index(file_name, '/', -1)", "* EXCEPT (project_id, file_name)"]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
         in_pieces = rows_of(parse_ledger_files(read_ledger_archive(spark, str(tmp_path))), *columns)
