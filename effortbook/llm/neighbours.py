@@ -7,12 +7,13 @@ other cells within that reach.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from effortbook.functions.sql import exprs
 from effortbook.llm.arrays import offsets_of, ranges
@@ -27,7 +28,7 @@ _QUERIES_AT_A_TIME = 512
 _SAMPLE_ROWS_PER_CELL = 8
 _ROUTED_COMPONENTS = 1 << 14
 
-_FOUND = "query long, query_id long, vec_id long, score double"
+_FOUND = pa.schema({"query": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -108,9 +109,11 @@ def _visit(index: VectorIndex, visits: DataFrame, count: int) -> DataFrame:
             ids, floors = block["query_id"].to_numpy(), block["floor"].to_numpy()
             rows, neighbours, scores = shard.search(ids, _matrix(block["embedding"], width), floors, count)
             columns = [block["query"].take(rows), ids[rows], neighbours, scores]
-            yield pa.table(columns, ["query", "query_id", "vec_id", "score"])
+            yield pa.table(columns, schema=_FOUND)
 
     def search(points: pa.Table, queries: pa.Table) -> pa.Table:
+        if not (len(points) and len(queries)):
+            return _FOUND.empty_table()
         vectors = _matrix(points["embedding"].combine_chunks(), width)
         return pa.concat_tables(found(ShardIndex(points["vec_id"].to_numpy(), vectors, projection), queries))
 
@@ -122,7 +125,7 @@ def _visit(index: VectorIndex, visits: DataFrame, count: int) -> DataFrame:
     task = "array(cell, part, team) AS task"
     points = points.selectExpr(task, "vec_id", "embedding")
     queries = queries.selectExpr(task, "query", "query_id", "embedding", "floor")
-    return points.groupBy("task").cogroup(queries.groupBy("task")).applyInArrow(search, _FOUND)
+    return points.groupBy("task").cogroup(queries.groupBy("task")).applyInArrow(search, from_arrow_schema(_FOUND))
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 20) -> DataFrame:
@@ -162,3 +165,14 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 20)
     rank = "row_number() OVER (PARTITION BY query ORDER BY score DESC, vec_id) AS rank"
     ranked = first.union(_visit(index, elsewhere, count)).selectExpr("query_id", rank, "vec_id", "score")
     return ranked.where(f"rank <= {count}")
+
+
+def measure_recall(index: VectorIndex, queries: DataFrame, count: int = 20) -> float:
+    """The share of the queries' true `count` nearest that `nearest_neighbours` finds; 1 if there are none.
+
+    The true ones come from a search that never stops early, so each query meets every row, shard by shard.
+    """
+    exhaustive = replace(index, projection=replace(index.projection, stop_at=math.inf))
+    exact = write_through(nearest_neighbours(exhaustive, queries, count).select("query_id", "vec_id"))
+    missed = exact.exceptAll(nearest_neighbours(index, queries, count).select(*exact.columns))
+    return 1 - missed.count() / max(exact.count(), 1)

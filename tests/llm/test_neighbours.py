@@ -7,7 +7,7 @@ import pytest
 
 from effortbook.llm import neighbours
 from effortbook.llm.kd_tree import KdTree
-from effortbook.llm.neighbours import build_index, nearest_neighbours
+from effortbook.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from effortbook.llm.queries import embedding_neighbours
 from tests.support import assert_same_rows, read_rows, rows_of
 
@@ -84,5 +84,20 @@ def test_few_short_and_repeated_rows(spark):
     assert_same_rows(rows_of(found), [(0, 1, 2, 3.0), (0, 2, 2, 3.0), (0, 3, 1, -3.0)] * 2)
 
 
+def test_shards_and_teams_that_the_deal_leaves_empty(spark):
+    rows = [(20 * n, [1.0, 2.0]) for n in range(12)]
+    frame = vectors_of(spark, rows)
+    assert_same_rows(rows_of(nearest_neighbours(build_index(frame, shard_rows=1), frame, 3)), by_brute_force(rows, 3))
+
+
+def test_the_measured_recall_is_that_against_brute_force(spark):
+    vectors = np.random.default_rng(3).normal(size=(400, 12))
+    rows = list(enumerate(vectors.tolist()))
+    frame = vectors_of(spark, rows)
+    hasty, queries = build_index(frame, confidence=0.3), frame.where("vec_id % 20 = 0")
+    expected = recall(rows_of(nearest_neighbours(hasty, queries)), by_brute_force(rows))
+    assert expected < 0.9 and measure_recall(hasty, queries) == pytest.approx(expected)
+
+
 def test_no_vectors(spark):
     assert nearest_neighbours(build_index(vectors_of(spark, [])), vectors_of(spark, [(0, [1.0])])).isEmpty()
