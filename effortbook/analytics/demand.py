@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE, WORK_DAY
 from effortbook.functions.sketches import distinct_estimate, distinct_sketch
-from effortbook.functions.sql import exprs
+from effortbook.functions.sql import exprs, wide
 from effortbook.functions.times import local_date
 from effortbook.operators.joins import attach_issue
 from effortbook.operators.labels import LEDGER_UNIT
@@ -20,13 +20,13 @@ _QUANTILE_ACCURACY = 2_000
 
 def rolling_unit_effort(ledger: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each unit's work days in every month, with the twelve-month total and the change from a year before."""
-    months = "PARTITION BY unit ORDER BY month"
+    months, spent = "PARTITION BY unit ORDER BY month", wide("time_spent")
     return fill_months(seconds_per_unit_month(ledger, zone=zone), ["unit"], ["time_spent"]).selectExpr(
         "unit",
         "month",
         f"time_spent / {WORK_DAY} AS days",
-        f"sum(time_spent) OVER ({months} ROWS 11 PRECEDING) / {WORK_DAY} AS days_12m",
-        f"(time_spent - lag(time_spent, 12) OVER ({months})) / {WORK_DAY} AS change_d",
+        f"double(sum({spent}) OVER ({months} ROWS 11 PRECEDING)) / {WORK_DAY} AS days_12m",
+        f"double({spent} - lag(time_spent, 12) OVER ({months})) / {WORK_DAY} AS change_d",
     )
 
 
@@ -43,7 +43,7 @@ def unit_demand_forecast(ledger: DataFrame, first_year: int, last_year: int, zon
     years = range(first_year, last_year + 1)
     middle = (first_year + last_year) / 2
     spread = 12 * sum((year - middle) ** 2 for year in years)
-    month_totals = ", ".join(f"sum(IF(month(month) = {number}, time_spent, 0))" for number in range(1, 13))
+    month_totals = ", ".join(f"sum(IF(month(month) = {number}, time_spent, 0D))" for number in range(1, 13))
     fitted = (
         seconds_per_unit_month(ledger, zone=zone)
         .where(f"year(month) BETWEEN {first_year:d} AND {last_year:d}")

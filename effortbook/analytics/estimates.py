@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.durations import booked_seconds
 from effortbook.functions.messages import is_estimate_change
-from effortbook.functions.sql import exact_sum, exprs
+from effortbook.functions.sql import exact_sum, exprs, narrow, wide
 from effortbook.operators.notes import NOTE_ORDER, once_each
 from effortbook.operators.ordered import OrderedGroups
 from effortbook.operators.projects import project_headers
@@ -39,7 +39,7 @@ def estimate_accuracy(issues: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
             "min(ratio) FILTER (WHERE 100 * rank >= 50 * peers) AS median_ratio",
             "min(ratio) FILTER (WHERE 100 * rank >= 90 * peers) AS p90_ratio",
             "100D * count_if(timespent_s > timeestimate_s) / count(*) AS over_pct",
-            "sum(timespent_s) / sum(timeestimate_s) AS total_ratio",
+            f"double(sum({wide('timespent_s')})) / sum({wide('timeestimate_s')}) AS total_ratio",
         )
     )
 
@@ -49,10 +49,11 @@ def estimate_overruns(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZON
     estimated = issues.selectExpr(*ISSUE_KEY, "time_stats.time_estimate AS estimate_s").where("estimate_s > 0")
     booked = standing_time(estimated, notes, zone)
     entries = booked.selectExpr(*ISSUE_KEY, "estimate_s", "note_id", "spent_at", "seconds")
-    first_over = "min(struct(spent_at, note_id, running_s)) FILTER (WHERE running_s > estimate_s) AS first_over"
+    place = f"struct(spent_at, note_id, {narrow('running_s')} AS running_s)"
+    first_over = f"min({place}) FILTER (WHERE running_s > estimate_s) AS first_over"
     return (
         OrderedGroups.of(entries, ISSUE_KEY, ["spent_at", "note_id"])
-        .scan(totals={"running_s": "seconds"})
+        .scan(totals={"running_s": wide("seconds")})
         .rows.groupBy(*ISSUE_KEY, "estimate_s")
         .agg(*exprs(first_over, f"{exact_sum('seconds')} AS final_s"))
         .where("first_over IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
-from effortbook.functions.sql import exact_sum, exprs
+from effortbook.functions.sql import exact_sum, exprs, wide
 from effortbook.functions.times import year_month
 from effortbook.operators.notes import local_entry_month
 from effortbook.operators.ordered import as_of_join
@@ -28,7 +28,7 @@ def funding_mix(issues: DataFrame, notes: DataFrame, zone: str = LOCAL_ZONE) ->
             "funding",
             f"seconds / {WORK_DAY} AS days",
             "project_count",
-            "try_divide(100D * seconds, sum(seconds) OVER (PARTITION BY unit1, year)) AS share_pct",
+            f"try_divide(100D * seconds, sum({wide('seconds')}) OVER (PARTITION BY unit1, year)) AS share_pct",
         )
     )
 

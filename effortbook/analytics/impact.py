@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from effortbook.conventions import HOUR, LOCAL_ZONE, UNREPORTED_LABELS, WORK_DAY
 from effortbook.functions.commands import KPI_NAMES, commands_named
 from effortbook.functions.labels import has_any_label
-from effortbook.functions.sql import exact_sum, exprs, total
+from effortbook.functions.sql import exact_sum, exprs, total, wide
 from effortbook.operators.commands import pivot_metadata, stated_commands
 from effortbook.operators.durations import format_durations
 from effortbook.operators.joins import key_set, restrict, stack
@@ -35,7 +35,7 @@ def annual_impact(projects: DataFrame) -> DataFrame:
         f"{total('duration_inferred_s')} / {WORK_DAY} AS effort_d",
         f"{total('timesaved')} / {WORK_DAY} AS saved_d",
         *(f"{total(name)} AS {name}" for name in KPI_NAMES if name != "timesaved"),
-        f"sum(timesaved) {comparable} / sum(timespent_s) {comparable} AS multiplier",
+        f"double(sum({wide('timesaved')}) {comparable}) / sum({wide('timespent_s')}) {comparable} AS multiplier",
     )
     return (
         stack(projects, projects.sparkSession.sql("SELECT CAST(NULL AS BIGINT) AS iid"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from effortbook.conventions import LOCAL_ZONE
 from effortbook.functions.commands import KPI_COMMANDS
-from effortbook.functions.sql import exact_sum, exprs, total
+from effortbook.functions.sql import exact_sum, exprs, narrow, total, wide_total
 from effortbook.functions.text import ascii_lower
 from effortbook.functions.times import local_month, year_month
 from effortbook.operators.commands import extract_commands, extract_kpis, read_commands
@@ -25,7 +25,7 @@ def time_total_reconciliation(issues: DataFrame, notes: DataFrame) -> DataFrame:
     return (
         stated.join(booked, ISSUE_KEY, "full")
         .selectExpr("*", "coalesce(booked_s, 0) AS entries_s")
-        .selectExpr(*ISSUE_KEY, finding, "tracker_s", "entries_s", "tracker_s - entries_s AS difference_s")
+        .selectExpr(*ISSUE_KEY, finding, "tracker_s", "entries_s", "try_subtract(tracker_s, entries_s) AS difference_s")
         .where("finding IS NOT NULL")
     )
 
@@ -35,10 +35,11 @@ def kpi_reconciliation(issues: DataFrame, notes: DataFrame) -> DataFrame:
 
     The model counts every line. The ledger skips descriptions and takes a note's last line of a name.
     """
+    last_line = "max_by(coalesce(kpi_value, 0), line_no) AS last_line"
     per_text = (
         extract_kpis(issues, notes)
         .groupBy(*ISSUE_KEY, "kpi_name", "note_id")
-        .agg(*exprs(f"{total('kpi_value')} AS all_lines", "max_by(coalesce(kpi_value, 0), line_no) AS last_line"))
+        .agg(*exprs(f"{wide_total('kpi_value')} AS all_lines", last_line))
     )
     totals = exprs(
         f"{exact_sum('all_lines')} AS model_total",
@@ -77,10 +78,13 @@ def timesheet_reconciliation(issues: DataFrame, notes: DataFrame, zone: str = LO
         .where("author IS NOT NULL AND seconds IS NOT NULL")
         .selectExpr("author", postings)
         .groupBy("author", "month")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in measures)))
+        .agg(*exprs(*(f"{wide_total(name)} AS {name}" for name in measures)))
         .where("timesheet_s != model_s")
         .selectExpr(
-            "author", f"{year_month('month')} AS yearmonth", *measures, "model_s - timesheet_s + voided_s AS shifted_s"
+            "author",
+            f"{year_month('month')} AS yearmonth",
+            *(f"{narrow(name)} AS {name}" for name in measures),
+            f"{narrow('model_s - timesheet_s + voided_s')} AS shifted_s",
         )
     )
 

@@ -50,14 +50,24 @@ def wide(value: str) -> str:
     return f"CAST({value} AS DECIMAL(38, 0))"
 
 
+def narrow(value: str) -> str:
+    """A `wide` number as an ordinary one; null if it exceeds 64 bits."""
+    return f"try_cast({value} AS BIGINT)"
+
+
 def exact_sum(value: str) -> str:
     """The sum of whole numbers, however large they get on the way; null if there are none or it exceeds 64 bits."""
-    return f"try_cast(sum({wide(value)}) AS BIGINT)"
+    return narrow(f"sum({wide(value)})")
+
+
+def wide_total(value: str) -> str:
+    """The sum of whole numbers as a `wide` one; 0 if there is nothing to add."""
+    return f"coalesce(sum({wide(value)}), 0)"
 
 
 def total(value: str, where: str | None = None) -> str:
     """The `exact_sum` of `value`, optionally over some rows only, but 0 if there is nothing to add."""
-    return f"try_cast(coalesce(sum({wide(f'IF({where}, {value}, NULL)' if where else value)}), 0) AS BIGINT)"
+    return narrow(wide_total(f"IF({where}, {value}, NULL)" if where else value))
 
 
 def exprs(*texts: str) -> list[Column]:

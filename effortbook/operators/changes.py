@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions.sql import exprs, struct, total
+from effortbook.functions.sql import exprs, struct, wide_total
 from effortbook.operators.joins import key_set, latest, restrict
 from effortbook.operators.versions import VERSION_ORDER
 from effortbook.schemas import REMOVED
@@ -34,8 +34,8 @@ def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Dat
 
 
 def sum_by_key(amounts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The sum of every other column for each `key`, with null counting as 0."""
-    sums = (f"{total(name)} AS {name}" for name in amounts.columns if name not in key)
+    """The wide sum of every other column for each `key`, with null counting as 0."""
+    sums = (f"{wide_total(name)} AS {name}" for name in amounts.columns if name not in key)
     return amounts.groupBy(*key).agg(*exprs(*sums))
 
 

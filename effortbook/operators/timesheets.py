@@ -30,11 +30,17 @@ def for_person_month(notes: DataFrame, year: int, month: int, name: str | None =
     return entry_notes(notes_bearing_on(notes, year, month)).where(wanted)
 
 
+def daily_postings(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `author`, `day`, `funding` and `seconds` of each entry that is valid and signed."""
+    valid = entries.where("author IS NOT NULL AND seconds IS NOT NULL")
+    return valid.selectExpr(*by, "author", f"{BOOKING_DAY} AS day", "funding", "seconds")
+
+
 def net_per_day(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Net `seconds` and the number of valid, signed `entries` per author, day and `funding`."""
     return (
-        entries.where("author IS NOT NULL AND seconds IS NOT NULL")
-        .groupBy(*exprs(*by, "author", f"{BOOKING_DAY} AS day", "funding"))
+        daily_postings(entries, by)
+        .groupBy(*by, "author", "day", "funding")
         .agg(*exprs("count(*) AS entries", f"{exact_sum('seconds')} AS seconds"))
     )
 

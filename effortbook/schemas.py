@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -25,6 +26,9 @@ TEXT = StringType()
 TIME = TimestampNTZType()
 TEXTS = ArrayType(TEXT)
 
+# A stored total that later batches add to. It stays exact beyond 64 bits, so a correction can bring it back.
+WIDE = DecimalType(38, 0)
+
 # `project_id` names a tracker and `iid` an issue within it.
 ISSUE_KEY = ["project_id", "iid"]
 

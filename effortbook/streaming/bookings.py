@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
-from effortbook.functions.sql import exprs, total
+from effortbook.functions.sql import exprs, narrow, wide, wide_total
 from effortbook.operators.changes import adjusted_totals, sum_by_key
 from effortbook.operators.joins import key_set, lookup, restrict, stack
 from effortbook.operators.labels import LEDGER_UNIT, timesheet_funding
 from effortbook.operators.notes import booking_notes, entry_notes, local_entry_month, with_effective_time
 from effortbook.operators.resets import IS_VOIDED, NOTE_POSITION
-from effortbook.operators.timesheets import BOOKING_DAY, net_per_day
-from effortbook.schemas import BOOLEAN, DATE, ISSUE_KEY, LONG, TEXT, TIME, record
+from effortbook.operators.timesheets import BOOKING_DAY, daily_postings
+from effortbook.schemas import BOOLEAN, DATE, ISSUE_KEY, LONG, TEXT, TIME, WIDE, record
 from effortbook.sources.batch_table import around
 from effortbook.streaming.job import LiveJob, append_new_notes
 
@@ -21,6 +21,9 @@ _ENTRY = record(
 _EVENT = record(_ENTRY, is_reset=BOOLEAN)
 _LAST_RESET = record(project_id=LONG, iid=LONG, last_reset=record(created_at=TIME, note_id=LONG))
 
+_SIGNED_SECONDS = f"sign * {wide('seconds')}"
+_ENTRY_COUNT = f"{narrow('entries')} AS entries"
+
 
 class TimeEntries(LiveJob):
     """An append-only table of time entries, each once, and a quarantine for those with a bad duration."""
@@ -86,7 +89,7 @@ class IssueTimeTotals(BookingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = record(project_id=LONG, iid=LONG, entries=LONG, spent_s=LONG, last_reset_at=TIME)
+        schema = record(project_id=LONG, iid=LONG, entries=WIDE, spent_s=WIDE, last_reset_at=TIME)
         self.totals = self.table("totals", schema, ISSUE_KEY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -95,16 +98,15 @@ class IssueTimeTotals(BookingJob):
         signed = self.signed_entries(events, near, batch)
         parts = stack(
             restrict(self.totals.read(batch, near), touched),
-            signed.selectExpr(*ISSUE_KEY, "sign AS entries", "sign * seconds AS spent_s"),
+            signed.selectExpr(*ISSUE_KEY, "sign AS entries", f"{_SIGNED_SECONDS} AS spent_s"),
             events.where("is_reset").selectExpr(*ISSUE_KEY, "created_at AS last_reset_at"),
         )
-        sums = exprs(
-            f"{total('entries')} AS entries", f"{total('spent_s')} AS spent_s", "max(last_reset_at) AS last_reset_at"
-        )
-        self.totals.commit(parts.groupBy(*ISSUE_KEY).agg(*sums), batch)
+        sums = (f"{wide_total(name)} AS {name}" for name in ("entries", "spent_s"))
+        self.totals.commit(parts.groupBy(*ISSUE_KEY).agg(*exprs(*sums, "max(last_reset_at) AS last_reset_at")), batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        spent = f"{narrow('spent_s')} AS spent_s"
+        return self.totals.read().selectExpr(*ISSUE_KEY, _ENTRY_COUNT, spent, "last_reset_at")
 
 
 class UnitMonthEffort(BookingJob):
@@ -113,22 +115,21 @@ class UnitMonthEffort(BookingJob):
     def __init__(self, spark: SparkSession, folder: str, issues: DataFrame, zone: str = LOCAL_ZONE) -> None:
         super().__init__(spark, folder, zone)
         self.units = issues.selectExpr(*ISSUE_KEY, LEDGER_UNIT).where("unit != ''")
-        self.totals = self.table("totals", record(unit=TEXT, month=DATE, entries=LONG, seconds=LONG), ["unit", "month"])
+        self.totals = self.table("totals", record(unit=TEXT, month=DATE, entries=WIDE, seconds=WIDE), ["unit", "month"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         events = append_new_notes(self.log, rows, batch)
         touched, near = key_set(events, ISSUE_KEY), around(events, ISSUE_KEY)
         signed = self.signed_entries(events, near, batch).where("seconds IS NOT NULL")
-        amounts = signed.selectExpr(
-            *ISSUE_KEY, f"{local_entry_month(self.zone)} AS month", "sign AS entries", "sign * seconds AS seconds"
-        )
+        month = f"{local_entry_month(self.zone)} AS month"
+        amounts = signed.selectExpr(*ISSUE_KEY, month, "sign AS entries", f"{_SIGNED_SECONDS} AS seconds")
         per_month = sum_by_key(amounts, [*ISSUE_KEY, "month"])
         adjustments = per_month.join(restrict(self.units.where(near), touched), ISSUE_KEY).drop(*ISSUE_KEY)
         stored = self.totals.read(before=batch)
         self.totals.commit(adjusted_totals(stored, adjustments, self.totals.key, empty="entries = 0"), batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read().selectExpr("unit", "month", "entries", f"seconds / {WORK_DAY} AS days")
+        return self.totals.read().selectExpr("unit", "month", _ENTRY_COUNT, f"double(seconds) / {WORK_DAY} AS days")
 
 
 class DailyFundingHours(BookingJob):
@@ -137,16 +138,17 @@ class DailyFundingHours(BookingJob):
     def __init__(self, spark: SparkSession, folder: str, issues: DataFrame) -> None:
         super().__init__(spark, folder)
         self.sources = timesheet_funding(issues)
-        schema = record(author=TEXT, day=DATE, funding=TEXT, entries=LONG, seconds=LONG)
+        schema = record(author=TEXT, day=DATE, funding=TEXT, entries=WIDE, seconds=WIDE)
         self.totals = self.table("totals", schema, ["author", "day", "funding"], order=["day", "author"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         events = append_new_notes(self.log, rows, batch)
         sources = restrict(self.sources.where(around(events, ISSUE_KEY)), key_set(events, ISSUE_KEY))
-        booked = net_per_day(lookup(events, sources, ISSUE_KEY))
+        booked = daily_postings(lookup(events, sources, ISSUE_KEY)).selectExpr("*", "1 AS entries")
         days = events.selectExpr("author", f"{BOOKING_DAY} AS day")
         stored = restrict(self.totals.read(batch, around(days, ["day"])), key_set(days, days.columns))
         self.totals.commit(adjusted_totals(stored, booked, self.totals.key), batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read().selectExpr("author", "day", "funding", "entries", f"seconds / {HOUR} AS hours")
+        hours = f"double(seconds) / {HOUR} AS hours"
+        return self.totals.read().selectExpr("author", "day", "funding", _ENTRY_COUNT, hours)

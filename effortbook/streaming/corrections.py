@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from effortbook.functions.commands import KPI_COMMANDS, KPI_NAMES, has_command, kpi_values
-from effortbook.functions.sql import struct
+from effortbook.functions.sql import narrow, struct, wide
 from effortbook.operators.changes import adjusted_totals, newer_versions, sum_by_key
 from effortbook.operators.joins import key_set, restrict
 from effortbook.operators.labels import LEDGER_STATUS, LEDGER_UNIT
 from effortbook.operators.notes import once_each
 from effortbook.operators.versions import VERSION_ORDER, as_versions
-from effortbook.schemas import BOOLEAN, ISSUE_KEY, LONG, TEXT, TIME, record
+from effortbook.schemas import BOOLEAN, ISSUE_KEY, LONG, TEXT, TIME, WIDE, record
 from effortbook.sources.batch_table import INITIAL_LOAD, BatchTable, around
 from effortbook.streaming.job import LiveJob
 
@@ -47,7 +47,9 @@ class CorrectedTotals(LiveJob):
         self.totals.commit(adjusted_totals(stored, adjustments, self.totals.key, self.empty_total), batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        key = self.totals.key
+        measures = (f"{narrow(name)} AS {name}" for name in self.totals.schema.names if name not in key)
+        return self.totals.read().selectExpr(*key, *measures)
 
 
 class KpiCorrections(CorrectedTotals):
@@ -58,7 +60,7 @@ class KpiCorrections(CorrectedTotals):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         reported = ArrayType(record(kpi_name=TEXT, amounts=ArrayType(LONG)))
-        totals = record(project_id=LONG, iid=LONG, kpi_name=TEXT, total=LONG, lines=LONG)
+        totals = record(project_id=LONG, iid=LONG, kpi_name=TEXT, total=WIDE, lines=WIDE)
         self.versions = self.table("versions", record(_VERSION, note_id=LONG, reported=reported), ["note_id"])
         self.totals = self.table("totals", totals, [*ISSUE_KEY, "kpi_name"])
 
@@ -76,7 +78,7 @@ class KpiCorrections(CorrectedTotals):
             versions.selectExpr(*ISSUE_KEY, "sign", "inline(reported)")
             .selectExpr("*", "explode(amounts) AS amount")
             .where("amount IS NOT NULL")
-            .selectExpr(*ISSUE_KEY, "kpi_name", "sign * amount AS total", "sign AS lines")
+            .selectExpr(*ISSUE_KEY, "kpi_name", f"sign * {wide('amount')} AS total", "sign AS lines")
         )
 
 
@@ -88,7 +90,7 @@ class StatusBoard(CorrectedTotals):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         versions = record(_VERSION, state=TEXT, unit=TEXT, status=TEXT, time_estimate=LONG, total_time_spent=LONG)
-        board = record(unit=TEXT, status=TEXT, open_projects=LONG, estimate_s=LONG, spent_s=LONG)
+        board = record(unit=TEXT, status=TEXT, open_projects=WIDE, estimate_s=WIDE, spent_s=WIDE)
         self.versions = self.table("versions", versions, ISSUE_KEY)
         self.totals = self.table("totals", board, ["unit", "status"])
 
@@ -102,6 +104,6 @@ class StatusBoard(CorrectedTotals):
             "unit",
             "status",
             "sign AS open_projects",
-            "sign * time_estimate AS estimate_s",
-            "sign * total_time_spent AS spent_s",
+            f"sign * {wide('time_estimate')} AS estimate_s",
+            f"sign * {wide('total_time_spent')} AS spent_s",
         )

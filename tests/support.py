@@ -1,6 +1,7 @@
 """Building small input tables and comparing results. All people and addresses in the tests are made up."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from effortbook.schemas import INPUT_TABLES
+from effortbook.sources.arrivals import read_arrivals
 
 
 def at(text):
@@ -77,6 +79,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def deliver(job, rows, name="notes"):
+    """Land one more file, let the job catch up and return its result."""
+    landing = f"{job.folder}/landing"
+    write_rows(f"{landing}/{uuid.uuid4().hex}.parquet", name, rows)
+    return job.catch_up(read_arrivals(job.spark, landing, INPUT_TABLES[name]))
+
+
 def read_rows(folder, name):
     """The rows of an input table as dicts."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

@@ -1,7 +1,6 @@
 """The streaming jobs on files as they land: stops, restarts and late arrivals."""
 
 import json
-import uuid
 from datetime import date
 
 import pytest
@@ -31,13 +30,6 @@ JOBS = {
 }
 
 
-def deliver(job, rows, name="notes"):
-    """Land one more file, let the job catch up and return its result."""
-    landing = f"{job.folder}/landing"
-    write_rows(f"{landing}/{uuid.uuid4().hex}.parquet", name, rows)
-    return job.catch_up(read_arrivals(job.spark, landing, INPUT_TABLES[name]))
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_that_stops_between_two_tables_resumes_exactly(spark, hostile_data, tmp_path, monkeypatch, name):
     kind, feed, needs = JOBS[name]
