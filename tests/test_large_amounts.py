@@ -3,6 +3,7 @@
 import pytest
 
 from effortbook.queries.catalogue import QUERIES
+from effortbook.sources.batch_table import INITIAL_LOAD
 from effortbook.streaming.bookings import DailyFundingHours, IssueTimeTotals, UnitMonthEffort
 from effortbook.streaming.corrections import KpiCorrections, StatusBoard
 from tests.support import deliver, event, issue, note, rows_of, table, write_tables
@@ -54,6 +55,13 @@ def test_the_status_board_recovers_when_the_estimate_is_corrected(spark, tmp_pat
     assert rows_of(corrected, "estimate_s", "typeof(estimate_s)") == [(100, "bigint")]
 
 
+def test_a_job_carries_on_from_totals_that_were_stored_in_64_bits(spark, tmp_path):
+    job = UnitMonthEffort(spark, str(tmp_path), table(spark, "issues", [issue(1, labels=LABELS)]))
+    stored = spark.sql("SELECT 'A' AS unit, DATE'2023-01-01' AS month, 1L AS entries, 25200L AS seconds")
+    job.totals.commit(stored, INITIAL_LOAD)
+    assert rows_of(deliver(job, BOOKINGS[1:2]), "entries", "days") == [(2, 1)]
+
+
 def test_running_sums_may_pass_the_limit_on_their_way(spark, tmp_path):
     issues = [issue(1, estimate=60, labels=LABELS)]
     overruns = run(spark, tmp_path, "estimate_overruns", issues, BOOKINGS)

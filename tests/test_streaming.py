@@ -16,7 +16,7 @@ from effortbook.sources.tables import read_table, read_tracker_data
 from effortbook.streaming.bookings import DailyFundingHours, IssueTimeTotals, TimeEntries, UnitMonthEffort
 from effortbook.streaming.corrections import KpiCorrections, StatusBoard
 from effortbook.streaming.wrapups import MissingWrapups
-from tests.support import assert_same_rows, issue, note, read_rows, rows_of, run_sql, table, write_rows
+from tests.support import assert_same_rows, deliver, issue, note, read_rows, rows_of, run_sql, table, write_rows
 
 # For each result: the job, the table that arrives, and whether it starts from stored rows or joins issues.
 JOBS = {
