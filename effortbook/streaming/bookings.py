@@ -1,7 +1,6 @@
 """Live views of booked time, from arriving notes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from effortbook.conventions import HOUR, LOCAL_ZONE, WORK_DAY
 from effortbook.functions.sql import exprs, narrow, wide, wide_total
