@@ -8,22 +8,26 @@ are small enough are compared exhaustively, and crowded ones branch further.
 Branching cannot thin out a crowd of near copies. So the members of crowded nodes are first compared
 with a pivot, and a node that then consists almost wholly of one component is finished by comparing
 only its few outsiders with the rest.
+
+Every level loses some similar pairs, so the trees never grow deeper than they were planned for. The sets
+of nodes that are still crowded then are joined exactly, by a prefix filter on their rarest elements.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effortbook.functions.sql import exprs
 from effortbook.llm.arrays import mix
 from effortbook.operators.graphs import connected_components
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import lookup, restrict
 from effortbook.workspace import write_through
 
 SIGNATURE_TOKENS = 128
@@ -74,15 +78,42 @@ def _with_node_totals(members: DataFrame) -> DataFrame:
     return lookup(members, members.groupBy("node").agg(*totals).where("size > 1").drop("size"), ["node"])
 
 
+def as_fraction(threshold: float) -> Fraction:
+    """The threshold as a ratio of small numbers, so that rounding never decides about a pair."""
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _prefix_nodes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Put stored sets with their `elements` into nodes, so that every similar pair shares one, with an `anchor`.
+
+    Two sets overlap in no more than the `rest` of either from their rarest common element on, which bounds
+    the size of a partner as `reach`. The smaller set of a pair reaches its own size, and so is an anchor.
+    Elements with the same holders, such as all those of a copied passage, make one node together.
+    """
+    held = sets.selectExpr("set_id", "load", "size", "explode(elements) AS node")
+    shared = held.groupBy("node").agg(*exprs("count(*) AS holders", "bit_xor(xxhash64(set_id)) AS team"))
+    teams = shared.where("holders > 1").groupBy("holders", "team").agg(*exprs("min(node) AS node", "count(*) AS width"))
+    rest = F.sum("width").over(Window.partitionBy("set_id").orderBy(F.desc("holders"), "node"))
+    reach = f"rest * {threshold.numerator + threshold.denominator} DIV {threshold.numerator} - size AS reach"
+    placed = lookup(held, teams, ["node"]).withColumn("rest", rest)
+    prefixes = placed.where(f"rest * {threshold.denominator} >= size * {threshold.numerator}")
+    prefixes = write_through(prefixes.selectExpr("node", "set_id", "load", "size", reach))
+    anchors = prefixes.where("reach >= size").groupBy("node").agg(F.min("size").alias("smallest"))
+    within_reach = lookup(prefixes, anchors, ["node"]).where("reach >= smallest")
+    return within_reach.selectExpr("node", "set_id", "load", "reach >= size AS anchor")
+
+
 @dataclass(frozen=True)
 class ChosenPathJoin:
     """The join for one `threshold`. A task compares batches of about `node_size` sets, or twice as many.
 
     `compare` takes rows of `batch` and `set_id`, and returns edges from `one` to `other` that connect
-    the same sets as all the similar pairs within the batches would.
+    the same sets as all the similar pairs within the batches would. `with_elements` takes rows with a
+    distinct `set_id`, and adds the array of each set's `elements`.
     """
 
     compare: Callable[[DataFrame], DataFrame]
+    with_elements: Callable[[DataFrame], DataFrame]
     threshold: float
     recall: float
     node_size: int
@@ -123,7 +154,7 @@ class ChosenPathJoin:
             *exprs("max(struct(share, own)).own AS crowd", f"sum(share) - max(share) <= {self.node_size} AS few")
         )
         sided = lookup(labelled, crowds, ["node"])
-        return sided.selectExpr("node", "leader", "set_id", "load", "crowd", "few", "own != crowd AS outside")
+        return sided.selectExpr(*crowded.columns, "crowd", "few", "own != crowd AS outside")
 
     def _outsider_batches(self, settled: DataFrame) -> DataFrame:
         """Batches in which each block of a crowd meets each block of the outsiders of its nodes."""
@@ -137,6 +168,20 @@ class ChosenPathJoin:
         )
         return paired.selectExpr("xxhash64(crowd, IF(outside, array(own, met), array(met, own))) AS batch", "set_id")
 
+    def _anchor_batches(self, crowded: DataFrame) -> DataFrame:
+        """Batches of two blocks, in which all the pairs of a node meet that have an anchor and an outsider."""
+        members = crowded.groupBy("crowd", "outside", "set_id", "load").agg(F.max("anchor").alias("anchor"))
+        kind = ["crowd", "outside", "anchor"]
+        kinds = write_through(members.groupBy(*kind).agg(F.expr(f"{_parts('sum(load)', self.node_size)} AS parts")))
+        partners = kinds.groupBy("crowd").agg(F.expr("collect_list(struct(outside, anchor, parts)) AS partners"))
+        dealt = lookup(members, kinds.join(partners, "crowd"), kind).selectExpr(
+            "*", "struct(outside, anchor, pmod(xxhash64(set_id), parts) AS part) AS own", "explode(partners) AS other"
+        )
+        needed = dealt.where("(outside OR other.outside) AND (anchor OR other.anchor)")
+        paired = needed.selectExpr("*", "explode(sequence(0L, other.parts - 1)) AS part")
+        blocks = "sort_array(array(own, struct(other.outside AS outside, other.anchor AS anchor, part)))"
+        return paired.selectExpr(f"xxhash64(crowd, {blocks}) AS batch", "set_id")
+
     def components(self, sets: DataFrame) -> DataFrame:
         """The `component` of each `set_id` that has a link, for a stored table of `set_id`, `size` and `signature`."""
         load = f"least(1 + size DIV {_ELEMENTS_PER_MEMBER}, {self.node_size // 2}) AS load"
@@ -149,7 +194,7 @@ class ChosenPathJoin:
             edges = reduce(DataFrame.union, [self.compare(reduce(DataFrame.union, new_batches)), *links])
             return write_through(connected_components(edges).withColumnRenamed("node", "set_id"))
 
-        while True:
+        for remaining in reversed(range(_ROUNDS_PLANNED)):
             members = write_through(_with_node_totals(self._branch(members)))
             leaves.append(members.where(f"node_load <= {self.node_size}").select("node", "leader", "set_id", "load"))
             crowded = members.where(f"node_load > {self.node_size}")
@@ -161,5 +206,16 @@ class ChosenPathJoin:
             leaves.append(crowded.where("few AND outside").select("node", "leader", "set_id", "load"))
             if crowded.where("NOT few").isEmpty():
                 break
-            members = lookup(crowded.where("NOT few"), sets.select("set_id", "signature"), ["set_id"])
+            members = crowded.where("NOT few")
+            if remaining:
+                members = lookup(members, sets.select("set_id", "signature"), ["set_id"])
+        else:
+            unsettled = restrict(sets.selectExpr("set_id", "size", load), members.select("set_id").distinct())
+            members = _prefix_nodes(write_through(self.with_elements(unsettled)), as_fraction(self.threshold))
+            members = write_through(_with_node_totals(members))
+            leaves.append(members.where(f"node_load <= {self.node_size}").select("node", "leader", "set_id", "load"))
+            crowded = members.where(f"node_load > {self.node_size}")
+            if not crowded.isEmpty():
+                links = [connected(self._pivot_batches(crowded))]
+                batches.append(self._anchor_batches(write_through(self._with_crowds(crowded, *links))))
         return connected(self._leaf_batches(reduce(DataFrame.union, leaves)), *batches)

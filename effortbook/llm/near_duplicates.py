@@ -1,13 +1,13 @@
 """Groups of documents that are copies or near copies of each other, by the Jaccard similarity of word shingles.
 
 Documents with the same set of shingles enter the join as one. The join moves only signatures and ids,
-and texts are fetched once more for the documents that have someone to be compared with.
+and texts are fetched once more for the documents that have someone to be compared with. Shingles
+are moved only for large families of similar documents that the signatures do not tell apart.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.llm.arrays import chunks
-from effortbook.llm.chosen_paths import ChosenPathJoin, signatures
+from effortbook.llm.chosen_paths import ChosenPathJoin, as_fraction, signatures
 from effortbook.llm.frames import (
     CHUNK_BYTES,
     DOCUMENT_KEY,
@@ -72,9 +72,19 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return with_computed(keyed, sketch, "size long, fingerprint binary, signature binary").drop("text")
 
 
+def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
+    """Put the array of its shingles, as `elements`, in place of each text."""
+
+    def listed(texts: pa.Array) -> list:
+        shingles, offsets = _shingles(texts, width)
+        return [pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
+
+    return with_computed(rows, listed, "elements array<long>").drop("text")
+
+
 def _confirmed_links(batched_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the full sets within each `batch`, and link each `set_id` to the first that it is connected with."""
-    width, threshold = similarity.width, Fraction(similarity.threshold).limit_denominator(10_000)
+    width, threshold = similarity.width, as_fraction(similarity.threshold)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         for rows in batches:
@@ -104,13 +114,20 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = sketches.where("size > 0").groupBy("fingerprint", "size", "signature").agg(F.min("key").alias("key"))
     sets = write_through(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
-    def compare(batches: DataFrame) -> DataFrame:
-        wanted = write_through(lookup(batches, sets.select("set_id", "key"), ["set_id"]))
+    def with_texts(rows: DataFrame) -> DataFrame:
+        wanted = write_through(lookup(rows, sets.select("set_id", "key"), ["set_id"]))
         texts = filter_by_keys(docs, DOCUMENT_KEY, wanted, "left_semi")
         once_each = texts.selectExpr(f"{DOCUMENT_KEY} AS key", f"{TEXT} AS text").dropDuplicates(["key"])
-        return _confirmed_links(wanted.join(once_each.hint("merge"), "key").drop("key"), similarity)
-
-    join = ChosenPathJoin(compare, similarity.threshold, similarity.recall, similarity.node_size, similarity.seed)
+        return wanted.join(once_each.hint("merge"), "key").drop("key")
+
+    join = ChosenPathJoin(
+        lambda batches: _confirmed_links(with_texts(batches), similarity),
+        lambda rows: _with_shingles(with_texts(rows), similarity.width),
+        similarity.threshold,
+        similarity.recall,
+        similarity.node_size,
+        similarity.seed,
+    )
     linked = lookup(sets.select("set_id", "key"), join.components(sets), ["set_id"])
     firsts = lookup(linked, linked.groupBy("component").agg(F.min("key").alias("first")), ["component"])
     by_set = lookup(sets, firsts.select("set_id", "first"), ["set_id"], "left")

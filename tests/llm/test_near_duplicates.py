@@ -80,6 +80,28 @@ def test_crowds_of_copies_never_meet_in_one_batch(spark, monkeypatch):
     assert max(largest) < 3 * 64
 
 
+def test_lone_pairs_at_the_threshold_in_template_families(spark):
+    # Made-up templates of 60 shingles. Two members of each add 10 of their own (0.75), and the others 11 (0.74).
+    rows, expected = [], []
+    for family in range(40):
+        for n in range(150):
+            doc_id, own = 1_000 * family + n, 10 if n >= 148 else 11
+            text = [f"t{family}x{place}" for place in range(64)] + [f"o{doc_id}x{place}" for place in range(own)]
+            rows.append((doc_id, " ".join(text)))
+            expected.append((doc_id, 60 + own, doc_id - (n == 149), n != 149))
+    found = rows_of(near_duplicate_groups(documents(spark, rows), Similarity(node_size=4)))
+    assert not set(expected) - set(found)
+    assert len(found) == len(expected)
+
+
+def test_families_without_rare_shingles_are_compared_in_blocks(spark):
+    # Made-up texts: a template, a few of twelve stock passages, and an ending of any length.
+    draw, passages = random.Random(0), [prose(f"stock{n}", 12) for n in range(12)]
+    rows = [(n, " ".join([prose(1, 100), *draw.sample(passages, 4), prose(f"end{n}", n % 9)])) for n in range(400)]
+    found = near_duplicate_groups(documents(spark, rows), Similarity(node_size=8))
+    assert_same_rows(rows_of(found), by_all_pairs(rows))
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*odd_rows(), (7, edited(prose("c"), 0, 1)), (None, prose("e")), (9_999, prose("b"))])
     kept = drop_near_duplicates(docs)
