@@ -1,8 +1,9 @@
 """Scoring texts with a language model that is trained on the corpus itself.
 
-Tokens are the words, with A to Z in lower case, and one end per text. Common tokens are predicted by a
-log-bilinear model. All others are predicted as one class, and share its probability by their counts
-plus one, with a single share for everything unseen. So the chances of all tokens add up to 1.
+Tokens are the words, with A to Z in lower case, and one end per text. Every token seen more than once
+has its own id in a log-bilinear model. All others are predicted as one class, and share its probability by
+their counts plus one, with a single share for everything unseen. So the chances of all tokens add up to 1.
+As contexts they are hashed into buckets, whose number grows with theirs.
 """
 
 import math
@@ -29,6 +30,10 @@ from effortbook.workspace import write_through
 _END_TOKEN, _RARE_TOKEN = "", " "
 
 _CHUNK_BYTES = 1 << 21
+_ROWS_PER_BATCH = 1 << 15
+
+# So many words without an id share a context embedding, which is then seen often enough to be learnt.
+_WORDS_PER_BUCKET = 16
 
 # Each round trains on the documents between two of these shares. The early, short rounds give all tasks a
 # common start, which is what makes the average of their weights a good model.
@@ -71,7 +76,16 @@ def _ranks(tokens: pa.Array, common: pa.Array) -> np.ndarray:
     return pc.index_in(tokens, common).fill_null(RARE).to_numpy()
 
 
-def _count_tokens(texts: DataFrame, common_tokens: int) -> TokenCounts:
+def _ids(tokens: pa.Array, ranks: np.ndarray, network: LogBilinear) -> np.ndarray:
+    """Each token's own id, or else that of its bucket among the contexts beyond the vocabulary."""
+    ids, buckets = network.targets(ranks), network.contexts - network.vocabulary
+    if buckets > 0:
+        rare = ids == RARE
+        ids[rare] = network.vocabulary + Words.of(tokens.filter(rare)).hashes() % buckets
+    return ids
+
+
+def _count_tokens(texts: DataFrame, common_tokens: int | None) -> TokenCounts:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"], BATCH_BYTES):
@@ -84,7 +98,7 @@ def _count_tokens(texts: DataFrame, common_tokens: int) -> TokenCounts:
     # Distinct counts add up to no more than the total, so there are at most sqrt(2 * total) of them.
     spectrum = table.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().sort_by([("count", "descending")])
     count, tokens = spectrum["count"].to_numpy(), spectrum["tokens"].to_numpy()
-    too_rare = count[np.cumsum(tokens) > common_tokens].max(initial=1)
+    too_rare = 1 if common_tokens is None else count[np.cumsum(tokens) > common_tokens].max(initial=1)
     listed = table.where((F.col("count") > int(too_rare)) | (F.col("token") == _END_TOKEN)).toArrow()
     words = listed.filter(pc.field("token") != _END_TOKEN).sort_by([("count", "descending"), ("token", "ascending")])
     ends = sum(listed.filter(pc.field("token") == _END_TOKEN)["count"].to_pylist())
@@ -101,37 +115,44 @@ def _train_round(texts: DataFrame, network: LogBilinear, vocabulary: pa.Array, s
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 tokens, offsets = _tokens(batch["text"][chunk])
-                trainer.learn(_ranks(tokens, vocabulary), offsets)
-        rows = np.flatnonzero(trainer.visits)
-        yield pa.record_batch([rows, trainer.visits[rows], *trainer.model.weights[rows].T], ["row", "visits", *columns])
+                trainer.learn(_ids(tokens, _ranks(tokens, vocabulary), network), offsets)
+        visited = np.flatnonzero(trainer.visits)
+        for rows in np.split(visited, range(_ROWS_PER_BATCH, len(visited), _ROWS_PER_BATCH)):
+            values = [rows, trainer.visits[rows], *trainer.model.weights[rows].T]
+            yield pa.record_batch(values, ["row", "visits", *columns])
 
     copies = map_batches(texts, trained, "row long, visits double, " + ", ".join(f"{name} float" for name in columns))
-    means = exprs(*(f"sum({name} * visits) / sum(visits) AS {name}" for name in columns))
+    means = exprs(*(f"CAST(sum({name} * visits) / sum(visits) AS FLOAT) AS {name}" for name in columns))
     averaged = copies.groupBy("row").agg(*means).toArrow()
     weights = network.weights.copy()
-    weights[averaged["row"].to_numpy()] = np.column_stack([averaged[name].to_numpy() for name in columns])
+    for batch in averaged.to_batches():
+        weights[batch["row"].to_numpy()] = np.column_stack([batch[name].to_numpy() for name in columns])
     return replace(network, weights=weights)
 
 
 def train_language_model(
     docs: DataFrame,
-    vocabulary: int = 16_384,
-    contexts: int = 1_024,
+    vocabulary: int | None = None,
+    contexts: int | None = None,
     dimensions: int = 24,
-    common_tokens: int = 200_000,
+    common_tokens: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Count the tokens of all `docs`, and train the network in one pass over all of them.
 
-    The network predicts the `vocabulary` commonest tokens from the `contexts` commonest. Words seen only
-    once never get an id, which teaches it how often to expect new ones. The counts of up to
-    `common_tokens` tokens are sent to every task, and the others stay in a table in the shared folder.
-    A null text is just an end, and a repeated row counts each time.
+    Words seen only once never get an id, which teaches it how often to expect new ones. All others do, so
+    the network grows with the corpus, and every task holds a copy. A null text is just an end, and a
+    repeated row counts each time.
+
+    For a smaller model, it can be told to predict only the `vocabulary` commonest tokens, from only the
+    `contexts` commonest, and to leave the counts of all but `common_tokens` in a table in the shared folder.
     """
     texts = docs.selectExpr(f"{TEXT} AS text")
     counts = _count_tokens(texts, common_tokens)
     masses = counts.common_counts[:vocabulary] + 1
     masses[RARE] = max(counts.smoothed_total - np.delete(masses, RARE).sum(), 1)
+    buckets = 1 + max(counts.distinct - len(masses), 0) // _WORDS_PER_BUCKET
+    contexts = len(masses) + buckets if contexts is None else min(contexts, len(masses))
     network = LogBilinear.untrained(masses, contexts, dimensions, seed)
     draw = F.expr(f"pmod(xxhash64({seed}, doc_id, text), 65536) / 65536")
     for number, (low, high) in enumerate(pairwise(_ROUND_BOUNDS)):
@@ -144,13 +165,13 @@ def _common_parts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The scores as if every token that is not common were unseen, and those tokens as `uncommon`."""
     scorer, common, counts = Scorer(model.network), model.counts.common, model.counts.common_counts
     log_counts, log_total = np.log10(counts + 1), math.log10(model.counts.smoothed_total)
-    ids = np.where(np.arange(len(common)) < len(model.network.log_prior), np.arange(len(common)), RARE)
-    log_shares = np.where(ids == RARE, log_counts - math.log10(model.rare_mass), 0)
+    targets = model.network.targets(np.arange(len(common)))
+    log_shares = np.where(targets == RARE, log_counts - math.log10(model.rare_mass), 0)
 
     def scored(texts: pa.Array) -> list:
         tokens, offsets = _tokens(texts)
         ranks = _ranks(tokens, common)
-        scores = scorer.log_probabilities(ids[ranks], offsets) / math.log(10) + log_shares[ranks]
+        scores = scorer.log_probabilities(_ids(tokens, ranks, scorer.model), offsets) / math.log(10) + log_shares[ranks]
         sums = [row_sums(values, offsets) for values in (counts[ranks] > 0, log_counts[ranks] - log_total, scores)]
         uncommon = pa.ListArray.from_arrays(offsets_of(row_sums(ranks == RARE, offsets)), tokens.filter(ranks == RARE))
         return [np.diff(offsets), *sums, uncommon]

@@ -1,129 +1,190 @@
-"""A log-bilinear language model over token ids, after Mnih and Teh, in numpy.
+"""A hierarchical log-bilinear language model over token ids, after Mnih and Hinton, in numpy.
 
 The embeddings of the two tokens before a place, each multiplied by the matrix of its position, add
-up to a predicted vector. A token's score is its product with that vector, on top of its unigram
-log-probability. The last coordinate of the prediction is always 1, which gives each token a bias.
+up to a predicted vector. Tokens are the leaves of a binary tree. The log odds of turning right at a
+fork are its product with that vector, on top of the unigram log odds. The last coordinate of the
+prediction is always 1, which gives each fork a bias.
+
+The chances add up to 1 at every fork, so nothing is ever summed over the vocabulary.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from effortbook.llm.arrays import logistic, ranges
+from effortbook.llm.arrays import logistic, offsets_of, ranges
 
 # The end of a text, which also stands before its first word, and any word without an id of its own.
 END, RARE = 0, 1
 
 _BATCH_TOKENS = 2_048
+_LEARNING_RATE, _INITIAL_SQUARES = 0.25, 1.0
+_SCORED_AT_A_TIME = 8_192
 
-# So many tokens share one draw of so many noise tokens.
-_TOKENS_PER_DRAW, _NOISE_TOKENS = 32, 16
 
-_LEARNING_RATE, _INITIAL_SQUARES = 0.25, 1.0
-_NORMALISED_AT_A_TIME = 1_024
+@dataclass(frozen=True)
+class TokenTree:
+    """A tree that halves the mass at each fork, so that common tokens have short paths.
+
+    Fork n sends the ids from n on to the right. No fork has the number 0, which among `children` is a leaf.
+    """
+
+    root: int
+    children: np.ndarray
+    log_odds: np.ndarray
+    depths: np.ndarray
+
+    @classmethod
+    def of(cls, masses: np.ndarray) -> "TokenTree":
+        """The tree over two or more ids with these whole, positive `masses`."""
+        below, size = offsets_of(masses), len(masses)
+        children, log_odds, depths = np.zeros(2 * size, np.int32), np.zeros(size, np.float32), np.zeros(size, np.int8)
+        low, high, slots, depth = np.array([0]), np.array([size]), np.array([0]), 0
+        while len(low):
+            forks = np.searchsorted(below, (below[low] + below[high]) // 2).clip(low + 1, high - 1)
+            children[slots] = forks
+            log_odds[forks] = np.log((below[high] - below[forks]) / (below[forks] - below[low]))
+            low, high, slots = np.append(low, forks), np.append(forks, high), np.append(2 * forks, 2 * forks + 1)
+            depths[low] = depth = depth + 1
+            low, high, slots = [values[high - low > 1] for values in (low, high, slots)]
+        return cls(int(children[0]), children, log_odds, depths)
+
+    def deepest_first(self, ids: np.ndarray) -> np.ndarray:
+        """The order in which `levels` needs the `ids`."""
+        return np.argsort(-self.depths[ids], kind="stable")
+
+    def levels(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level, the forks of the leading `ids` that get so deep, and whether they turn right."""
+        forks = np.full(len(ids), self.root, np.int32)
+        while reached := np.count_nonzero(forks):
+            forks = forks[:reached]
+            right = ids[:reached] >= forks
+            yield forks, right
+            forks = self.children.take(2 * forks + right)
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """The `log_prior` of each id, and the `weights`: a row for each id, each of the `contexts` and each matrix row.
+    """The `tree`, and the `weights`: a row for each fork, each of the `contexts` and each matrix row.
 
-    Ids are in order of frequency. As a context, any id from `contexts` on counts as `RARE`.
+    Ids are in order of frequency. Any id from `vocabulary` on is predicted as `RARE`, and as a context,
+    any id from `contexts` on counts as `RARE`.
     """
 
-    log_prior: np.ndarray
+    tree: TokenTree
     contexts: int
     weights: np.ndarray
 
     @classmethod
     def untrained(cls, masses: np.ndarray, contexts: int, dimensions: int, seed: int) -> "LogBilinear":
         """A model that gives each id its share of the `masses`, whatever comes before it."""
-        contexts = min(contexts, len(masses))
-        embeddings = np.random.default_rng(seed).normal(0, dimensions**-0.5, (contexts, dimensions))
-        weights = np.vstack([np.zeros((len(masses), dimensions)), embeddings, np.eye(dimensions), np.eye(dimensions)])
-        return cls(np.log(masses / masses.sum()), contexts, weights.astype(np.float32))
+        weights = np.zeros((len(masses) + contexts + 2 * dimensions, dimensions), np.float32)
+        model = cls(TokenTree.of(masses), contexts, weights)
+        _, embeddings, matrices = model.parts()
+        drawn = embeddings[: len(masses)]
+        np.random.default_rng(seed).standard_normal(dtype=np.float32, out=drawn)
+        drawn *= dimensions**-0.5
+        matrices[:] = np.tile(np.eye(dimensions), (2, 1))
+        return model
+
+    @property
+    def vocabulary(self) -> int:
+        """The number of ids that are predicted."""
+        return len(self.tree.depths)
 
     def parts(self) -> list[np.ndarray]:
-        """Views of the target embeddings, the context embeddings, and the two matrices on top of each other."""
-        return np.split(self.weights, [len(self.log_prior), len(self.log_prior) + self.contexts])
+        """Views of the fork embeddings, the context embeddings, and the two matrices on top of each other."""
+        return np.split(self.weights, [self.vocabulary, self.vocabulary + self.contexts])
+
+    def targets(self, ids: np.ndarray) -> np.ndarray:
+        """The leaf of each of the `ids`."""
+        return np.where(ids < self.vocabulary, ids, RARE)
 
     def histories(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The context ids one and two places before each of the `ids` of many texts."""
         known, place = np.where(ids < self.contexts, ids, RARE), ranges(0, np.diff(offsets))
         return np.column_stack([np.where(place >= back, np.roll(known, back), END) for back in (1, 2)])
 
+    def predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The embeddings of each of the `histories` side by side, and the vector that they predict."""
+        _, contexts, matrices = self.parts()
+        seen = contexts.take(histories, axis=0).reshape(len(histories), -1)
+        predicted = seen @ matrices
+        predicted[:, -1] = 1
+        return seen, predicted
+
 
 class Trainer:
-    """Noise-contrastive estimation on a copy of a model, with an Adagrad rate for each row of its weights."""
+    """Gradient ascent on the likelihood for a copy of a model, with an Adagrad rate for each row of its weights."""
 
     def __init__(self, model: LogBilinear, seed: list[int]):
         self.model = replace(model, weights=model.weights.copy())
         self.visits = np.zeros(len(model.weights))
         self.squares = np.full(len(model.weights), _INITIAL_SQUARES, np.float32)
+        self.slots = np.zeros(len(model.weights), np.int32)
         self.random = np.random.default_rng(seed)
 
+    def _distinct(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct `rows`, and the place of each row among them, without a sort."""
+        self.slots[rows] = places = np.arange(len(rows), dtype=np.int32)
+        distinct = rows[self.slots.take(rows) == places]
+        self.slots[distinct] = places[: len(distinct)]
+        return distinct, self.slots.take(rows)
+
     def _apply(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        width = gradients.shape[1]
-        rows, slots, visits = np.unique(rows, return_inverse=True, return_counts=True)
-        summed = np.zeros((len(rows), width), np.float32)
-        np.add.at(summed.ravel(), (slots[:, None] * width + np.arange(width)).ravel(), gradients.ravel())
-        self.visits[rows] += visits
-        self.squares[rows] += np.einsum("ij,ij->i", summed, summed)
-        self.model.weights[rows] += summed * (_LEARNING_RATE / np.sqrt(self.squares[rows, None]))
-
-    def _step(self, histories: np.ndarray, ids: np.ndarray, noise: np.ndarray) -> None:
-        """Learn to tell each group of `ids` from its row of `noise`. The unigram terms cancel in the odds."""
-        targets, contexts, matrices = self.model.parts()
-        width = targets.shape[1]
-        seen = contexts.take(histories, axis=0).reshape(len(ids), -1)
-        predicted = seen @ matrices
-        predicted[:, -1] = 1
-        groups = predicted.reshape(len(noise), -1, width)
-        true, false = targets.take(ids, axis=0), targets.take(noise, axis=0)
-        odds_against = np.float32(np.log(_NOISE_TOKENS))
-        pull = logistic(odds_against - np.einsum("ij,ij->i", predicted, true))[:, None]
-        push = logistic(groups @ false.transpose(0, 2, 1) - odds_against)
+        rows, slots = self._distinct(rows)
+        summed = np.zeros((len(rows), gradients.shape[1]), np.float32)
+        cells = np.arange(summed.size).reshape(summed.shape).take(slots, axis=0)
+        np.add.at(summed.ravel(), cells.ravel(), gradients.ravel())
+        self.visits[rows] += np.bincount(slots)
+        self.squares[rows] = squares = self.squares.take(rows) + np.einsum("ij,ij->i", summed, summed)
+        summed *= (_LEARNING_RATE / np.sqrt(squares))[:, None]
+        self.model.weights[rows] = summed + self.model.weights.take(rows, axis=0)
+
+    def _step(self, histories: np.ndarray, ids: np.ndarray) -> None:
+        """Make every turn on the paths to the `ids`, which come deepest first, more likely."""
+        tree, (embeddings, contexts, matrices) = self.model.tree, self.model.parts()
+        seen, predicted = self.model.predict(histories)
+        towards = np.zeros_like(predicted)
+        for forks, right in tree.levels(ids):
+            own, met = predicted[: len(forks)], embeddings.take(forks, axis=0)
+            errors = right - logistic(tree.log_odds.take(forks) + np.einsum("ij,ij->i", own, met))
+            towards[: len(forks)] += np.einsum("i,ij->ij", errors, met)
+            self._apply(forks, np.einsum("i,ij->ij", errors, own))
 
-        towards = pull * true - (push @ false).reshape(-1, width)
         towards[:, -1] = 0
-        matrix_rows = len(targets) + len(contexts) + np.arange(len(matrices))
-        rows = [ids, noise.ravel(), len(targets) + histories.ravel(), matrix_rows]
-        gradients = [pull * predicted, -push.transpose(0, 2, 1) @ groups, towards @ matrices.T, seen.T @ towards]
-        self._apply(np.concatenate(rows), np.vstack([gradient.reshape(-1, width) for gradient in gradients]))
+        rows = [len(embeddings) + histories.ravel(), len(embeddings) + len(contexts) + np.arange(len(matrices))]
+        gradients = [(towards @ matrices.T).reshape(histories.size, -1), seen.T @ towards]
+        self._apply(np.concatenate(rows), np.vstack(gradients))
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray) -> None:
-        """Pass over the tokens of many texts in random order. A few come twice, to fill the last group."""
-        histories = self.model.histories(ids, offsets)
-        order = np.resize(self.random.permutation(len(ids)), (-(-len(ids) // _TOKENS_PER_DRAW), _TOKENS_PER_DRAW))
-        drawn = self.random.multinomial(len(order) * _NOISE_TOKENS, np.exp(self.model.log_prior))
-        noise = self.random.permutation(np.repeat(np.arange(len(drawn)), drawn)).reshape(-1, _NOISE_TOKENS)
-        groups = _BATCH_TOKENS // _TOKENS_PER_DRAW
-        for start in range(0, len(order), groups):
-            batch = order[start : start + groups].ravel()
-            self._step(histories[batch], ids[batch], noise[start : start + groups])
+        """Pass over the tokens of many texts in random order."""
+        histories, targets = self.model.histories(ids, offsets), self.model.targets(ids)
+        order = self.random.permutation(len(ids))
+        for start in range(0, len(order), _BATCH_TOKENS):
+            batch = order[start : start + _BATCH_TOKENS]
+            batch = batch[self.model.tree.deepest_first(targets[batch])]
+            self._step(histories[batch], targets[batch])
 
 
 class Scorer:
-    """Exactly normalised log-probabilities under a trained model.
-
-    The exponential of a score is one factor for each of the two context tokens. So the sums over the
-    vocabulary, for all pairs of contexts at once, are a matrix product, taken in batches of targets.
-    """
+    """Exactly normalised log-probabilities under a trained model."""
 
     def __init__(self, model: LogBilinear):
         self.model = model
-        targets, contexts, matrices = model.parts()
-        self.near, self.far = (contexts @ matrix for matrix in np.split(matrices, 2))
-        self.near[:, -1], self.far[:, -1] = 1, 0
-        sums = np.zeros((len(contexts), len(contexts)), np.float32)
-        for start in range(0, len(targets), _NORMALISED_AT_A_TIME):
-            batch = slice(start, start + _NORMALISED_AT_A_TIME)
-            near = np.exp(self.near @ targets[batch].T + model.log_prior[batch].astype(np.float32))
-            sums += near @ np.exp(targets[batch] @ self.far.T)
-        self.log_sums = np.log(sums)
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the chance of each of the `ids` of many texts, after those before it."""
-        near, far = self.model.histories(ids, offsets).T
-        predicted = self.near.take(near, axis=0) + self.far.take(far, axis=0)
-        scores = np.einsum("ij,ij->i", predicted, self.model.weights.take(ids, axis=0))
-        return self.model.log_prior[ids] + scores - self.log_sums[near, far]
+        tree, histories, targets = self.model.tree, self.model.histories(ids, offsets), self.model.targets(ids)
+        scores = np.zeros(len(ids))
+        for start in range(0, len(ids), _SCORED_AT_A_TIME):
+            batch = start + tree.deepest_first(targets[start : start + _SCORED_AT_A_TIME])
+            (_, predicted), sums = self.model.predict(histories[batch]), np.zeros(len(batch))
+            for forks, right in tree.levels(targets[batch]):
+                met = self.model.weights.take(forks, axis=0)
+                log_odds = tree.log_odds.take(forks) + np.einsum("ij,ij->i", predicted[: len(forks)], met)
+                taken = np.where(right, log_odds, -log_odds)
+                sums[: len(forks)] += np.minimum(taken, 0) - np.log1p(np.exp(-np.abs(taken)))
+            scores[batch] = sums
+        return scores

@@ -48,6 +48,28 @@ def test_sample_documents(spark, sample_data):
     assert sum(row.score - row.base_score for row in held_out) > 0.1 * sum(row.n_tokens for row in held_out)
 
 
+def test_word_order_counts_for_the_rarest_words_of_a_large_vocabulary(spark):
+    # Made-up words: 17,000 that are seen 41 times, and after them in rank 50 fixed pairs that are seen 40 times.
+    texts = [" ".join(f"filler{100 * line + n}" for n in range(100)) for line in range(170)] * 41
+    texts += [f"left{n} right{n}" for n in range(50)] * 40 + [f"once{n}" for n in range(320)]
+    model = train_language_model(documents(spark, list(enumerate(texts))))
+    probes = [f"left{n} right{n}" for n in range(50)] + [f"left{n} right{(n + 25) % 50}" for n in range(50)]
+    probes += [f"once{n}" for n in range(50)]
+    scores = [row.score for row in sorted(score_texts(documents(spark, list(enumerate(probes))), model).collect())]
+    assert sum(scores[:50]) > sum(scores[50:100]) + 1
+    assert len({round(score, 5) for score in scores[100:]}) > 10
+    assert model.network.contexts > model.network.vocabulary == 17_102
+
+
+def test_chances_add_up_over_a_large_vocabulary():
+    masses = 1 + 10**6 // np.arange(1, 50_001)
+    model, ids = LogBilinear.untrained(masses, contexts=len(masses), dimensions=8, seed=0), np.arange(len(masses))
+    offsets = np.arange(len(ids) + 1)
+    assert np.allclose(Scorer(model).log_probabilities(ids, offsets), np.log(masses / masses.sum()), atol=1e-4)
+    model.weights[:] = np.random.default_rng(0).normal(0, 0.5, model.weights.shape)
+    assert np.exp(Scorer(model).log_probabilities(ids, offsets)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_odd_rows_and_tokens_beyond_the_vocabulary(spark):
     training = [(n, prose(n)) for n in range(50)] + odd_rows() + [(60, "twice twice")]
     rows = [*training, (70, "twice"), (71, "never-seen")]
