@@ -24,10 +24,10 @@ from effortbook.schemas import ISSUE_KEY
 from effortbook.workspace import materialize
 
 # Every label and word is hashed to one of these buckets.
-_BUCKETS = 2**15
+_BUCKETS = 2**16
 
-# Each step of the solver is a pass over the projects.
-_SOLVER_STEPS = 25
+# The most that Spark accepts, so that the solver stops at its tolerance and not after a number of passes.
+_SOLVER_STEPS = 2**31 - 1
 
 # The penalty weighs as much as this many projects, so that rare labels and words count for little.
 _PRIOR_PROJECTS = 10

@@ -65,6 +65,11 @@ def test_effort_prediction(spark, sample_data, hostile_data, tmp_path):
     assert later and all(row.predicted_s == scored[key(row)] for row in later)
 
 
+def test_the_regression_runs_until_it_converges(spark, sample_data):
+    losses = fit_effort(read_table(spark, sample_data, "issues")).stages[-1].summary.objectiveHistory
+    assert losses[-1] == pytest.approx(losses[-4], rel=1e-6)
+
+
 def test_savings_estimation(spark, sample_data, hostile_data, tmp_path):
     closed = f"""SELECT project_id, iid, timesaved, year(created_at) >= 2024
         FROM ({plain_sql("kpi_totals")}) JOIN issues USING (project_id, iid) WHERE state = 'closed'"""
