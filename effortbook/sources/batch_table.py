@@ -13,14 +13,14 @@ full, once its changes amount to half of it, so the rewriting per changed row st
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from effortbook.functions.sql import literal, struct
-from effortbook.operators.joins import MAX_BROADCAST_KEYS, latest
+from effortbook.functions.sql import exprs, literal, struct
+from effortbook.operators.joins import latest
 from effortbook.schemas import BOOLEAN, LONG, REMOVED, record
 from effortbook.sources.releases import finished_folders, marking_writer, new_folder
 from effortbook.sources.tables import empty_table
@@ -28,26 +28,35 @@ from effortbook.sources.tables import empty_table
 # The number of the batch that holds what a table starts from.
 INITIAL_LOAD = 0
 
-_RANGES_PER_COLUMN = 32
+_RANGES_PER_COLUMN, _BUCKETS_PER_COLUMN = 32, 4_096
 
 
-def _in_ranges(name: str, values: np.ndarray) -> str:
-    """Whether a column lies in any of a few ranges that cover the `values` and leave out the widest gaps."""
-    values = np.unique(values)
-    cuts = np.sort(np.argsort(np.diff(values.astype(float)))[1 - _RANGES_PER_COLUMN :]) + 1
-    ranges = [(run[0].item(), run[-1].item()) for run in np.split(values, cuts) if len(run)]
+def _in_ranges(name: str, buckets: Sequence[Row]) -> str:
+    """Whether a column lies in any of a few ranges that cover its `buckets` and leave out the widest gaps."""
+    own = sorted((row for row in buckets if row["_column"] == name), key=lambda row: row[name])
+    by_gap = sorted(range(1, len(own)), key=lambda at: own[at]["_bucket"] - own[at - 1]["_bucket"])
+    cuts = sorted({0, *by_gap[1 - _RANGES_PER_COLUMN :], len(own)})
+    ranges = [(own[start][name].low, own[end - 1][name].high) for start, end in pairwise(cuts)]
     return " OR ".join(f"{name} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges) or "false"
 
 
 def around(rows: DataFrame, columns: Sequence[str]) -> str:
     """A condition that a scan can apply, and that holds wherever the `columns` equal those of any of the `rows`.
 
-    The columns are whole numbers or dates. Too many rows to list touch a table all over anyway.
+    The columns are whole numbers or dates. The span of each is cut into buckets, and only their least and
+    greatest values are collected, however many rows there are.
     """
-    found = rows.select(*columns).dropna().limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if len(found) > MAX_BROADCAST_KEYS:
-        return "true"
-    return " AND ".join(f"({_in_ranges(name, found[name].to_numpy())})" for name in columns)
+    keys = rows.select(*columns).dropna()
+    places = {name: f"unix_date({name})" if kind == "date" else name for name, kind in keys.dtypes}
+    spans = keys.selectExpr(*(f"array(min({place}), max({place})) AS _{name}" for name, place in places.items()))
+    bucket_of = ", ".join(
+        f"{literal(name)}, width_bucket({place}, _{name}[0], _{name}[1], {_BUCKETS_PER_COLUMN})"
+        for name, place in places.items()
+    )
+    dealt = keys.crossJoin(F.broadcast(spans)).selectExpr("*", f"explode(map({bucket_of})) AS (_column, _bucket)")
+    bounds = exprs(*(f"struct(min({name}) AS low, max({name}) AS high) AS {name}" for name in columns))
+    buckets = dealt.groupBy("_column", "_bucket").agg(*bounds).collect()
+    return " AND ".join(f"({_in_ranges(name, buckets)})" for name in columns)
 
 
 @dataclass(frozen=True)

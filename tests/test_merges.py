@@ -63,6 +63,16 @@ def test_a_small_batch_reads_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert rows_of(store.read(within=around(events, store.key)), "note_id", "body") == [(5, "new")]
 
 
+def test_a_batch_of_any_size_is_narrowed_to_its_key_ranges(spark):
+    keys = spark.range(1_200_000).selectExpr("id % 10 + id % 2 * 5000 AS id", "DATE'2024-02-29' AS day")
+    stored = spark.range(10_000).selectExpr("id", "explode(array(DATE'2024-02-29', DATE'2024-03-01')) AS day")
+    found = stored.where(around(keys, ["id", "day"]))
+    assert_same_rows(rows_of(found, "id"), [(n + n % 2 * 5000,) for n in range(10)])
+    assert stored.where(around(keys.limit(0), ["id", "day"])).isEmpty()
+    extremes = spark.range(200).selectExpr(f"explode(array(xxhash64(id), {2**63 - 1} - id, NULL)) AS id")
+    assert extremes.where(around(extremes, ["id"])).count() == 400
+
+
 def test_a_rerun_adds_nothing_to_the_log_of_versions(spark, tmp_path):
     changes = [event(1, issue(1, state="closed"), "2025-01-01")] * 2
     source = write_tables(tmp_path / "in", issues=[issue(1)], issue_updates=changes)
