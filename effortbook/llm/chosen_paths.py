@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from effortbook.functions.sql import exprs
 from effortbook.llm.arrays import mix
 from effortbook.operators.graphs import connected_components
-from effortbook.operators.joins import lookup, restrict
+from effortbook.operators.joins import lookup, lookup_exploded, restrict
 from effortbook.workspace import write_through
 
 SIGNATURE_TOKENS = 128
@@ -75,7 +75,7 @@ def _parts(load: str, limit: int) -> str:
 def _with_node_totals(members: DataFrame) -> DataFrame:
     """The members of the nodes that have several, with the `node_load` and the least `set_id` as `leader`."""
     totals = exprs("count(*) AS size", "sum(load) AS node_load", "min(set_id) AS leader")
-    return lookup(members, members.groupBy("node").agg(*totals).where("size > 1").drop("size"), ["node"])
+    return lookup_exploded(members, members.groupBy("node").agg(*totals).where("size > 1").drop("size"), ["node"])
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -95,7 +95,7 @@ def _prefix_nodes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     teams = shared.where("holders > 1").groupBy("holders", "team").agg(*exprs("min(node) AS node", "count(*) AS width"))
     rest = F.sum("width").over(Window.partitionBy("set_id").orderBy(F.desc("holders"), "node"))
     reach = f"rest * {threshold.numerator + threshold.denominator} DIV {threshold.numerator} - size AS reach"
-    placed = lookup(held, teams, ["node"]).withColumn("rest", rest)
+    placed = lookup_exploded(held, teams, ["node"]).withColumn("rest", rest)
     prefixes = placed.where(f"rest * {threshold.denominator} >= size * {threshold.numerator}")
     prefixes = write_through(prefixes.selectExpr("node", "set_id", "load", "size", reach))
     anchors = prefixes.where("reach >= size").groupBy("node").agg(F.min("size").alias("smallest"))

@@ -39,6 +39,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return _forget_partitioning(facts.join(_forget_partitioning(dimension), list(keys), how))
 
 
+def lookup_exploded(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`lookup` for `facts` that come out of `explode`, with neither side broadcast.
+
+    The planner does not count the rows that `explode` adds. It takes the facts, and all that is made of
+    them, to be smaller than the table behind them, and would collect millions of rows on the driver.
+    """
+    return lookup(facts.hint("merge"), dimension, keys)
+
+
 def busy_issues(notes: DataFrame) -> DataFrame:
     """The issues with more notes than one shard takes, each with its number of `_shards`.
 

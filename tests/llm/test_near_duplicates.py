@@ -7,14 +7,16 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from effortbook.llm import chosen_paths
 from effortbook.llm import near_duplicates as module
 from effortbook.llm.arrays import mix
 from effortbook.llm.chosen_paths import signatures, trees_needed
 from effortbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from effortbook.llm.queries import near_duplicates
 from effortbook.llm.set_overlaps import connect_similar
+from effortbook.workspace import write_through
 from tests.llm.corpus import documents, edited, lowered, odd_rows, prose, sample_rows, words, write_documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def firsts_of(sets):
@@ -112,3 +114,18 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_the_paths_and_shingles_of_all_documents_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return write_through(rows)
+
+    monkeypatch.setattr(chosen_paths, "write_through", recorded)
+    sets = spark.range(9).selectExpr("id AS set_id", "1L AS load", "8L AS size", "sequence(id, id + 7) AS elements")
+    chosen_paths._prefix_nodes(write_through(sets), Fraction(3, 4))
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n % 5)) for n in range(10)]))
+    assert sorted(rows_of(kept, "doc_id")) == [(n,) for n in range(5)]
+    assert [("Generate" in plan, "Broadcast" in plan) for plan in plans[:2]] == [(True, False)] * 2
