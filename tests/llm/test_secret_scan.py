@@ -22,12 +22,12 @@ FRAGMENTS = [
 ]
 
 
-def by_regex(text, rules=RULES):
+def by_regex(text, rules=RULES, whole=()):
     found = []
     for number, rule in enumerate(rules):
         for match in re.finditer(f"(?:{rule.before})(?P<secret>{rule.secret})(?:{rule.after})", text or "", re.ASCII):
             if len(match["secret"].encode()) >= rule.min_length:
-                found.append((*match.span("secret"), number))
+                found.append((*match.span(0 if rule.kind in whole else "secret"), number))
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
@@ -62,7 +62,7 @@ def test_random_texts():
 
 def test_the_findings_of_a_corpus(spark, sample_data, tmp_path):
     def expected(doc_id, text, *_):
-        base, every = by_regex(text, BASE_RULES), by_regex(text)
+        base, every = by_regex(text, BASE_RULES, whole=["assign"]), by_regex(text, whole=["assign"])
         listed = [",".join(f"{RULES[rule].kind}:{a}:{b}" for a, b, rule in spans) for spans in (base, every)]
         counts = [sum(span[2] == rule for span in base) for rule in range(3)]
         return (doc_id, *counts, hashlib.sha256(listed[0].encode()).hexdigest(), listed[1])
@@ -70,7 +70,19 @@ def test_the_findings_of_a_corpus(spark, sample_data, tmp_path):
     rows = sample_rows(sample_data) + odd_rows() + [(-1, "😀 ghp_" + "x" * 36 + " token: '" + "ab" * 12)]
     found = rows_of(secret_findings(spark, write_documents(tmp_path, rows)))
     assert_same_rows(found, [expected(*row) for row in rows])
-    assert [row[-1] for row in found if row[0] == -1] == ["github:2:42,assign:51:75,hex:51:75"]
+    assert [row[-1] for row in found if row[0] == -1] == ["github:2:42,assign:43:75,hex:51:75"]
+
+
+def test_an_assignment_is_found_from_its_name_on_and_judged_by_its_value(spark, tmp_path):
+    spans = {
+        "é PassWord = 'abcdef'": "assign:2:20",
+        "password = abcde": "",
+        "0" * 23 + "api_key=abcdef": "hex:0:24,assign:23:37",
+        "secret:AKIA" + "X" * 16: "assign:0:27,access:7:27",
+    }
+    found = secret_findings(spark, write_documents(tmp_path, list(enumerate(spans))))
+    expected = [(n, own, hashlib.sha256(own.encode()).hexdigest()) for n, own in enumerate(spans.values())]
+    assert_same_rows(rows_of(found, "doc_id", "spans", "base_sha256"), expected)
 
 
 def test_redaction_changes_only_the_secrets(spark):
