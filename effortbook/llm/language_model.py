@@ -4,6 +4,10 @@ Tokens are the words, with A to Z in lower case, and one end per text. Every tok
 has its own id in a log-bilinear model. All others are predicted as one class, and share its probability by
 their counts plus one, with a single share for everything unseen. So the chances of all tokens add up to 1.
 As contexts they are hashed into buckets, whose number grows with theirs.
+
+Every task holds the network, so it must not grow without end. Where there are more such tokens than ids,
+the model is factored by class, after Goodman: the network predicts the bucket of a word without an id as
+well, and the word takes its share of that bucket. The counts behind the shares stay in a table, for all words.
 """
 
 import math
@@ -23,7 +27,7 @@ from effortbook.llm.arrays import chunks, offsets_of, pick_texts, row_sums
 from effortbook.llm.frames import BATCH_BYTES, TEXT, map_batches, with_computed
 from effortbook.llm.log_bilinear import RARE, LogBilinear, Scorer, Trainer
 from effortbook.llm.words import Words
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import lookup_exploded
 from effortbook.workspace import write_through
 
 # What stands for the ids END and RARE in the list of tokens. Neither can be a word.
@@ -35,6 +39,12 @@ _ROWS_PER_BATCH = 1 << 15
 # So many words without an id share a context embedding, which is then seen often enough to be learnt.
 _WORDS_PER_BUCKET = 16
 
+# The most ids and buckets of a network, and the most counts that tasks have at hand. The others are joined.
+_MAX_IDS, _MAX_BUCKETS, _MAX_COMMON = 1 << 15, 1 << 14, 1 << 18
+
+# Each copy of the network is shuffled once it is trained, so it learns from about this many tokens first.
+_TOKENS_PER_COPY = 1 << 22
+
 # Each round trains on the documents between two of these shares. The early, short rounds give all tasks a
 # common start, which is what makes the average of their weights a good model.
 _ROUND_BOUNDS = (0, 1 / 16, 1 / 4, 1)
@@ -58,11 +68,12 @@ class TokenCounts:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `counts`, the `network`, and the smoothed count of all the tokens that it predicts as one class."""
+    """The `counts`, the `network`, how many tokens have `own_ids`, and the smoothed count of each predicted id."""
 
     counts: TokenCounts
     network: LogBilinear
-    rare_mass: int
+    own_ids: int
+    masses: np.ndarray
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -76,16 +87,20 @@ def _ranks(tokens: pa.Array, common: pa.Array) -> np.ndarray:
     return pc.index_in(tokens, common).fill_null(RARE).to_numpy()
 
 
-def _ids(tokens: pa.Array, ranks: np.ndarray, network: LogBilinear) -> np.ndarray:
-    """Each token's own id, or else that of its bucket among the contexts beyond the vocabulary."""
-    ids, buckets = network.targets(ranks), network.contexts - network.vocabulary
+def _buckets(words: pa.Array, buckets: int) -> np.ndarray:
+    return (Words.of(words).hashes() % buckets).astype(np.int64)
+
+
+def _ids(tokens: pa.Array, ranks: np.ndarray, network: LogBilinear, own_ids: int) -> np.ndarray:
+    """Each token's own id, or else that of its bucket. The buckets follow the `own_ids`."""
+    ids, buckets = np.where(ranks < own_ids, ranks, RARE), network.contexts - own_ids
     if buckets > 0:
         rare = ids == RARE
-        ids[rare] = network.vocabulary + Words.of(tokens.filter(rare)).hashes() % buckets
+        ids[rare] = own_ids + _buckets(tokens.filter(rare), buckets)
     return ids
 
 
-def _count_tokens(texts: DataFrame, common_tokens: int | None) -> TokenCounts:
+def _count_tokens(texts: DataFrame, common_tokens: int) -> TokenCounts:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"], BATCH_BYTES):
@@ -98,7 +113,7 @@ def _count_tokens(texts: DataFrame, common_tokens: int | None) -> TokenCounts:
     # Distinct counts add up to no more than the total, so there are at most sqrt(2 * total) of them.
     spectrum = table.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().sort_by([("count", "descending")])
     count, tokens = spectrum["count"].to_numpy(), spectrum["tokens"].to_numpy()
-    too_rare = 1 if common_tokens is None else count[np.cumsum(tokens) > common_tokens].max(initial=1)
+    too_rare = count[np.cumsum(tokens) > common_tokens].max(initial=1)
     listed = table.where((F.col("count") > int(too_rare)) | (F.col("token") == _END_TOKEN)).toArrow()
     words = listed.filter(pc.field("token") != _END_TOKEN).sort_by([("count", "descending"), ("token", "ascending")])
     ends = sum(listed.filter(pc.field("token") == _END_TOKEN)["count"].to_pylist())
@@ -106,27 +121,38 @@ def _count_tokens(texts: DataFrame, common_tokens: int | None) -> TokenCounts:
     return TokenCounts(table, int(count @ tokens), int(tokens.sum()), common, np.append([ends, 0], words["count"]))
 
 
+def _bucket_masses(counts: TokenCounts, own_ids: int, buckets: int) -> np.ndarray:
+    """The smoothed count of the words without an id in each bucket, with one share for its unseen words."""
+    words = counts.table.where(F.col("token") != _END_TOKEN)
+    placed = with_computed(words, lambda tokens: [_buckets(tokens, buckets)], "bucket long", source="token")
+    sums = placed.groupBy("bucket").agg(F.expr("sum(count + 1) AS mass")).toArrow()
+    masses, named = np.ones(buckets, np.int64), slice(RARE + 1, own_ids)
+    masses[sums["bucket"].to_numpy()] += sums["mass"].to_numpy()
+    np.subtract.at(masses, _buckets(counts.common[named], buckets), counts.common_counts[named] + 1)
+    return masses
+
+
 def _train_round(texts: DataFrame, network: LogBilinear, vocabulary: pa.Array, seed: list[int]) -> LogBilinear:
     """Every task trains a copy on its own texts. Each row of weights is then averaged by how often it was used."""
-    columns = [f"weight_{index}" for index in range(network.weights.shape[1])]
+    width = network.weights.shape[1]
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(network, [*seed, TaskContext.get().partitionId()])
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 tokens, offsets = _tokens(batch["text"][chunk])
-                trainer.learn(_ids(tokens, _ranks(tokens, vocabulary), network), offsets)
+                trainer.learn(_ids(tokens, _ranks(tokens, vocabulary), network, len(vocabulary)), offsets)
         visited = np.flatnonzero(trainer.visits)
         for rows in np.split(visited, range(_ROWS_PER_BATCH, len(visited), _ROWS_PER_BATCH)):
-            values = [rows, trainer.visits[rows], *trainer.model.weights[rows].T]
-            yield pa.record_batch(values, ["row", "visits", *columns])
+            learnt = pa.ListArray.from_arrays(width * np.arange(len(rows) + 1), trainer.model.weights[rows].ravel())
+            yield pa.record_batch({"row": rows, "visits": trainer.visits[rows], "weights": learnt})
 
-    copies = map_batches(texts, trained, "row long, visits double, " + ", ".join(f"{name} float" for name in columns))
-    means = exprs(*(f"CAST(sum({name} * visits) / sum(visits) AS FLOAT) AS {name}" for name in columns))
-    averaged = copies.groupBy("row").agg(*means).toArrow()
+    copies = map_batches(texts, trained, "row long, visits double, weights array<float>")
+    means = ", ".join(f"CAST(sum(weights[{index}] * visits) / sum(visits) AS FLOAT)" for index in range(width))
+    averaged = copies.groupBy("row").agg(F.expr(f"array({means}) AS weights")).toArrow()
     weights = network.weights.copy()
     for batch in averaged.to_batches():
-        weights[batch["row"].to_numpy()] = np.column_stack([batch[name].to_numpy() for name in columns])
+        weights[batch["row"].to_numpy()] = batch["weights"].flatten().to_numpy().reshape(-1, width)
     return replace(network, weights=weights)
 
 
@@ -140,38 +166,48 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the tokens of all `docs`, and train the network in one pass over all of them.
 
-    Words seen only once never get an id, which teaches it how often to expect new ones. All others do, so
-    the network grows with the corpus, and every task holds a copy. A null text is just an end, and a
-    repeated row counts each time.
+    Words seen only once never get an id, which teaches it how often to expect new ones. All others do, as
+    far as the ids reach, and beyond that words are predicted through their buckets. A null text is just an
+    end, and a repeated row counts each time.
 
     For a smaller model, it can be told to predict only the `vocabulary` commonest tokens, from only the
     `contexts` commonest, and to leave the counts of all but `common_tokens` in a table in the shared folder.
     """
     texts = docs.selectExpr(f"{TEXT} AS text")
-    counts = _count_tokens(texts, common_tokens)
-    masses = counts.common_counts[:vocabulary] + 1
-    masses[RARE] = max(counts.smoothed_total - np.delete(masses, RARE).sum(), 1)
-    buckets = 1 + max(counts.distinct - len(masses), 0) // _WORDS_PER_BUCKET
-    contexts = len(masses) + buckets if contexts is None else min(contexts, len(masses))
+    counts = _count_tokens(texts, max(_MAX_COMMON, vocabulary or 0) if common_tokens is None else common_tokens)
+    masses = counts.common_counts[: vocabulary or _MAX_IDS] + 1
+    own_ids = len(masses)
+    buckets = min(1 + max(counts.distinct - own_ids, 0) // _WORDS_PER_BUCKET, _MAX_BUCKETS)
+    if vocabulary is None and contexts is None and own_ids < len(counts.common):
+        # The id of the last bucket lies just beyond the vocabulary, so that bucket is predicted as RARE.
+        shared = _bucket_masses(counts, own_ids, buckets)
+        masses[RARE] = shared[-1]
+        masses = np.append(masses, shared[:-1])
+    else:
+        masses[RARE] = max(counts.smoothed_total - np.delete(masses, RARE).sum(), 1)
+    contexts = own_ids + buckets if contexts is None else min(contexts, own_ids)
     network = LogBilinear.untrained(masses, contexts, dimensions, seed)
     draw = F.expr(f"pmod(xxhash64({seed}, doc_id, text), 65536) / 65536")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     for number, (low, high) in enumerate(pairwise(_ROUND_BOUNDS)):
         share = docs.where((draw >= low) & (draw < high)).selectExpr(f"{TEXT} AS text")
-        network = _train_round(share, network, counts.common.take(np.arange(len(masses))), [seed, number])
-    return LanguageModel(counts, network, int(masses[RARE]))
+        copies = max(math.ceil((high - low) * counts.total / _TOKENS_PER_COPY), cores)
+        network = _train_round(share.coalesce(copies), network, counts.common.take(np.arange(own_ids)), [seed, number])
+    return LanguageModel(counts, network, own_ids, masses)
 
 
 def _common_parts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The scores as if every token that is not common were unseen, and those tokens as `uncommon`."""
     scorer, common, counts = Scorer(model.network), model.counts.common, model.counts.common_counts
     log_counts, log_total = np.log10(counts + 1), math.log10(model.counts.smoothed_total)
-    targets = model.network.targets(np.arange(len(common)))
-    log_shares = np.where(targets == RARE, log_counts - math.log10(model.rare_mass), 0)
+    own_ids, log_masses = model.own_ids, np.log10(model.masses)
 
     def scored(texts: pa.Array) -> list:
         tokens, offsets = _tokens(texts)
         ranks = _ranks(tokens, common)
-        scores = scorer.log_probabilities(_ids(tokens, ranks, scorer.model), offsets) / math.log(10) + log_shares[ranks]
+        ids = _ids(tokens, ranks, scorer.model, own_ids)
+        log_shares = log_counts[ranks] - log_masses[scorer.model.targets(ids)]
+        scores = scorer.log_probabilities(ids, offsets) / math.log(10) + log_shares
         sums = [row_sums(values, offsets) for values in (counts[ranks] > 0, log_counts[ranks] - log_total, scores)]
         uncommon = pa.ListArray.from_arrays(offsets_of(row_sums(ranks == RARE, offsets)), tokens.filter(ranks == RARE))
         return [np.diff(offsets), *sums, uncommon]
@@ -189,7 +225,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the model gives each token a chance of one half.
     """
     parts = write_through(_common_parts(docs, model).withColumn("row", F.monotonically_increasing_id()))
-    seen = lookup(parts.selectExpr("row", "explode(uncommon) AS token"), model.counts.table, ["token"])
+    seen = lookup_exploded(parts.selectExpr("row", "explode(uncommon) AS token"), model.counts.table, ["token"])
     gains = seen.groupBy("row").agg(*exprs("count(*) AS seen", "sum(log10(count + 1)) AS gain"))
     return parts.join(gains, "row", "left").selectExpr(
         "doc_id",

@@ -10,6 +10,7 @@ The chances add up to 1 at every fork, so nothing is ever summed over the vocabu
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 
@@ -22,6 +23,9 @@ _BATCH_TOKENS = 2_048
 _LEARNING_RATE, _INITIAL_SQUARES = 0.25, 1.0
 _SCORED_AT_A_TIME = 8_192
 
+# This far down, the tree has so few forks that training is fastest if every token meets them all.
+_TOP_LEVELS = 7
+
 
 @dataclass(frozen=True)
 class TokenTree:
@@ -123,35 +127,53 @@ class Trainer:
         self.visits = np.zeros(len(model.weights))
         self.squares = np.full(len(model.weights), _INITIAL_SQUARES, np.float32)
         self.slots = np.zeros(len(model.weights), np.int32)
+        self.cells = np.arange(2 * _BATCH_TOKENS * model.weights.shape[1]).reshape(2 * _BATCH_TOKENS, -1)
+        levels = model.tree.levels(model.tree.deepest_first(np.arange(model.vocabulary)))
+        self.top = np.unique(np.concatenate([forks for forks, _ in islice(levels, _TOP_LEVELS)]))
+        self.top_columns = np.searchsorted(self.top, np.arange(model.vocabulary))
         self.random = np.random.default_rng(seed)
 
-    def _distinct(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct `rows`, and the place of each row among them, without a sort."""
-        self.slots[rows] = places = np.arange(len(rows), dtype=np.int32)
-        distinct = rows[self.slots.take(rows) == places]
-        self.slots[distinct] = places[: len(distinct)]
-        return distinct, self.slots.take(rows)
+    def _move(self, rows: np.ndarray, gradients: np.ndarray, visits: np.ndarray) -> None:
+        """One step for each of the distinct `rows`."""
+        self.visits[rows] += visits
+        self.squares[rows] = squares = self.squares.take(rows) + np.einsum("ij,ij->i", gradients, gradients)
+        moved = np.einsum("i,ij->ij", _LEARNING_RATE / np.sqrt(squares), gradients)
+        moved += self.model.weights.take(rows, axis=0)
+        self.model.weights[rows] = moved
 
     def _apply(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        rows, slots = self._distinct(rows)
-        summed = np.zeros((len(rows), gradients.shape[1]), np.float32)
-        cells = np.arange(summed.size).reshape(summed.shape).take(slots, axis=0)
-        np.add.at(summed.ravel(), cells.ravel(), gradients.ravel())
-        self.visits[rows] += np.bincount(slots)
-        self.squares[rows] = squares = self.squares.take(rows) + np.einsum("ij,ij->i", summed, summed)
-        summed *= (_LEARNING_RATE / np.sqrt(squares))[:, None]
-        self.model.weights[rows] = summed + self.model.weights.take(rows, axis=0)
+        """Add the `gradients` of equal `rows` onto one of them, which is found without a sort, and move."""
+        self.slots[rows] = places = np.arange(len(rows), dtype=np.int32)
+        chosen = self.slots.take(rows) == places
+        firsts, repeats = np.flatnonzero(chosen), np.flatnonzero(~chosen)
+        distinct, summed = rows.take(firsts), gradients.take(firsts, axis=0)
+        self.slots[distinct] = places[: len(distinct)]
+        slots = self.slots.take(rows.take(repeats))
+        np.add.at(summed.ravel(), self.cells.take(slots, axis=0).ravel(), gradients.take(repeats, axis=0).ravel())
+        self._move(distinct, summed, 1 + np.bincount(slots, minlength=len(distinct)))
+
+    def _step_at_top(self, predicted: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Move the few forks of the first `levels` by matrix products, and return the gradient of `predicted`."""
+        forks, right = map(np.concatenate, zip(*levels))
+        met, columns = self.model.weights[self.top], self.top_columns.take(forks)
+        cells = ranges(0, np.array([len(level) for level, _ in levels])) * len(met) + columns
+        errors = predicted @ met.T
+        on_paths = right - logistic(self.model.tree.log_odds.take(forks) + errors.take(cells))
+        errors.fill(0)
+        errors.ravel()[cells] = on_paths
+        self._move(self.top, errors.T @ predicted, np.bincount(columns, minlength=len(met)))
+        return errors @ met
 
     def _step(self, histories: np.ndarray, ids: np.ndarray) -> None:
         """Make every turn on the paths to the `ids`, which come deepest first, more likely."""
         tree, (embeddings, contexts, matrices) = self.model.tree, self.model.parts()
-        seen, predicted = self.model.predict(histories)
-        towards = np.zeros_like(predicted)
-        for forks, right in tree.levels(ids):
+        (seen, predicted), levels = self.model.predict(histories), tree.levels(ids)
+        towards = self._step_at_top(predicted, list(islice(levels, _TOP_LEVELS)))
+        for forks, right in levels:
             own, met = predicted[: len(forks)], embeddings.take(forks, axis=0)
             errors = right - logistic(tree.log_odds.take(forks) + np.einsum("ij,ij->i", own, met))
             towards[: len(forks)] += np.einsum("i,ij->ij", errors, met)
-            self._apply(forks, np.einsum("i,ij->ij", errors, own))
+            self._apply(forks.astype(np.intp), np.einsum("i,ij->ij", errors, own))
 
         towards[:, -1] = 0
         rows = [len(embeddings) + histories.ravel(), len(embeddings) + len(contexts) + np.arange(len(matrices))]

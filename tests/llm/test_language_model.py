@@ -6,8 +6,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from effortbook.llm import language_model
 from effortbook.llm.language_model import score_texts, train_language_model
 from effortbook.llm.log_bilinear import END, RARE, LogBilinear, Scorer, Trainer
 from effortbook.llm.queries import language_model_scores
@@ -61,6 +63,27 @@ def test_word_order_counts_for_the_rarest_words_of_a_large_vocabulary(spark):
     assert model.network.contexts > model.network.vocabulary == 17_102
 
 
+def test_words_beyond_the_ids_are_predicted_by_a_network_of_bounded_size(spark, monkeypatch):
+    for name, most in (("_MAX_IDS", 8), ("_MAX_BUCKETS", 32), ("_MAX_COMMON", 50)):
+        monkeypatch.setattr(language_model, name, most, raising=False)
+    # Made-up words: 6 that take all the ids, 20 fixed pairs, and 1,000 that are seen twice.
+    texts = ["a b c d e f"] * 500 + [f"left{n} right{n}" for n in range(20)] * 400
+    rows = list(enumerate(texts + [f"twice{n}" for n in range(1_000)] * 2))
+    model = train_language_model(documents(spark, rows))
+    assert model.network.contexts == 40 and len(model.counts.common) <= 52
+
+    counts = Counter(word for _, text in rows[500:] for word in text.split())
+    buckets = language_model._buckets(pa.array(list(counts)), 32)
+    masses = 1 + np.bincount(buckets, np.array(list(counts.values())) + 1)
+    assert [*model.masses[8:], model.masses[RARE]] == masses.tolist()
+
+    pairs = [f"left{n} right{(n + shift) % 20}" for shift in (0, 10) for n in range(20)]
+    probes = list(enumerate([*pairs, "twice7 never-seen a"]))
+    result = sorted(score_texts(documents(spark, probes), model).collect())
+    assert_same_rows([row[:4] for row in result], by_counting(probes, rows))
+    assert sum(row.score for row in result[:20]) > sum(row.score for row in result[20:40]) + 1
+
+
 def test_chances_add_up_over_a_large_vocabulary():
     masses = 1 + 10**6 // np.arange(1, 50_001)
     model, ids = LogBilinear.untrained(masses, contexts=len(masses), dimensions=8, seed=0), np.arange(len(masses))
