@@ -34,10 +34,15 @@ def write_ledger(ledger: DataFrame, path: str, schema: StructType = LEDGER) -> N
     release(ledger.sparkSession, path, marking_writer(ledger.select(*schema.names)).options(**LEDGER_FORMAT).csv)
 
 
+def read_ledger_folder(spark: SparkSession, folder: str, schema: StructType = LEDGER) -> DataFrame:
+    """The rows of the files in `LEDGER_FORMAT` in a folder. A file with another header or a bad cell is an error."""
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": _NO_TEXT}
+    return spark.read.schema(schema).options(**LEDGER_FORMAT, **strict).csv(folder)
+
+
 def read_ledger(spark: SparkSession, path: str, schema: StructType = LEDGER) -> DataFrame:
     """Exactly the rows that `write_ledger` wrote. A file with another header or a bad cell is an error."""
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": _NO_TEXT}
-    return spark.read.schema(schema).options(**LEDGER_FORMAT, **strict).csv(current_release(spark, path))
+    return read_ledger_folder(spark, current_release(spark, path), schema)
 
 
 def _unquoted(cell: str) -> str:

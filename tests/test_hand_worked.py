@@ -7,6 +7,7 @@ import pytest
 
 from effortbook.functions.commands import Command, Kpis
 from effortbook.operators.rejects import BadValuesError
+from effortbook.plans import closing
 from effortbook.plans.closing import closed_folder
 from effortbook.queries.catalogue import QUERIES
 from effortbook.sources.tables import read_published
@@ -132,3 +133,13 @@ def test_closing_one_tracker_and_year_leaves_the_others_alone(spark, tmp_path):
     assert "After" in ledger_text(1) and "Before" in ledger_text(2)
     assert spark.read.parquet(closed_folder(spark, output, 1, "timesheets", 2021)).count() == 140
     assert closed_folder(spark, output, 1, "timesheets", 2022) is None
+
+
+def test_the_files_of_a_closed_year_do_not_multiply_with_the_trackers(spark, tmp_path):
+    issues = [issue(1, project_id=n, title=f"Team {n}") for n in range(1, 41)]
+    notes = [note(n, 1, "2024-02-01", "added 1h of time spent", project_id=n) for n in range(1, 41)]
+    output = f"{tmp_path}/out"
+    run(spark, tmp_path, "annual_tracker_close", issues, notes, output=output)
+    assert len(list(Path(output).rglob("part-*"))) < len(issues)
+    assert rows_of(closing.read_closed(spark, output, 7, "ledger"), "project_id", "project") == [(7, "Team 7")] * 2
+    assert spark.read.parquet(closed_folder(spark, output, 7, "timesheets", 2024)).count() == 29
