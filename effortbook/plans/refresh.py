@@ -7,8 +7,9 @@ keeps the outputs whose receipt bears the same stamp and writes the others.
 
 import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,18 +77,31 @@ class _Products:
     month: int
     zone: str
     kpis: Kpis
+    chosen: Collection[str]
+    ledger_lock: Lock = field(default_factory=Lock)
 
     def _ledger_rows(self) -> DataFrame:
         return build_ledger(self.issues, self.notes, self.zone, self.kpis)
 
+    def _written_ledger(self) -> DataFrame:
+        return read_ledger(self.issues.sparkSession, f"{self.output}/ledger", ledger_schema(self.kpis.names))
+
+    def _reported_ledger(self) -> DataFrame:
+        """If this run writes the ledger, wait for its files instead of shuffling every note a second time."""
+        if "ledger" not in self.chosen:
+            return self._ledger_rows()
+        self.ledger()
+        return self._written_ledger()
+
     def ledger(self) -> RowCounts:
         folder, schema = f"{self.output}/ledger", ledger_schema(self.kpis.names)
 
         def write() -> dict[str, DataFrame]:
             write_ledger(self._ledger_rows(), folder, schema)
-            return {"ledger": read_ledger(self.issues.sparkSession, folder, schema)}
+            return {"ledger": self._written_ledger()}
 
-        return self.receipts.ensure(folder, write)
+        with self.ledger_lock:
+            return self.receipts.ensure(folder, write)
 
     def model(self) -> RowCounts:
         def write() -> dict[str, DataFrame]:
@@ -99,7 +113,7 @@ class _Products:
 
     def report(self) -> RowCounts:
         def write() -> dict[str, DataFrame]:
-            return publish_report(self._ledger_rows(), self.output, zone=self.zone)._asdict()
+            return publish_report(self._reported_ledger(), self.output, zone=self.zone)._asdict()
 
         return self.receipts.ensure(report_folder(self.output, None), write)
 
@@ -138,7 +152,7 @@ def full_refresh(
     if strict:
         require_clean(issues, raw_notes, kpis)
     notes = receipts.ensure_table(f"{output}/compact_notes", partial(compact_notes, raw_notes, kpis))
-    maker = _Products(receipts, issues, notes, output, year, month, zone, kpis)
+    maker = _Products(receipts, issues, notes, output, year, month, zone, kpis, products)
     finished = run_together(spark, {product: getattr(maker, product) for product in products})
     rows = (f"({literal(name)}, {literal(count)})" for counts in finished.values() for name, count in counts.items())
     return spark.sql(f"VALUES {', '.join(rows)} AS outputs (output, row_count)")

@@ -219,3 +219,18 @@ def test_a_timesheet_is_saved_as_csv_in_order_of_days(spark, tmp_path):
     lines = [line for path in sorted(tmp_path.glob("out/*.csv")) for line in path.read_text().splitlines()]
     assert lines[:2] == ["day,funding,is_base,hours", "2021-02-01,Project,false,0.0"]
     assert lines[-2:] == ["2021-02-28,Project,false,4.0", "2021-02-28,Base,true,3.25"]
+
+
+def test_a_refresh_builds_the_ledger_once_for_its_files_and_the_report(spark, tmp_path, monkeypatch):
+    built = []
+
+    def counted(*arguments):
+        built.append(build_ledger(*arguments))
+        return built[-1]
+
+    monkeypatch.setattr(refresh, "build_ledger", counted)
+    source = write_tables(tmp_path / "in", issues=ISSUES, notes=NOTES)
+    QUERIES["full_refresh"](spark, source, f"{tmp_path}/out", products=["report", "ledger"])
+    assert len(built) == 1
+    for name, expected in products.publish_report(built[0], f"{tmp_path}/direct")._asdict().items():
+        assert_same_rows(rows_of(read_published(spark, f"{tmp_path}/out/report/all/{name}")), rows_of(expected))
