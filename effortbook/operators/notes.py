@@ -24,6 +24,9 @@ NOTE_ORDER = ["created_at", "note_id"]
 BAD_DURATION = "is_entry AND seconds IS NULL"
 BAD_DATE = f"is_entry AND {messages.states_date('body')} AND spent_on IS NULL"
 
+# The Bloom filter of repeated ids has this many words of 64 bits at most, which bounds its broadcast.
+_FILTER_WORDS = 1 << 19
+
 
 def _is_parsed(notes: DataFrame) -> bool:
     return "is_entry" in notes.columns
@@ -83,6 +86,20 @@ def notes_bearing_on(notes: DataFrame, year: int | None, month: int | None = Non
     return notes.where(f"({written_then}) OR {dated_then} OR body = {literal(messages.RESET)}")
 
 
+def _split_off_copies(notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have no copy for certain, and all the others. Only ids are shuffled to tell them apart.
+
+    A Bloom filter of the repeated ids decides. It takes some single notes for repeated, but never the reverse.
+    """
+    word = f"pmod(xxhash64(note_id), {_FILTER_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, hash({seed}, note_id))" for seed in range(3))
+    repeated = notes.select("note_id").repartition("note_id").groupBy("note_id").count().where("count > 1")
+    words = repeated.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = notes.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    suspect = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return probed.where(~suspect).select(*notes.columns), probed.where(suspect).select(*notes.columns)
+
+
 def compact_notes(notes: DataFrame, kpis: Kpis = STANDARD_KPIS) -> DataFrame:
     """Each parsed note once, with its number of `copies` and without prose: worth storing for several products.
 
@@ -91,8 +108,10 @@ def compact_notes(notes: DataFrame, kpis: Kpis = STANDARD_KPIS) -> DataFrame:
     """
     reports = has_command("body", [*kpis.commands, *METADATA_COMMANDS], kpis.ignore_case)
     needed = f"IF(is_entry, ({BAD_DURATION}) OR ({BAD_DATE}), {reports})"
-    facts = parse_notes(notes).selectExpr("* EXCEPT (username, body)", f"IF({needed}, body, NULL) AS body")
-    return facts.groupBy(*facts.columns).agg(F.expr("count(*) AS copies"))
+    facts = ["* EXCEPT (username, body)", f"IF({needed}, body, NULL) AS body"]
+    single, others = (parse_notes(part).selectExpr(*facts) for part in _split_off_copies(notes))
+    counted = others.groupBy(*others.columns).agg(F.expr("count(*) AS copies"))
+    return single.selectExpr("*", "1L AS copies").unionByName(counted)
 
 
 def may_have_copies(notes: DataFrame) -> bool:

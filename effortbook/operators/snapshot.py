@@ -6,7 +6,7 @@ header and the first page of each list, which for most projects is everything. F
 only the items that follow that many earlier ones.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -69,14 +69,14 @@ def _stacked_items(issues: DataFrame, notes: DataFrame, zone: str, kpis: Kpis) -
     return stack(commands, booked)
 
 
-def _sorted_lists(items: DataFrame) -> DataFrame:
-    """The three lists of each page. Collecting saves nothing before the shuffle, so it is done after it."""
+def _sorted_lists(items: DataFrame, page: Sequence[str]) -> DataFrame:
+    """The three lists of each `page`. Collecting saves nothing before the shuffle, so it is done after it."""
     lists = (
         f"""sort_array(collect_list(struct({", ".join(ITEM_ORDER)}, {name}_item AS item))
             FILTER (WHERE list_name = '{name}')).item AS {name}_list"""
         for name in ORDERED_LISTS
     )
-    return items.repartition(*_PAGE_KEY).groupBy(*_PAGE_KEY).agg(*exprs(*lists))
+    return items.repartition(*page).groupBy(*page).agg(*exprs(*lists))
 
 
 def nest_projects(
@@ -85,16 +85,17 @@ def nest_projects(
     """The nested records of all issues, with at most `page_size` items in any list of a record.
 
     Most issues fit one page, and their items are shuffled once. Only those of the others are numbered first.
+    First pages are gathered by issue, as the headers are, so they need not move again to meet them.
     """
     items = materialize(_stacked_items(issues, notes, zone, kpis))
     long = key_set(materialize(items.groupBy(*ISSUE_KEY).count().where(f"count > {page_size:d}")), ISSUE_KEY)
     numbered = OrderedGroups.of(restrict(items, long), [*ISSUE_KEY, "list_name"], ITEM_ORDER).scan({"position": "1"})
     paged = numbered.rows.selectExpr("*", f"(position - 1) DIV {page_size:d} * {page_size:d} AS page_offset")
-    pages = _sorted_lists(stack(exclude(items, long).selectExpr("*", "0L AS page_offset"), paged))
-    headers = dated_projects(issues, notes, zone).selectExpr("*", "0L AS page_offset")
+    first = _sorted_lists(stack(exclude(items, long), paged.where("page_offset = 0").select(*items.columns)), ISSUE_KEY)
+    headed = dated_projects(issues, notes, zone).join(first, ISSUE_KEY, "full").selectExpr("*", "0L AS page_offset")
     lists = [f"{name}_list" for name in ORDERED_LISTS]
     columns = (f"coalesce({name}, array()) AS {name}" if name in lists else name for name in SNAPSHOT.names)
-    return headers.join(pages, _PAGE_KEY, "full").selectExpr(*columns)
+    return stack(headed, _sorted_lists(paged.where("page_offset > 0"), _PAGE_KEY)).selectExpr(*columns)
 
 
 def snapshot_headers(snapshot: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from effortbook.analytics.impact import best_savers, reported_projects
 from effortbook.operators import joins
 from effortbook.operators.joins import attach_issue, key_set, lookup, restrict
 from effortbook.operators.ledger import build_ledger
-from effortbook.operators.notes import once_each
+from effortbook.operators.notes import compact_notes, once_each
 from effortbook.operators.ordered import OrderedGroups, as_of_join
+from effortbook.operators.snapshot import nest_projects
 from effortbook.operators.trackers import for_tracker
 from effortbook.queries.catalogue import QUERIES
 from effortbook.schemas import ISSUE_KEY
@@ -143,3 +144,22 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_repeated_notes_are_shuffled_to_compact_them(spark):
+    ids = spark.range(5_000).union(spark.range(10)).union(spark.range(5))
+    author = "named_struct('name', 'Ann', 'username', 'ann') AS author"
+    written = ["TIMESTAMP_NTZ '2024-01-01' AS created_at", "string(id) AS body"]
+    compact = compact_notes(ids.selectExpr("id AS note_id", "1L AS project_id", "id % 9 AS iid", author, *written))
+    copies = sorted((row.note_id, row.copies) for row in compact.collect())
+    assert copies == [(n, 1 + (n < 10) + (n < 5)) for n in range(5_000)]
+    stages = compact._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    stages = [stages.apply(n) for n in range(stages.size())]
+    shuffles = [stage.shuffle() for stage in stages if stage.nodeName() == "ShuffleQueryStage"]
+    assert 10 <= sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles) < 50
+
+
+def test_the_first_pages_of_projects_stay_where_they_are_gathered(example):
+    lines = plan_of(nest_projects(*example)).splitlines()
+    gathered = next(n for n, line in enumerate(lines) if "functions=[collect_list" in line)
+    assert "Exchange" not in lines[gathered - 1]
