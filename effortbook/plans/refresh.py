@@ -7,6 +7,7 @@ keeps the outputs whose receipt bears the same stamp and writes the others.
 
 import json
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
 from threading import Lock
@@ -88,10 +89,12 @@ class _Products:
 
     def _reported_ledger(self) -> DataFrame:
         """If this run writes the ledger, wait for its files instead of shuffling every note a second time."""
-        if "ledger" not in self.chosen:
-            return self._ledger_rows()
-        self.ledger()
-        return self._written_ledger()
+        if "ledger" in self.chosen:
+            # If the ledger cannot be written, its own step raises the error, and the report is still finished.
+            with suppress(Exception):
+                self.ledger()
+                return self._written_ledger()
+        return self._ledger_rows()
 
     def ledger(self) -> RowCounts:
         folder, schema = f"{self.output}/ledger", ledger_schema(self.kpis.names)
