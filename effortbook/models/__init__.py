@@ -1 +1,10 @@
-"""Models that learn from past projects, trained with Spark ML. The same input gives the same model."""
+"""Models that learn from past projects, trained on Spark. The same input gives the same model.
+
+Steps that run in Python workers travel with their tasks, so executors need NumPy and PyArrow, but not this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

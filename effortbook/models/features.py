@@ -20,8 +20,9 @@ _LEAST_PARTITIONS = 8
 
 
 def words(text: str) -> str:
-    """The words of three or more letters in `text`, in lower case."""
-    return f"regexp_extract_all(lower(regexp_replace({text}, {_NOT_PROSE}, '')), {_WORD}, 0)"
+    """The words of three or more letters in `text`, in lower case. Plain prose is spared the search for addresses."""
+    prose = f"IF(contains({text}, '@') OR contains({text}, '/'), regexp_replace({text}, {_NOT_PROSE}, ''), {text})"
+    return f"regexp_extract_all(lower({prose}), {_WORD}, 0)"
 
 
 def with_axes(distinct: DataFrame, column: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
+import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -13,14 +12,15 @@ from effortbook.conventions import WORK_DAY
 from effortbook.functions.commands import KPI_COMMANDS, commands_named
 from effortbook.functions.messages import is_system_message
 from effortbook.functions.sql import exprs, is_one_of, literal
-from effortbook.models.features import sparse_vector, training_partitions, with_axes, words
+from effortbook.models.dirichlet import fit_topics, topic_weights
+from effortbook.models.features import training_partitions, with_axes, words
 from effortbook.operators.commands import stated_commands
 from effortbook.operators.joins import lookup, restrict, stack
 from effortbook.operators.notes import once_each
 from effortbook.operators.resets import with_net_time
 from effortbook.schemas import DOUBLE, INT, ISSUE_KEY, LONG, TEXT, record
 from effortbook.sources.tables import empty_table
-from effortbook.workspace import materialize
+from effortbook.workspace import materialize, write_through
 
 # The words are dealt out to this many axes at most. Beyond that they share axes, as hashed words do.
 _AXES = 2**18
@@ -58,9 +58,10 @@ def project_terms(issues: DataFrame, notes: DataFrame) -> DataFrame:
         stated_commands(issues, notes, commands_named("summary")).selectExpr(*ISSUE_KEY, "written AS text"),
         once_each(comments, "note_id", *ISSUE_KEY, f"regexp_replace(body, {_COMMAND_LINE}, '') AS text"),
     )
-    terms = texts.selectExpr(*ISSUE_KEY, f"explode(array_distinct({words('text')})) AS term")
+    existing = restrict(texts, issues.select(*ISSUE_KEY))
+    terms = existing.selectExpr(*ISSUE_KEY, f"explode(array_distinct({words('text')})) AS term")
     telling = terms.where(f"NOT {is_one_of('term', StopWordsRemover.loadDefaultStopWords('english'))}")
-    return restrict(telling.groupBy(*ISSUE_KEY, "term").agg(F.expr("count(*) AS texts")), issues.select(*ISSUE_KEY))
+    return telling.groupBy(*ISSUE_KEY, "term").agg(F.expr("count(*) AS texts"))
 
 
 def _fit(terms: DataFrame, projects: int, topics: int) -> tuple[DataFrame, DataFrame]:
@@ -69,7 +70,7 @@ def _fit(terms: DataFrame, projects: int, topics: int) -> tuple[DataFrame, DataF
     Counts are damped by their logarithm, so a project's bag of words stays small however many comments it has.
     """
     used = terms.groupBy("term").count().where(F.col("count").between(2, max(_COMMON_SHARE * projects, 2)))
-    vocabulary = materialize(with_axes(used, "term").withColumn("axis", F.expr(f"axis % {_AXES}")))
+    vocabulary = write_through(with_axes(used, "term").withColumn("axis", F.expr(f"axis % {_AXES}")))
     axes = min(vocabulary.count(), _AXES)
     if not axes:
         return empty_table(terms.sparkSession, _MIXES), empty_table(terms.sparkSession, _DESCRIPTIONS)
@@ -81,16 +82,15 @@ def _fit(terms: DataFrame, projects: int, topics: int) -> tuple[DataFrame, DataF
         .groupBy(*ISSUE_KEY)
         .agg(F.expr("sort_array(collect_list(struct(axis, value))) AS cells"))
         .sortWithinPartitions(*ISSUE_KEY)
-        .select(*ISSUE_KEY, sparse_vector(axes, "cells").alias("features"))
+        .selectExpr(*ISSUE_KEY, "cells.axis AS axes", "cells.value AS counts")
     )
-    model = LDA(k=topics, seed=1, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0).fit(corpus)
+    model = fit_topics(corpus, axes, topics, _PASSES, seed=1)
     names = vocabulary.groupBy("axis").agg(F.expr("max_by(term, struct(count, term)) AS term"))
-    top_axes = model.describeTopics(_TERMS_SHOWN).selectExpr("topic", "posexplode(termIndices) AS (place, axis)")
+    likeliest = np.argsort(-model.words, kind="stable")[:, :_TERMS_SHOWN]
+    shown = [(topic, place, int(axis)) for (topic, place), axis in np.ndenumerate(likeliest)]
+    top_axes = terms.sparkSession.createDataFrame(shown, record(topic=INT, place=INT, axis=LONG))
     top_terms = F.expr("listagg(term, ', ') WITHIN GROUP (ORDER BY place) AS top_terms")
-    return (
-        model.transform(corpus).select(*ISSUE_KEY, vector_to_array("topicDistribution").alias("weights")),
-        names.join(top_axes, "axis").groupBy("topic").agg(top_terms),
-    )
+    return topic_weights(corpus, model), names.join(top_axes, "axis").groupBy("topic").agg(top_terms)
 
 
 def find_topics(issues: DataFrame, notes: DataFrame, topics: int = 10) -> Topics:
@@ -98,7 +98,7 @@ def find_topics(issues: DataFrame, notes: DataFrame, topics: int = 10) -> Topics
 
     Projects without any telling word make up a theme of their own, numbered null.
     """
-    mixes, described = _fit(materialize(project_terms(issues, notes)), issues.count(), topics)
+    mixes, described = _fit(write_through(project_terms(issues, notes)), issues.count(), topics)
     project_themes = materialize(
         with_net_time(issues.select(*ISSUE_KEY), notes)
         .join(mixes, ISSUE_KEY, "left")

@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import SparseVector
 
-from effortbook.models import features
+from effortbook.models import dirichlet, features
 from effortbook.models.durations import fit_effort, predict_seconds
 from effortbook.models.profiles import work_profiles
 from effortbook.models.tasks import fit_tasks, suggest_tasks
@@ -179,6 +181,36 @@ def test_project_topics(spark, sample_data):
     assert len({row.top_terms for row in themes if row.topic is not None}) == 10
 
 
+def test_topics_are_not_fitted_one_project_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("Spark ML's LDA takes one document at a time."))
+    issues = [issue(n, title=f"{spelt(n % 10)} {spelt(10 + n % 5)}") for n in range(40)]
+    strays = [note(n, 99 + n, "2024-01-01", "stray") for n in range(3)]
+    themes = find_topics(table(spark, "issues", issues), table(spark, "notes", strays), topics=3).themes.collect()
+    assert sum(row.project_count for row in themes) == 40
+    assert len(themes) == 3 and not any("stray" in row.top_terms for row in themes)
+
+
+@pytest.mark.parametrize("documents", [1, 150])
+def test_topics_fitted_in_blocks_equal_those_of_spark_ml(spark, monkeypatch, documents):
+    monkeypatch.setattr(dirichlet, "_WORDS_AT_A_TIME", 200)
+    monkeypatch.setattr(dirichlet, "_BLOCK_NUMBERS", 400)
+    chance, rows = random.Random(5), []
+    for n in range(documents):
+        axes = sorted(chance.sample(range(120), chance.choice([1, 3, 4, 9, 20, 120])))
+        counts = [float(chance.randint(1, 4)) for _ in axes]
+        rows.append((n, axes, counts, SparseVector(120, axes, counts)))
+    corpus = spark.createDataFrame(rows, ["n", "axes", "counts", "features"]).coalesce(3).localCheckpoint()
+    wanted = LDA(k=4, seed=7, maxIter=6, subsamplingRate=1.0, learningOffset=1.0).fit(corpus)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        model = dirichlet.fit_topics(corpus, axes=120, topics=4, passes=6, seed=7)
+        weights = dict(rows_of(dirichlet.topic_weights(corpus.drop("features"), model)))
+    assert model.words == pytest.approx(wanted.topicsMatrix().toArray().T)
+    assert model.prior == pytest.approx(wanted.estimatedDocConcentration().toArray())
+    assert len(weights) == documents
+    for row in wanted.transform(corpus).collect():
+        assert weights[row.n] == pytest.approx(list(row.topicDistribution))
+
+
 def spelt(number):
     return "word" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
 
