@@ -57,9 +57,13 @@ def _fit(examples: DataFrame, seconds: str, figures: Sequence[str], labels: str)
         HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=_BUCKETS),
         VectorAssembler(inputCols=[*numbers, "term_counts"], outputCol="features"),
     ]
+    # The assembler names every bucket in its column's metadata. Left in the lineage, those names would be sent to
+    # and unpacked by every task of every pass of the solver.
+    encoded = PipelineModel(encode).transform(training).select("features", "label")
+    vectors = materialize(encoded.withMetadata("features", {}))
     penalty = _PRIOR_PROJECTS / count
     ridge = LinearRegression(solver="l-bfgs", maxIter=_SOLVER_STEPS, regParam=penalty, standardization=False)
-    return PipelineModel([prepare, *encode, ridge.fit(PipelineModel(encode).transform(training))])
+    return PipelineModel([prepare, *encode, ridge.fit(vectors)])
 
 
 def predict_seconds(model: PipelineModel, issues: DataFrame, into: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.linalg import SparseVector
+from pyspark.ml.regression import LinearRegression
 
 from effortbook.models import dirichlet, features
 from effortbook.models.durations import fit_effort, predict_seconds
@@ -72,6 +73,18 @@ def test_the_regression_runs_until_it_converges(spark, sample_data):
     assert losses[-1] == pytest.approx(losses[-4], rel=1e-6)
 
 
+def test_the_tasks_of_the_regression_do_not_carry_the_names_of_all_buckets(spark, monkeypatch):
+    sizes, fit = [], LinearRegression.fit
+
+    def measured(ridge, rows):
+        sizes.append(len(spark._jvm.org.apache.commons.lang3.SerializationUtils.serialize(rows._jdf.rdd())))
+        return fit(ridge, rows)
+
+    monkeypatch.setattr(LinearRegression, "fit", measured)
+    fit_effort(table(spark, "issues", [issue(n, state="closed", estimate=60 * n, spent=90 * n) for n in range(1, 9)]))
+    assert max(sizes) < 100_000
+
+
 def test_savings_estimation(spark, sample_data, hostile_data, tmp_path):
     closed = f"""SELECT project_id, iid, timesaved, year(created_at) >= 2024
         FROM ({plain_sql("kpi_totals")}) JOIN issues USING (project_id, iid) WHERE state = 'closed'"""
